@@ -1,0 +1,82 @@
+"""Folders on the cluster's file system, and publishing one version after another."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on any file system that Spark can write to."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def make(self) -> None:
+        if not self._files.mkdirs(self._path):
+            raise OSError(f"could not create {self.path}")
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries that match a glob pattern below this folder."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        return [entry.getPath().getName() for entry in found]
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder. Refuses a target that another writer has taken."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not publish {self.path} as {target.path}")
+
+    def temporary_child(self) -> "Folder":
+        """Create a new, uniquely named subfolder that is removed when the application ends."""
+        child = self / f"wardstar-{uuid4().hex}"
+        child.make()
+        child._files.deleteOnExit(child._path)
+        return child
+
+
+class VersionedFolder:
+    """Numbered subfolders, of which the highest is the current one.
+
+    Content is written to a staging folder and renamed into place when it is complete, so readers
+    see all of it or none, and a job can read one version while it writes the next. Earlier
+    versions are never removed. There must be one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Folder(spark, path)
+
+    def latest_number(self) -> int | None:
+        names = (name for name in self.root.names("v*") if re.fullmatch(r"v\d+", name))
+        return max((int(name[1:]) for name in names), default=None)
+
+    def version(self, number: int) -> Folder:
+        return self.root / f"v{number:08d}"
+
+    def current(self) -> Folder:
+        number = self.latest_number()
+        if number is None:
+            raise FileNotFoundError(f"nothing has been published in {self.root.path}")
+        return self.version(number)
+
+    def staging(self) -> Folder:
+        """A fresh path that no reader looks at."""
+        return self.root / f"staging-{uuid4().hex}"
+
+    @contextmanager
+    def next_version(self) -> Iterator[str]:
+        """Yield a path to write to, which becomes current if the block ends without an error."""
+        target = self.version((self.latest_number() or 0) + 1)
+        staged = self.staging()
+        yield staged.path
+        staged.move_to(target)

@@ -1,0 +1,37 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardstar.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardstar-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder that all executors reach and that lasts as long as the application."""
+    return Folder(spark, shared_folder(spark)).temporary_child().path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from shared storage.
+
+    This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()``, Parquet
+    also tells the planner the result's true size and lets each consumer read only its columns.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
