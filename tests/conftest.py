@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import odd_rows, write_tables
 from tests.support import settings
 from wardstar import Warehouse, build_session
 
@@ -38,6 +39,16 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {}, files=1)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.sandbox(spark)

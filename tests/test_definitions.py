@@ -2,11 +2,38 @@
 
 import pytest
 
-from tests.support import ESTIMATED, QUERIES, assert_matches_definition
+from tests.support import ESTIMATED, QUERIES, assert_matches_definition, settings
 
 EXACT = sorted(set(QUERIES) - ESTIMATED)
 
+# The reports that have a fixed number of rows even when there is nothing to report.
+ROWS_WITHOUT_INPUT = {
+    "build_dim_date": 3287,
+    "create_star_schema": 5,
+    "daily_refresh": 10,
+    "dq_constraints": 24,
+    "dq_gate": 4,
+    "dq_min_row_counts": 3,
+    "dq_null_keys": 1,
+    "executive_kpi_cards": 1,
+    "ingest_datasets": 2,
+    "raw_column_profile": 18,
+    "refresh_kpi_views": 4,
+    "transform_star_schema": 3,
+}
+
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, medium_data, name):
+def test_on_usual_tables(spark, medium_data, name):
     assert_matches_definition(QUERIES[name](spark, medium_data), name, medium_data)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_odd_tables_with_shuffled_joins_in_another_time_zone(spark, odd_data, as_if_large, name):
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert_matches_definition(QUERIES[name](spark, odd_data), name, odd_data)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_on_empty_tables(spark, empty_data, name):
+    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
