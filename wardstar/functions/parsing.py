@@ -4,13 +4,17 @@ Spark's own casts accept more than the source's formats (``1d``, ``NaN``, signed
 cast stands behind a pattern. Text that doesn't fit becomes null and never raises.
 """
 
+import math
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Cells that mean "no value". They match the whole cell, in this exact case.
 MISSING_MARKERS = ("Not Available", "N/A", "")
 
-_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _MONTH_DAY_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
@@ -24,15 +28,20 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~is_missing_marker(text), text)
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+
+
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark sorts above infinity."""
-    return F.abs(number) < float("inf")
+    return F.abs(number) < math.inf
 
 
 def parse_number(text: Column) -> Column:
-    """A plain decimal or scientific number, perhaps with spaces around, as a double."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    """A plain decimal or scientific number, perhaps with spaces around, as a finite double."""
+    number = F.when(text.rlike(_NUMBER), text).cast("double")
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def whole_number(number: Column) -> Column:
@@ -42,7 +51,10 @@ def whole_number(number: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written as month/day/year, with a four-digit year."""
-    return F.when(text.rlike(_MONTH_DAY_YEAR), F.try_to_date(text, "M/d/yyyy"))
+    # Casting year-month-day text is several times faster than parsing with a format.
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat(F.substring(text, -4, 4), F.lit("-"), month_day)
+    return F.when(text.rlike(_MONTH_DAY_YEAR), reordered.try_cast("date"))
 
 
 def normalize_name(name: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import lookup_join
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.sources.scratch import materialize
 
 
@@ -24,11 +25,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if not moves:
         return remaining.toDF("vertex", "component")
 
-    # Resolving from the last pass back to the first keeps every join as small as its pass.
-    labels = moves.pop()
-    while moves:
-        labels = materialize(_follow(moves.pop(), "component", labels))
-    return labels
+    # Resolving from the last pass back to the first keeps every join as small as its pass. Passes
+    # small enough to broadcast are all applied in one go.
+    later: list[DataFrame] = []
+    for move in reversed(moves):
+        if fits_broadcast(move) and move is not moves[0]:
+            later.insert(0, move)
+            continue
+        for onward in later:
+            move = _follow(move, "component", onward)
+        later = [materialize(move)]
+    return later[0]
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

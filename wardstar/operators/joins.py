@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.session import shuffle_partitions
 from wardstar.sources.scratch import materialize
 
@@ -24,17 +25,6 @@ PIECES_PER_TASK = 4
 STREAM_FAN_OUT = 32
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size for ``rows`` is within the session's broadcast threshold.
-
-    That size comes from the files scanned and errs on the large side after joins and
-    aggregations. ``materialize`` a result first to have it judged by its true size.
-    """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= threshold
-
-
 def equi_join(
     left: DataFrame,
     right: DataFrame,

@@ -25,7 +25,9 @@ def with_running_totals(
     """
     weight = F.lit(1).cast("long") if weight is None else weight
     # Range bounds come from a sample, so they are fixed by writing them down.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     result = ranged
     for name, scope in scopes.items():
         in_range = Window.partitionBy("_range", *scope).orderBy(*order)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import instant
+from wardstar.functions.parsing import present
 from wardstar.plans.loading import dimensions
 from wardstar.plans.loading.facts import load_facts
 from wardstar.session import run_concurrently
@@ -45,7 +46,7 @@ def load_star_from_csv(
 
     # The landing table doesn't keep the order of the lines, so hospitals come from the lines.
     last_line = F.max_by(F.struct(*dimensions.HOSPITAL_ATTRIBUTES), "line_id").alias("last")
-    named = typed_records(lines).dropna(subset=["provider_id"])
+    named = typed_records(lines).where(present("provider_id"))
     records = named.groupBy("provider_id").agg(last_line).select("provider_id", "last.*")
     hospitals = dimensions.hospital_rows(records, instant(run_time))
     return {

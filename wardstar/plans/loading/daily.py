@@ -18,6 +18,7 @@ from wardstar.operators.columns import MissingColumnsError, literal_rows, row_co
 from wardstar.plans.loading import ingest
 from wardstar.plans.loading.dimensions import LoadCounts, merge_hospitals, merge_measures
 from wardstar.plans.loading.facts import load_facts
+from wardstar.plans.loading.star_schema import fill_calendar
 from wardstar.plans.quality.gate import GateResult, run_gate
 from wardstar.plans.reports.views import refresh_kpi_views
 from wardstar.plans.star import Star
@@ -112,6 +113,7 @@ def _run_steps(
         "dim_diagnosis": retry.run(merge_measures, warehouse, results, run_time),
         "fact_encounters": retry.run(load_facts, warehouse, results, run_time, match_undated=True),
     }
+    retry.run(fill_calendar, warehouse)
     views = retry.run(refresh_kpi_views, warehouse)
     return DailyRun(ingested, loaded, views, retry.run(run_gate, Star.of(warehouse)))
 

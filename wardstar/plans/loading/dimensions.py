@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import category_of, region_of
 from wardstar.functions.dates import instant
+from wardstar.functions.parsing import present
 from wardstar.operators.cleaning import null_missing_markers
 from wardstar.operators.columns import require_columns
 from wardstar.operators.merge import ACTION, INSERTED, UPDATED, upsert
@@ -51,7 +52,7 @@ def hospital_records(delivered: DataFrame) -> DataFrame:
     """The cleaned hospital records that name a provider."""
     needed = ["provider_id", *HOSPITAL_ATTRIBUTES, "fetched_at"]
     require_columns(delivered, needed, "dim_hospital")
-    return null_missing_markers(delivered.select(*needed)).dropna(subset=["provider_id"])
+    return null_missing_markers(delivered.select(*needed)).where(present("provider_id"))
 
 
 def latest_hospital_records(
@@ -90,7 +91,7 @@ def merge_hospitals(warehouse: Warehouse, delivered: DataFrame, run_time: dateti
 def measure_mentions(delivered: DataFrame) -> DataFrame:
     """The cleaned results that name a measure, whether or not they will load as facts."""
     require_columns(delivered, ["measure_id", "measure_name"], "dim_diagnosis")
-    return null_missing_markers(delivered).dropna(subset=["measure_id"])
+    return null_missing_markers(delivered).where(present("measure_id"))
 
 
 def measure_rows(measures: DataFrame, load_time: Column) -> DataFrame:

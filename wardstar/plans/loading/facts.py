@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import indicator_flags, indicators
 from wardstar.functions.dates import date_key_of, instant
-from wardstar.functions.parsing import whole_number
+from wardstar.functions.parsing import present, whole_number
 from wardstar.operators.cleaning import coerce_dates, coerce_numbers, null_missing_markers
 from wardstar.operators.columns import require_columns
 from wardstar.operators.joins import lookup_join, not_yet_stored, with_stored_flag
@@ -53,7 +53,7 @@ def with_dimension_keys(results: DataFrame, star: Star, how: str = "inner") -> D
 
 def loadable_results(delivered: DataFrame, star: Star) -> DataFrame:
     """The typed, keyed results that have a score, a known hospital and a known measure."""
-    return with_dimension_keys(typed_results(delivered).dropna(subset=["score"]), star)
+    return with_dimension_keys(typed_results(delivered).where(present("score")), star)
 
 
 def booking_date_key(load_time: Column) -> Column:
@@ -116,7 +116,7 @@ def rejected_results(delivered: DataFrame, star: Star) -> DataFrame:
     judged = keyed.select("delivered", *FACT_GRAIN, unusable.alias("unusable"))
     flagged = with_stored_flag(judged, star.facts, FACT_GRAIN, "is_stored")
     reason = F.coalesce("unusable", F.when(F.col("is_stored"), "already_loaded"))
-    return flagged.select("delivered.*", reason.alias("reason")).dropna(subset=["reason"])
+    return flagged.select("delivered.*", reason.alias("reason")).where(present("reason"))
 
 
 def quarantine_rejects(warehouse: Warehouse, delivered: DataFrame) -> Table:

@@ -69,7 +69,7 @@ def ingest_pages(
     """Replace one raw table by the records of the good pages, and set the bad pages aside.
 
     A first pass keeps one small row per page, from which the bad pages and the table's columns
-    follow. The second pass streams the records into the table. Neither shuffles any record.
+    follow. The second pass streams the records into the table.
     """
     parsed = pages.parse_pages(landed)
     seen = Observation()
@@ -85,7 +85,7 @@ def ingest_pages(
         message = f"{dataset}: {rejected} bad page(s), listed in {rejects.versions.current().path}"
         if fail_on_bad_page:
             raise IngestError(message)
-        log.info(message)
+        log.warning(message)
 
     fields = _field_names(inspected, dataset)
     row_count = raw_table(warehouse, dataset).replace(pages.raw_rows(parsed, fields))

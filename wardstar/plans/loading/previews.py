@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import indicators, region_of
 from wardstar.functions.dates import day_attributes, fiscal_period, instant
+from wardstar.functions.parsing import present
 from wardstar.operators import cleaning
 from wardstar.operators.joins import not_yet_stored, unmatched
 from wardstar.operators.keys import with_surrogate_keys
@@ -156,7 +157,7 @@ def facts_taken_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_start_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day on which delivered periods start, with its calendar columns and its results."""
-    dated = facts.typed_results(_results(spark, data_dir)).dropna(subset=["period_start"])
+    dated = facts.typed_results(_results(spark, data_dir)).where(present("period_start"))
     days = dated.groupBy("period_start").agg(F.count("*").alias("result_count"))
     return days.select(*day_attributes(F.col("period_start")), "result_count")
 

@@ -26,8 +26,7 @@ class _StoppingWarehouse(Warehouse):
     @property
     def facts(self) -> Table:
         table = super().facts
-        path = table.versions.root.path
-        return _StoppingTable(self.spark, path, table.name, table.schema, table.seed)
+        return _StoppingTable(table.namespace, table.name, table.schema, table.seed)
 
 
 def run_until_stopped(

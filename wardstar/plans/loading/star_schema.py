@@ -34,8 +34,10 @@ def create_star_schema(warehouse: Warehouse, replace: bool = False) -> None:
     """
     warehouse.create_namespaces()
     for table in typed_tables(warehouse):
-        table.create(replace)
-        table.register()
+        if table.exists() and not replace:
+            table.register()
+        else:
+            table.create(replace)
     fill_calendar(warehouse)
 
 
@@ -65,11 +67,11 @@ def table_inventory(warehouse: Warehouse) -> DataFrame:
     """The typed tables as SQL clients find them, with their numbers of columns and rows."""
 
     def describe(table: Table) -> DataFrame:
-        namespace, name = table.name.removeprefix(warehouse.catalog_prefix).split(".")
-        rows = warehouse.spark.table(table.name)
+        namespace = table.namespace.name.removeprefix(warehouse.catalog_prefix)
+        rows = warehouse.spark.table(table.catalog_name)
         return rows.select(
             F.lit(namespace).alias("namespace"),
-            F.lit(name).alias("table_name"),
+            F.lit(table.name).alias("table_name"),
             F.lit(len(rows.columns)).alias("column_count"),
             F.count("*").alias("row_count"),
         )

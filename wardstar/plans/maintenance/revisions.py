@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import indicators
-from wardstar.functions.parsing import is_finite
+from wardstar.functions.parsing import is_finite, present
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.merge import update_rows
 from wardstar.operators.winners import first_per_key, largest, latest
@@ -33,12 +33,13 @@ COPY_KEY = (*FACT_GRAIN, "period_end", "score", "sample_size")
 def usable_stay_reports(reports: DataFrame) -> DataFrame:
     """The length-of-stay reports that name a result and give a finite, positive stay."""
     stay = F.col("los_days")
-    return reports.where(is_finite(stay) & (stay > 0)).dropna(subset=RESULT_KEY)
+    return reports.where(is_finite(stay) & (stay > 0) & present(*RESULT_KEY))
 
 
 def identified_scores(delivered: DataFrame) -> DataFrame:
     """The delivered scores that name a result, with the time at which each was fetched."""
-    return typed_results(delivered).select(*RESULT_KEY, "score", "fetched_at").dropna()
+    scores = typed_results(delivered).where(present(*RESULT_KEY, "score"))
+    return scores.select(*RESULT_KEY, "score", "fetched_at")
 
 
 def enrich_length_of_stay(warehouse: Warehouse, reports: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Which provider ids belong to one organization. Names can't tell: unrelated hospitals share them."""
+"""Which provider ids belong to one organization; names can't tell, as strangers share them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.parsing import present
 from wardstar.operators.cleaning import null_missing_markers
 from wardstar.operators.components import connected_components
 from wardstar.operators.joins import lookup_join
@@ -14,7 +15,7 @@ def link_identities(delivered: DataFrame) -> DataFrame:
 
     A site is an address with a ZIP code. A group is named by its smallest provider id.
     """
-    records = null_missing_markers(delivered).dropna(subset=["provider_id"])
+    records = null_missing_markers(delivered).where(present("provider_id"))
     members = connected_components(_links(records))
     groups = members.groupBy("component").agg(
         F.min("vertex").alias("group_id"), F.count("*").alias("group_size")

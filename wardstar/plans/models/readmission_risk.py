@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.arithmetic import stable
+from wardstar.functions.parsing import present
 from wardstar.operators.totals import mean
 from wardstar.plans.star import Star
 from wardstar.sources.scratch import materialize
@@ -23,7 +24,7 @@ def predict_readmission_risk(star: Star, first_year: int = 2023) -> DataFrame:
     beside the risks are all held out.
     """
     years = materialize(hospital_years(star))
-    known = years.where(F.col("year") < first_year).dropna(subset=["next_year_high"])
+    known = years.where(F.col("year") < first_year).where(present("next_year_high"))
     risk = (1 / (1 + F.exp(-_fit_log_odds(known)))).alias("risk")
     current = years.where(F.col("year") >= first_year)
     return current.select("provider_id", "year", "readmission_rate", "next_year_high", risk)

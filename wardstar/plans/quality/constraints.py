@@ -24,7 +24,9 @@ def constraint_violations(star: Star) -> DataFrame:
     Rules about single rows share one scan per table. Key rules first count the rows per value,
     so a value that a third of the rows share costs no more than any other.
     """
-    audits = [_shared_values(star, table, key, "primary_key") for table, key in PRIMARY_KEYS.items()]
+    audits = [
+        _shared_values(star, table, key, "primary_key") for table, key in PRIMARY_KEYS.items()
+    ]
     for table, key in NATURAL_KEYS.items():
         too_long = {
             (name, "max_length"): F.length(name) > MAX_LENGTHS[name]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.functions.parsing import normalize_name
+from wardstar.functions.parsing import normalize_name, present
 from wardstar.schemas import DATASETS, expected_fields
 from wardstar.sources.pages import parse_pages, record_count, sent_field_names
 
@@ -24,7 +24,7 @@ def schema_drift(pages: DataFrame) -> DataFrame:
     is_page_entry = F.col("position") < F.col("page_entries")
     fields = (
         entries.select("*", F.posexplode_outer("entries").alias("position", "field_name"))
-        .dropna(subset=["field_name"])
+        .where(present("field_name"))
         .groupBy("dataset", "field_name")
         .agg(
             F.count_if(~is_page_entry).alias("record_count"),

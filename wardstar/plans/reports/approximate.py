@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.parsing import present
 from wardstar.plans.reports.scorecards import hospital_scorecard
 from wardstar.plans.star import Star
 from wardstar.sources.scratch import materialize
@@ -54,7 +55,7 @@ def scorecard_tails(star: Star, share: float = 0.1) -> DataFrame:
     Each side is everything from an estimated cutoff outward, so equal scores are treated alike.
     """
     score = F.col("composite_score")
-    scored = materialize(hospital_scorecard(star).select("provider_id", score).dropna())
+    scored = materialize(hospital_scorecard(star.having("score")).select("provider_id", score))
     cutoffs = F.percentile_approx(score, [share, 1 - share], QUANTILE_ACCURACY)
     sides = F.array(
         F.when(score >= F.col("cutoffs")[1], "top"), F.when(score <= F.col("cutoffs")[0], "bottom")
@@ -62,5 +63,5 @@ def scorecard_tails(star: Star, share: float = 0.1) -> DataFrame:
     return (
         scored.withColumn("cutoffs", scored.select(cutoffs).scalar())
         .select(F.explode(sides).alias("side"), "provider_id", score)
-        .dropna(subset=["side"])
+        .where(present("side"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.arithmetic import stable
+from wardstar.functions.parsing import present
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.ranking import top_and_bottom
 from wardstar.operators.totals import mean, regroup, total, totals_of
@@ -108,7 +109,7 @@ def kpis_by_user(star: Star, grants: DataFrame) -> DataFrame:
     distinct set of regions, so more users with the same grants cost nothing more.
     """
     users = (
-        grants.dropna(subset=["user_login"])
+        grants.where(present("user_login"))
         .groupBy("user_login")
         .agg(F.sort_array(F.collect_set("region")).alias("regions"))
     )

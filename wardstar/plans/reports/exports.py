@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import day_attributes, fiscal_period, key_day
+from wardstar.functions.parsing import present
 from wardstar.operators.columns import union_all
 from wardstar.plans.reports.scorecards import league_table
 from wardstar.plans.reports.views import KPI_VIEWS, SPLIT_COLUMN, kpi_view
@@ -68,7 +69,7 @@ def export_dashboard_dataset(star: Star, destination: str) -> DataFrame:
     hospitals' data, so access can be granted folder by folder. Hospitals without a region go
     nowhere. Region names are URL-encoded, since they come from the data.
     """
-    regional = replace(star, hospitals=star.hospitals.dropna(subset=["region"]))
+    regional = replace(star, hospitals=star.hospitals.where(present("region")))
     regions = regional.hospitals.select("region").distinct()
     datasets = {
         name: rows.withColumns(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.arithmetic import rounded
+from wardstar.functions.parsing import present
 from wardstar.operators.columns import row_count
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.ranking import top_and_bottom, with_running_totals
@@ -56,7 +57,7 @@ def los_vs_readmission(star: Star) -> DataFrame:
     """Scatter points of mean stay against mean readmission rate, for hospitals that have both."""
     axes = ["avg_los", "avg_readmission"]
     points = hospital_scorecard(star).select("provider_id", "hospital_name", "region", *axes)
-    return points.dropna(subset=axes)
+    return points.where(present(*axes))
 
 
 def league_table(star: Star) -> DataFrame:

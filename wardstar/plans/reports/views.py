@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.columns import union_all
-from wardstar.plans.loading.star_schema import fill_calendar
 from wardstar.plans.star import Star
-from wardstar.sources.warehouse import ANALYTICS, Warehouse
+from wardstar.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -130,10 +129,8 @@ def kpi_view(star: Star, name: str, split_by: str | None = None) -> DataFrame:
 def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
     """Create or replace the views in the catalog. Returns their qualified names.
 
-    The views hold no data and follow later loads. Apart from any days that the date dimension
-    still lacks, no table gains or loses a row.
+    The views hold no data and follow later loads. No table gains, loses or changes a row.
     """
-    fill_calendar(warehouse)
     warehouse.create_namespaces()
     tables = {
         "facts": warehouse.facts,
@@ -143,8 +140,8 @@ def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
     }
     for table in tables.values():
         table.register()
-    table_names = {role: table.name for role, table in tables.items()}
-    view_names = {name: warehouse.catalog_name(ANALYTICS, name) for name in KPI_VIEWS}
+    table_names = {role: table.catalog_name for role, table in tables.items()}
+    view_names = {name: warehouse.analytics(name).catalog_name for name in KPI_VIEWS}
     for name, view in KPI_VIEWS.items():
         query = view.sql.format(split_by="", **table_names)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_names[name]} AS {query}")
@@ -154,7 +151,7 @@ def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
 def view_summary(warehouse: Warehouse) -> DataFrame:
     """Each view's size, cases and mean indicator, as a SQL client reads it by name."""
     return union_all(
-        warehouse.spark.table(warehouse.catalog_name(ANALYTICS, name)).select(
+        warehouse.spark.table(warehouse.analytics(name).catalog_name).select(
             F.lit(name).alias("view_name"),
             F.count("*").alias("row_count"),
             F.sum(view.cases_column).alias("case_total"),

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar, key_month, key_year
-from wardstar.operators.joins import fits_broadcast, lookup_join
+from wardstar.operators.joins import lookup_join
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.totals import regroup, totals_of
 from wardstar.sources.inputs import read_input
 from wardstar.sources.warehouse import Warehouse

@@ -37,7 +37,7 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
         F.count("*").alias("size"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("size").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
+    shifts = splits.withColumn("shift", last_line_no - F.col("last_serial"))
     numbered = lookup_join(lines, materialize(shifts), ["file_name", "split"]).withColumn(
         "line_no", (F.col("serial") + F.col("shift")).cast("int")
     )

@@ -20,6 +20,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -27,23 +32,20 @@ class Folder:
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of the entries that match a glob pattern below this folder."""
-        found = self._files.globStatus((self / pattern)._path) or []
-        return [entry.getPath().getName() for entry in found]
+    def names(self) -> list[str]:
+        """The names of the entries; none if the folder is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return bool(self._files.globStatus((self / pattern)._path))
 
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. Refuses a target that another writer has taken."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not publish {self.path} as {target.path}")
 
-    def temporary_child(self) -> "Folder":
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        child = self / f"wardstar-{uuid4().hex}"
-        child.make()
-        child._files.deleteOnExit(child._path)
-        return child
-
 
 class VersionedFolder:
     """Numbered subfolders, of which the highest is the current one.
@@ -57,7 +59,7 @@ class VersionedFolder:
         self.root = Folder(spark, path)
 
     def latest_number(self) -> int | None:
-        names = (name for name in self.root.names("v*") if re.fullmatch(r"v\d+", name))
+        names = (name for name in self.root.names() if re.fullmatch(r"v\d+", name))
         return max((int(name[1:]) for name in names), default=None)
 
     def version(self, number: int) -> Folder:

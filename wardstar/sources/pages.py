@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from wardstar.functions.parsing import normalize_name
 from wardstar.operators.cleaning import coerce_numbers, null_missing_markers
+from wardstar.operators.sizing import spread_for_parsing
 from wardstar.schemas import DOUBLE, INT, LONG, SOURCE_PAGES, TEXT, TIME, schema_of
 
 # Where each raw row came from. A normalized field name never holds a hyphen, so no delivered
@@ -71,7 +72,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     # Spark stops reading at the end of the first JSON value. Inside a wrapper, any text after
     # the body keeps the parser from reaching the wrapper's last field.
     wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}'))
-    parsed = pages.withColumn("parsed", F.from_json(wrapped, _WRAPPED_BODY, _STRICT_JSON))
+    document = F.from_json(wrapped, _WRAPPED_BODY, _STRICT_JSON)
+    parsed = spread_for_parsing(pages, "page_id").withColumn("parsed", document)
 
     body = F.get("parsed.bodies", 0)
     well_formed = (
@@ -143,7 +145,7 @@ def raw_rows(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def with_plain_names(records: DataFrame) -> DataFrame:
-    """Records of expected fields with all columns in lower case, and ``page_id`` for ``page-id``."""
+    """Records of expected fields under lower-case names, with ``page_id`` for ``page-id``."""
     return records.toDF(*(name.lower().replace("-", "_") for name in records.columns))
 
 

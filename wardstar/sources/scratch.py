@@ -1,11 +1,38 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+The only folders ever removed are the uniquely named ones that ``scratch_folder`` itself has made.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.sources.folders import Folder
 
+# Repeated rows compress so well that a file of the usual size could hold billions of them, all
+# for one task to read. Further rows go to further files.
+ROWS_PER_FILE = 5_000_000
+
+
+class _ScratchFolder(Folder):
+    """A new, uniquely named subfolder, which lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/wardstar-{uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
+
+
+_made_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -21,8 +48,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that all executors reach and that lasts as long as the application."""
-    return Folder(spark, shared_folder(spark)).temporary_child().path
+    """A new, empty folder that all executors reach."""
+    folder = _ScratchFolder(spark)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made in this block at its end, as a long-running job must."""
+    made: list[_ScratchFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write rows to a path that doesn't exist yet, and that nobody reads before this returns."""
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **no_marker).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,5 +81,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,39 +10,43 @@ A named batch is applied only once, which makes retries and replayed micro-batch
 """
 
 import re
+from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar.operators.columns import conform
+from wardstar.sources.catalog import Namespace
 from wardstar.sources.folders import Folder, VersionedFolder
+from wardstar.sources.scratch import write_parquet
 
 
+@dataclass(frozen=True)
 class Table:
-    """One stored table.
+    """One stored table. Once its namespace is in the catalog, every write lists it there.
 
-    Args:
-        name: Its qualified name in the session catalog, once it is registered.
+    Attributes:
         schema: Its declared columns. Without them it takes the columns of the rows written.
         seed: Existing Parquet data that the table starts out with. It is read in place and never
             changed, so a copy of even the largest table costs nothing until it is rewritten.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        name: str,
-        schema: StructType | None = None,
-        seed: str | None = None,
-    ):
-        self.spark = spark
-        self.name = name
-        self.schema = schema
-        self.seed = seed
-        self.versions = VersionedFolder(spark, path)
+    namespace: Namespace
+    name: str
+    schema: StructType | None = None
+    seed: str | None = None
+
+    @property
+    def catalog_name(self) -> str:
+        """The name under which SQL clients find the table."""
+        return f"{self.namespace.name}.{self.name}"
+
+    @cached_property
+    def versions(self) -> VersionedFolder:
+        return VersionedFolder(self.namespace.spark, f"{self.namespace.path}/{self.name}")
 
     def exists(self) -> bool:
         return bool(self._locations())
@@ -51,26 +55,23 @@ class Table:
         """Make the table if it is absent. With ``replace``, start over with an empty one."""
         if replace or not self.exists():
             with self.versions.next_version() as path:
-                Folder(self.spark, path).make()
+                Folder(self.namespace.spark, path).make()
             self._refresh_catalog()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes don't change the returned DataFrame."""
-        locations = self._locations()
-        if not locations:
-            raise FileNotFoundError(f"table {self.name} is not in {self.versions.root.path}")
-        return self._scan(*locations)
+        return self._scan(*self._existing_locations())
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch has appended since the table was last replaced."""
         return self._scan((self.versions.current() / _batch_folder(batch)).path)
 
     def has_batch(self, batch: str) -> bool:
-        return bool(self.versions.root.names(f"v*/{_batch_folder(batch)}"))
+        return self.versions.root.holds(f"v*/{_batch_folder(batch)}")
 
     def batch_count(self) -> int:
         """The number of separately written batches that make up the current version."""
-        return len(self.versions.current().names("batch-*"))
+        return len(self.versions.current().names())
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:
         """Make ``rows``, which may be derived from this table, its content. Returns their count."""
@@ -96,22 +97,18 @@ class Table:
         return self.replace(self.read().hint("rebalance"))
 
     def register(self) -> None:
-        """Show the table to SQL clients under its name. Later writes keep that entry current."""
-        if len(self._locations()) > 1:
+        """List the table in the catalog as it is now, which needs its rows below one folder."""
+        location, *further = self._existing_locations()
+        if further:
             self.replace(self.read())
-        (location,) = self._locations()
-        quoted = location.replace("'", "\\'")
-        if self.schema is None:
-            files = f"parquet.`{location}/batch-*`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT * FROM {files}")
-        elif self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{quoted}'")
-            self.spark.catalog.refreshTable(self.name)
         else:
-            self.spark.sql(
-                f"CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION '{quoted}'"
-            )
+            self.namespace.list_table(self.name, location, self.schema)
+
+    def _existing_locations(self) -> list[str]:
+        locations = self._locations()
+        if not locations:
+            raise FileNotFoundError(f"there is no table {self.name} in {self.namespace.path}")
+        return locations
 
     def _locations(self) -> list[str]:
         """Where the current rows are. Version 0 holds what was appended on top of the seed."""
@@ -120,14 +117,14 @@ class Table:
         return [self.seed, *own] if self.seed and not number else own
 
     def _scan(self, *locations: str) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", True)
+        reader = self.namespace.spark.read.option("recursiveFileLookup", True)
         return (reader.schema(self.schema) if self.schema else reader).parquet(*locations)
 
     def _write(self, rows: DataFrame, path: str) -> int:
         if self.schema:
             rows = conform(rows, self.schema, self.name)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        write_parquet(rows.observe(written, F.count("*").alias("rows")), path)
         return written.get["rows"]
 
     def _publish_batch(self, staged: Folder, batch: str | None) -> None:
@@ -136,7 +133,7 @@ class Table:
         staged.move_to(version / _batch_folder(batch))
 
     def _refresh_catalog(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
+        if self.namespace.is_created():
             self.register()
 
 

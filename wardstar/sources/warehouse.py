@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wardstar import schemas
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from wardstar.operators.columns import union_all
+from wardstar.sources.catalog import Namespace
 from wardstar.sources.inputs import input_path
 from wardstar.sources.scratch import scratch_folder
 from wardstar.sources.table import Table
@@ -52,11 +53,14 @@ class Warehouse:
         prefix = f"sandbox_{uuid4().hex[:12]}_"
         return cls(spark, scratch_folder(spark), catalog_prefix=prefix, seeds=seeds)
 
+    def namespace(self, name: str) -> Namespace:
+        return Namespace(self.spark, f"{self.root}/{name}", self.catalog_prefix + name)
+
     def raw(self, name: str, schema: StructType | None = None) -> Table:
-        return self._table(RAW, name, schema)
+        return Table(self.namespace(RAW), name, schema, self.seeds.get(name))
 
     def analytics(self, name: str, schema: StructType | None = None) -> Table:
-        return self._table(ANALYTICS, name, schema)
+        return Table(self.namespace(ANALYTICS), name, schema, self.seeds.get(name))
 
     @property
     def landing(self) -> Table:
@@ -78,18 +82,10 @@ class Warehouse:
     def facts(self) -> Table:
         return self.analytics("fact_encounters", schemas.FACT_ENCOUNTERS)
 
-    def catalog_name(self, namespace: str, name: str) -> str:
-        """The name under which SQL clients find a table or view."""
-        return f"{self.catalog_prefix}{namespace}.{name}"
-
     def create_namespaces(self) -> None:
         """Create both namespaces in the session catalog if they are absent."""
-        for namespace in (RAW, ANALYTICS):
-            location = f"{self.root}/{namespace}".replace("'", "\\'")
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.catalog_prefix}{namespace} "
-                f"LOCATION '{location}'"
-            )
+        for name in (RAW, ANALYTICS):
+            self.namespace(name).create()
 
     def highest_key(self, key: str) -> Column:
         """A scalar subquery for the highest value of a surrogate key in the star, at least 0.
@@ -100,8 +96,3 @@ class Warehouse:
         tables = (self.hospitals, self.measures, self.facts)
         keys = [t.read().select(key) for t in tables if key in t.schema.names and t.exists()]
         return union_all(keys).select(F.greatest(F.max(key), F.lit(0))).scalar()
-
-    def _table(self, namespace: str, name: str, schema: StructType | None) -> Table:
-        path = f"{self.root}/{namespace}/{name}"
-        qualified = self.catalog_name(namespace, name)
-        return Table(self.spark, path, qualified, schema, self.seeds.get(name))

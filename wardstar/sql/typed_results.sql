@@ -3,7 +3,8 @@ SELECT nullif(nullif(nullif(COLUMNS('_id$|_name$|_date$|footnote'), ''), 'N/A'),
        CASE WHEN regexp_full_match(score, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
              AND isfinite(TRY_CAST(score AS DOUBLE))
             THEN TRY_CAST(score AS DOUBLE) END AS score,
-       CASE WHEN regexp_full_match(sent."sample", ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+       CASE WHEN regexp_full_match(sent."sample",
+                                   ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
              AND isfinite(TRY_CAST(sent."sample" AS DOUBLE))
             THEN TRY_CAST(sent."sample" AS DOUBLE) END AS cases,
        TRY_CAST(round(cases) AS BIGINT) AS sample_size,

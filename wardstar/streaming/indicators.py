@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.clinical import READMISSION, is_cauti_measure
 from wardstar.functions.dates import Calendar, instant, month_number, year_and_month
+from wardstar.functions.parsing import present
 from wardstar.operators.joins import lookup_join, unmatched
 from wardstar.operators.totals import mean, regroup, total, totals_of
 from wardstar.plans.loading.facts import typed_results
@@ -37,7 +38,7 @@ _ROLLING_CAUTI = schema_of(
 
 def _dated_scores(delivered: DataFrame, calendar: Calendar) -> DataFrame:
     """The typed results with a score that start in the calendar, with their year and month."""
-    results = typed_results(delivered).dropna(subset=["score"])
+    results = typed_results(delivered).where(present("score"))
     dated = results.where(F.col("period_start").between(calendar.first_day, calendar.last_day))
     return dated.withColumns({"year": F.year("period_start"), "month": F.month("period_start")})
 

@@ -7,14 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardstar.sources.scratch import scratch_scope
 from wardstar.sources.warehouse import Warehouse
 
 # The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "5 minutes"}``.
 Trigger = Mapping[str, str | bool]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without watermarks, state grows with the number of keys and would outgrow the heap. RocksDB keeps
+# it on disk, and with a changelog a batch uploads only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(
@@ -40,27 +48,29 @@ def start_job(
     ``handle`` gets the new or changed rows, and a batch name that is the same on a replay and
     sorts in batch order.
     """
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, f"{name}-{number:012d}")
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number:012d}"))
+        .foreachBatch(handle_batch)
         .trigger(**trigger)
     )
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         return writer.start()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep state in RocksDB, unless the session chose a store.
-
-    Without watermarks, state grows with the number of keys and would outgrow the heap.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply the defaults that the session doesn't override; a query copies them as it starts."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)
