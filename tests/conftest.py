@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 from wardstar import Warehouse, build_session
 
 
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Jobs this short end before the JVM's optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
@@ -56,10 +58,5 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every table count as too large to broadcast, and keep all shuffle partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -72,6 +72,7 @@ RESULT_VALUES = {
     "start_date": DATES * 3 + NOT_DATES,
     "end_date": DATES + NOT_DATES,
 }
+OWN_NAMES = {"NAMELESS": MISSING, "RA": ["All READMISSIONS", "Zeal"], "RB": ["readmission"]}
 BAD_BODIES = [
     None,
     "",
@@ -95,8 +96,8 @@ class _Draws(random.Random):
 
     def delivered(self, pools):
         cells = {name: self.cell(options) for name, options in pools.items()}
-        if cells.get("measure_id") == "NAMELESS":
-            cells["measure_name"] = self.choice(MISSING)
+        if cells.get("measure_id") in OWN_NAMES:
+            cells["measure_name"] = self.cell(OWN_NAMES[cells["measure_id"]])
         return {"provider_id": self.cell(PROVIDERS), **cells}
 
     def deliveries(self, pools, count):

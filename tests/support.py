@@ -61,6 +61,12 @@ FREE_COLUMNS = {
     "stream_hospital_upsert": ["hospital_key"],
 }
 
+# Every table counts as too large to broadcast, and small shuffles keep all their partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, changes):
@@ -72,7 +78,10 @@ def settings(spark, changes):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def arrow_table(schema, rows, **defaults) -> pa.Table:
@@ -147,9 +156,13 @@ def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_definition(result: pa.Table, name: str, data_dir: str) -> None:
     """Compare a result with the SQL of the same name: column names, types and rows."""
-    actual = result.drop(*FREE_COLUMNS.get(name, [])).toArrow()
+    actual = result.drop_columns(FREE_COLUMNS.get(name, []))
     expected = ask_duckdb(data_dir, sql_definition(name))
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types

@@ -1,8 +1,20 @@
-"""Every exact query against its SQL definition, run by DuckDB."""
+"""Every exact query against its SQL definition, run by DuckDB, and every query's plans."""
+
+import re
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import ESTIMATED, QUERIES, assert_matches_definition, settings
+from tests.support import (
+    AS_IF_LARGE,
+    ESTIMATED,
+    QUERIES,
+    assert_matches_definition,
+    physical_plan,
+    settings,
+)
 
 EXACT = sorted(set(QUERIES) - ESTIMATED)
 
@@ -22,18 +34,74 @@ ROWS_WITHOUT_INPUT = {
     "transform_star_schema": 3,
 }
 
+FORBIDDEN_STEPS = {
+    "a Python function": r"EvalPython|InPandas|InArrow|ExistingRDD",
+    "a join without keys": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "a window over one partition": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
+}
+
+
+def run_selected(request, run):
+    """Futures of ``run(name)`` for the class's selected tests, run side by side to save time."""
+    items = [item for item in request.session.items if item.cls is request.cls]
+    names = sorted({item.callspec.params["name"] for item in items})
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+class TestUsualTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, medium_data):
+        return run_selected(request, lambda name: QUERIES[name](spark, medium_data).toArrow())
+
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_definition(self, results, medium_data, name):
+        assert_matches_definition(results[name].result(), name, medium_data)
+
+
+class TestOddTables:
+    """These take the paths meant for large tables, in a time zone other than UTC."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, odd_data):
+        recorded = threading.local()
+        write = DataFrameWriter.parquet
+
+        def recording_write(writer, *args, **kwargs):
+            getattr(recorded, "plans", []).append(physical_plan(writer._df))
+            write(writer, *args, **kwargs)
+
+        def run(name):
+            recorded.plans = []
+            rows = QUERIES[name](spark, odd_data)
+            return rows.toArrow(), [*recorded.plans, physical_plan(rows)]
+
+        changes = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}
+        with settings(spark, changes), pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", recording_write)
+            return run_selected(request, run)
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_usual_tables(spark, medium_data, name):
-    assert_matches_definition(QUERIES[name](spark, medium_data), name, medium_data)
+    @pytest.mark.parametrize("name", EXACT)
+    def test_matches_definition(self, results, odd_data, name):
+        rows, _ = results[name].result()
+        assert rows.num_rows > 0
+        assert_matches_definition(rows, name, odd_data)
 
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_plans_stay_distributed(self, results, name):
+        _, plans = results[name].result()
+        for step, pattern in FORBIDDEN_STEPS.items():
+            assert not any(re.search(pattern, plan) for plan in plans), step
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables_with_shuffled_joins_in_another_time_zone(spark, odd_data, as_if_large, name):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_definition(QUERIES[name](spark, odd_data), name, odd_data)
 
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_data):
+        return run_selected(request, lambda name: QUERIES[name](spark, empty_data).toArrow())
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_data, name):
-    assert len(QUERIES[name](spark, empty_data).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_runs(self, results, name):
+        assert results[name].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -1,7 +1,7 @@
 """The reporting calendar, and date keys of the form yyyymmdd."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +59,11 @@ class Calendar:
 DEFAULT_CALENDAR = Calendar()
 
 
+def utc_now() -> datetime:
+    """The current UTC wall-clock time, as the tables store times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def instant(moment: datetime) -> Column:
     """A UTC wall-clock time as a literal that no session time zone can shift."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -102,12 +102,8 @@ def _run_steps(
     reader: ingest.PageReader,
 ) -> DailyRun:
     ingested = retry.run(ingest.ingest_datasets, warehouse, locations, reader=reader)
-    # A day without records has no columns either, and that is no fault.
-    delivered = {
-        load.dataset: ingest.ingested_rows(warehouse, load.dataset, fill_absent=not load.row_count)
-        for load in ingested
-    }
-    hospitals, results = delivered["hospital_general"], delivered["complications_deaths"]
+    hospitals = ingest.ingested_rows(warehouse, "hospital_general")
+    results = ingest.ingested_rows(warehouse, "complications_deaths")
     loaded = {
         "dim_hospital": retry.run(merge_hospitals, warehouse, hospitals, run_time),
         "dim_diagnosis": retry.run(merge_measures, warehouse, results, run_time),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.parsing import normalize_name
 from wardstar.operators.columns import column, union_all
-from wardstar.schemas import DATASETS, text_columns
+from wardstar.schemas import expected_fields
 from wardstar.session import run_concurrently
 from wardstar.sources import pages
 from wardstar.sources.scratch import materialize
@@ -123,14 +123,16 @@ def ingested_rows(warehouse: Warehouse, dataset: str, fill_absent: bool = False)
     """A raw table's expected fields under their lower-case names, with ``fetched_at``.
 
     A field that no record had is left out, so that a load which needs it fails instead of
-    overwriting stored values with nulls. With ``fill_absent`` it is a column of nulls.
+    overwriting stored values with nulls. With ``fill_absent``, or on a day without any records,
+    it is a column of nulls.
     """
     rows = raw_table(warehouse, dataset).read()
+    if not fill_absent and not set(expected_fields(dataset)) <= set(rows.columns):
+        fill_absent = rows.isEmpty()
     fields = []
-    for name in text_columns(DATASETS[dataset]):
-        if name.upper() in rows.columns:
-            fields.append(F.col(name.upper()).alias(name))
+    for name in expected_fields(dataset):
+        if name in rows.columns:
+            fields.append(F.col(name))
         elif fill_absent:
-            kind = "double" if name.upper() in pages.NUMERIC_FIELDS else "string"
-            fields.append(F.lit(None).cast(kind).alias(name))
-    return rows.select(*fields, column(pages.FETCHED_AT).alias("fetched_at"))
+            fields.append(F.lit(None).cast(pages.raw_type(name)).alias(name))
+    return pages.with_plain_names(rows.select(*fields, pages.FETCHED_AT))

@@ -1,7 +1,6 @@
 """Groups of similar hospitals, within which scorecards can be compared fairly."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +24,15 @@ def peer_groups(star: Star, groups: int = 5, seed: int = 7) -> DataFrame:
         mean("avg_los_days").alias("avg_los"),
     )
     profiles = materialize(profiles.dropna().where(F.col("total_encounters") > 0))
-    if profiles.isEmpty():
+
+    traits = [F.col("avg_readmission"), F.col("avg_los"), F.log("total_encounters")]
+    moments = profiles.select(*(F.array(F.avg(x), F.stddev_pop(x)) for x in traits)).first()
+    varying = [(x - center) / spread for x, (center, spread) in zip(traits, moments) if spread]
+    if not varying:
         return profiles.withColumn("peer_group", F.lit(0))
 
-    traits = array_to_vector(F.array("avg_readmission", "avg_los", F.log("total_encounters")))
-    described = profiles.withColumn("traits", traits)
-    scaler = StandardScaler(inputCol="traits", outputCol="position", withMean=True)
-    positioned = scaler.fit(described).transform(described)
+    positioned = profiles.withColumn("position", array_to_vector(F.array(*varying)))
     k_means = KMeans(
         featuresCol="position", predictionCol="peer_group", k=groups, seed=seed, tol=0.01
     )
-    return k_means.fit(positioned).transform(positioned).select(*profiles.columns, "peer_group")
+    return k_means.fit(positioned).transform(positioned).drop("position")

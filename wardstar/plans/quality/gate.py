@@ -58,6 +58,10 @@ class GateResult:
     passed_count: int
     failure: str | None
 
+    def raise_if_failed(self) -> None:
+        if self.failure:
+            raise QualityGateError(self.failure)
+
 
 def gate_report(
     star: Star, checks: Sequence[Check] = DAILY_CHECKS, stop_at_failure: bool = True
@@ -100,9 +104,7 @@ def run_gate(star: Star, checks: Sequence[Check] = DAILY_CHECKS) -> GateResult:
 
 def enforce_gate(star: Star, checks: Sequence[Check] = DAILY_CHECKS) -> None:
     """Raise an error that names the first failed check and its count, if there is one."""
-    failure = run_gate(star, checks).failure
-    if failure:
-        raise QualityGateError(failure)
+    run_gate(star, checks).raise_if_failed()
 
 
 def gate_by_state(star: Star) -> DataFrame:

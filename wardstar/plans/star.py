@@ -20,7 +20,7 @@ class Star:
 
     Filters return a narrower star, so any report can run under any filter::
 
-        kpis_by_state(star.visible_to(grants, "ana").where(F.col("sample_size") >= 25))
+        headline_kpis(star.visible_to(grants, "ana").where(F.col("sample_size") >= 25))
 
     A fact counts only in reports for which it has all the dimension rows that they join.
     """

@@ -1,6 +1,7 @@
 """Showing a folder of tables to SQL clients through the session catalog."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -26,7 +27,8 @@ class Namespace:
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.name):
             return False
-        return catalog.getDatabase(self.name).locationUri == Folder(self.spark, self.path).uri
+        location = unquote(catalog.getDatabase(self.name).locationUri)
+        return location == unquote(Folder(self.spark, self.path).uri)
 
     def list_table(self, table: str, location: str, schema: StructType | None) -> None:
         """Point a name at the Parquet files below ``location``.

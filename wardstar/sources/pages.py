@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from wardstar.functions.parsing import normalize_name
 from wardstar.operators.cleaning import coerce_numbers, null_missing_markers
@@ -133,10 +133,15 @@ def page_records(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def raw_type(field: str) -> DataType:
+    """The type of a field's column in a raw table."""
+    return DOUBLE if field in NUMERIC_FIELDS else TEXT
+
+
 def raw_schema(fields: Sequence[str]) -> StructType:
     """The columns of ``raw_rows``."""
     origin = {PAGE_ID: LONG, RECORD_NO: INT, FETCHED_AT: TIME}
-    return schema_of(**origin, **{f: DOUBLE if f in NUMERIC_FIELDS else TEXT for f in fields})
+    return schema_of(**origin, **{field: raw_type(field) for field in fields})
 
 
 def raw_rows(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping the raw tables, the hospital dimension and the facts current between daily loads."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardstar.functions.dates import instant
+from wardstar.functions.dates import instant, utc_now
 from wardstar.operators.joins import not_yet_stored
 from wardstar.operators.winners import first_per_key, smallest
 from wardstar.plans.loading import dimensions, facts
@@ -23,7 +23,7 @@ from wardstar.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
 
 
 def _load_time(run_time: datetime | None) -> Column:
-    return instant(run_time or datetime.now(UTC).replace(tzinfo=None))
+    return instant(run_time or utc_now())
 
 
 def arrived_records(warehouse: Warehouse, dataset: str) -> Table:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardstar import schemas
 from wardstar.plans.loading.facts import FACT_GRAIN
 from wardstar.plans.loading.queries import RUN_TIME
-from wardstar.sources.inputs import input_path
+from wardstar.sources.inputs import input_path, read_input
 from wardstar.sources.pages import with_plain_names
 from wardstar.sources.warehouse import Warehouse
 from wardstar.streaming import feed_quality, indicators, loads, stay_matching
@@ -43,9 +43,11 @@ def stream_hospital_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append results to the facts as they arrive, and return the facts appended."""
     warehouse = Warehouse.sandbox(spark, data_dir)
-    highest_before = warehouse.highest_key("encounter_key")
     loads.start_fact_load(warehouse, _arrivals(spark, data_dir), RUN_TIME).awaitTermination()
-    appended = warehouse.facts.read().where(F.col("encounter_key") > highest_before)
+    last_stored = read_input(spark, data_dir, "fact_encounters").select(F.max("encounter_key"))
+    appended = warehouse.facts.read().where(
+        F.coalesce(F.col("encounter_key") > last_stored.scalar(), F.lit(True))
+    )
     values = ["date_key", "score", "sample_size", "period_end"]
     return appended.select("encounter_key", *FACT_GRAIN, *values)
 
