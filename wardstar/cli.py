@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar, utc_now
 from wardstar.plans.loading import csv_route, daily, ingest, star_schema, transform
-from wardstar.plans.maintenance import revisions
+from wardstar.plans.maintenance import layout, revisions
 from wardstar.plans.quality import constraints, coverage, gate
 from wardstar.plans.reports import dashboard, exports, measures, rollups, scorecards, trends, views
 from wardstar.plans.star import Star
@@ -40,6 +40,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
             scorecards.scorecard_top_bottom,
             scorecards.los_vs_readmission,
             scorecards.standardized_scorecard,
+            scorecards.excess_readmissions,
             dashboard.readmission_matrix,
             dashboard.cauti_top_bottom,
             dashboard.volume_decomposition,
@@ -52,6 +53,7 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
             constraints.constraint_violations,
             coverage.namesake_hospitals,
             coverage.reporting_gaps,
+            coverage.reporting_delays,
         )
     },
 }
@@ -111,6 +113,8 @@ def _revise(warehouse: Warehouse, args: argparse.Namespace) -> None:
         revisions.apply_score_corrections(warehouse, delivered)
     if args.stays:
         revisions.enrich_length_of_stay(warehouse, warehouse.spark.read.parquet(args.stays))
+    if args.compact:
+        layout.compact_facts(warehouse)
 
 
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -167,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     revise.add_argument("--deduplicate", action="store_true", help="remove copies")
     revise.add_argument("--scores", action="store_true", help="apply the raw table's corrections")
     revise.add_argument("--stays", metavar="REPORTS", help="merge these length-of-stay reports")
+    revise.add_argument("--compact", action="store_true", help="sort the files by period")
     command("check", _check)
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))

@@ -106,10 +106,7 @@ def not_yet_stored(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
     """The rows of ``batch``, repeats included, whose keys no row of ``stored`` has."""
-    stored_keys = stored.select(*keys)
-    if not fits_broadcast(stored_keys):
-        batch = materialize(batch)
-        stored_keys = _keys_worth_comparing(batch, stored_keys)
+    batch, stored_keys = _narrowed_history(batch, stored.select(*keys))
     return lookup_join(batch, stored_keys, keys, "left_anti", null_safe)
 
 
@@ -117,22 +114,35 @@ def with_stored_flag(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], flag: str
 ) -> DataFrame:
     """``batch`` with a column that is true if a row of ``stored`` has its keys, else null."""
-    stored_keys = stored.select(*keys)
-    if not fits_broadcast(stored_keys):
-        batch = materialize(batch)
-    found = _keys_worth_comparing(batch, stored_keys).withColumn(flag, F.lit(True))
-    return lookup_join(batch, found, keys, "left")
+    batch, stored_keys = _narrowed_history(batch, stored.select(*keys))
+    return lookup_join(batch, stored_keys.distinct().withColumn(flag, F.lit(True)), keys, "left")
 
 
-def _keys_worth_comparing(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Distinct stored keys, among them all that ``batch`` has too.
+def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch, and as few stored keys as can cheaply be shown to hold all of its matches.
 
-    When a small batch meets a long history, the history is filtered by the batch's keys as it is
-    scanned, and so is never shuffled.
+    A long history is read only within the batch's range of each key, which skips whole files.
+    If the batch is small, its keys also filter the history at the scan, so none of it is shuffled.
     """
+    if fits_broadcast(stored_keys):
+        return batch, stored_keys
     keys = stored_keys.columns
+    batch = materialize(batch)
     batch_keys = batch.select(*keys)
-    if fits_broadcast(stored_keys) or not fits_broadcast(batch_keys):
-        return stored_keys.distinct()
+    stored_keys = within_ranges_of(stored_keys, batch_keys)
+    if not fits_broadcast(batch_keys):
+        return batch, stored_keys.distinct()
     shared = equi_join(stored_keys, F.broadcast(batch_keys), keys, "left_semi", null_safe=True)
-    return materialize(shared.distinct())
+    return batch, materialize(shared.distinct())
+
+
+def within_ranges_of(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows whose value in each of the batch's columns is null or within the batch's range.
+
+    The bounds are literals, so Parquet's statistics can rule out files without reading them.
+    """
+    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in batch.columns]
+    for field, bounds in zip(batch.schema, batch.select(*ends).first()):
+        low, high = (F.lit(bound).cast(field.dataType) for bound in bounds)
+        history = history.where(F.isnull(field.name) | F.col(field.name).between(low, high))
+    return history

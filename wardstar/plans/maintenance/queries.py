@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.dates import instant
-from wardstar.plans.maintenance import revisions, summaries
+from wardstar.plans.maintenance import layout, revisions, summaries
 from wardstar.plans.star import Star
 from wardstar.sources.inputs import read_input
 from wardstar.sources.warehouse import Warehouse
@@ -29,6 +29,11 @@ def deduplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.deduplicate_facts(Warehouse.sandbox(spark, data_dir, ["fact_encounters"]))
 
 
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the facts' files by period, and return what each year holds afterwards."""
+    return layout.compact_facts(Warehouse.sandbox(spark, data_dir, ["fact_encounters"]))
+
+
 def refresh_volume_summary(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 7, 1)
 ) -> DataFrame:

@@ -1,6 +1,6 @@
-"""Audits of what the reports hide: hospitals merged by name, and periods nobody reported."""
+"""Audits of what the reports hide: hospitals merged by name, and missing or late periods."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import lookup_join
@@ -54,3 +54,37 @@ def reporting_gaps(star: Star) -> DataFrame:
         F.date_sub("period_start", 1).alias("gap_end"),
         "gap_days",
     )
+
+
+def reporting_delays(star: Star) -> DataFrame:
+    """Within how many days of a period's end half, nine tenths and all of its facts were loaded.
+
+    Given per measure category and year of the period's end, it tells when figures can be taken as
+    final. The percentiles are exact; they come from counts per day of delay.
+    """
+    by = ["category", "year"]
+    delays = (
+        star.having("period_end")
+        .with_measures("category")
+        .deriving(
+            year=F.year("period_end"),
+            delay=F.datediff(F.col("loaded_at").cast("date"), "period_end"),
+        )
+    )
+    group = Window.partitionBy(*by)
+    histogram = (
+        delays.facts.groupBy(*by, "delay")
+        .count()
+        .withColumn("loaded", F.sum("count").over(group.orderBy("delay")))
+        .withColumn("fact_count", F.sum("count").over(group))
+    )
+
+    def days_until(percent: int) -> Column:
+        reached = F.col("loaded") * 100 >= F.col("fact_count") * percent
+        return F.min(F.when(reached, F.col("delay")))
+
+    return histogram.groupBy(*by, "fact_count").agg(
+        days_until(50).alias("p50_days"),
+        days_until(90).alias("p90_days"),
+        days_until(100).alias("max_days"),
+    )

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.parsing import is_missing_marker, parse_date, parse_number
 from wardstar.operators.columns import literal_rows, union_all
+from wardstar.operators.joins import unmatched
 from wardstar.plans.loading import dimensions
+from wardstar.plans.star import Star
 from wardstar.schemas import DATASETS, LONG, MAX_LENGTHS, TEXT, schema_of, text_columns
 
 # How the fact load reads the columns that aren't plain text.
@@ -98,3 +100,56 @@ def hospital_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     ]
     compared = pairs.select("provider_id", F.inline(F.array(*comparisons)))
     return compared.where(~F.equal_null("stored_value", "delivered_value"))
+
+
+def hospital_history(delivered: DataFrame) -> DataFrame:
+    """Each provider's successive versions, with the days from and until which they held.
+
+    A day's last record stands for that day, as in a daily load, so a provider's window has at most
+    one row per day. ``valid_until`` is the day on which the next version came; null for the last.
+    """
+    attributes = dimensions.HOSPITAL_ATTRIBUTES
+    records = dimensions.hospital_records(delivered)
+    daily = dimensions.latest_hospital_records(
+        records.withColumn("valid_from", F.col("fetched_at").cast("date")),
+        per=["provider_id", "valid_from"],
+    )
+    in_turn = Window.partitionBy("provider_id").orderBy("valid_from")
+    description = F.struct(*attributes)
+    is_repeat = description.eqNullSafe(F.lag(description).over(in_turn))
+    versions = daily.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
+    return versions.select(
+        "provider_id",
+        F.row_number().over(in_turn).alias("version_no"),
+        "valid_from",
+        F.lead("valid_from").over(in_turn).alias("valid_until"),
+        *attributes,
+    )
+
+
+def id_repairs(results: DataFrame, star: Star) -> DataFrame:
+    """Delivered ids that match nothing, but are one stored id apart from padding, case or zeros.
+
+    Loads match ids exactly, so such results are dropped or open a duplicate measure. An id that
+    resembles several stored ones gets no suggestion.
+    """
+
+    def skeleton(name: str) -> Column:
+        return F.ltrim(F.upper(F.trim(name)), F.lit("0")).alias("skeleton")
+
+    def repairs(name: str, dimension: DataFrame) -> DataFrame:
+        sent = results.where(~is_missing_marker(F.col(name))).groupBy(name).count()
+        unknown = unmatched(sent, dimension, [name]).select("*", skeleton(name))
+        unambiguous = (
+            dimension.groupBy(skeleton(name))
+            .agg(F.min(name).alias("stored_id"), F.count("*").alias("candidates"))
+            .where((F.col("candidates") == 1) & (F.col("skeleton") != ""))
+        )
+        return unknown.join(unambiguous, "skeleton").select(
+            F.lit(name).alias("column_name"),
+            F.col(name).alias("delivered_id"),
+            "stored_id",
+            F.col("count").alias("row_count"),
+        )
+
+    return repairs("provider_id", star.hospitals).unionByName(repairs("measure_id", star.measures))

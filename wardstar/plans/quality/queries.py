@@ -53,6 +53,17 @@ def hospital_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.hospital_changes(delivered, read_input(spark, data_dir, "dim_hospital"))
 
 
+def hospital_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's successive versions in the deliveries, which the dimension doesn't keep."""
+    return deliveries.hospital_history(read_input(spark, data_dir, "hospital_general"))
+
+
+def suggest_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped provider and measure ids in the results, each with the stored id it resembles."""
+    results = read_input(spark, data_dir, "complications_deaths")
+    return deliveries.id_repairs(results, Star.read(spark, data_dir))
+
+
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source really sends, so that renamed or added ones are noticed."""
     return downloads.schema_drift(read_input(spark, data_dir, "source_pages"))
@@ -71,3 +82,8 @@ def namesake_hospitals(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a hospital reported nothing for a measure."""
     return coverage.reporting_gaps(Star.read(spark, data_dir))
+
+
+def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a period's end its facts are loaded, by category and year."""
+    return coverage.reporting_delays(Star.read(spark, data_dir))

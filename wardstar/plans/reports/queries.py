@@ -145,6 +145,11 @@ def standardized_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecards.standardized_scorecard(Star.read(spark, data_dir))
 
 
+def excess_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hospitals whose readmissions differ from national rates by more than chance."""
+    return scorecards.excess_readmissions(Star.read(spark, data_dir))
+
+
 def readmission_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean readmission rates with one line per hospital and one column per year."""
     return dashboard.readmission_matrix(Star.read(spark, data_dir))

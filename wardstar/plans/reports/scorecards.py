@@ -69,6 +69,40 @@ def league_table(star: Star) -> DataFrame:
     return placed.select(*positions, *shown)
 
 
+def excess_readmissions(star: Star, limit: float = 3.0) -> DataFrame:
+    """Each hospital's readmissions against those that national rates predict for its cases.
+
+    Rankings by mean rate put small hospitals at both ends by chance. Here a hospital is ``worse``
+    or ``better`` only beyond ``limit`` binomial standard deviations, as in a funnel plot. Facts
+    count if they have cases and a rate between 0 and 1.
+    """
+    rate, cases = F.col("readmission_rate"), F.col("sample_size")
+    rated = star.where(rate.between(0, 1) & (cases > 0)).with_measures()
+    cells = materialize(
+        rated.deriving(readmitted=rate * cases).hospital_totals(
+            ["diagnosis_key", "provider_id"], "sample_size", "readmitted"
+        )
+    )
+    national_rate = F.sum(total("readmitted")) / F.sum(total("sample_size"))
+    national = materialize(cells.groupBy("diagnosis_key").agg(national_rate.alias("national")))
+    expected = total("sample_size") * F.col("national")
+    deviation = F.sqrt(F.sum(expected * (1 - F.col("national"))))
+    hospitals = (
+        lookup_join(cells, national, ["diagnosis_key"])
+        .groupBy("provider_id")
+        .agg(
+            F.sum(total("sample_size")).alias("total_cases"),
+            F.sum(total("readmitted")).alias("observed"),
+            F.sum(expected).alias("expected"),
+            rounded(F.try_divide(F.sum(total("readmitted") - expected), deviation), 3).alias("z"),
+        )
+    )
+    standing = (
+        F.when(F.col("z") > limit, "worse").when(F.col("z") < -limit, "better").otherwise("usual")
+    )
+    return hospitals.withColumn("standing", standing).withColumnRenamed("z", "z_score")
+
+
 def standardized_scorecard(star: Star) -> DataFrame:
     """Each hospital's mean standard score per category, with every measure weighing the same.
 

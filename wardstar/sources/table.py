@@ -92,9 +92,10 @@ class Table:
         self._refresh_catalog()
         return count
 
-    def compact(self) -> int:
-        """Rewrite the files of many small appends as a few well-sized ones."""
-        return self.replace(self.read().hint("rebalance"))
+    def compact(self, *order: str) -> int:
+        """Rewrite the files of many appends as well-sized ones, each with a range of ``order``."""
+        rows = self.read()
+        return self.replace(rows.orderBy(*order) if order else rows.hint("rebalance"))
 
     def register(self) -> None:
         """List the table in the catalog as it is now, which needs its rows below one folder."""

@@ -1,15 +1,13 @@
 """Live figures over the arriving measure results, ahead of the daily load."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.clinical import READMISSION, is_cauti_measure
-from wardstar.functions.dates import Calendar, instant, month_number, year_and_month
+from wardstar.functions.dates import Calendar, month_number, year_and_month
 from wardstar.functions.parsing import present
-from wardstar.operators.joins import lookup_join, unmatched
+from wardstar.operators.joins import lookup_join, unmatched, within_ranges_of
 from wardstar.operators.totals import mean, regroup, total, totals_of
 from wardstar.plans.loading.facts import typed_results
 from wardstar.plans.maintenance.summaries import fold_in
@@ -73,13 +71,12 @@ def _first_sightings(warehouse: Warehouse, delivered: DataFrame, batch: str) ->
 
     ``dropDuplicates`` would keep every row ever seen in executor state, and would send all copies
     of a row to one task. Here copies collapse before the shuffle, and the rows seen are a table.
-    Copies share their ``fetched_at``, so only the part of it from the batch's time on is compared.
+    Copies share their ``fetched_at``, so only the batch's own stretch of time is compared.
     """
     seen = warehouse.raw("SEEN_RESULTS", COMPLICATIONS_DEATHS)
     unseen = delivered.distinct()
     if seen.exists():
-        earliest = delivered.select(F.min("fetched_at")).first()[0]
-        recent = seen.read().where(F.col("fetched_at") >= instant(earliest or datetime.max))
+        recent = within_ranges_of(seen.read(), delivered.select("fetched_at"))
         unseen = unmatched(unseen, recent, delivered.columns, null_safe=True)
     seen.append(unseen, batch)
     return seen.read_batch(batch)
