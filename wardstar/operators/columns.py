@@ -18,9 +18,8 @@ def column(name: str) -> Column:
 
 
 def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> None:
-    """Raise an error that names every needed column that ``rows`` lacks, in any case."""
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in needed if name.lower() not in present]
+    """Raise an error that names every needed column that ``rows`` lacks."""
+    missing = [name for name in needed if name not in rows.columns]
     if missing:
         raise MissingColumnsError(
             f"the rows for {purpose} lack {', '.join(missing)}; they have {', '.join(rows.columns)}"
@@ -33,6 +32,17 @@ def conform(rows: DataFrame, schema: StructType, purpose: str) -> DataFrame:
     return rows.to(schema)
 
 
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, with costly columns that later filters read instead of computing again.
+
+    Spark moves a filter below a projection by copying the projection's expressions into it. It
+    can't move one below a generator, even if that only ever yields a single row.
+    """
+    others = [column(name) for name in rows.columns if name not in names]
+    generated = rows.select(*others, F.inline(F.array(F.struct(*names))))
+    return generated.select(*map(column, rows.columns))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames, with columns matched by name."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)

@@ -132,7 +132,8 @@ def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFra
     stored_keys = within_ranges_of(stored_keys, batch_keys)
     if not fits_broadcast(batch_keys):
         return batch, stored_keys.distinct()
-    shared = equi_join(stored_keys, F.broadcast(batch_keys), keys, "left_semi", null_safe=True)
+    wanted = F.broadcast(batch_keys.distinct())
+    shared = equi_join(stored_keys, wanted, keys, "left_semi", null_safe=True)
     return batch, materialize(shared.distinct())
 
 

@@ -10,7 +10,7 @@ from wardstar.functions.clinical import indicator_flags, indicators
 from wardstar.functions.dates import date_key_of, instant
 from wardstar.functions.parsing import present, whole_number
 from wardstar.operators.cleaning import coerce_dates, coerce_numbers, null_missing_markers
-from wardstar.operators.columns import require_columns
+from wardstar.operators.columns import computed_once, require_columns
 from wardstar.operators.joins import lookup_join, not_yet_stored, with_stored_flag
 from wardstar.operators.keys import with_surrogate_keys
 from wardstar.plans.loading.dimensions import LoadCounts
@@ -38,6 +38,7 @@ def typed_results(delivered: DataFrame) -> DataFrame:
     results = null_missing_markers(delivered, ["provider_id", "measure_id"])
     results = coerce_numbers(results, ["score", "sample"])
     results = coerce_dates(results, ["start_date", "end_date"])
+    results = computed_once(results, "score", "start_date")
     return results.withColumn("sample", whole_number(F.col("sample"))).withColumnsRenamed(
         {"sample": "sample_size", "start_date": "period_start", "end_date": "period_end"}
     )
@@ -96,9 +97,9 @@ def load_facts(
     """
     warehouse.facts.create()
     star = Star.of(warehouse)
-    candidates = fact_rows(loadable_results(delivered, star), instant(run_time))
+    candidates = loadable_results(delivered, star).select(*FACT_GRAIN, *FACT_INPUTS)
     fresh = not_yet_stored(candidates, star.facts, FACT_GRAIN, null_safe=match_undated)
-    return append_facts(warehouse, fresh, batch)
+    return append_facts(warehouse, fact_rows(fresh, instant(run_time)), batch)
 
 
 def rejected_results(delivered: DataFrame, star: Star) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from wardstar.functions.parsing import normalize_name
+from wardstar.functions.parsing import normalize_name, present
 from wardstar.operators.cleaning import coerce_numbers, null_missing_markers
+from wardstar.operators.columns import computed_once
 from wardstar.operators.sizing import spread_for_parsing
 from wardstar.schemas import DOUBLE, INT, LONG, SOURCE_PAGES, TEXT, TIME, schema_of
 
@@ -156,6 +157,5 @@ def with_plain_names(records: DataFrame) -> DataFrame:
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
     """The pages that aren't good, with what is needed to fetch them again, and the reason."""
-    # As a generator's input the problem is computed once; in a filter, once per mention.
-    reason = F.explode(F.array_compact(F.array("problem")))
-    return parsed.withColumn("reason", reason).select(*REJECTED_PAGES.names)
+    bad = computed_once(parsed, "problem").where(present("problem"))
+    return bad.withColumnRenamed("problem", "reason").select(*REJECTED_PAGES.names)
