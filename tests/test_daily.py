@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import NOW, assert_same_rows, values
 from wardstar import Warehouse, schemas
+from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import daily, restart_drill
 from wardstar.sources.inputs import input_path
 
@@ -40,8 +41,8 @@ def test_a_step_is_retried_twice_and_no_more():
 
 
 def test_a_faulty_delivery_is_not_retried():
-    step = flaky(failures=1, error=daily.MissingColumnsError)
-    with pytest.raises(daily.MissingColumnsError):
+    step = flaky(failures=1, error=MissingColumnsError)
+    with pytest.raises(MissingColumnsError):
         AT_ONCE.run(step)
 
 

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and show up in the catalog."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -89,7 +90,7 @@ def test_reading_an_absent_table_names_it(warehouse):
 
 @pytest.mark.parametrize("schema", [IDS, None])
 def test_sql_clients_follow_every_write(spark, warehouse, tmp_path, schema):
-    warehouse = replace(warehouse, root=str(tmp_path / "St. Ann's store"))
+    warehouse = replace(warehouse, root=os.path.relpath(tmp_path / "St. Ann's store"))
     warehouse.create_namespaces()
     table = warehouse.raw("numbers", schema)
     table.replace(spark.range(1))

@@ -94,7 +94,8 @@ def _transform(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """ingest, transform, refresh the views and run the quality gate"""
     locations, reader = _page_source(args)
-    run = daily.run_daily_refresh(warehouse, locations, args.run_time, reader=reader)
+    retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
+    run = daily.run_daily_refresh(warehouse, locations, args.run_time, retry, reader)
     run.gate.raise_if_failed()
 
 
@@ -165,7 +166,9 @@ def _parser() -> argparse.ArgumentParser:
     ingestion = command("ingest", _ingest, reads_pages=True)
     ingestion.add_argument("--strict", action="store_true", help="fail on any bad page")
     command("transform", _transform)
-    command("daily", _daily, reads_pages=True)
+    command("daily", _daily, reads_pages=True).add_argument(
+        "--retry-delay", type=float, default=daily.RetryPolicy.delay_seconds, help="in seconds"
+    )
     command("load-csv", _load_csv).add_argument("files", help="the folder of CSV files")
     revise = command("revise", _revise)
     revise.add_argument("--deduplicate", action="store_true", help="remove copies")

@@ -14,7 +14,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from wardstar.functions.dates import instant
-from wardstar.operators.columns import MissingColumnsError, literal_rows, row_count
+from wardstar.operators.columns import literal_rows, row_count
 from wardstar.plans.loading import ingest
 from wardstar.plans.loading.dimensions import LoadCounts, merge_hospitals, merge_measures
 from wardstar.plans.loading.facts import load_facts
@@ -43,11 +43,11 @@ class RetryPolicy:
     delay_seconds: float = 300
 
     def run(self, step: Callable[..., Result], *args, **kwargs) -> Result:
-        """Run a step. Faults in the delivery aren't retried, since waiting won't mend them."""
+        """Run a step. A refused delivery or setting isn't retried: waiting won't mend it."""
         for _ in range(self.retries):
             try:
                 return step(*args, **kwargs)
-            except (MissingColumnsError, ingest.IngestError):
+            except ValueError:
                 raise
             except Exception:
                 log.warning("%s failed and will be retried", step.__name__, exc_info=True)
@@ -101,6 +101,8 @@ def _run_steps(
     retry: RetryPolicy,
     reader: ingest.PageReader,
 ) -> DailyRun:
+    retry.run(warehouse.create_namespaces)
+    retry.run(fill_calendar, warehouse)
     ingested = retry.run(ingest.ingest_datasets, warehouse, locations, reader=reader)
     hospitals = ingest.ingested_rows(warehouse, "hospital_general")
     results = ingest.ingested_rows(warehouse, "complications_deaths")
@@ -109,7 +111,6 @@ def _run_steps(
         "dim_diagnosis": retry.run(merge_measures, warehouse, results, run_time),
         "fact_encounters": retry.run(load_facts, warehouse, results, run_time, match_undated=True),
     }
-    retry.run(fill_calendar, warehouse)
     views = retry.run(refresh_kpi_views, warehouse)
     return DailyRun(ingested, loaded, views, retry.run(run_gate, Star.of(warehouse)))
 

@@ -26,7 +26,7 @@ MAX_FIELDS = 2_000
 PageReader = Callable[[SparkSession, str, str], DataFrame]
 
 
-class IngestError(RuntimeError):
+class IngestError(ValueError):
     """A dataset was refused. Its raw table is as it was before."""
 
 

@@ -17,9 +17,13 @@ class Namespace:
     path: str
     name: str
 
+    @property
+    def uri(self) -> str:
+        return Folder(self.spark, self.path).uri
+
     def create(self) -> None:
         """Create the database if it is absent. Refuses one of that name that is kept elsewhere."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.path)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(self.uri)}")
         if not self.is_created():
             raise ValueError(f"database {self.name} exists, but isn't kept in {self.path}")
 
@@ -27,8 +31,7 @@ class Namespace:
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.name):
             return False
-        location = unquote(catalog.getDatabase(self.name).locationUri)
-        return location == unquote(Folder(self.spark, self.path).uri)
+        return unquote(catalog.getDatabase(self.name).locationUri) == unquote(self.uri)
 
     def list_table(self, table: str, location: str, schema: StructType | None) -> None:
         """Point a name at the Parquet files below ``location``.
