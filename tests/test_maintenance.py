@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition
+from tests.support import assert_matches_definition, assert_same_rows, settings
 from wardstar import Star, Warehouse
 from wardstar.plans.maintenance import revisions, summaries
 from wardstar.sources.inputs import read_input
@@ -64,3 +64,15 @@ def test_a_summary_ignores_how_facts_are_batched_and_repeated_batches(odd_data,
     assert folded == [True, True, False, True, True, False]
     summary = summaries.volume_summary(stored).toArrow()
     assert_matches_definition(summary, "refresh_volume_summary", odd_data)
+
+
+def test_a_small_batch_folds_into_a_large_summary(spark, warehouse):
+    def ones(*bounds):
+        return spark.range(*bounds).selectExpr("nullif(id, 0) AS key", "1L AS fact_count")
+
+    table = warehouse.analytics("counts")
+    summaries.fold_in(table, ones(50_000), ["key"], "history")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        summaries.fold_in(table, ones(-1, 2), ["key"], "today")
+    assert table.read().count() == 50_001
+    assert_same_rows(table.read().where("fact_count > 1 OR key < 0"), [(-1, 1), (None, 2), (1, 2)])

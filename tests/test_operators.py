@@ -47,10 +47,12 @@ def test_salting_changes_no_result(skewed, lookup, as_if_large, how, null_safe):
     assert Counter(values(salted)) == Counter(values(plain))
 
 
-def test_salting_spreads_hot_keys(skewed, lookup, as_if_large):
-    assert set(values(joins.hot_keys(skewed, ["key"]), "key")) == {0, None}
-    assert largest_task_share(skewed.join(lookup, "key", "left")) > 1 / 3
-    assert largest_task_share(joins.lookup_join(skewed, lookup, ["key"], "left")) < 1 / 4
+@pytest.mark.parametrize("layout", ["exact copies", "one input partition"])
+def test_salting_spreads_hot_keys(skewed, lookup, as_if_large, layout):
+    rows = skewed.select("key") if layout == "exact copies" else skewed.coalesce(1)
+    assert set(values(joins.hot_keys(rows, ["key"]), "key")) == {0, None}
+    assert largest_task_share(rows.join(lookup, "key", "left")) > 1 / 3
+    assert largest_task_share(joins.lookup_join(rows, lookup, ["key"], "left")) < 1 / 4
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, lookup):

@@ -59,12 +59,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    spread_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup is too large to
     broadcast, each hot key's rows are spread over several tasks, and each of those tasks gets a
-    copy of that key's lookup rows.
+    copy of that key's lookup rows. Rows are spread by a hash of all their columns; name a few in
+    ``spread_by`` where the others might not have to be read at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep its own unmatched rows, as {how!r} would")
@@ -80,9 +82,10 @@ def lookup_join(
         lookup = equi_join(lookup, hot, keys, "left", null_safe=True)
         fan_out = F.coalesce("_fan_out", F.lit(1))
 
-    # Unlike a random number, the input partition is the same when a task is run again. Unlike a
-    # hash of the row, it also separates exact copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % fan_out)
+    # Unlike a random number, this is the same when a task is run again. The input partition
+    # separates even exact copies.
+    scatter = F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns))
+    salted = rows.withColumn("_salt", F.pmod(scatter, fan_out).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     joined = equi_join(salted, copied.drop("_fan_out"), [*keys, "_salt"], how, null_safe)
     return joined.drop("_salt", "_fan_out")

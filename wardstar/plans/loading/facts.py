@@ -21,6 +21,9 @@ from wardstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# How deliveries identify a result.
+RESULT_KEY = ("provider_id", "measure_id", "period_start")
+
 # A result is stored already if a fact agrees with it in these columns.
 FACT_GRAIN = ("hospital_key", "diagnosis_key", "period_start")
 
@@ -48,8 +51,8 @@ def with_dimension_keys(results: DataFrame, star: Star, how: str = "inner") -> D
     """Results with the surrogate keys of their exact ids, and their measure's indicator flags."""
     measures = star.measures.select("measure_id", "diagnosis_key", *indicator_flags())
     hospitals = star.hospitals.select("provider_id", "hospital_key")
-    measured = lookup_join(results, measures, ["measure_id"], how)
-    return lookup_join(measured, hospitals, ["provider_id"], how)
+    measured = lookup_join(results, measures, ["measure_id"], how, spread_by=RESULT_KEY)
+    return lookup_join(measured, hospitals, ["provider_id"], how, spread_by=RESULT_KEY)
 
 
 def loadable_results(delivered: DataFrame, star: Star) -> DataFrame:

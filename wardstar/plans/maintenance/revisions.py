@@ -16,16 +16,13 @@ from wardstar.functions.parsing import is_finite, present
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.merge import update_rows
 from wardstar.operators.winners import first_per_key, largest, latest
-from wardstar.plans.loading.facts import FACT_GRAIN, typed_results, with_dimension_keys
+from wardstar.plans.loading.facts import FACT_GRAIN, RESULT_KEY, typed_results, with_dimension_keys
 from wardstar.plans.star import Star
 from wardstar.sources.scratch import materialize
 from wardstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# How deliveries identify a result.
-RESULT_KEY = ("provider_id", "measure_id", "period_start")
-
 # Facts that agree in these columns are copies of one another.
 COPY_KEY = (*FACT_GRAIN, "period_end", "score", "sample_size")
 

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.operators.joins import lookup_join
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.totals import mean, regroup, total
 from wardstar.plans.star import Star
+from wardstar.sources.scratch import materialize
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 
@@ -21,12 +24,23 @@ def fold_in(table: Table, totals: DataFrame, by: Sequence[str], batch: str) -> b
     """
     if table.has_batch(batch):
         return False
-    if table.exists():
-        totals = regroup(totals.unionByName(table.read()), by)
-    table.replace(totals, batch)
+    table.replace(_combined(table.read(), totals, by) if table.exists() else totals, batch)
     return True
 
 
+def _combined(stored: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Both added up. The many groups that a small batch doesn't touch aren't shuffled."""
+    if not fits_broadcast(stored):
+        totals = materialize(totals)
+        if fits_broadcast(totals.select(*by)):
+            touched, untouched = (
+                lookup_join(stored, totals.select(*by), by, how, null_safe=True)
+                for how in ("left_semi", "left_anti")
+            )
+            return untouched.unionByName(regroup(touched.unionByName(totals), by))
+    return regroup(stored.unionByName(totals), by)
+
+
 def fold_into_volume_summary(warehouse: Warehouse, new_facts: Star, batch: str) -> bool:
     """Add a named batch of facts, late ones included, to the quarterly volume summary."""
     quarterly = new_facts.dated().deriving(quarter=((F.col("month") + 2) / 3).cast("int"))

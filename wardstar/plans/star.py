@@ -75,16 +75,14 @@ class Star:
 
     def with_measures(self, *attributes: str) -> "Star":
         """Only the facts of known measures, with the named attributes of their measure."""
-        measures = self.measures.select("diagnosis_key", *attributes)
-        return replace(self, facts=lookup_join(self.facts, measures, ["diagnosis_key"]))
+        return self._joined(self.measures, "diagnosis_key", attributes)
 
     def with_hospitals(self, *attributes: str) -> "Star":
         """Only the facts of known hospitals, with the named attributes of their hospital.
 
         This joins fact by fact. For aggregates, ``totals`` moves far fewer rows.
         """
-        hospitals = self.hospitals.select("hospital_key", *attributes)
-        return replace(self, facts=lookup_join(self.facts, hospitals, ["hospital_key"]))
+        return self._joined(self.hospitals, "hospital_key", attributes)
 
     def in_category(self, category: str) -> "Star":
         """Only the measures of one category, and their facts."""
@@ -120,6 +118,11 @@ class Star:
             return totals_of(self.facts.join(F.broadcast(hospitals), "hospital_key"), by, measured)
         return regroup(self.hospital_totals(by, *measured), by)
 
+    def _joined(self, dimension: DataFrame, key: str, attributes: Sequence[str]) -> "Star":
+        lookup = dimension.select(key, *attributes)
+        facts = lookup_join(self.facts, lookup, [key], spread_by=["encounter_key"])
+        return replace(self, facts=facts)
+
     def _hospital_attributes(self, names: Sequence[str]) -> DataFrame:
         attributes = [name for name in names if name not in self.facts.columns]
         return self.hospitals.select("hospital_key", *attributes)

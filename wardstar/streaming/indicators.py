@@ -112,7 +112,7 @@ def start_rolling_cauti(
     scores = _dated_scores(arriving, warehouse.calendar)
     own_month = month_number(F.col("year"), F.col("month"))
     windows = (
-        lookup_join(scores, measures.select("measure_id"), ["measure_id"])
+        lookup_join(scores, measures, ["measure_id"], "left_semi", spread_by=["provider_id"])
         .withColumn("window_end", warehouse.calendar.months_reached(own_month, 3))
         .groupBy("provider_id", "window_end")
         .agg(F.avg("score").alias("rolling_index"), F.count("*").alias("result_count"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardstar.plans.maintenance.revisions import RESULT_KEY, identified_scores, usable_stay_reports
+from wardstar.plans.loading.facts import RESULT_KEY
+from wardstar.plans.maintenance.revisions import identified_scores, usable_stay_reports
 from wardstar.schemas import DATE, DOUBLE, TEXT, TIME, schema_of
 from wardstar.sources.warehouse import Warehouse
 from wardstar.streaming.result_table import ResultTable
