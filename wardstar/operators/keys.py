@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.session import shuffle_partitions
@@ -12,7 +12,7 @@ LANES_PER_TASK = 8
 
 
 def with_surrogate_keys(
-    rows: DataFrame, name: str, above: Column | int, natural_key: Sequence[str] = ()
+    rows: DataFrame, name: str, above: int, natural_key: Sequence[str] = ()
 ) -> DataFrame:
     """Give every row a unique ``name`` greater than ``above``.
 
@@ -27,8 +27,5 @@ def with_surrogate_keys(
     order = list(natural_key) or rows.columns
     spread = order if natural_key else [*order, F.spark_partition_id()]
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*order)).cast("long") - 1
-    return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*spread), F.lit(lanes)))
-        .withColumn("_offset", turn * lanes + F.col("_lane") + 1)
-        .select((F.col("_offset") + above).alias(name), *rows.columns)
-    )
+    in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread), F.lit(lanes)))
+    return in_lanes.select((turn * lanes + F.col("_lane") + above + 1).alias(name), *rows.columns)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import unmatched
@@ -37,7 +37,7 @@ def upsert(
     key: str,
     overwrite: Sequence[str],
     surrogate_key: str,
-    above: Column | int,
+    above: int,
 ) -> DataFrame:
     """``target`` after merging ``source`` into it, with an ``ACTION`` column on touched rows.
 

@@ -28,6 +28,8 @@ def spread_for_parsing(rows: DataFrame, unique_key: str) -> DataFrame:
     Compressed text costs far more to parse than its size suggests. An input that fills the
     cluster by itself is left as it is.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = planned_bytes(rows)
     tasks = min(cores, size // _BYTES_PER_TASK)

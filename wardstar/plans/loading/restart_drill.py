@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.plans.loading.daily import RetryPolicy, run_daily_refresh
@@ -59,12 +59,11 @@ def run_restart_drill(
     return facts_per_hospital(Star.of(warehouse), highest_before)
 
 
-def facts_per_hospital(star: Star, new_above: Column | int) -> DataFrame:
+def facts_per_hospital(star: Star, new_above: int) -> DataFrame:
     """Every hospital with its facts: all, those with a key beyond ``new_above``, and undated."""
-    facts = star.facts.withColumn("is_new", F.col("encounter_key") > new_above)
-    counted = facts.groupBy("hospital_key").agg(
+    counted = star.facts.groupBy("hospital_key").agg(
         F.count("*").alias("fact_count"),
-        F.count_if("is_new").alias("new_facts"),
+        F.count_if(F.col("encounter_key") > new_above).alias("new_facts"),
         F.count_if(F.isnull("period_start")).alias("undated_facts"),
         F.sum("encounter_volume").alias("total_encounters"),
     )

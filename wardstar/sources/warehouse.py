@@ -4,13 +4,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar import schemas
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar
-from wardstar.operators.columns import union_all
 from wardstar.sources.catalog import Namespace
 from wardstar.sources.inputs import input_path
 from wardstar.sources.scratch import scratch_folder
@@ -87,12 +86,16 @@ class Warehouse:
         for name in (RAW, ANALYTICS):
             self.namespace(name).create()
 
-    def highest_key(self, key: str) -> Column:
-        """A scalar subquery for the highest value of a surrogate key in the star, at least 0.
+    def highest_key(self, key: str) -> int:
+        """The highest value of a surrogate key anywhere in the star, and at least 0.
 
         Facts count too. One whose dimension row is gone must not be adopted by a newcomer that
-        happens to get its key.
+        happens to get its key. Only facts beyond the dimension's highest key matter for that, so
+        Parquet's statistics rule out nearly all of them.
         """
-        tables = (self.hospitals, self.measures, self.facts)
-        keys = [t.read().select(key) for t in tables if key in t.schema.names and t.exists()]
-        return union_all(keys).select(F.greatest(F.max(key), F.lit(0))).scalar()
+        highest = 0
+        for table in (self.hospitals, self.measures, self.facts):
+            if key in table.schema.names and table.exists():
+                beyond = table.read().where(F.col(key) > highest)
+                highest = beyond.select(F.max(key)).first()[0] or highest
+        return highest
