@@ -13,7 +13,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.support import EARLIER, INPUT_SCHEMAS, arrow_table
+from tests.support import EARLIER, arrow_table
+from wardstar.schemas import INPUT_TABLES
 
 MISSING = [None, "", "N/A", "Not Available"]
 STORED_PROVIDERS = [f"{number:03d}" for number in range(1, 25)]
@@ -203,7 +204,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
 
 def write_tables(folder: Path, tables: dict[str, list[dict]], files: int = 3) -> str:
     """Write every input table as a folder of several files; those not given are empty."""
-    for name, schema in INPUT_SCHEMAS.items():
+    for name, schema in INPUT_TABLES.items():
         (folder / f"{name}.parquet").mkdir()
         for number in range(files):
             part = arrow_table(schema, tables.get(name, [])[number::files])

@@ -24,15 +24,6 @@ from wardstar.streaming import queries as streaming
 EARLIER = datetime(2025, 12, 1, 6)
 NOW = datetime(2025, 12, 31, 6)
 
-INPUT_SCHEMAS = {
-    **schemas.DATASETS,
-    **schemas.STAR_TABLES,
-    "source_pages": schemas.SOURCE_PAGES,
-    "quality_csv_lines": schemas.CSV_LINES,
-    "los_reports": schemas.LOS_REPORTS,
-    "user_regions": schemas.USER_REGIONS,
-}
-
 QUERIES = {
     name: function
     for module in (loading, previews, reports, quality, maintenance, models, streaming)
@@ -149,7 +140,7 @@ def assert_same_rows(actual, expected) -> None:
 def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
     """Run a statement over the input tables of a folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in schemas.INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")

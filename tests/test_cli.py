@@ -1,13 +1,15 @@
 """The command line, from landed files to a report. The hospitals and results are made up."""
 
+import inspect
 import json
 from uuid import uuid4
 
 import pytest
 
-from tests.support import assert_same_rows, frame, star_of, values
+from tests.support import assert_same_rows, frame, values
 from wardstar import Star, Warehouse, cli, schemas
 from wardstar.plans.loading.daily import run_log
+from wardstar.plans.report_index import REPORTS
 from wardstar.sources.csv_lines import FIELDS
 
 
@@ -52,6 +54,9 @@ def test_from_an_empty_folder_to_a_users_report(spark, store, run, tmp_path):
     assert values(run_log(store).read(), "status") == ["succeeded"]
 
     land_pages(tmp_path / "tuesday", score="20")
+    fields = tmp_path / "fields"
+    assert run("audit", tmp_path / "tuesday", "fields", "--json-files", "--output", fields) == 0
+    assert values(spark.read.parquet(str(fields)), "is_expected") == [True] * 18
     assert run("ingest", tmp_path / "tuesday", "--json-files", "--strict") == 0
     assert run("transform") == 0
     assert run("revise", "--scores", "--deduplicate") == 0
@@ -78,6 +83,6 @@ def test_csv_files_to_an_export(spark, store, run, tmp_path):
     assert values(published) == [(1, 1, "007", None, "TX", 4.0)]
 
 
-def test_every_listed_report_takes_just_a_star(spark):
-    star = star_of(spark, [{"score": 1.0}])
-    assert all(report(star).columns for report in cli.REPORTS.values())
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_listed_report_needs_just_a_star(name):
+    assert list(inspect.signature(REPORTS[name]).bind(None).arguments) == ["star"]

@@ -14,7 +14,7 @@ from wardstar.operators.keys import with_surrogate_keys
 from wardstar.operators.ranking import top_and_bottom, with_running_totals
 from wardstar.operators.winners import first_per_key, largest, smallest
 from wardstar.schemas import DOUBLE, LONG, TEXT, schema_of
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 ROWS = 120_000
 
@@ -86,6 +86,15 @@ def test_keys_are_unique_nearly_dense_and_spread_even_over_copies(skewed, as_if_
     assert largest_task_share(keyed.where(F.col("serial") > 0)) < 1 / 4
 
 
+def test_salts_and_keys_survive_the_loss_of_shuffle_output(spark, skewed, lookup, as_if_large):
+    keyed = with_surrogate_keys(joins.lookup_join(skewed, lookup, ["key"]), "serial", above=0)
+    first = set(values(keyed))
+    # This is what the scheduler does when an executor dies; the same plan must then run again.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert set(values(keyed)) == first
+
+
 def test_keys_of_natural_keys_ignore_the_input_layout(spark):
     def keyed(partitions):
         return with_surrogate_keys(spark.range(1000).repartition(partitions), "key", 0, ["id"])

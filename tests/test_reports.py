@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, settings, star_of, values
 from wardstar import Star, schemas
+from wardstar.folders import VersionedFolder
 from wardstar.plans.loading.star_schema import create_star_schema, take_in_star
 from wardstar.plans.reports import dashboard, exports, measures, rollups, scorecards, trends, views
-from wardstar.sources.folders import VersionedFolder
 
 READMISSIONS = [{"category": "Readmission"}]
 INFECTIONS = [{"category": "Infection"}]

@@ -15,7 +15,7 @@ from wardstar import Star, Warehouse
 from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import star_schema
 from wardstar.schemas import LONG, schema_of
-from wardstar.sources.scratch import scratch_folder, scratch_scope, shared_folder
+from wardstar.scratch import scratch_folder, scratch_scope, shared_folder
 
 IDS = schema_of(id=LONG)
 

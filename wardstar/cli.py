@@ -4,15 +4,16 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar, utc_now
+from wardstar.operators.columns import union_all
 from wardstar.plans.loading import csv_route, daily, ingest, star_schema, transform
 from wardstar.plans.maintenance import layout, revisions
-from wardstar.plans.quality import constraints, coverage, gate
-from wardstar.plans.reports import dashboard, exports, measures, rollups, scorecards, trends, views
+from wardstar.plans.quality import downloads, gate
+from wardstar.plans.report_index import REPORTS
+from wardstar.plans.reports import exports, views
 from wardstar.plans.star import Star
 from wardstar.schemas import DATASETS
 from wardstar.session import build_session
@@ -21,42 +22,7 @@ from wardstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
-    **{name: partial(views.kpi_view, name=name) for name in views.KPI_VIEWS},
-    **{
-        report.__name__: report
-        for report in (
-            trends.readmission_yoy_by_state,
-            trends.los_top_measures,
-            trends.cauti_rolling_avg,
-            trends.volume_mom_growth,
-            trends.kpi_restatement_by_load,
-            measures.headline_kpis,
-            measures.readmission_by_year,
-            measures.readmission_year_to_date,
-            measures.rolling_cauti,
-            scorecards.hospital_scorecard,
-            scorecards.scorecard_percentile_tails,
-            scorecards.scorecard_top_bottom,
-            scorecards.los_vs_readmission,
-            scorecards.standardized_scorecard,
-            scorecards.excess_readmissions,
-            dashboard.readmission_matrix,
-            dashboard.cauti_top_bottom,
-            dashboard.volume_decomposition,
-            dashboard.busiest_hospital_detail,
-            rollups.category_kpis,
-            rollups.fiscal_quarter_kpis,
-            rollups.kpi_cube,
-            rollups.prorated_monthly_volume,
-            gate.gate_by_state,
-            constraints.constraint_violations,
-            coverage.namesake_hospitals,
-            coverage.reporting_gaps,
-            coverage.reporting_delays,
-        )
-    },
-}
+PAGE_AUDITS = {"fields": downloads.schema_drift, "completeness": downloads.download_completeness}
 
 EXPORTS = {
     "dashboard": exports.export_dashboard_dataset,
@@ -71,6 +37,13 @@ def _page_source(args: argparse.Namespace) -> tuple[dict[str, str], ingest.PageR
     return dict.fromkeys(DATASETS, args.pages), pages.read_pages
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
 def _setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """create the namespaces, tables, calendar and views that are absent"""
     star_schema.create_star_schema(warehouse, args.replace)
@@ -129,11 +102,14 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.as_user:
         login, grants = args.as_user
         star = star.visible_to(warehouse.spark.read.parquet(grants), login)
-    rows = REPORTS[args.name](star)
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(REPORTS[args.name](star), args.output)
+
+
+def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """audit landed pages before they are loaded"""
+    locations, reader = _page_source(args)
+    landed = union_all(reader(warehouse.spark, place, name) for name, place in locations.items())
+    _deliver(PAGE_AUDITS[args.name](landed), args.output)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -179,7 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--as-user", nargs=2, metavar=("LOGIN", "GRANTS"), help="filter by region")
-    report.add_argument("--output", help="a new folder for the rows, as Parquet")
+    audit = command("audit", _audit, reads_pages=True)
+    audit.add_argument("name", choices=PAGE_AUDITS)
+    for shown in (report, audit):
+        shown.add_argument("--output", help="a new folder for the rows, as Parquet")
     export = command("export", _export)
     export.add_argument("name", choices=EXPORTS)
     export.add_argument("destination")
@@ -187,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardstar").setLevel(logging.INFO)

@@ -66,6 +66,7 @@ class VersionedFolder:
         return self.root / f"v{number:08d}"
 
     def current(self) -> Folder:
+        """The version that readers should use."""
         number = self.latest_number()
         if number is None:
             raise FileNotFoundError(f"nothing has been published in {self.root.path}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.sizing import fits_broadcast
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

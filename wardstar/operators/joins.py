@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.sizing import fits_broadcast
+from wardstar.scratch import materialize
 from wardstar.session import shuffle_partitions
-from wardstar.sources.scratch import materialize
 
 # The share of rows inspected to find hot keys, and the sightings needed to call a key hot.
 # They decide only how work is spread: every row is joined whatever the probe finds.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.operators.joins import equi_join
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 
 def with_running_totals(

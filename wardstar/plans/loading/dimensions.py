@@ -40,6 +40,8 @@ OVERWRITTEN_COLUMNS = (*TRACKED_ATTRIBUTES, "region", "updated_at")
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """What a load did to a table. A matched row counts as updated even if no value changed."""
+
     inserted: int
     updated: int = 0
 

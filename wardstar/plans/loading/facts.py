@@ -16,6 +16,7 @@ from wardstar.operators.keys import with_surrogate_keys
 from wardstar.plans.loading.dimensions import LoadCounts
 from wardstar.plans.star import Star
 from wardstar.schemas import FACT_ENCOUNTERS
+from wardstar.scratch import scratch_scope
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 
@@ -86,6 +87,7 @@ def append_facts(warehouse: Warehouse, facts: DataFrame, batch: str | None = Non
     return LoadCounts(inserted)
 
 
+@scratch_scope()
 def load_facts(
     warehouse: Warehouse,
     delivered: DataFrame,
@@ -123,6 +125,7 @@ def rejected_results(delivered: DataFrame, star: Star) -> DataFrame:
     return flagged.select("delivered.*", reason.alias("reason")).where(present("reason"))
 
 
+@scratch_scope()
 def quarantine_rejects(warehouse: Warehouse, delivered: DataFrame) -> Table:
     """Replace the quarantine table by a delivery's rejected rows. Run it before the load."""
     quarantine = warehouse.raw("fact_load_rejects")

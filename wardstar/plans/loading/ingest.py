@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from wardstar.functions.parsing import normalize_name
 from wardstar.operators.columns import column, union_all
 from wardstar.schemas import expected_fields
+from wardstar.scratch import materialize, scratch_scope
 from wardstar.session import run_concurrently
 from wardstar.sources import pages
-from wardstar.sources.scratch import materialize
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 
@@ -32,6 +32,8 @@ class IngestError(ValueError):
 
 @dataclass(frozen=True)
 class IngestResult:
+    """One dataset's load. ``fields`` are the normalized names found in its records."""
+
     dataset: str
     page_count: int
     rejected_pages: int
@@ -40,6 +42,7 @@ class IngestResult:
 
 
 def raw_table(warehouse: Warehouse, dataset: str) -> Table:
+    """The cleaned records of a dataset's latest load, with the page that each came from."""
     return warehouse.raw(dataset.upper())
 
 
@@ -63,6 +66,7 @@ def ingest_datasets(
     return run_concurrently(spark, loads)
 
 
+@scratch_scope()
 def ingest_pages(
     warehouse: Warehouse, dataset: str, landed: DataFrame, fail_on_bad_page: bool = False
 ) -> IngestResult:

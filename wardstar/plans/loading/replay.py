@@ -16,7 +16,7 @@ from wardstar.operators.ranking import with_running_totals
 from wardstar.operators.winners import first_per_key, smallest
 from wardstar.plans.loading import dimensions, facts
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 from wardstar.sources.warehouse import Warehouse
 
 _COUNTS = ("hospitals_inserted", "hospitals_updated", "measures_inserted", "facts_inserted")

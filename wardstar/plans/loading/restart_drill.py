@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.folders import Folder
 from wardstar.plans.loading.daily import RetryPolicy, run_daily_refresh
 from wardstar.plans.star import Star
-from wardstar.sources.folders import Folder
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 

@@ -18,7 +18,7 @@ from wardstar.operators.merge import update_rows
 from wardstar.operators.winners import first_per_key, largest, latest
 from wardstar.plans.loading.facts import FACT_GRAIN, RESULT_KEY, typed_results, with_dimension_keys
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize, scratch_scope
 from wardstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ def identified_scores(delivered: DataFrame) -> DataFrame:
     return scores.select(*RESULT_KEY, "score", "fetched_at")
 
 
+@scratch_scope()
 def enrich_length_of_stay(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """Give facts the stay of their latest usable report. Returns the facts that changed."""
     order = [latest("reported_at"), largest("los_days")]
@@ -53,6 +54,7 @@ def enrich_length_of_stay(warehouse: Warehouse, reports: DataFrame) -> DataFrame
     return _update_facts(warehouse, "stay_changes", changes, ["avg_los_days"])
 
 
+@scratch_scope()
 def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Restate facts whose latest delivered score differs. Returns the facts that changed."""
     order = [latest("fetched_at"), largest("score")]
@@ -69,6 +71,7 @@ def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataF
     return _update_facts(warehouse, "score_changes", changes, ["score", *derived])
 
 
+@scratch_scope()
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Keep only the first-loaded of each set of copies. Returns the removed facts."""
     facts = warehouse.facts.read().select("encounter_key", *COPY_KEY, "loaded_at")

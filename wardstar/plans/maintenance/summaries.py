@@ -9,13 +9,14 @@ from wardstar.operators.joins import lookup_join
 from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.totals import mean, regroup, total
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize, scratch_scope
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 
 _QUARTER = ("provider_id", "year", "quarter")
 
 
+@scratch_scope()
 def fold_in(table: Table, totals: DataFrame, by: Sequence[str], batch: str) -> bool:
     """Add a batch's totals to a table of totals, unless that batch is in it already.
 

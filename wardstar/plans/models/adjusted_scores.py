@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.joins import lookup_join
 from wardstar.plans.star import Star
+from wardstar.scratch import materialize
 from wardstar.session import shuffle_partitions
-from wardstar.sources.scratch import materialize
 
 
 def adjusted_scores(star: Star, iterations: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from wardstar.functions.parsing import present
 from wardstar.operators.cleaning import null_missing_markers
 from wardstar.operators.components import connected_components
 from wardstar.operators.joins import lookup_join
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 
 def link_identities(delivered: DataFrame) -> DataFrame:

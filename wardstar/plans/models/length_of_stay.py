@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.totals import pooled_mean
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 # What explains a stay, from the broadest influence to the narrowest.
 EFFECTS = ("diagnosis_key", "hospital_type", "hospital_key")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.totals import mean, total
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 
 def peer_groups(star: Star, groups: int = 5, seed: int = 7) -> DataFrame:

@@ -9,7 +9,7 @@ from wardstar.functions.arithmetic import stable
 from wardstar.functions.parsing import present
 from wardstar.operators.totals import mean
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 FEATURES = ("recent_gap", "lasting_gap")
 

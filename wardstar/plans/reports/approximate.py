@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardstar.functions.parsing import present
 from wardstar.plans.reports.scorecards import hospital_scorecard
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 # 2^14 buckets: a standard error of 0.8% from a sketch of about 8 KB.
 SKETCH_BITS = 14

@@ -13,7 +13,7 @@ from wardstar.operators.totals import mean, regroup, total, totals_of
 from wardstar.operators.winners import first_per_key, largest
 from wardstar.plans.reports.measures import HEADLINE_COLUMNS, RATE, headline_figures
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 
 def readmission_matrix(star: Star) -> DataFrame:

@@ -9,13 +9,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.folders import VersionedFolder
 from wardstar.functions.dates import day_attributes, fiscal_period, key_day
 from wardstar.functions.parsing import present
 from wardstar.operators.columns import union_all
 from wardstar.plans.reports.scorecards import league_table
 from wardstar.plans.reports.views import KPI_VIEWS, SPLIT_COLUMN, kpi_view
 from wardstar.plans.star import Star
-from wardstar.sources.folders import VersionedFolder
+from wardstar.scratch import scratch_scope
 
 _REGION_FOLDER = "for_region"
 
@@ -43,6 +44,7 @@ def wide_facts(star: Star) -> DataFrame:
     )
 
 
+@scratch_scope()
 def export_wide_facts(star: Star, destination: str) -> DataFrame:
     """Publish ``wide_facts`` in folders by year, and return the rows read back."""
     rows = wide_facts(star)
@@ -53,6 +55,7 @@ def export_wide_facts(star: Star, destination: str) -> DataFrame:
     return written.select(*rows.columns)
 
 
+@scratch_scope()
 def export_league_table(star: Star, destination: str) -> DataFrame:
     """Publish the league table as files that, in name order, follow ``report_position``."""
     rows = league_table(star)

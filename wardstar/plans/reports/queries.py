@@ -15,8 +15,8 @@ from wardstar.plans.reports import (
     views,
 )
 from wardstar.plans.star import Star
+from wardstar.scratch import scratch_folder
 from wardstar.sources.inputs import read_input
-from wardstar.sources.scratch import scratch_folder
 from wardstar.sources.warehouse import Warehouse
 
 

@@ -31,16 +31,14 @@ def fiscal_quarter_kpis(star: Star) -> DataFrame:
     The weighted readmission rate counts each fact by its cases, where it has a rate and any cases.
     """
     weight = F.when(F.col(RATE).isNotNull() & (F.col("sample_size") > 0), F.col("sample_size"))
-    weighted = star.dated().deriving(weight=weight, weighted_rate=weight * F.col(RATE))
-    months = weighted.totals(
-        ["region", "year", "month"], *HEADLINE_COLUMNS, "weight", "weighted_rate"
+    year, quarter = fiscal_period(month_start(F.col("year"), F.col("month")))
+    fiscal = star.dated().deriving(
+        fiscal_year=year, fiscal_quarter=quarter, weight=weight, weighted_rate=weight * F.col(RATE)
     )
-    period = fiscal_period(month_start(F.col("year"), F.col("month")))
+    by = ["region", "fiscal_year", "fiscal_quarter"]
     year_to_date = Window.partitionBy("region", "fiscal_year").orderBy("fiscal_quarter")
-    return regroup(months, ["region", *period]).select(
-        "region",
-        "fiscal_year",
-        "fiscal_quarter",
+    return fiscal.totals(by, *HEADLINE_COLUMNS, "weight", "weighted_rate").select(
+        *by,
         total("encounter_volume").alias("total_encounters"),
         F.sum(total("encounter_volume")).over(year_to_date).alias("fiscal_ytd_encounters"),
         mean(RATE).alias("avg_readmission_rate"),

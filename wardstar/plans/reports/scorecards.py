@@ -10,7 +10,7 @@ from wardstar.operators.joins import lookup_join
 from wardstar.operators.ranking import top_and_bottom, with_running_totals
 from wardstar.operators.totals import mean, total
 from wardstar.plans.star import Star
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 _IDENTITY = ("provider_id", "hospital_name", "state", "region")
 

@@ -161,6 +161,16 @@ STAR_TABLES = {
     "fact_encounters": FACT_ENCOUNTERS,
 }
 
+# Everything that a folder of input tables holds.
+INPUT_TABLES = {
+    "source_pages": SOURCE_PAGES,
+    "quality_csv_lines": CSV_LINES,
+    **DATASETS,
+    "los_reports": LOS_REPORTS,
+    "user_regions": USER_REGIONS,
+    **STAR_TABLES,
+}
+
 # The longest text, in code points, that a column may hold in any table. Parquet doesn't
 # enforce these, so the quality jobs audit them.
 MAX_LENGTHS = {

@@ -11,7 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.sources.folders import Folder
+from wardstar.folders import Folder
 
 # Repeated rows compress so well that a file of the usual size could hold billions of them, all
 # for one task to read. Further rows go to further files.
@@ -56,7 +56,11 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made in this block at its end, as a long-running job must."""
+    """Discard the scratch folders made in a block, or in a decorated function, at its end.
+
+    It suits jobs that write their results elsewhere, and keeps a long-lived session from piling
+    up intermediate ones.
+    """
     made: list[_ScratchFolder] = []
     outer = _made_in_scope.set(made)
     try:

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wardstar.sources.folders import Folder
+from wardstar.folders import Folder
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,7 @@ class Namespace:
             raise ValueError(f"database {self.name} exists, but isn't kept in {self.path}")
 
     def is_created(self) -> bool:
+        """Whether the catalog has a database of this name that is kept in this folder."""
         catalog = self.spark.catalog
         if not catalog.databaseExists(self.name):
             return False

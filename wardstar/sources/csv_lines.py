@@ -7,7 +7,7 @@ from wardstar.functions.parsing import whole_number
 from wardstar.operators.cleaning import coerce_dates, coerce_numbers, null_missing_markers
 from wardstar.operators.joins import lookup_join
 from wardstar.schemas import HOSPITAL_QUALITY
-from wardstar.sources.scratch import materialize
+from wardstar.scratch import materialize
 
 FIELDS = [name for name in HOSPITAL_QUALITY.names if name != "loaded_at"]
 

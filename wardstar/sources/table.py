@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardstar.folders import Folder, VersionedFolder
 from wardstar.operators.columns import conform
+from wardstar.scratch import write_parquet
 from wardstar.sources.catalog import Namespace
-from wardstar.sources.folders import Folder, VersionedFolder
-from wardstar.sources.scratch import write_parquet
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,7 @@ class Table:
         return self._scan((self.versions.current() / _batch_folder(batch)).path)
 
     def has_batch(self, batch: str) -> bool:
+        """Whether this or any earlier version took in the named batch."""
         return self.versions.root.holds(f"v*/{_batch_folder(batch)}")
 
     def batch_count(self) -> int:

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from wardstar import schemas
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from wardstar.scratch import scratch_folder
 from wardstar.sources.catalog import Namespace
 from wardstar.sources.inputs import input_path
-from wardstar.sources.scratch import scratch_folder
 from wardstar.sources.table import Table
 
 RAW = "raw"
@@ -56,9 +56,11 @@ class Warehouse:
         return Namespace(self.spark, f"{self.root}/{name}", self.catalog_prefix + name)
 
     def raw(self, name: str, schema: StructType | None = None) -> Table:
+        """A table of delivered or rejected rows."""
         return Table(self.namespace(RAW), name, schema, self.seeds.get(name))
 
     def analytics(self, name: str, schema: StructType | None = None) -> Table:
+        """A table of the star, or one derived from it."""
         return Table(self.namespace(ANALYTICS), name, schema, self.seeds.get(name))
 
     @property

@@ -3,24 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar import schemas
 from wardstar.plans.loading.facts import FACT_GRAIN
 from wardstar.plans.loading.queries import RUN_TIME
+from wardstar.schemas import INPUT_TABLES
 from wardstar.sources.inputs import input_path, read_input
 from wardstar.sources.pages import with_plain_names
 from wardstar.sources.warehouse import Warehouse
 from wardstar.streaming import feed_quality, indicators, loads, stay_matching
 from wardstar.streaming.runner import read_arrivals
 
-_FEEDS = {
-    **schemas.DATASETS,
-    "source_pages": schemas.SOURCE_PAGES,
-    "los_reports": schemas.LOS_REPORTS,
-}
-
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str = "complications_deaths") -> DataFrame:
-    return read_arrivals(spark, input_path(data_dir, name), _FEEDS[name])
+    return read_arrivals(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +38,9 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append results to the facts as they arrive, and return the facts appended."""
     warehouse = Warehouse.sandbox(spark, data_dir)
     loads.start_fact_load(warehouse, _arrivals(spark, data_dir), RUN_TIME).awaitTermination()
-    last_stored = read_input(spark, data_dir, "fact_encounters").select(F.max("encounter_key"))
-    appended = warehouse.facts.read().where(
-        F.coalesce(F.col("encounter_key") > last_stored.scalar(), F.lit(True))
-    )
+    stored = read_input(spark, data_dir, "fact_encounters")
+    last_stored = stored.select(F.max("encounter_key")).first()[0] or 0
+    appended = warehouse.facts.read().where(F.col("encounter_key") > last_stored)
     values = ["date_key", "score", "sample_size", "period_end"]
     return appended.select("encounter_key", *FACT_GRAIN, *values)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wardstar.sources.scratch import scratch_scope
+from wardstar.scratch import scratch_scope
 from wardstar.sources.warehouse import Warehouse
 
 # The arguments of ``DataStreamWriter.trigger``, such as ``{"processingTime": "5 minutes"}``.
