@@ -12,6 +12,7 @@ from wardstar.operators import joins
 from wardstar.operators.components import connected_components
 from wardstar.operators.keys import with_surrogate_keys
 from wardstar.operators.ranking import top_and_bottom, with_running_totals
+from wardstar.operators.skew import hot_keys
 from wardstar.operators.winners import first_per_key, largest, smallest
 from wardstar.schemas import DOUBLE, LONG, TEXT, schema_of
 from wardstar.scratch import materialize
@@ -47,12 +48,13 @@ def test_salting_changes_no_result(skewed, lookup, as_if_large, how, null_safe):
     assert Counter(values(salted)) == Counter(values(plain))
 
 
-@pytest.mark.parametrize("layout", ["exact copies", "one input partition"])
-def test_salting_spreads_hot_keys(skewed, lookup, as_if_large, layout):
-    rows = skewed.select("key") if layout == "exact copies" else skewed.coalesce(1)
-    assert set(values(joins.hot_keys(rows, ["key"]), "key")) == {0, None}
+@pytest.mark.parametrize("spread_by", [[], ["id"]], ids=["exact copies", "distinct rows"])
+def test_salting_spreads_hot_keys_even_out_of_one_partition(skewed, lookup, as_if_large, spread_by):
+    rows = skewed.select("key", *spread_by).coalesce(1)
+    assert set(values(hot_keys(rows, ["key"]), "key")) == {0, None}
     assert largest_task_share(rows.join(lookup, "key", "left")) > 1 / 3
-    assert largest_task_share(joins.lookup_join(rows, lookup, ["key"], "left")) < 1 / 4
+    salted = joins.lookup_join(rows, lookup, ["key"], "left", spread_by=spread_by)
+    assert largest_task_share(salted) < 1 / 4
 
 
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, lookup):
@@ -78,11 +80,16 @@ def test_stored_keys_are_found_whichever_side_is_small(spark, skewed, threshold)
         )
 
 
+def test_copies_in_one_partition_are_spread_when_they_meet_a_long_history(skewed, as_if_large):
+    copies = skewed.select(F.lit(1).cast("long").alias("key")).coalesce(1)
+    assert largest_task_share(joins.not_yet_stored(copies, skewed, ["key"], null_safe=True)) < 1 / 3
+
+
 def test_keys_are_unique_nearly_dense_and_spread_even_over_copies(skewed, as_if_large):
-    keyed = with_surrogate_keys(skewed.select("key"), "serial", above=500)
+    keyed = with_surrogate_keys(skewed.select("key").coalesce(2), "serial", above=500)
     serials = values(keyed, "serial")
     assert len(set(serials)) == ROWS
-    assert 500 < min(serials) and max(serials) < 5 * ROWS
+    assert 500 < min(serials) and max(serials) < 1.01 * ROWS
     assert largest_task_share(keyed.where(F.col("serial") > 0)) < 1 / 4
 
 

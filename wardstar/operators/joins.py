@@ -10,16 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.sizing import fits_broadcast
+from wardstar.operators.skew import hot_keys, with_salt
 from wardstar.scratch import materialize
-from wardstar.session import shuffle_partitions
-
-# The share of rows inspected to find hot keys, and the sightings needed to call a key hot.
-# They decide only how work is spread: every row is joined whatever the probe finds.
-PROBE_FRACTION = 0.01
-MIN_SIGHTINGS = 10
-
-# A hot key is cut into pieces of about a quarter of a task's even share.
-PIECES_PER_TASK = 4
 
 # A stream can't be probed ahead of time, so all of its keys are spread this many ways.
 STREAM_FAN_OUT = 32
@@ -59,14 +51,14 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    spread_by: Sequence[str] | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join rows whose keys may be skewed to a lookup table with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the lookup is too large to
     broadcast, each hot key's rows are spread over several tasks, and each of those tasks gets a
-    copy of that key's lookup rows. Rows are spread by a hash of all their columns; name a few in
-    ``spread_by`` where the others might not have to be read at all.
+    copy of that key's lookup rows. Naming columns that tell the rows apart in ``spread_by`` saves
+    a local sort; a stream has to.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't keep its own unmatched rows, as {how!r} would")
@@ -77,34 +69,19 @@ def lookup_join(
         fan_out = F.lit(STREAM_FAN_OUT)
     else:
         # Written once, so that both sides and every retried task agree on the fan-outs.
-        hot = F.broadcast(materialize(hot_keys(rows, keys)))
-        rows = equi_join(rows, hot, keys, "left", null_safe=True)
-        lookup = equi_join(lookup, hot, keys, "left", null_safe=True)
+        hot = materialize(hot_keys(rows, keys))
+        if hot.isEmpty():
+            return equi_join(rows, lookup, keys, how, null_safe)
+        rows = equi_join(rows, F.broadcast(hot), keys, "left", null_safe=True)
+        lookup = equi_join(lookup, F.broadcast(hot), keys, "left", null_safe=True)
         fan_out = F.coalesce("_fan_out", F.lit(1))
 
-    # Unlike a random number, this is the same when a task is run again. The input partition
-    # separates even exact copies.
-    scatter = F.xxhash64(F.spark_partition_id(), *(spread_by or rows.columns))
-    salted = rows.withColumn("_salt", F.pmod(scatter, fan_out).cast("int"))
+    salted = with_salt(rows, "_salt", fan_out, spread_by)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     joined = equi_join(salted, copied.drop("_fan_out"), [*keys, "_salt"], how, null_safe)
     return joined.drop("_salt", "_fan_out")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys too heavy for one task, with the number of pieces (``_fan_out``) for each.
-
-    Each holds more than one piece's share of the rows, so there are fewer of them than
-    ``PIECES_PER_TASK`` times the shuffle partitions, however large the table is.
-    """
-    pieces = PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    sightings = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    total = sightings.select(F.sum("count")).scalar()
-    fan_out = F.ceil(F.try_divide(F.col("count") * pieces, total)).cast("int")
-    frequent = sightings.where(F.col("count") >= MIN_SIGHTINGS)
-    return frequent.select(*keys, fan_out.alias("_fan_out")).where(F.col("_fan_out") > 1)
-
-
 def not_yet_stored(
     batch: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:
@@ -118,7 +95,8 @@ def with_stored_flag(
 ) -> DataFrame:
     """``batch`` with a column that is true if a row of ``stored`` has its keys, else null."""
     batch, stored_keys = _narrowed_history(batch, stored.select(*keys))
-    return lookup_join(batch, stored_keys.distinct().withColumn(flag, F.lit(True)), keys, "left")
+    found = stored_keys.distinct().withColumn(flag, F.lit(True))
+    return lookup_join(batch, found, keys, "left")
 
 
 def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:

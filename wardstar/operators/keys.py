@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.operators.skew import with_salt
 from wardstar.session import shuffle_partitions
 
 # Lanes are hashed onto tasks, so it takes several per task to load the tasks evenly.
@@ -16,16 +17,13 @@ def with_surrogate_keys(
 ) -> DataFrame:
     """Give every row a unique ``name`` greater than ``above``.
 
-    Rows are hashed into lanes and numbered within each, and the lanes take turns: with 64 lanes,
+    Rows are spread over lanes and numbered within each, and the lanes take turns: with 64 lanes,
     lane 0 gives the offsets 1, 65, 129 and so on. Keys are therefore nearly dense, and a task
-    that is run again hands out the same ones.
-
-    Without a ``natural_key``, rows may be exact copies. Their input partition then goes into
-    the hash, so that a flood of copies doesn't end up in one lane.
+    that is run again hands out the same ones. Rows without a ``natural_key`` may be exact copies.
     """
     lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    order = list(natural_key) or rows.columns
-    spread = order if natural_key else [*order, F.spark_partition_id()]
-    turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*order)).cast("long") - 1
-    in_lanes = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread), F.lit(lanes)))
-    return in_lanes.select((turn * lanes + F.col("_lane") + above + 1).alias(name), *rows.columns)
+    lane = Window.partitionBy("_lane").orderBy(*(natural_key or rows.columns))
+    turn = F.row_number().over(lane).cast("long") - 1
+    key = above + 1 + turn * lanes + F.col("_lane")
+    in_lanes = with_salt(rows, "_lane", F.lit(lanes), spread_by=natural_key)
+    return in_lanes.select(key.alias(name), *rows.columns)

@@ -28,9 +28,6 @@ RESULT_KEY = ("provider_id", "measure_id", "period_start")
 # A result is stored already if a fact agrees with it in these columns.
 FACT_GRAIN = ("hospital_key", "diagnosis_key", "period_start")
 
-# What else ``fact_rows`` needs to know about a result.
-FACT_INPUTS = ("score", "sample_size", "period_end", "is_readmission", "is_cauti")
-
 
 def typed_results(delivered: DataFrame) -> DataFrame:
     """Delivered results under the fact table's names and types; other columns pass through.
@@ -52,13 +49,18 @@ def with_dimension_keys(results: DataFrame, star: Star, how: str = "inner") -> D
     """Results with the surrogate keys of their exact ids, and their measure's indicator flags."""
     measures = star.measures.select("measure_id", "diagnosis_key", *indicator_flags())
     hospitals = star.hospitals.select("provider_id", "hospital_key")
-    measured = lookup_join(results, measures, ["measure_id"], how, spread_by=RESULT_KEY)
-    return lookup_join(measured, hospitals, ["provider_id"], how, spread_by=RESULT_KEY)
+    measured = lookup_join(results, measures, ["measure_id"], how)
+    return lookup_join(measured, hospitals, ["provider_id"], how)
+
 
+def loadable_results(delivered: DataFrame, star: Star, *kept: str) -> DataFrame:
+    """The results with a score, a known hospital and a known measure, ready for ``fact_rows``.
 
-def loadable_results(delivered: DataFrame, star: Star) -> DataFrame:
-    """The typed, keyed results that have a score, a known hospital and a known measure."""
-    return with_dimension_keys(typed_results(delivered).where(present("score")), star)
+    They keep their ids, and any further ``kept`` columns.
+    """
+    results = typed_results(delivered).where(present("score"))
+    needed = results.select(*RESULT_KEY, "score", "sample_size", "period_end", *kept)
+    return with_dimension_keys(needed, star)
 
 
 def booking_date_key(load_time: Column) -> Column:
@@ -102,7 +104,7 @@ def load_facts(
     """
     warehouse.facts.create()
     star = Star.of(warehouse)
-    candidates = loadable_results(delivered, star).select(*FACT_GRAIN, *FACT_INPUTS)
+    candidates = loadable_results(delivered, star).drop("provider_id", "measure_id")
     fresh = not_yet_stored(candidates, star.facts, FACT_GRAIN, null_safe=match_undated)
     return append_facts(warehouse, fact_rows(fresh, instant(run_time)), batch)
 
@@ -111,7 +113,7 @@ def rejected_results(delivered: DataFrame, star: Star) -> DataFrame:
     """The rows that ``load_facts`` would drop, as delivered, with the first reason that applies."""
     shown = F.struct("provider_id", "measure_id", "score", "start_date", "fetched_at")
     results = typed_results(delivered.withColumn("delivered", shown))
-    keyed = with_dimension_keys(results, star, "left")
+    keyed = with_dimension_keys(results.select("delivered", *RESULT_KEY, "score"), star, "left")
     unusable = (
         F.when(F.isnull("provider_id"), "no_provider_id")
         .when(F.isnull("hospital_key"), "unknown_provider")

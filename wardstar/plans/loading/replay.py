@@ -94,12 +94,12 @@ def _replay_measures(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 def _replay_facts(warehouse: Warehouse, delivered: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Append the facts. Returns the results that loaded, with their days."""
     star = Star.of(warehouse)
-    results = facts.loadable_results(_with_load_date(delivered), star)
+    results = facts.loadable_results(_with_load_date(delivered), star, "load_date")
     known_from = arrivals.select("provider_id", F.col("load_date").alias("known_from"))
     loadable = materialize(
         lookup_join(results, known_from, ["provider_id"], "left")
         .where(F.isnull("known_from") | (F.col("known_from") <= F.col("load_date")))
-        .select(*facts.FACT_GRAIN, *facts.FACT_INPUTS, "load_date")
+        .drop("provider_id", "measure_id", "known_from")
     )
     first_days = loadable.groupBy(*facts.FACT_GRAIN).agg(F.min("load_date").alias("load_date"))
     open_days = not_yet_stored(first_days, star.facts, facts.FACT_GRAIN, null_safe=True)

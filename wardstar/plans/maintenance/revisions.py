@@ -82,7 +82,7 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     removed = (
-        lookup_join(facts, repeated, COPY_KEY, null_safe=True)
+        lookup_join(facts, repeated, COPY_KEY, null_safe=True, spread_by=["encounter_key"])
         .where(F.col("encounter_key") != F.col("kept_key"))
         .select("encounter_key", *FACT_GRAIN, "kept_key")
     )
@@ -96,7 +96,8 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
 def _with_facts(star: Star, revisions: DataFrame, column: str) -> DataFrame:
     """Each fact that a revision names, with that revision and ``column`` as ``stored_value``."""
     facts = star.facts.select("encounter_key", *FACT_GRAIN, F.col(column).alias("stored_value"))
-    return lookup_join(facts, materialize(with_dimension_keys(revisions, star)), FACT_GRAIN)
+    keyed = materialize(with_dimension_keys(revisions, star))
+    return lookup_join(facts, keyed, FACT_GRAIN, spread_by=["encounter_key"])
 
 
 def _update_facts(

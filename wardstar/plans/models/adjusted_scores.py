@@ -49,4 +49,4 @@ def _with_levels(cells: DataFrame, factored: DataFrame) -> DataFrame:
     """``cells`` with the measure levels that best fit the hospital factors of ``factored``."""
     level = F.sum("score_sum") / F.sum(_expected("factor"))
     levels = materialize(factored.groupBy("diagnosis_key").agg(level.alias("level")))
-    return lookup_join(cells, levels, ["diagnosis_key"])
+    return lookup_join(cells, levels, ["diagnosis_key"], spread_by=["provider_id"])

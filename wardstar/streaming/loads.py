@@ -113,8 +113,8 @@ def start_fact_load(
 
     def handle(delivered: DataFrame, batch: str) -> None:
         star = Star.of(warehouse)
-        results = facts.loadable_results(delivered, star)
-        results = results.select(*facts.FACT_GRAIN, *facts.FACT_INPUTS, "fetched_at")
+        results = facts.loadable_results(delivered, star, "fetched_at")
+        results = results.drop("provider_id", "measure_id")
         firsts = first_per_key(results, facts.FACT_GRAIN, first_fetched)
         fresh = not_yet_stored(firsts, star.facts, facts.FACT_GRAIN, null_safe=True)
         facts.append_facts(warehouse, facts.fact_rows(fresh, _load_time(run_time)), batch)
