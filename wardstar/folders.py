@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,6 +41,11 @@ class Folder:
         """Whether anything below this folder matches a glob pattern."""
         return bool(self._files.globStatus((self / pattern)._path))
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file in this folder. Refuses a name that is taken."""
+        with closing(self._files.create((self / name)._path, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder. Refuses a target that another writer has taken."""
         if target.exists() or not self._files.rename(self._path, target._path):
