@@ -1,5 +1,6 @@
 """Array helpers shared by the operators' tasks: hashing, ragged ranges, and words within texts."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +53,7 @@ def is_blank(data: np.ndarray) -> np.ndarray:
 
 
 class Words(NamedTuple):
-    """The runs of other than ASCII white space in some texts, numbered through all of them."""
+    """The runs of bytes between separators in some texts, numbered through all of them."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -60,9 +61,9 @@ class Words(NamedTuple):
     text_bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
+    def of(cls, texts: pa.Array, separates: Callable = is_blank) -> "Words":
         data, bounds = raw_bytes(texts)
-        blank = is_blank(data)
+        blank = separates(data)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = blank[1:] != blank[:-1]
         is_edge[bounds] = True
@@ -85,10 +86,14 @@ class Words(NamedTuple):
         spans = map(slice, self.starts[first].tolist(), self.ends[last].tolist())
         return [content[span] for span in spans]
 
+    def eights(self) -> np.ndarray:
+        """The eight bytes from each position of the data on, as a little-endian number."""
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, from all of its bytes taken eight at a time."""
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        eights = self.eights()
 
         def block(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             left = (ends - starts).astype(np.uint64)

@@ -10,11 +10,20 @@ from wardstar.llm import recipe
 from wardstar.llm.exact_dedup import find_exact_duplicates
 from wardstar.llm.line_dedup import drop_repeated_lines
 from wardstar.llm.mixing import plan_mix
+from wardstar.llm.neighbours import nearest_neighbours
 from wardstar.llm.simhash import find_near_duplicates
+from wardstar.llm.substring_dedup import find_repeats, remove_repeats
+from wardstar.llm.token_counts import with_token_counts
 from wardstar.llm.url_filter import judge_urls
 from wardstar.sources.inputs import read_input
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings, by cosine, of those whose id is divisible by 50."""
+    embeddings = read_input(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents share."""
     documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
@@ -47,3 +56,31 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the largest id with the same text and the number of such rows."""
     groups = find_exact_duplicates(read_input(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a 512-token context."""
+    counted = with_token_counts(read_input(spark, data_dir, "documents"), recipe.COUNTING_TOKENIZER)
+    over_limit = (F.col("n_tokens") > recipe.TOKEN_LIMIT).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words left of each document without the runs of 50 that an earlier document has."""
+    documents = read_input(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = remove_repeats(documents, find_repeats(documents, min_words=50))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\t-\r ]{2,}|[\t-\r]", " "))
+    kept = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has seen no label of the held-out third."""
+    documents = read_input(spark, data_dir, "documents")
+    scored = recipe.toxicity_model(documents, data_dir).classify(documents)
+    return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return recipe.packed(read_input(spark, data_dir, "documents")).drop("ids")

@@ -1,6 +1,21 @@
 """The production settings that the corpus queries and the corpus pipeline share."""
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardstar.llm.packing import pack_documents
+from wardstar.llm.toxicity import ToxicityModel, train_toxicity_model
 from wardstar.llm.url_filter import UrlRule
+from wardstar.sources.inputs import read_input
+
+# Tokenizer files in the folder that TOKENIZER_DIR names.
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+TOKEN_LIMIT = 512
+SEQUENCE_TOKENS = 2048
+END_ID = 1
+
+TOXICITY_CUTOFF = 0.7
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -15,3 +30,23 @@ URL_RULES = (
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 )
+
+
+def is_held_out() -> Column:
+    """True for the third of the ids whose labels are kept for evaluation, false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the documents' labels in the data folder, without the held-out ones."""
+    labels = read_input(documents.sparkSession, data_dir, "labels").where(~is_held_out())
+    return train_toxicity_model(documents, labels, TOXICITY_CUTOFF)
+
+
+def packed(documents: DataFrame) -> DataFrame:
+    """The documents' pieces in training sequences, with their token ids and a checksum of those."""
+    pieces = pack_documents(documents, PACKING_TOKENIZER, END_ID, SEQUENCE_TOKENS)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )

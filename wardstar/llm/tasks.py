@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from wardstar.folders import Folder
-from wardstar.scratch import scratch_folder
+from wardstar.scratch import materialize, scratch_folder
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
@@ -24,6 +24,7 @@ Columns = Mapping[str, pa.Array | np.ndarray | Sequence]
 # Text is worked on in pieces of about this size, since temporary arrays are many times larger.
 SLICE_BYTES = 2**20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
 _supply_lock = threading.Lock()
@@ -62,19 +63,36 @@ def map_batches(
 
 
 def map_texts(
-    text: Column, function: Callable, result_type: str, slice_bytes: int = SLICE_BYTES
+    text: Column,
+    function: Callable,
+    result_type: str,
+    *more: Column,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """A column computed by a function from an Arrow array of texts to one value per text."""
+    """A column computed from Arrow arrays of texts, never null, and of any ``more`` columns."""
     supply_library(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def per_text(texts: pa.Array) -> pa.Array:
-        parts = (function(texts[part]) for part in text_slices(texts, slice_bytes))
-        empty = pa.array([], arrow_type)
-        return pa.concat_arrays([empty, *(_as_arrow(part, arrow_type) for part in parts)])
-
-    return F.arrow_udf(per_text, spark_type)(F.coalesce(text, F.lit("")))
+    def per_text(*columns: pa.Array) -> pa.Array:
+        parts = (
+            _as_arrow(function(*(values[part] for values in columns)), arrow_type)
+            for part in text_slices(columns[0], slice_bytes)
+        )
+        return pa.concat_arrays([pa.array([], arrow_type), *parts])
+
+    return F.arrow_udf(per_text, spark_type)(F.coalesce(text.cast("string"), F.lit("")), *more)
+
+
+def without_shuffle_files(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows, and have Spark free their shuffles then, not at some later collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
