@@ -46,7 +46,7 @@ def parse_number(text: Column) -> Column:
 
 def whole_number(number: Column) -> Column:
     """A double rounded half away from zero; null beyond 64 bits."""
-    return F.when(F.abs(number) < 2.0**63, F.round(number).cast("long"))
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), F.round(number).cast("long"))
 
 
 def parse_date(text: Column) -> Column:

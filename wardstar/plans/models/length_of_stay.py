@@ -16,21 +16,22 @@ EFFECTS = ("diagnosis_key", "hospital_type", "hospital_key")
 # An effect is fitted as if it had this many further facts that show no effect at all.
 PRIOR_FACTS = 1.0
 
-# Stays are held within these bounds, in days, so that their logarithms exist and stay moderate.
-SHORTEST_STAY = 0.1
-LONGEST_STAY = 3_650.0
 
-
-def predict_length_of_stay(star: Star, holdout_year: int = 2024) -> DataFrame:
+def predict_length_of_stay(
+    star: Star, holdout_year: int = 2024, shortest_stay: float = 0.1
+) -> DataFrame:
     """Estimate the stay of every fact that has none, or is dated from ``holdout_year`` on.
 
     The estimate is a typical stay times a factor each for the measure, the hospital's type and
     the hospital, all learned from the other facts. On the log scale this aims at the median,
     which minimizes the absolute error. A value that training never saw has no effect. Stored
     stays are returned beside the estimates and are never changed.
+
+    Zero and negative stays have no logarithm, so in training a stay counts as ``shortest_stay``
+    days at least.
     """
     is_training = (F.col("year") < holdout_year) & F.col("avg_los_days").isNotNull()
-    fitted = _fit(star.dated().where(is_training))
+    fitted = _fit(star.dated().where(is_training), shortest_stay)
     targets = replace(fitted, facts=star.facts).dated().where(~is_training)
     joined = targets.with_measures("measure_id", "measure_part").with_hospitals(
         "provider_id", "hospital_part"
@@ -44,14 +45,14 @@ def predict_length_of_stay(star: Star, holdout_year: int = 2024) -> DataFrame:
     )
 
 
-def _fit(training: Star) -> Star:
+def _fit(training: Star, shortest_stay: float) -> Star:
     """The star with each dimension row's part of the estimated log stay.
 
     The facts are read once, into one cell per hospital and measure. Each effect is then the
     shrunken mean of what the broader effects before it leave unexplained.
     """
-    bounded = F.least(F.greatest("avg_los_days", F.lit(SHORTEST_STAY)), F.lit(LONGEST_STAY))
-    logged = training.with_measures().deriving(log_stay=F.log(bounded))
+    log_stay = F.log(F.greatest("avg_los_days", F.lit(shortest_stay)))
+    logged = training.with_measures().deriving(log_stay=log_stay)
     cells = materialize(logged.hospital_totals(["diagnosis_key", "hospital_type"], "log_stay"))
     typical = F.lit(cells.select(pooled_mean("log_stay")).first()[0] or 0.0)
 
