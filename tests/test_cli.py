@@ -79,7 +79,7 @@ def test_csv_files_to_an_export(spark, store, run, tmp_path):
     assert run("load-csv", tmp_path / "in") == 0
     assert Star.of(store).facts.count() == 2
     assert run("export", "league-table", tmp_path / "out") == 0
-    published = spark.read.parquet(str(tmp_path / "out" / "v00000001"))
+    published = spark.read.parquet(str(tmp_path / "out"))
     assert values(published) == [(1, 1, "007", None, "TX", 4.0)]
 
 

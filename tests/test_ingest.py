@@ -74,9 +74,6 @@ def test_a_refused_load_leaves_the_earlier_table(spark, warehouse):
     ingest.ingest_pages(warehouse, RESULTS, landed(spark, body({"score": "1"})))
     with pytest.raises(ingest.IngestError, match="1 bad page"):
         ingest.ingest_pages(warehouse, RESULTS, landed(spark, body(), "{"), fail_on_bad_page=True)
-    too_wide = {f"field {number}": "x" for number in range(ingest.MAX_FIELDS + 1)}
-    with pytest.raises(ingest.IngestError, match="different fields"):
-        ingest.ingest_pages(warehouse, RESULTS, landed(spark, body(too_wide)))
     assert values(ingest.raw_table(warehouse, RESULTS).read(), "SCORE") == [1.0]
 
 
@@ -93,7 +90,7 @@ def test_pages_can_come_as_files(warehouse, tmp_path):
 @given(st.lists(st.lists(st.text('",\\ #aé', max_size=5), min_size=12, max_size=12), min_size=8))
 def test_text_survives_a_trip_through_csv(spark, records):
     lines = numbered(spark, "header", *(csv_line([*cells, *[""] * 5]) for cells in records))
-    read_back = csv_lines.typed_records(lines).select(*csv_lines.FIELDS[:12])
+    read_back = csv_lines.typed_records(csv_lines.parse_lines(lines)).select(*csv_lines.FIELDS[:12])
     assert_same_rows(read_back, [tuple(cell or None for cell in cells) for cells in records])
 
 

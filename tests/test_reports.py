@@ -1,7 +1,6 @@
 """Reports on a handful of facts, against figures worked out by hand."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, settings, star_of, values
 from wardstar import Star, schemas
-from wardstar.folders import VersionedFolder
 from wardstar.plans.loading.star_schema import create_star_schema, take_in_star
 from wardstar.plans.reports import dashboard, exports, measures, rollups, scorecards, trends, views
 
@@ -169,13 +167,9 @@ def test_a_large_hospital_dimension_is_never_broadcast(spark, small_data, as_if_
     assert "HashAggregate(keys=[hospital_key" in plan.split("SortMergeJoin")[1]
 
 
-def published(spark, destination) -> Path:
-    return Path(VersionedFolder(spark, str(destination)).current().path)
-
-
 def test_league_table_files_follow_the_positions(spark, medium_data, as_if_large, tmp_path):
     count = exports.export_league_table(Star.read(spark, medium_data), str(tmp_path)).count()
-    files = sorted(published(spark, tmp_path).glob("*.parquet"))
+    files = sorted(tmp_path.glob("*.parquet"))
     positions = [n for file in files for n in pq.read_table(file)["report_position"].to_pylist()]
     assert len(files) > 1
     assert positions == list(range(1, count + 1))
@@ -186,14 +180,14 @@ def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
     exports.export_wide_facts(star, str(tmp_path))
     again = exports.export_wide_facts(star.where(F.col("score") > 1), str(tmp_path))
     assert values(again, "year") == [2021]
-    assert [folder.name for folder in published(spark, tmp_path).glob("year=*")] == ["year=2021"]
+    assert [folder.name for folder in tmp_path.glob("year=*")] == ["year=2021"]
 
 
 def test_a_regions_folder_holds_only_its_own_data(spark, tmp_path):
     namesakes = [{"hospital_name": "Mercy", "region": name} for name in ("South", "West", None)]
     facts = [{"hospital_key": key, "sample_size": key} for key in (1, 2, 3)]
     exports.export_dashboard_dataset(star_of(spark, facts, namesakes), str(tmp_path))
-    south, west = sorted(published(spark, tmp_path).glob("for_region=*"))
+    south, west = sorted(tmp_path.glob("for_region=*"))
     for folder, key in ((south, 1), (west, 2)):
         assert pq.read_table(folder / "dataset=vw_avg_los")["total_cases"].to_pylist() == [key]
         assert pq.read_table(folder / "dataset=dim_hospital")["hospital_key"].to_pylist() == [key]

@@ -16,6 +16,7 @@ from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import star_schema
 from wardstar.schemas import LONG, schema_of
 from wardstar.scratch import scratch_folder, scratch_scope, shared_folder
+from wardstar.sources.table import Table
 
 IDS = schema_of(id=LONG)
 
@@ -48,7 +49,7 @@ def test_a_named_batch_is_applied_once_even_after_compaction(spark, warehouse):
     assert [table.append(spark.range(2), name) for name in ("a", "b", "a")] == [2, 2, 0]
     assert table.compact() == 4
     assert table.append(spark.range(2), "b") == table.replace(spark.range(9), "b") == 0
-    assert (ids(table.read()), table.batch_count()) == ([0, 0, 1, 1], 1)
+    assert (ids(table.read()), len(table.contents().paths)) == ([0, 0, 1, 1], 1)
 
 
 def test_a_batch_name_cannot_leave_the_table(spark, warehouse):
@@ -64,12 +65,19 @@ def test_appends_match_columns_by_name(spark, warehouse):
         table.append(spark.sql("SELECT 1 AS a"))
 
 
-def test_the_second_of_two_writers_is_refused(spark, warehouse):
+def test_the_second_of_two_writers_is_refused(spark, warehouse, monkeypatch):
     table = warehouse.raw("numbers", IDS)
-    with pytest.raises(OSError, match="could not publish"):
-        with table.versions.next_version() as path:
-            spark.range(5).write.parquet(path)
+    write = Table._write
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        for _ in range(3):
             table.replace(spark.range(1))
+        return write(*arguments)
+
+    monkeypatch.setattr(Table, "_write", overtaken)
+    with pytest.raises(OSError, match="could not publish"):
+        table.replace(spark.range(5))
     assert ids(table.read()) == [0]
 
 

@@ -16,6 +16,7 @@ from tests.support import (
 )
 from wardstar import Warehouse, schemas
 from wardstar.definitions import sql_definition
+from wardstar.plans.loading import dimensions
 from wardstar.sources.inputs import input_path
 from wardstar.streaming import feed_quality, indicators, loads, queries, runner, stay_matching
 from wardstar.streaming.result_table import ResultTable
@@ -35,7 +36,7 @@ def test_batches_and_crashes_do_not_change_the_result(spark, odd_data, monkeypat
     crashes = [(1, "after"), (2, "before")]
 
     def crash_if_due(batch: str, moment: str) -> None:
-        if crashes and crashes[0] == (int(batch.rpartition("-")[2]), moment):
+        if crashes and crashes[0] == (int(batch.rpartition("#")[2]), moment):
             raise OSError(f"crash {crashes.pop(0)}")
 
     def start_fragile_job(warehouse, job, rows, handle, trigger):
@@ -62,17 +63,24 @@ def one_file_at_a_time(spark, data_dir, dataset):
     return runner.read_arrivals(spark, input_path(data_dir, dataset), schemas.DATASETS[dataset], 1)
 
 
-def test_a_hospital_key_once_given_never_changes(spark, odd_data):
+def test_a_hospital_key_once_given_never_changes(spark, odd_data, monkeypatch):
     warehouse = Warehouse.sandbox(spark, odd_data)
     given = dict(values(warehouse.hospitals.read(), "provider_id", "hospital_key"))
+    versions, upsert = [], dimensions.upsert_hospitals
+
+    def recording_upsert(*arguments):
+        upsert(*arguments)
+        versions.append(values(warehouse.hospitals.read(), "provider_id", "hospital_key"))
+
+    monkeypatch.setattr(dimensions, "upsert_hospitals", recording_upsert)
     arriving = one_file_at_a_time(spark, odd_data, "hospital_general")
     loads.start_hospital_upsert(warehouse, arriving).awaitTermination()
-    for number in (1, 2, 3):
-        version = spark.read.parquet(f"{warehouse.hospitals.versions.version(number).path}/*")
-        keys = dict(values(version, "provider_id", "hospital_key"))
+    assert len(versions) >= 3
+    for version in versions:
+        keys = dict(version)
         assert given.items() <= keys.items()
         assert all(key > max(given.values()) for name, key in keys.items() if name not in given)
-        assert len(set(keys.values())) == version.count()
+        assert len(set(keys.values())) == len(version)
         given = keys
 
 

@@ -1,12 +1,24 @@
-"""Folders on the cluster's file system, and publishing one version after another."""
+"""Folders on the cluster's file system, and publishing their content all at once.
 
+Nothing is ever removed but the uniquely named folders that this run has made, and their content.
+"""
+
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_PUBLICATION_MARK = "_PUBLICATION"
+
+_made_in_this_run: set[str] = set()
+# The size, when it was published, of each publication that this run has made; by its mark.
+_published_in_this_run: dict[bytes, tuple[int, int]] = {}
+
 
 class Folder:
     """A path on any file system that Spark can write to."""
@@ -14,7 +26,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -35,11 +47,20 @@ class Folder:
     def names(self) -> list[str]:
         """The names of the entries; none if the folder is absent."""
         entries = self._files.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def data_entries(self) -> list["Folder"]:
+        """The entries that readers of Parquet look at."""
+        return [self / name for name in self.names() if name[0] not in "._"]
 
-    def holds(self, pattern: str) -> bool:
-        """Whether anything below this folder matches a glob pattern."""
-        return bool(self._files.globStatus((self / pattern)._path))
+    def size(self) -> tuple[int, int]:
+        """The number of files below this folder, and their bytes."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
+    def read_file(self, name: str) -> bytes:
+        with closing(self._files.open((self / name)._path)) as stream:
+            return bytes(stream.readAllBytes())
 
     def write_file(self, name: str, content: bytes) -> None:
         """Create a small file in this folder. Refuses a name that is taken."""
@@ -51,40 +72,107 @@ class Folder:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not publish {self.path} as {target.path}")
 
+    def new_child(self, prefix: str) -> "Folder":
+        """An unused, uniquely named path below this folder, which ``retire`` may remove again."""
+        child = Folder(self.spark, f"{self.uri}/{prefix}-{uuid4().hex}")
+        _made_in_this_run.add(child.path)
+        return child
+
+    def retire(self) -> None:
+        """Remove this path if it is, or lies in, a folder that this run has made. Else leave it."""
+        if _made_in_this_run.intersection(_with_parents(self.uri)):
+            self._files.delete(self._path, True)
+            _made_in_this_run.discard(self.uri)
+
+
+def without(spark: SparkSession, uris: Collection[str], omitted: Collection[str]) -> list[str]:
+    """The fewest paths that hold everything in ``uris`` but the ``omitted`` files and folders."""
+    omitted = set(omitted)
+    affected = {parent for uri in omitted for parent in _with_parents(uri)}
+
+    def rest(uri: str) -> Iterator[str]:
+        if uri not in affected:
+            yield uri
+        elif uri not in omitted:
+            for entry in Folder(spark, uri).data_entries():
+                yield from rest(entry.path)
+
+    return [path for uri in uris for path in rest(uri)]
+
 
 class VersionedFolder:
     """Numbered subfolders, of which the highest is the current one.
 
-    Content is written to a staging folder and renamed into place when it is complete, so readers
-    see all of it or none, and a job can read one version while it writes the next. Earlier
-    versions are never removed. There must be one writer at a time.
+    A version is written to a staging folder and renamed into place when it is complete, so readers
+    see all of it or none. Of two writers that start from the same version, the second is refused.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
 
-    def latest_number(self) -> int | None:
+    def latest_number(self) -> int:
+        """The number of the current version, from 1, or 0 without any."""
         names = (name for name in self.root.names() if re.fullmatch(r"v\d+", name))
-        return max((int(name[1:]) for name in names), default=None)
+        return max((int(name[1:]) for name in names), default=0)
 
     def version(self, number: int) -> Folder:
         return self.root / f"v{number:08d}"
 
-    def current(self) -> Folder:
-        """The version that readers should use."""
-        number = self.latest_number()
-        if number is None:
-            raise FileNotFoundError(f"nothing has been published in {self.root.path}")
-        return self.version(number)
+    @contextmanager
+    def after(self, number: int) -> Iterator[Folder]:
+        """Yield a folder to fill, which succeeds version ``number`` if the block ends well."""
+        staged, target = self.root.new_child("staging"), self.version(number + 1)
+        yield staged
+        if self.latest_number() != number:
+            raise OSError(f"could not publish {target.path}: another writer came first")
+        staged.move_to(target)
+        _made_in_this_run.symmetric_difference_update({staged.path, target.uri})
+        self.version(number - 1).retire()
 
-    def staging(self) -> Folder:
-        """A fresh path that no reader looks at."""
-        return self.root / f"staging-{uuid4().hex}"
 
-    @contextmanager
-    def next_version(self) -> Iterator[str]:
-        """Yield a path to write to, which becomes current if the block ends without an error."""
-        target = self.version((self.latest_number() or 0) + 1)
-        staged = self.staging()
-        yield staged.path
+@contextmanager
+def publication(spark: SparkSession, destination: str) -> Iterator[Folder]:
+    """Yield a folder to fill, which takes the place of ``destination`` if the block ends well.
+
+    Any tool that reads the destination sees one whole publication, except that the path is absent
+    between two renames. The earlier publication is removed if this run made it and nobody has
+    changed it. Any other is set aside in ``_<name>.superseded`` beside the destination. A folder
+    with other content than a publication is refused.
+    """
+    target = Folder(spark, destination)
+    if target.names() and _PUBLICATION_MARK not in target.names():
+        raise FileExistsError(f"{destination} holds something else than a publication")
+    parent, _, name = target.uri.rpartition("/")
+    shelf = Folder(spark, f"{parent}/_{name}.superseded")
+    staged, mark = shelf.new_child("staging"), uuid4().hex
+    try:
+        yield staged
+        staged.write_file(_PUBLICATION_MARK, mark.encode())
+        _published_in_this_run[mark.encode()] = staged.size()
+        earlier = _swap(staged, target, shelf / f"before-{mark}")
+    finally:
+        staged.retire()
+    if _PUBLICATION_MARK in earlier.names():
+        if _published_in_this_run.pop(earlier.read_file(_PUBLICATION_MARK), None) == earlier.size():
+            _made_in_this_run.add(earlier.uri)
+            earlier.retire()
+        else:
+            log.info("the earlier publication now lies in %s", earlier.path)
+
+
+def _swap(staged: Folder, target: Folder, aside: Folder) -> Folder:
+    if target.exists():
+        target.move_to(aside)
+    try:
         staged.move_to(target)
+    except Exception:
+        if aside.exists():
+            aside.move_to(target)
+        raise
+    return aside
+
+
+def _with_parents(uri: str) -> Iterator[str]:
+    while uri:
+        yield uri
+        uri = uri.rpartition("/")[0]

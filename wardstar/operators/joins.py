@@ -5,9 +5,14 @@ A side is broadcast only after its size was checked against the session's
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
 
 from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.skew import hot_keys, with_salt
@@ -16,6 +21,9 @@ from wardstar.scratch import materialize
 # A stream can't be probed ahead of time, so all of its keys are spread this many ways.
 STREAM_FAN_OUT = 32
 
+# The most date ranges in one scan filter. Fewer only let more rows through to the join.
+MONTH_RANGES = 32
+
 
 def equi_join(
     left: DataFrame,
@@ -76,7 +84,12 @@ def lookup_join(
         lookup = equi_join(lookup, F.broadcast(hot), keys, "left", null_safe=True)
         fan_out = F.coalesce("_fan_out", F.lit(1))
 
-    salted = with_salt(rows, "_salt", fan_out, spread_by)
+    if spread_by:
+        salted = with_salt(rows, "_salt", fan_out, spread_by)
+    else:
+        # Dealing out exact copies takes a local sort, which only the hot rows need.
+        ordinary = rows.where(F.isnull("_fan_out")).withColumn("_salt", F.lit(0))
+        salted = ordinary.union(with_salt(rows.where(F.isnotnull("_fan_out")), "_salt", fan_out))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), fan_out - 1)))
     joined = equi_join(salted, copied.drop("_fan_out"), [*keys, "_salt"], how, null_safe)
     return joined.drop("_salt", "_fan_out")
@@ -102,7 +115,7 @@ def with_stored_flag(
 def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The batch, and as few stored keys as can cheaply be shown to hold all of its matches.
 
-    A long history is read only within the batch's range of each key, which skips whole files.
+    A long history is read only within the batch's ranges of each key, which skips whole files.
     If the batch is small, its keys also filter the history at the scan, so none of it is shuffled.
     """
     if fits_broadcast(stored_keys):
@@ -119,12 +132,34 @@ def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFra
 
 
 def within_ranges_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows whose value in each of the batch's columns is null or within the batch's range.
+    """The rows whose value in each of the batch's columns lies within the batch's ranges.
 
-    The bounds are literals, so Parquet's statistics can rule out files without reading them.
+    Dates have a range for each run of the batch's months, so one late row adds only its own
+    month. Other columns have a single range. Null is kept where the batch has it. The bounds are
+    literals, so Parquet's statistics can rule out files without reading them.
     """
-    ends = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in batch.columns]
-    for field, bounds in zip(batch.schema, batch.select(*ends).first()):
-        low, high = (F.lit(bound).cast(field.dataType) for bound in bounds)
-        history = history.where(F.isnull(field.name) | F.col(field.name).between(low, high))
+
+    def extent(field: StructField) -> Column:
+        values = F.array(F.min(field.name), F.max(field.name)).cast("array<string>")
+        if isinstance(field.dataType, DateType):
+            values = F.collect_set(F.unix_date(F.trunc(field.name, "month")))
+        return F.struct(values, F.bool_or(F.isnull(field.name)))
+
+    for field, (values, has_null) in zip(batch.schema, batch.agg(*map(extent, batch.schema)).first()):
+        if isinstance(field.dataType, DateType):
+            months = ([F.date_from_unix_date(F.lit(day)) for day in run] for run in _runs(values))
+            ranges = [(first, F.last_day(last)) for first, last in months]
+        else:
+            ranges = [[F.lit(bound).cast(field.dataType) for bound in values]]
+        inside = (F.col(field.name).between(low, high) for low, high in ranges)
+        history = history.where(reduce(or_, inside, F.isnull(field.name) & F.lit(bool(has_null))))
     return history
+
+
+def _runs(month_starts: Sequence[int]) -> list[tuple[int, int]]:
+    """The first and last month of each run. Beyond ``MONTH_RANGES``, the closest runs are one."""
+    days = sorted(month_starts)
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 31]
+    widest = nlargest(MONTH_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = sorted(chain(days[:1], *widest, days[-1:]))
+    return list(zip(ends[::2], ends[1::2]))

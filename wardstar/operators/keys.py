@@ -15,15 +15,17 @@ LANES_PER_TASK = 8
 def with_surrogate_keys(
     rows: DataFrame, name: str, above: int, natural_key: Sequence[str] = ()
 ) -> DataFrame:
-    """Give every row a unique ``name`` greater than ``above``.
+    """Give every row that has no ``name`` yet a unique one greater than ``above``.
 
     Rows are spread over lanes and numbered within each, and the lanes take turns: with 64 lanes,
     lane 0 gives the offsets 1, 65, 129 and so on. Keys are therefore nearly dense, and a task
     that is run again hands out the same ones. Rows without a ``natural_key`` may be exact copies.
     """
     lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    lane = Window.partitionBy("_lane").orderBy(*(natural_key or rows.columns))
+    others = [column for column in rows.columns if column != name]
+    given = F.col(name) if name in rows.columns else F.lit(None)
+    lane = Window.partitionBy("_lane").orderBy(given.isNotNull(), *(natural_key or others))
     turn = F.row_number().over(lane).cast("long") - 1
-    key = above + 1 + turn * lanes + F.col("_lane")
+    key = F.coalesce(given, above + 1 + turn * lanes + F.col("_lane"))
     in_lanes = with_salt(rows, "_lane", F.lit(lanes), spread_by=natural_key)
-    return in_lanes.select(key.alias(name), *rows.columns)
+    return in_lanes.select(key.alias(name), *others)

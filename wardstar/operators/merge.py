@@ -46,7 +46,20 @@ def upsert(
     keys get a surrogate key greater than ``above``. Nothing is deleted.
     """
     attributes = [name for name in target.columns if name != surrogate_key]
-    unknown = unmatched(source.select(*attributes), target, [key])
-    inserted = with_surrogate_keys(unknown, surrogate_key, above, [key])
-    updated = update_rows(target, source, key, overwrite)
-    return updated.unionByName(inserted.withColumn(ACTION, F.lit(INSERTED)))
+    if not overwrite:
+        unknown = unmatched(source.select(*attributes), target, [key])
+        inserted = with_surrogate_keys(unknown, surrogate_key, above, [key])
+        return target.unionByName(inserted.withColumn(ACTION, F.lit(INSERTED)), True)
+
+    sent = source.select(key, F.struct(*attributes).alias("_new"))
+    joined = target.withColumn("_is_stored", F.lit(True)).join(sent, key, "full")
+    is_new, is_sent = F.isnull("_is_stored"), F.isnotnull("_new")
+    merged = {
+        name: F.when(is_sent if name in overwrite else is_new, F.col("_new")[name]).otherwise(
+            F.col(name)
+        )
+        for name in attributes
+    }
+    action = F.when(is_new, INSERTED).when(is_sent, UPDATED)
+    rows = joined.withColumns({**merged, ACTION: action}).select(*target.columns, ACTION)
+    return with_surrogate_keys(rows, surrogate_key, above, [key])

@@ -10,8 +10,9 @@ from wardstar.functions.dates import instant
 from wardstar.functions.parsing import present
 from wardstar.plans.loading import dimensions
 from wardstar.plans.loading.facts import load_facts
+from wardstar.scratch import materialize, scratch_scope
 from wardstar.session import run_concurrently
-from wardstar.sources.csv_lines import rejected_lines, typed_records
+from wardstar.sources.csv_lines import parse_lines, rejected_lines, typed_records
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 
@@ -23,30 +24,37 @@ def rejected_lines_table(warehouse: Warehouse) -> Table:
     return warehouse.raw("hospital_quality_rejects")
 
 
+@scratch_scope()
 def land_csv(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> int:
     """Replace the landing table by the well-formed lines, and set the others aside."""
-    records = typed_records(lines).withColumn("loaded_at", instant(run_time))
+    return _land(warehouse, materialize(parse_lines(lines)), run_time)
+
+
+def _land(warehouse: Warehouse, parsed: DataFrame, run_time: datetime) -> int:
+    records = typed_records(parsed).withColumn("loaded_at", instant(run_time))
     landed, rejected = run_concurrently(
         warehouse.spark,
         [
             lambda: warehouse.landing.replace(records),
-            lambda: rejected_lines_table(warehouse).replace(rejected_lines(lines)),
+            lambda: rejected_lines_table(warehouse).replace(rejected_lines(parsed)),
         ],
     )
     log.info("%s: %d lines landed, %d rejected", warehouse.landing.name, landed, rejected)
     return landed
 
 
+@scratch_scope()
 def load_star_from_csv(
     warehouse: Warehouse, lines: DataFrame, run_time: datetime
 ) -> dict[str, dimensions.LoadCounts]:
     """Land the lines and load them. Where lines disagree about a hospital, the last one wins."""
-    land_csv(warehouse, lines, run_time)
+    parsed = materialize(parse_lines(lines))
+    _land(warehouse, parsed, run_time)
     landed = warehouse.landing.read()
 
     # The landing table doesn't keep the order of the lines, so hospitals come from the lines.
     last_line = F.max_by(F.struct(*dimensions.HOSPITAL_ATTRIBUTES), "line_id").alias("last")
-    named = typed_records(lines).where(present("provider_id"))
+    named = typed_records(parsed).where(present("provider_id"))
     records = named.groupBy("provider_id").agg(last_line).select("provider_id", "last.*")
     hospitals = dimensions.hospital_rows(records, instant(run_time))
     return {

@@ -22,7 +22,7 @@ from wardstar.plans.loading.star_schema import fill_calendar
 from wardstar.plans.quality.gate import GateResult, run_gate
 from wardstar.plans.reports.views import refresh_kpi_views
 from wardstar.plans.star import Star
-from wardstar.schemas import LONG, STAR_TABLES, TEXT, TIME, schema_of
+from wardstar.schemas import LONG, TEXT, TIME, schema_of
 from wardstar.sources.pages import read_pages
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
@@ -125,8 +125,7 @@ def run_report(warehouse: Warehouse, run: DailyRun) -> DataFrame:
     spark = warehouse.spark
     rows = [(load.dataset, load.row_count, load.row_count) for load in run.ingested]
     for name, counts in run.loaded.items():
-        written = warehouse.analytics(name, STAR_TABLES[name]).read()
-        rows.append((name, counts.affected, row_count(written)))
+        rows.append((name, counts.affected, row_count(warehouse.star_tables[name].read())))
     rows += [(view, 0, row_count(spark.table(name))) for view, name in run.views.items()]
     rows.append(("dq_gate", 0, run.gate.passed_count))
     return literal_rows(spark, rows, _REPORT)

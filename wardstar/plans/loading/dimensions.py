@@ -79,7 +79,7 @@ def hospital_rows(records: DataFrame, load_time: Column) -> DataFrame:
 
 
 def upsert_hospitals(warehouse: Warehouse, rows: DataFrame, batch: str | None = None) -> LoadCounts:
-    """Write the hospital dimension with ``hospital_rows``, one per provider, merged in."""
+    """Merge ``hospital_rows``, one per provider, into the dimension's folders that they touch."""
     table = warehouse.hospitals
     return _merge(warehouse, table, rows, "provider_id", "hospital_key", OVERWRITTEN_COLUMNS, batch)
 
@@ -133,10 +133,11 @@ def _merge(
         return LoadCounts(0)
     table.create()
     above = warehouse.highest_key(surrogate_key)
-    merged = upsert(table.read(), rows, natural_key, overwrite, surrogate_key, above)
+    touched = table.read_near(rows)
+    merged = upsert(touched, rows, natural_key, overwrite, surrogate_key, above)
     actions = Observation()
     counted = [F.count_if(F.col(ACTION) == action).alias(action) for action in (INSERTED, UPDATED)]
-    table.replace(merged.observe(actions, *counted), batch)
+    table.replace_files(touched.inputFiles(), merged.observe(actions, *counted), batch)
     counts = LoadCounts(actions.get[INSERTED], actions.get[UPDATED])
     log.info("%s: %d rows inserted, %d updated", table.name, counts.inserted, counts.updated)
     return counts

@@ -13,10 +13,11 @@ from wardstar.operators.cleaning import coerce_dates, coerce_numbers, null_missi
 from wardstar.operators.columns import computed_once, require_columns
 from wardstar.operators.joins import lookup_join, not_yet_stored, with_stored_flag
 from wardstar.operators.keys import with_surrogate_keys
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.plans.loading.dimensions import LoadCounts
 from wardstar.plans.star import Star
 from wardstar.schemas import FACT_ENCOUNTERS
-from wardstar.scratch import scratch_scope
+from wardstar.scratch import materialize, scratch_scope
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
 
@@ -28,6 +29,9 @@ RESULT_KEY = ("provider_id", "measure_id", "period_start")
 # A result is stored already if a fact agrees with it in these columns.
 FACT_GRAIN = ("hospital_key", "diagnosis_key", "period_start")
 
+# All that is needed to load a dropped result later.
+QUARANTINED_COLUMNS = "provider_id measure_id score sample start_date end_date fetched_at".split()
+
 
 def typed_results(delivered: DataFrame) -> DataFrame:
     """Delivered results under the fact table's names and types; other columns pass through.
@@ -49,6 +53,9 @@ def with_dimension_keys(results: DataFrame, star: Star, how: str = "inner") -> D
     """Results with the surrogate keys of their exact ids, and their measure's indicator flags."""
     measures = star.measures.select("measure_id", "diagnosis_key", *indicator_flags())
     hospitals = star.hospitals.select("provider_id", "hospital_key")
+    if not (fits_broadcast(measures) and fits_broadcast(hospitals)):
+        # Such a join looks at its rows more than once, and they should be parsed only once.
+        results = materialize(results)
     measured = lookup_join(results, measures, ["measure_id"], how)
     return lookup_join(measured, hospitals, ["provider_id"], how)
 
@@ -68,23 +75,42 @@ def booking_date_key(load_time: Column) -> Column:
     return date_key_of(F.coalesce("period_start", load_time.cast("date")))
 
 
-def fact_rows(results: DataFrame, load_time: Column) -> DataFrame:
-    """Keyed results as facts that only lack their own key."""
+def encounter_volume() -> Column:
+    """A result's encounters. The source reports none apart from its cases."""
+    return F.col("sample_size").alias("encounter_volume")
+
+
+def fact_rows(results: DataFrame, load_time: Column, *kept: str) -> DataFrame:
+    """Keyed results as facts that only lack their own key, with any further ``kept`` columns."""
     return results.withColumns(
         {
             **indicators(F.col("score")),
             "date_key": booking_date_key(load_time),
             "avg_los_days": F.lit(None).cast("double"),
-            "encounter_volume": F.col("sample_size"),
+            "encounter_volume": encounter_volume(),
             "loaded_at": load_time,
         }
-    ).select(*(name for name in FACT_ENCOUNTERS.names if name != "encounter_key"))
+    ).select(*(name for name in FACT_ENCOUNTERS.names if name != "encounter_key"), *kept)
+
+
+def with_their_history(results: DataFrame, facts: Table) -> tuple[DataFrame, DataFrame]:
+    """Keyed results, and the stored facts of just the years in which their periods start."""
+    stored = facts.read()
+    if fits_broadcast(stored.select(*FACT_GRAIN)):
+        return results, stored
+    results = materialize(results)
+    return results, facts.read_near(results)
+
+
+def with_encounter_keys(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Rows with keys above all that the warehouse's facts have had."""
+    return with_surrogate_keys(rows, "encounter_key", warehouse.highest_key("encounter_key"))
 
 
 def append_facts(warehouse: Warehouse, facts: DataFrame, batch: str | None = None) -> LoadCounts:
-    """Give ``fact_rows`` their keys and append them, all or none."""
-    keyed = with_surrogate_keys(facts, "encounter_key", warehouse.highest_key("encounter_key"))
-    inserted = warehouse.facts.append(keyed, batch)
+    """Give ``fact_rows`` their keys and append them in the order of their periods, all or none."""
+    keyed = with_encounter_keys(warehouse, facts)
+    inserted = warehouse.facts.append(warehouse.facts.clustered(keyed), batch)
     log.info("%s: %d rows inserted", warehouse.facts.name, inserted)
     return LoadCounts(inserted)
 
@@ -105,14 +131,15 @@ def load_facts(
     warehouse.facts.create()
     star = Star.of(warehouse)
     candidates = loadable_results(delivered, star).drop("provider_id", "measure_id")
-    fresh = not_yet_stored(candidates, star.facts, FACT_GRAIN, null_safe=match_undated)
+    candidates, stored = with_their_history(candidates, warehouse.facts)
+    fresh = not_yet_stored(candidates, stored, FACT_GRAIN, null_safe=match_undated)
     return append_facts(warehouse, fact_rows(fresh, instant(run_time)), batch)
 
 
-def rejected_results(delivered: DataFrame, star: Star) -> DataFrame:
+def rejected_results(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """The rows that ``load_facts`` would drop, as delivered, with the first reason that applies."""
-    shown = F.struct("provider_id", "measure_id", "score", "start_date", "fetched_at")
-    results = typed_results(delivered.withColumn("delivered", shown))
+    star = Star.of(warehouse)
+    results = typed_results(delivered.withColumn("delivered", F.struct(*QUARANTINED_COLUMNS)))
     keyed = with_dimension_keys(results.select("delivered", *RESULT_KEY, "score"), star, "left")
     unusable = (
         F.when(F.isnull("provider_id"), "no_provider_id")
@@ -122,15 +149,21 @@ def rejected_results(delivered: DataFrame, star: Star) -> DataFrame:
         .when(F.isnull("score"), "no_score")
     )
     judged = keyed.select("delivered", *FACT_GRAIN, unusable.alias("unusable"))
-    flagged = with_stored_flag(judged, star.facts, FACT_GRAIN, "is_stored")
+    judged, stored = with_their_history(judged, warehouse.facts)
+    flagged = with_stored_flag(judged, stored, FACT_GRAIN, "is_stored")
     reason = F.coalesce("unusable", F.when(F.col("is_stored"), "already_loaded"))
     return flagged.select("delivered.*", reason.alias("reason")).where(present("reason"))
 
 
+def quarantine_table(warehouse: Warehouse) -> Table:
+    """The results that the latest load dropped, as delivered, with their ``reason``."""
+    return warehouse.raw("fact_load_rejects")
+
+
 @scratch_scope()
 def quarantine_rejects(warehouse: Warehouse, delivered: DataFrame) -> Table:
     """Replace the quarantine table by a delivery's rejected rows. Run it before the load."""
-    quarantine = warehouse.raw("fact_load_rejects")
-    count = quarantine.replace(rejected_results(delivered, Star.of(warehouse)))
+    quarantine = quarantine_table(warehouse)
+    count = quarantine.replace(rejected_results(warehouse, delivered))
     log.info("%s: %d rows set aside", quarantine.name, count)
     return quarantine

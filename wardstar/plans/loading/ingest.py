@@ -19,10 +19,6 @@ from wardstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# More field names than this means that the source has put data into its keys. No usable table
-# can come of that, so the load stops with an error.
-MAX_FIELDS = 2_000
-
 PageReader = Callable[[SparkSession, str, str], DataFrame]
 
 
@@ -68,41 +64,38 @@ def ingest_datasets(
 
 @scratch_scope()
 def ingest_pages(
-    warehouse: Warehouse, dataset: str, landed: DataFrame, fail_on_bad_page: bool = False
+    warehouse: Warehouse,
+    dataset: str,
+    landed: DataFrame,
+    fail_on_bad_page: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> IngestResult:
     """Replace one raw table by the records of the good pages, and set the bad pages aside.
 
-    A first pass keeps one small row per page, from which the bad pages and the table's columns
-    follow. The second pass streams the records into the table.
+    The table gets a column for each of ``fields``, or else for every field that any record has.
+    Each body is parsed once, and the bad pages, the columns and the rows all follow from that.
     """
-    parsed = pages.parse_pages(landed)
     seen = Observation()
-    inspected = materialize(
-        parsed.withColumn("fields", F.array_distinct(pages.sent_field_names()))
-        .drop("records")
-        .observe(seen, F.count("*").alias("pages"))
-    )
+    parsed = materialize(pages.parse_pages(landed).observe(seen, F.count("*").alias("pages")))
 
     rejects = rejects_table(warehouse, dataset)
-    rejected = rejects.replace(pages.rejected_pages(inspected))
+    rejected = rejects.replace(pages.rejected_pages(parsed))
     if rejected:
-        message = f"{dataset}: {rejected} bad page(s), listed in {rejects.versions.current().path}"
+        message = f"{dataset}: {rejected} bad page(s), listed in {rejects.contents().paths[0]}"
         if fail_on_bad_page:
             raise IngestError(message)
         log.warning(message)
 
-    fields = _field_names(inspected, dataset)
+    fields = _field_names(parsed) if fields is None else fields
     row_count = raw_table(warehouse, dataset).replace(pages.raw_rows(parsed, fields))
     log.info("%s: loaded %d rows with %d columns", dataset, row_count, len(fields))
     return IngestResult(dataset, seen.get["pages"], rejected, row_count, fields)
 
 
-def _field_names(inspected: DataFrame, dataset: str) -> list[str]:
-    sent = inspected.select(F.explode("fields").alias("name"))
-    names = sent.select(normalize_name(F.col("name"))).distinct().take(MAX_FIELDS + 1)
-    if len(names) > MAX_FIELDS:
-        raise IngestError(f"{dataset}: the records have over {MAX_FIELDS} different fields")
-    return sorted(name for (name,) in names)
+def _field_names(parsed: DataFrame) -> list[str]:
+    sent = parsed.select(F.explode(F.array_distinct(pages.sent_field_names())).alias("name"))
+    names = sent.select(normalize_name(F.col("name"))).distinct()
+    return sorted(name for (name,) in names.collect())
 
 
 def ingest_report(warehouse: Warehouse, results: Sequence[IngestResult]) -> DataFrame:
@@ -123,16 +116,14 @@ def ingest_report(warehouse: Warehouse, results: Sequence[IngestResult]) -> Data
     return union_all(map(describe, results))
 
 
-def ingested_rows(warehouse: Warehouse, dataset: str, fill_absent: bool = False) -> DataFrame:
+def ingested_rows(warehouse: Warehouse, dataset: str) -> DataFrame:
     """A raw table's expected fields under their lower-case names, with ``fetched_at``.
 
     A field that no record had is left out, so that a load which needs it fails instead of
-    overwriting stored values with nulls. With ``fill_absent``, or on a day without any records,
-    it is a column of nulls.
+    overwriting stored values with nulls. Only on a day without any records is it filled in.
     """
     rows = raw_table(warehouse, dataset).read()
-    if not fill_absent and not set(expected_fields(dataset)) <= set(rows.columns):
-        fill_absent = rows.isEmpty()
+    fill_absent = not set(expected_fields(dataset)) <= set(rows.columns) and rows.isEmpty()
     fields = []
     for name in expected_fields(dataset):
         if name in rows.columns:

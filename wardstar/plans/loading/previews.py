@@ -1,4 +1,4 @@
-"""Single steps of the load, each run over whole input tables with the code that the load uses.
+"""Single steps of the load, each run by itself over whole input tables.
 
 When a load gives a surprising count, these show at which step the rows changed or went missing.
 """
@@ -6,7 +6,7 @@ When a load gives a surprising count, these show at which step the rows changed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstar.functions.clinical import indicators, region_of
+from wardstar.functions.clinical import region_of
 from wardstar.functions.dates import day_attributes, fiscal_period, instant
 from wardstar.functions.parsing import present
 from wardstar.operators import cleaning
@@ -45,7 +45,8 @@ def hospital_records_as_sent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed CSV lines as typed fields, each with the id of its line."""
-    return csv_lines.typed_records(read_input(spark, data_dir, "quality_csv_lines"))
+    lines = read_input(spark, data_dir, "quality_csv_lines")
+    return csv_lines.typed_records(csv_lines.parse_lines(lines))
 
 
 def normalized_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +125,8 @@ def result_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result's score and sample, as delivered and as a fact would hold them."""
-    results = _typed_beside(spark, data_dir, "score", "sample")
-    return results.select("score_text", "sample_text", "score", "sample_size")
+    results, volume = _typed_beside(spark, data_dir, "score", "sample"), facts.encounter_volume()
+    return results.select("score_text", "sample_text", "score", "sample_size", volume)
 
 
 def keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,10 +136,11 @@ def keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readmission rate and catheter-infection index that each loadable score gives."""
+    """The indicators that each loadable score gives. Its stay is null until one is reported."""
     results = facts.loadable_results(_results(spark, data_dir), Star.read(spark, data_dir))
-    derived = [value.alias(name) for name, value in indicators(F.col("score")).items()]
-    return results.select("provider_id", "measure_id", "score", *derived)
+    rows = facts.fact_rows(results, instant(RUN_TIME), "provider_id", "measure_id")
+    derived = ["readmission_rate", "cauti_index", "avg_los_days"]
+    return rows.select("provider_id", "measure_id", "score", *derived)
 
 
 def unstored_results(spark: SparkSession, data_dir: str) -> DataFrame:

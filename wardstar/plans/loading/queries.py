@@ -3,7 +3,6 @@
 Every function returns what the sandbox holds afterwards. The input tables are never changed.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,9 @@ from wardstar.plans.loading import (
 )
 from wardstar.plans.reports import rollups, trends
 from wardstar.plans.star import Star
-from wardstar.schemas import DATASETS
+from wardstar.schemas import DATASETS, expected_fields
 from wardstar.sources.inputs import input_path, read_input
+from wardstar.sources.pages import read_pages
 from wardstar.sources.warehouse import Warehouse
 
 # Sandbox runs are stamped with one fixed time, so that their results can be compared.
@@ -31,8 +31,8 @@ RUN_TIME = datetime(2025, 12, 31, 6)
 _RETRY_AT_ONCE = daily.RetryPolicy(delay_seconds=0)
 
 
-def _page_locations(data_dir: str, datasets: Iterable[str] = tuple(DATASETS)) -> dict[str, str]:
-    return dict.fromkeys(datasets, input_path(data_dir, "source_pages"))
+def _page_locations(data_dir: str) -> dict[str, str]:
+    return dict.fromkeys(DATASETS, input_path(data_dir, "source_pages"))
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -63,8 +63,9 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest_one(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     warehouse = Warehouse.sandbox(spark)
-    ingest.ingest_datasets(warehouse, _page_locations(data_dir, [dataset]))
-    return ingest.ingested_rows(warehouse, dataset, fill_absent=True).drop("fetched_at")
+    landed = read_pages(spark, input_path(data_dir, "source_pages"), dataset)
+    ingest.ingest_pages(warehouse, dataset, landed, fields=expected_fields(dataset))
+    return ingest.ingested_rows(warehouse, dataset).drop("fetched_at")
 
 
 def ingest_hospital_general(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +119,8 @@ def load_fact_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the delivered results that the fact load drops, and return them with reasons."""
     results = read_input(spark, data_dir, "complications_deaths")
-    return facts.quarantine_rejects(Warehouse.sandbox(spark, data_dir), results).read()
+    quarantine = facts.quarantine_rejects(Warehouse.sandbox(spark, data_dir), results)
+    return quarantine.read().drop("sample", "end_date")
 
 
 def transform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

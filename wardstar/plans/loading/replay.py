@@ -102,7 +102,8 @@ def _replay_facts(warehouse: Warehouse, delivered: DataFrame, arrivals: DataFram
         .drop("provider_id", "measure_id", "known_from")
     )
     first_days = loadable.groupBy(*facts.FACT_GRAIN).agg(F.min("load_date").alias("load_date"))
-    open_days = not_yet_stored(first_days, star.facts, facts.FACT_GRAIN, null_safe=True)
+    first_days, stored = facts.with_their_history(first_days, warehouse.facts)
+    open_days = not_yet_stored(first_days, stored, facts.FACT_GRAIN, null_safe=True)
     loaded = materialize(
         lookup_join(loadable, open_days, open_days.columns, "left_semi", null_safe=True)
     )

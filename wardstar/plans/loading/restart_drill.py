@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.folders import Folder
 from wardstar.plans.loading.daily import RetryPolicy, run_daily_refresh
 from wardstar.plans.star import Star
 from wardstar.sources.table import Table
@@ -18,15 +18,16 @@ class ForcedStop(BaseException):
 
 
 class _StoppingTable(Table):
-    def _publish_batch(self, staged: Folder, batch: str | None) -> None:
-        raise ForcedStop(f"stopped before publishing {staged.path}")
+    def _write(self, rows: DataFrame, path: str) -> NoReturn:
+        super()._write(rows, path)
+        raise ForcedStop(f"stopped before publishing {path}")
 
 
 class _StoppingWarehouse(Warehouse):
     @property
     def facts(self) -> Table:
         table = super().facts
-        return _StoppingTable(table.namespace, table.name, table.schema, table.seed)
+        return _StoppingTable(table.namespace, table.name, table.schema, table.seed, table.layout)
 
 
 def run_until_stopped(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.columns import union_all
 from wardstar.plans.star import Star
-from wardstar.schemas import STAR_TABLES
 from wardstar.session import run_concurrently
 from wardstar.sources.table import Table
 from wardstar.sources.warehouse import Warehouse
@@ -34,10 +33,8 @@ def create_star_schema(warehouse: Warehouse, replace: bool = False) -> None:
     """
     warehouse.create_namespaces()
     for table in typed_tables(warehouse):
-        if table.exists() and not replace:
-            table.register()
-        else:
-            table.create(replace)
+        table.create(replace)
+        table.register()
     fill_calendar(warehouse)
 
 
@@ -54,10 +51,8 @@ def fill_calendar(warehouse: Warehouse) -> int:
 
 def take_in_star(warehouse: Warehouse, star: Star) -> dict[str, int]:
     """Append a star kept elsewhere, unchanged and with its keys. Returns the rows by table."""
-    appends = [
-        partial(warehouse.analytics(name, STAR_TABLES[name]).append, rows)
-        for name, rows in star.tables.items()
-    ]
+    tables = warehouse.star_tables
+    appends = [partial(tables[name].append, rows) for name, rows in star.tables.items()]
     appended = dict(zip(star.tables, run_concurrently(warehouse.spark, appends)))
     log.info("rows taken in: %s", appended)
     return appended

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from wardstar.operators.columns import literal_rows, row_count
 from wardstar.plans.loading.dimensions import LoadCounts, merge_hospitals, merge_measures
 from wardstar.plans.loading.facts import load_facts
-from wardstar.schemas import INT, LONG, STAR_TABLES, TEXT, schema_of
+from wardstar.schemas import INT, LONG, TEXT, schema_of
 from wardstar.sources.warehouse import Warehouse
 
 _REPORT = schema_of(
@@ -39,6 +39,6 @@ def transform_report(warehouse: Warehouse, steps: Mapping[str, LoadCounts]) -> D
     """One row per step, with the size of the table that it wrote."""
     rows = []
     for step_no, (name, counts) in enumerate(steps.items(), start=1):
-        written = warehouse.analytics(name, STAR_TABLES[name]).read()
+        written = warehouse.star_tables[name].read()
         rows.append((step_no, name, counts.inserted, counts.updated, row_count(written)))
     return literal_rows(warehouse.spark, rows, _REPORT)

@@ -9,11 +9,11 @@ from wardstar.sources.warehouse import Warehouse
 def compact_facts(warehouse: Warehouse) -> DataFrame:
     """Rewrite the facts in the order of their periods, and return what each year now holds.
 
-    Every load leaves files of its own, and late results make each of them span many years. Once
+    Every load leaves files of its own, and late results make each of them span many months. Once
     they are sorted, a load or a report that concerns a few months skips the files of all others.
     The unique key goes into the order so that one crowded day can fill many files.
     """
-    warehouse.facts.compact("period_start", "encounter_key")
+    warehouse.facts.compact()
     facts = warehouse.facts.read()
     return facts.groupBy(F.year("period_start").alias("year")).agg(
         F.count("*").alias("fact_count"),

@@ -1,20 +1,21 @@
 """Revising stored facts, which the insert-only load never does.
 
 Each job first works out its changes from a few columns of the facts and stores them as a change
-table. Only then, and only if there are any, are the facts rewritten, by a join on their unique
-key. The earlier facts remain as the table's previous version.
+table. Then only the files that hold a changed fact are rewritten, and all others stay as they are.
 """
 
 import logging
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import indicators
 from wardstar.functions.parsing import is_finite, present
-from wardstar.operators.joins import lookup_join
+from wardstar.operators.joins import lookup_join, within_ranges_of
 from wardstar.operators.merge import update_rows
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.winners import first_per_key, largest, latest
 from wardstar.plans.loading.facts import FACT_GRAIN, RESULT_KEY, typed_results, with_dimension_keys
 from wardstar.plans.star import Star
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 # Facts that agree in these columns are copies of one another.
 COPY_KEY = (*FACT_GRAIN, "period_end", "score", "sample_size")
 
+_FILE = "fact_file"
+
 
 def usable_stay_reports(reports: DataFrame) -> DataFrame:
     """The length-of-stay reports that name a result and give a finite, positive stay."""
@@ -44,12 +47,13 @@ def enrich_length_of_stay(warehouse: Warehouse, reports: DataFrame) -> DataFrame
     """Give facts the stay of their latest usable report. Returns the facts that changed."""
     order = [latest("reported_at"), largest("los_days")]
     newest = first_per_key(usable_stay_reports(reports), RESULT_KEY, order)
-    matched = _with_facts(Star.of(warehouse), newest.drop("reported_at"), "avg_los_days")
+    matched = _with_facts(warehouse, newest.drop("reported_at"), "avg_los_days")
     changes = matched.where(~F.equal_null("stored_value", "los_days")).select(
         "encounter_key",
         *RESULT_KEY,
         F.col("stored_value").alias("old_los_days"),
         F.col("los_days").alias("avg_los_days"),
+        _FILE,
     )
     return _update_facts(warehouse, "stay_changes", changes, ["avg_los_days"])
 
@@ -59,7 +63,7 @@ def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataF
     """Restate facts whose latest delivered score differs. Returns the facts that changed."""
     order = [latest("fetched_at"), largest("score")]
     newest = first_per_key(identified_scores(delivered), RESULT_KEY, order)
-    matched = _with_facts(Star.of(warehouse), newest.drop("fetched_at"), "score")
+    matched = _with_facts(warehouse, newest.drop("fetched_at"), "score")
     derived = indicators(F.col("score"))
     changes = matched.where(~F.equal_null("stored_value", "score")).select(
         "encounter_key",
@@ -67,6 +71,7 @@ def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataF
         F.col("stored_value").alias("old_score"),
         "score",
         *(value.alias(name) for name, value in derived.items()),
+        _FILE,
     )
     return _update_facts(warehouse, "score_changes", changes, ["score", *derived])
 
@@ -74,7 +79,7 @@ def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataF
 @scratch_scope()
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Keep only the first-loaded of each set of copies. Returns the removed facts."""
-    facts = warehouse.facts.read().select("encounter_key", *COPY_KEY, "loaded_at")
+    facts = warehouse.facts.read().select("encounter_key", *COPY_KEY, "loaded_at", _own_file())
     first_loaded = F.min_by("encounter_key", F.struct("loaded_at", "encounter_key"))
     repeated = materialize(
         facts.groupBy(*COPY_KEY)
@@ -84,7 +89,7 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     removed = (
         lookup_join(facts, repeated, COPY_KEY, null_safe=True, spread_by=["encounter_key"])
         .where(F.col("encounter_key") != F.col("kept_key"))
-        .select("encounter_key", *FACT_GRAIN, "kept_key")
+        .select("encounter_key", *FACT_GRAIN, "kept_key", _FILE)
     )
 
     def without(stored: DataFrame, copies: DataFrame) -> DataFrame:
@@ -93,10 +98,17 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     return _revise_facts(warehouse, "removed_facts", removed, without)
 
 
-def _with_facts(star: Star, revisions: DataFrame, column: str) -> DataFrame:
+def _own_file() -> Column:
+    return F.col("_metadata.file_path").alias(_FILE)
+
+
+def _with_facts(warehouse: Warehouse, revisions: DataFrame, column: str) -> DataFrame:
     """Each fact that a revision names, with that revision and ``column`` as ``stored_value``."""
-    facts = star.facts.select("encounter_key", *FACT_GRAIN, F.col(column).alias("stored_value"))
-    keyed = materialize(with_dimension_keys(revisions, star))
+    keyed = materialize(with_dimension_keys(revisions, Star.of(warehouse)))
+    facts = warehouse.facts.read_near(keyed).select(
+        "encounter_key", *FACT_GRAIN, F.col(column).alias("stored_value"), _own_file()
+    )
+    facts = within_ranges_of(facts, keyed.select("period_start"))
     return lookup_join(facts, keyed, FACT_GRAIN, spread_by=["encounter_key"])
 
 
@@ -117,7 +129,11 @@ def _revise_facts(
 ) -> DataFrame:
     change_table = warehouse.analytics(name, changes.schema)
     changed = change_table.replace(changes)
-    if changed:
-        warehouse.facts.replace(revise(warehouse.facts.read(), change_table.read()))
-    log.info("%s: %d facts", change_table.name, changed)
-    return change_table.read()
+    stored = change_table.read()
+    # These are some of the file names that Spark has already listed to plan the scan.
+    if files := [file for (file,) in stored.select(_FILE).distinct().collect()]:
+        facts = warehouse.facts
+        revised = revise(facts.read_files(list(map(unquote, files))), stored)
+        facts.replace_files(files, revised if fits_broadcast(stored) else facts.clustered(revised))
+    log.info("%s: %d facts in %d files", change_table.name, changed, len(files))
+    return stored.drop(_FILE)

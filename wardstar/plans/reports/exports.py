@@ -1,22 +1,24 @@
 """Files for tools outside the warehouse.
 
-Each export becomes the next version of its destination folder once it is complete, so consumers
-never meet half of one. ``VersionedFolder.current`` gives the folder to read.
+Each export takes the place of the one before it once it is complete, so consumers read the same
+path every day and never meet half of one. A failed export leaves the earlier one as it was.
 """
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstar.folders import VersionedFolder
+from wardstar.folders import Folder, publication
 from wardstar.functions.dates import day_attributes, fiscal_period, key_day
 from wardstar.functions.parsing import present
 from wardstar.operators.columns import union_all
 from wardstar.plans.reports.scorecards import league_table
-from wardstar.plans.reports.views import KPI_VIEWS, SPLIT_COLUMN, kpi_view
+from wardstar.plans.reports.views import KPI_VIEWS, SPLIT_COLUMN, all_kpi_views
 from wardstar.plans.star import Star
 from wardstar.scratch import scratch_scope
+from wardstar.session import run_concurrently
 
 _REGION_FOLDER = "for_region"
 
@@ -48,23 +50,21 @@ def wide_facts(star: Star) -> DataFrame:
 def export_wide_facts(star: Star, destination: str) -> DataFrame:
     """Publish ``wide_facts`` in folders by year, and return the rows read back."""
     rows = wide_facts(star)
-    versions = VersionedFolder(star.spark, destination)
-    with versions.next_version() as path:
-        rows.write.partitionBy("year").parquet(path)
-    written = star.spark.read.schema(rows.schema).parquet(versions.current().path)
-    return written.select(*rows.columns)
+    with publication(star.spark, destination) as staged:
+        rows.write.partitionBy("year").parquet(staged.path)
+    return star.spark.read.schema(rows.schema).parquet(destination).select(*rows.columns)
 
 
 @scratch_scope()
 def export_league_table(star: Star, destination: str) -> DataFrame:
     """Publish the league table as files that, in name order, follow ``report_position``."""
     rows = league_table(star)
-    versions = VersionedFolder(star.spark, destination)
-    with versions.next_version() as path:
-        rows.orderBy("report_position").write.parquet(path)
-    return star.spark.read.schema(rows.schema).parquet(versions.current().path)
+    with publication(star.spark, destination) as staged:
+        rows.orderBy("report_position").write.parquet(staged.path)
+    return star.spark.read.schema(rows.schema).parquet(destination)
 
 
+@scratch_scope()
 def export_dashboard_dataset(star: Star, destination: str) -> DataFrame:
     """Publish the four views and two dimensions, and count what each region received.
 
@@ -80,23 +80,33 @@ def export_dashboard_dataset(star: Star, destination: str) -> DataFrame:
         ).drop(SPLIT_COLUMN)
         for name, rows in _regional_datasets(regional, regions).items()
     }
-    versions = VersionedFolder(star.spark, destination)
-    with versions.next_version() as path:
-        for rows in datasets.values():
-            rows.write.mode("append").partitionBy(_REGION_FOLDER, "dataset").parquet(path)
+    with publication(star.spark, destination) as staged:
+        writes = [partial(_write_by_region, staged, *named) for named in datasets.items()]
+        run_concurrently(star.spark, writes)
 
-    counts = _count_exported(datasets, versions.current().path)
+    counts = _count_exported(datasets, destination)
     expected = regions.withColumn("dataset", F.explode(F.lit(list(datasets))))
     return expected.join(counts, ["region", "dataset"], "left").fillna({"row_count": 0})
 
 
+def _write_by_region(export: Folder, name: str, rows: DataFrame) -> None:
+    """Spark's writers can't share a folder, so each fills its own and moves the regions over."""
+    own = export.new_child(f"_{name}")
+    rows.drop("dataset").write.partitionBy(_REGION_FOLDER).parquet(own.path)
+    for written in own.data_entries():
+        region = export / written.path.rpartition("/")[2]
+        region.make()
+        written.move_to(region / f"dataset={name}")
+    own.retire()
+
+
 def _regional_datasets(star: Star, regions: DataFrame) -> dict[str, DataFrame]:
     region = F.col("region").alias(SPLIT_COLUMN)
     days = regions.select(region, star.calendar.each_day().alias("day"))
     return {
         "dim_hospital": star.hospitals.select(region, "*"),
         "dim_date": days.select(SPLIT_COLUMN, *day_attributes(F.col("day"))),
-        **{name: kpi_view(star, name, split_by="region") for name in KPI_VIEWS},
+        **all_kpi_views(star, split_by="region"),
     }
 
 

@@ -5,13 +5,16 @@ hospital before it joins the hospital dimension, so a hospital that reports most
 can't overload that join. They group by hospital name, so namesakes share rows.
 """
 
-from dataclasses import dataclass
+import re
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.operators.columns import union_all
+from wardstar.operators.totals import totals_of
 from wardstar.plans.star import Star
+from wardstar.scratch import materialize
 from wardstar.sources.warehouse import Warehouse
 
 
@@ -109,16 +112,35 @@ KPI_VIEWS = {
 # The column that tells the parts of a split view apart.
 SPLIT_COLUMN = "split_value"
 
+_MEASURED = "score sample_size readmission_rate avg_los_days cauti_index encounter_volume".split()
 
-def kpi_view(star: Star, name: str, split_by: str | None = None) -> DataFrame:
-    """The rows of one view over any star.
 
-    With ``split_by``, a hospital column, the view is computed for each of its values apart, and
-    that value leads each row as ``SPLIT_COLUMN``.
+def kpi_view(star: Star, name: str) -> DataFrame:
+    """The rows of one view over any star."""
+    return _run(KPI_VIEWS[name].sql, star)
+
+
+def all_kpi_views(star: Star, split_by: str | None = None) -> dict[str, DataFrame]:
+    """The rows of all four views from one pass over the facts.
+
+    That pass leaves sums and counts per hospital, measure and month, and the views add those up in
+    place of facts. With ``split_by``, a hospital column, they are computed for each of its values
+    apart, and that value leads each row as ``SPLIT_COLUMN``.
     """
+    months = star.dated().deriving(date_key=F.col("year") * 10_000 + F.col("month") * 100 + 1)
+    totals = totals_of(months.facts, ["hospital_key", "diagnosis_key", "date_key"], _MEASURED)
+    totals = totals.withColumnsRenamed({f"{name}_sum": name for name in _MEASURED})
+    reduced = replace(star, facts=materialize(totals))
+    return {
+        name: _run(re.sub(r"\bcount\((\w+)\)", r"sum(\1_count)", view.sql), reduced, split_by)
+        for name, view in KPI_VIEWS.items()
+    }
+
+
+def _run(sql: str, star: Star, split_by: str | None = None) -> DataFrame:
     split = f"`{split_by}` AS {SPLIT_COLUMN}," if split_by else ""
     return star.spark.sql(
-        KPI_VIEWS[name].sql.replace("{split_by}", split),
+        sql.replace("{split_by}", split),
         facts=star.facts,
         hospitals=star.hospitals,
         measures=star.measures,
@@ -129,7 +151,7 @@ def kpi_view(star: Star, name: str, split_by: str | None = None) -> DataFrame:
 def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
     """Create or replace the views in the catalog. Returns their qualified names.
 
-    The views hold no data and follow later loads. No table gains, loses or changes a row.
+    The views hold no data and follow later loads. No file is written or changed.
     """
     warehouse.create_namespaces()
     tables = {

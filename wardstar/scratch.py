@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,7 @@ class _ScratchFolder(Folder):
 
 
 _made_in_scope: ContextVar[list[_ScratchFolder]] = ContextVar("made_in_scope")
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,10 +73,11 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(rows: DataFrame, path: str, *folders_by: str) -> None:
     """Write rows to a path that doesn't exist yet, and that nobody reads before this returns."""
     no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **no_marker).parquet(path)
+    writer = rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **no_marker)
+    (writer.partitionBy(*folders_by) if folders_by else writer).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,7 +86,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that outlives any executor. Unlike ``checkpoint()``, Parquet
     also tells the planner the result's true size and lets each consumer read only its columns.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored

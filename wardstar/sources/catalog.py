@@ -1,7 +1,11 @@
 """Showing a folder of tables to SQL clients through the session catalog."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import cached_property
+from itertools import groupby
+from os.path import commonprefix
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -17,7 +21,7 @@ class Namespace:
     path: str
     name: str
 
-    @property
+    @cached_property
     def uri(self) -> str:
         return Folder(self.spark, self.path).uri
 
@@ -34,27 +38,42 @@ class Namespace:
             return False
         return unquote(catalog.getDatabase(self.name).locationUri) == unquote(self.uri)
 
-    def list_table(self, table: str, location: str, schema: StructType | None) -> None:
-        """Point a name at the Parquet files below ``location``.
+    def list_table(self, table: str, uris: Sequence[str], schema: StructType | None) -> None:
+        """Point a name at the Parquet files in some folders and files, without touching them.
 
-        With declared columns the name is an external table. Columns that may differ from one
-        version to the next need a view, which can be replaced in one step.
+        With declared columns, on one file system, the name is an external table. Otherwise it is a
+        view, which finds its columns in the files.
         """
-        name = f"{self.name}.{table}"
-        uri = Folder(self.spark, location).uri
-        if schema is None:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {name} AS "
-                f"SELECT * FROM parquet.`{uri}` WITH (recursiveFileLookup = true)"
+        name, patterns, catalog = f"{self.name}.{table}", _patterns(uris), self.spark.catalog
+        as_table = schema is not None and len(patterns) == 1
+        listed_as = catalog.tableExists(name) and catalog.getTable(name).tableType
+        if listed_as == ("VIEW" if as_table else "EXTERNAL"):
+            self.spark.sql(f"DROP {'VIEW' if as_table else 'TABLE'} {name}")
+        if not as_table:
+            columns = ", ".join(f"`{column}`" for column in schema.names) if schema else "*"
+            scans = (
+                f"SELECT {columns} FROM parquet.`{pattern}` WITH (recursiveFileLookup = true)"
+                for pattern in patterns
             )
-        elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(uri)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(scans)}")
+        elif listed_as == "EXTERNAL":
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(patterns[0])}")
         else:
             self.spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
-                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(uri)}"
+                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(patterns[0])}"
             )
 
 
+def _patterns(uris: Sequence[str]) -> list[str]:
+    """One glob pattern per file system, which together match exactly these paths."""
+    patterns = []
+    for _, (first, *others) in groupby(sorted(uris), key=lambda uri: urlsplit(uri)[:2]):
+        shared = commonprefix([first, *others]).rpartition("/")[0] + "/"
+        rests = (uri.removeprefix(shared).replace(",", r"\,") for uri in (first, *others))
+        patterns.append(shared + "{" + ",".join(rests) + "}" if others else first)
+    return patterns
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

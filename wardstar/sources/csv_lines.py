@@ -1,10 +1,11 @@
 """Lines of the landed CSV extracts. A record never spans lines, and line 1 is the header."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.parsing import whole_number
 from wardstar.operators.cleaning import coerce_dates, coerce_numbers, null_missing_markers
+from wardstar.operators.columns import computed_once
 from wardstar.operators.joins import lookup_join
 from wardstar.schemas import HOSPITAL_QUALITY
 from wardstar.scratch import materialize
@@ -45,29 +46,36 @@ def read_csv_files(spark: SparkSession, location: str) -> DataFrame:
     return numbered.select(line_id, "file_name", "line_no", "line_text")
 
 
-def _is_header() -> Column:
-    return F.col("line_no") == 1
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line but the headers: its typed fields, or else its text and the ``reason`` against it.
 
-
-def typed_records(lines: DataFrame) -> DataFrame:
-    """The well-formed lines as typed fields, with their ``line_id``. Bad values become null."""
+    A line is matched and split once. Bad values in a well-formed line become null.
+    """
+    text = F.col("line_text")
+    reason = (
+        F.when(text.rlike(_RECORD), None)
+        .when(text == "", "empty_line")
+        .when(text.rlike(_ANY_FIELDS), "wrong_field_count")
+        .otherwise("broken_quoting")
+    )
+    judged = computed_once(lines.where(F.col("line_no") != 1).withColumn("reason", reason), "reason")
     layout = ", ".join(f"`{name}` string" for name in FIELDS)
-    well_formed = lines.where(~_is_header() & F.col("line_text").rlike(_RECORD))
-    fields = F.from_csv("line_text", layout, {"escape": '"'})
+    fields = F.from_csv(F.when(F.isnull("reason"), text), layout, {"escape": '"'})
+    bad_text = F.when(F.isnotnull("reason"), text).alias("line_text")
     # As a generator, the line is split once, whatever filters follow.
-    records = well_formed.select("line_id", F.inline(F.array(fields)))
-    records = coerce_numbers(null_missing_markers(records), ["score", "sample"])
+    records = judged.select(
+        "line_id", "file_name", "line_no", bad_text, "reason", F.inline(F.array(fields))
+    )
+    records = coerce_numbers(null_missing_markers(records, FIELDS), ["score", "sample"])
     records = coerce_dates(records, ["start_date", "end_date"])
     return records.withColumn("sample", whole_number(F.col("sample")))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no header and no record, with the reason."""
-    text = F.col("line_text")
-    reason = (
-        F.when(text == "", "empty_line")
-        .when(text.rlike(_ANY_FIELDS), "wrong_field_count")
-        .otherwise("broken_quoting")
-    )
-    malformed = lines.where(~_is_header() & ~text.rlike(_RECORD))
-    return malformed.select("file_name", "line_no", "line_text", reason.alias("reason"))
+def typed_records(parsed: DataFrame) -> DataFrame:
+    """The well-formed ones of ``parse_lines``, with their ``line_id``."""
+    return parsed.where(F.isnull("reason")).select("line_id", *FIELDS)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The malformed ones of ``parse_lines``, with the reason."""
+    return parsed.where(F.isnotnull("reason")).select("file_name", "line_no", "line_text", "reason")

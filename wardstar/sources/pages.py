@@ -5,10 +5,11 @@ so a record is read as a map of texts and its fields are found by their normaliz
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, MapType, StructType
 
 from wardstar.functions.parsing import normalize_name, present
 from wardstar.operators.cleaning import coerce_numbers, null_missing_markers
@@ -21,6 +22,8 @@ from wardstar.schemas import DOUBLE, INT, LONG, SOURCE_PAGES, TEXT, TIME, schema
 PAGE_ID = "page-id"
 RECORD_NO = "record-no"
 FETCHED_AT = "fetched-at"
+# Asked for like a field, this is a map of all the fields that weren't asked for, as sent.
+OTHER_FIELDS = "other-fields"
 
 NUMERIC_FIELDS = ("SCORE", "SAMPLE")
 
@@ -34,12 +37,22 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_WRAPPED_BODY = """
-    bodies array<struct<results: array<map<string, string>>, count: variant>>,
-    complete boolean,
+# Text that no page can hold, since it isn't known in advance.
+_MARK = f"m{uuid4().hex[:12]}_"
+_WRAPPED_BODY = f"""
+    bodies array<struct<results: array<map<string, string>>, count: string>>,
+    {_MARK} boolean,
     corrupt string
 """
 
+# Spark would read 1.50 as a double and write it back as 1.5. So before parsing, every number that
+# stands as a value is made a marked string. Each match starts where the last ended and skips whole
+# strings and faulty numbers, so neither is changed, and a bad page stays bad.
+_JSON_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+[,}\]])"
+_SKIPPED = rf'[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|(?!{_JSON_NUMBER})[0-9.eE+-]++'
+_NEXT_NUMBER = rf"\G((?:{_SKIPPED})*+)({_JSON_NUMBER})"
+_MARKED_NUMBER = rf'"?{_MARK}([^"]++)"?'
+
 
 def read_pages(spark: SparkSession, location: str, dataset: str) -> DataFrame:
     """One dataset's pages out of a Parquet table of landed pages."""
@@ -69,17 +82,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     A page is good, with a null problem, if its status is no error and its body is a JSON object
     whose ``results`` is absent, null or an array of objects. Other pages have no records.
+    Read the values through ``page_records``, which gives numbers back as they were sent.
     """
     # Spark stops reading at the end of the first JSON value. Inside a wrapper, any text after
     # the body keeps the parser from reaching the wrapper's last field.
-    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}'))
+    marked = F.regexp_replace("body", _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    wrapped = F.concat(F.lit('{"bodies":['), marked, F.lit(f'],"{_MARK}":true}}'))
     document = F.from_json(wrapped, _WRAPPED_BODY, _STRICT_JSON)
     parsed = spread_for_parsing(pages, "page_id").withColumn("parsed", document)
 
     body = F.get("parsed.bodies", 0)
     well_formed = (
         F.col("parsed.corrupt").isNull()
-        & F.col("parsed.complete")
+        & F.col("parsed")[_MARK]
         & (F.size("parsed.bodies") == 1)
         & body.isNotNull()
         & (body["results"].isNull() | F.forall(body["results"], F.isnotnull))
@@ -91,11 +106,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("malformed_body")
     )
     good = F.col("problem").isNull()
-    whole_count = F.schema_of_variant(body["count"]) == "BIGINT"
+    whole_count = F.regexp_extract(body["count"], rf"^{_MARK}(-?[0-9]+)$", 1).try_cast("long")
     return (
         parsed.withColumn("problem", problem)
         .withColumn("records", F.when(good, body["results"]))
-        .withColumn("announced_records", F.when(good & whole_count, body["count"].cast("long")))
+        .withColumn("announced_records", F.when(good, whole_count))
         .drop("body", "parsed")
     )
 
@@ -119,11 +134,14 @@ def page_records(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     named = records.withColumns(
         {
             "names": F.transform(F.map_keys("record"), normalize_name),
-            "values": F.map_values("record"),
+            "values": F.transform(F.map_values("record"), _as_sent),
         }
     )
 
     def value_of(field: str) -> Column:
+        if field == OTHER_FIELDS:
+            others = F.map_filter("record", lambda name, _: ~normalize_name(name).isin(*fields))
+            return F.transform_values(others, lambda _, value: _as_sent(value)).alias(field)
         return F.get("values", (F.array_position("names", field) - 1).cast("int")).alias(field)
 
     return named.select(
@@ -134,8 +152,15 @@ def page_records(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def _as_sent(value: Column) -> Column:
+    unmarked = F.regexp_replace(value, _MARKED_NUMBER, "$1")
+    return F.when(value.contains(_MARK), unmarked).otherwise(value)
+
+
 def raw_type(field: str) -> DataType:
     """The type of a field's column in a raw table."""
+    if field == OTHER_FIELDS:
+        return MapType(TEXT, TEXT)
     return DOUBLE if field in NUMERIC_FIELDS else TEXT
 
 

@@ -1,28 +1,68 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's plain overwrite deletes a table before the new rows exist, and its plain append can leave
-half a load behind. Here a table is a ``VersionedFolder`` whose versions hold one subfolder per
-batch, so both kinds of write end in a single rename::
+half a load behind. Here every write is ordinary partitioned Parquet in a folder of its own, and
+takes effect when a short list of the table's current paths is renamed into place::
 
-    fact_encounters/v00000002/batch-<name>/part-*.parquet
+    fact_encounters/data/write-<id>/folder=2024/part-*.parquet
+    fact_encounters/versions/v00000002/contents.json
 
 A named batch is applied only once, which makes retries and replayed micro-batches harmless.
 """
 
+import json
 import re
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
-from uuid import uuid4
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardstar.folders import Folder, VersionedFolder
+from wardstar.folders import Folder, VersionedFolder, without
 from wardstar.operators.columns import conform
 from wardstar.scratch import write_parquet
 from wardstar.sources.catalog import Namespace
 
+_CONTENTS = "contents.json"
+_FOLDER = "folder"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are filed.
+
+    Attributes:
+        folder: Gives a row's folder as a whole number, of which there must be few.
+        order: The columns by which the rows of a file are sorted.
+        keys: The surrogate keys whose highest values each write records.
+    """
+
+    folder: Callable[[], Column] | None = None
+    order: Sequence[str] = ()
+    keys: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class Contents:
+    """One version of a table.
+
+    Attributes:
+        paths: The folders and files that hold its rows.
+        superseded: What the latest replacing write put out of use. It is kept until the next one,
+            for readers that are under way and for recovery.
+        batches: For each batch name, or each series of numbered ones: its last number and write.
+        highest: The highest value that each key has had in any write.
+    """
+
+    number: int = 0
+    paths: Sequence[str] = ()
+    superseded: Sequence[str] = ()
+    batches: dict[str, tuple[int, str]] = field(default_factory=dict)
+    highest: dict[str, int] = field(default_factory=dict)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -31,115 +71,201 @@ class Table:
     Attributes:
         schema: Its declared columns. Without them it takes the columns of the rows written.
         seed: Existing Parquet data that the table starts out with. It is read in place and never
-            changed, so a copy of even the largest table costs nothing until it is rewritten.
+            changed, so a copy of even the largest table costs nothing.
     """
 
     namespace: Namespace
     name: str
     schema: StructType | None = None
     seed: str | None = None
+    layout: Layout = Layout()
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.namespace.spark
 
     @property
     def catalog_name(self) -> str:
         """The name under which SQL clients find the table."""
         return f"{self.namespace.name}.{self.name}"
 
+    @cached_property
+    def data(self) -> Folder:
+        """The folder of all its writes."""
+        return Folder(self.spark, f"{self.namespace.uri}/{self.name}/data")
+
     @cached_property
     def versions(self) -> VersionedFolder:
-        return VersionedFolder(self.namespace.spark, f"{self.namespace.path}/{self.name}")
+        return VersionedFolder(self.spark, f"{self.namespace.path}/{self.name}/versions")
+
+    def contents(self) -> Contents:
+        """The current version, with absolute paths."""
+        if not (number := self.versions.latest_number()):
+            return Contents(paths=[Folder(self.spark, self.seed).uri] if self.seed else [])
+        stored = Contents(**json.loads(self.versions.version(number).read_file(_CONTENTS)))
+        return _with_paths(stored, lambda p: p if ":/" in p else f"{self.data.path}/{p}")
 
     def exists(self) -> bool:
-        return bool(self._locations())
+        return bool(self.seed or self.versions.latest_number())
 
     def create(self, replace: bool = False) -> None:
-        """Make the table if it is absent. With ``replace``, start over with an empty one."""
-        if replace or not self.exists():
-            with self.versions.next_version() as path:
-                Folder(self.namespace.spark, path).make()
-            self._refresh_catalog()
+        """Make the table if it is absent. With ``replace``, start over without rows or batches."""
+        now = self.contents()
+        if replace:
+            self._commit(now, Contents(superseded=now.paths))
+        elif not now.number:
+            self._commit(now, now)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the returned DataFrame."""
-        return self._scan(*self._existing_locations())
+        """The rows as they are now. They stay readable until the second replacing write from now."""
+        return self.read_files(self._paths())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Only the folders into which ``rows`` would go, and whatever isn't filed in folders."""
+        folders = {path: self._folder_of(path) for path in self._paths()}
+        wanted = {None}
+        if set(folders.values()) - wanted:
+            wanted |= {number for (number,) in rows.select(self.layout.folder()).distinct().collect()}
+        return self.read_files([path for path, number in folders.items() if number in wanted])
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch has appended since the table was last replaced."""
-        return self._scan((self.versions.current() / _batch_folder(batch)).path)
+        """The rows that a batch, the last of its series, has written and that are still in place."""
+        now = self.contents()
+        _, write = now.batches[_series_and_number(batch)[0]]
+        return self.read_files([path for path in now.paths if write in path.split("/")])
+
+    def read_files(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*paths)
 
     def has_batch(self, batch: str) -> bool:
-        """Whether this or any earlier version took in the named batch."""
-        return self.versions.root.holds(f"v*/{_batch_folder(batch)}")
+        """Whether the table has taken in the named batch since it last started over."""
+        series, number = _series_and_number(batch)
+        return number <= self.contents().batches.get(series, [-1])[0]
 
-    def batch_count(self) -> int:
-        """The number of separately written batches that make up the current version."""
-        return len(self.versions.current().names())
+    def highest(self, key: str, at_least: int = 0) -> int:
+        """The highest value that a key has had. Only a seed is looked into, above what is known."""
+        now = self.contents()
+        known = max(at_least, now.highest.get(key, 0))
+        if seeded := [path for path in now.paths if not self._is_own(path)]:
+            beyond = self.read_files(seeded).where(F.col(key) > known)
+            return beyond.select(F.max(key)).first()[0] or known
+        return known
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Add ``rows``, matching columns by name. Returns the number added."""
+        return self._change(self.contents(), [], rows, batch)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> int:
         """Make ``rows``, which may be derived from this table, its content. Returns their count."""
-        if batch and self.has_batch(batch):
-            return 0
-        with self.versions.next_version() as path:
-            count = self._write(rows, f"{path}/{_batch_folder(batch)}")
-        self._refresh_catalog()
-        return count
+        now = self.contents()
+        return self._change(now, now.paths, rows, batch)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add ``rows``, matching columns by name. Returns the number added."""
-        if batch and self.has_batch(batch):
-            return 0
-        staged = self.versions.staging()
-        count = self._write(rows, staged.path)
-        self._publish_batch(staged, batch)
-        self._refresh_catalog()
-        return count
+    def replace_files(self, files: Sequence[str], rows: DataFrame, batch: str | None = None) -> int:
+        """Put ``rows`` in the place of some files, named as Spark names them. The rest stay."""
+        uris = [Folder(self.spark, unquote(file)).uri for file in files]
+        return self._change(self.contents(), uris, rows, batch)
 
-    def compact(self, *order: str) -> int:
-        """Rewrite the files of many appends as well-sized ones, each with a range of ``order``."""
-        rows = self.read()
-        return self.replace(rows.orderBy(*order) if order else rows.hint("rebalance"))
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out so that they become well-sized files, each with a range of the order."""
+        if self.layout.order:
+            return rows.repartitionByRange(*self.layout.order)
+        if self.layout.folder:
+            filed = rows.withColumn(_FOLDER, self.layout.folder())
+            return filed.hint("rebalance", _FOLDER).drop(_FOLDER)
+        return rows.hint("rebalance")
+
+    def compact(self) -> int:
+        """Rewrite the files of many appends as few."""
+        return self.replace(self.clustered(self.read()))
+
+    def unused_paths(self) -> list[str]:
+        """What earlier runs left that neither the table nor its recovery needs."""
+        now = self.contents()
+        writes = [write.path for write in self.data.data_entries()]
+        return without(self.spark, writes, [*now.paths, *now.superseded])
 
     def register(self) -> None:
-        """List the table in the catalog as it is now, which needs its rows below one folder."""
-        location, *further = self._existing_locations()
-        if further:
-            self.replace(self.read())
-        else:
-            self.namespace.list_table(self.name, location, self.schema)
-
-    def _existing_locations(self) -> list[str]:
-        locations = self._locations()
-        if not locations:
+        """List the table in the catalog as it is now. This writes no file."""
+        self._list(self._paths())
+
+    def _list(self, paths: Sequence[str]) -> None:
+        self.namespace.list_table(self.name, paths or [f"{self.data.path}/_empty"], self.schema)
+
+    def _paths(self) -> Sequence[str]:
+        now = self.contents()
+        if not (now.number or now.paths):
             raise FileNotFoundError(f"there is no table {self.name} in {self.namespace.path}")
-        return locations
+        return now.paths
 
-    def _locations(self) -> list[str]:
-        """Where the current rows are. Version 0 holds what was appended on top of the seed."""
-        number = self.versions.latest_number()
-        own = [] if number is None else [self.versions.version(number).path]
-        return [self.seed, *own] if self.seed and not number else own
+    def _is_own(self, path: str) -> bool:
+        return path.startswith(f"{self.data.path}/")
 
-    def _scan(self, *locations: str) -> DataFrame:
-        reader = self.namespace.spark.read.option("recursiveFileLookup", True)
-        return (reader.schema(self.schema) if self.schema else reader).parquet(*locations)
+    def _folder_of(self, path: str) -> int | None:
+        named = re.match(rf"/[^/]+/{_FOLDER}=(-?\d+)", path.removeprefix(self.data.path))
+        return int(named[1]) if named else None
 
-    def _write(self, rows: DataFrame, path: str) -> int:
+    def _change(
+        self, now: Contents, dropped: Sequence[str], rows: DataFrame, batch: str | None
+    ) -> int:
+        if batch and self.has_batch(batch):
+            return 0
+        write = self.data.new_child("write")
+        try:
+            count, highest = self._write(rows, write.path)
+        except Exception:
+            write.retire()
+            raise
+        added = [part.path for part in (write.data_entries() if self.layout.folder else [write])]
+        batches = dict(now.batches)
+        if batch:
+            series, number = _series_and_number(batch)
+            batches[series] = number, write.path.rpartition("/")[2]
+        changed = Contents(
+            paths=[*without(self.spark, now.paths, dropped), *added],
+            superseded=dropped or now.superseded,
+            batches=batches,
+            highest={key: max(value or 0, now.highest.get(key, 0)) for key, value in highest.items()},
+        )
+        self._commit(now, changed)
+        return count
+
+    def _write(self, rows: DataFrame, path: str) -> tuple[int, dict[str, int | None]]:
+        """Returns the number of rows and the highest value of each key."""
         if self.schema:
             rows = conform(rows, self.schema, self.name)
+        folders = [_FOLDER] if self.layout.folder else []
+        if folders:
+            rows = rows.withColumn(_FOLDER, self.layout.folder())
+            rows = rows.sortWithinPartitions(_FOLDER, *self.layout.order)
         written = Observation()
-        write_parquet(rows.observe(written, F.count("*").alias("rows")), path)
-        return written.get["rows"]
-
-    def _publish_batch(self, staged: Folder, batch: str | None) -> None:
-        version = self.versions.version(self.versions.latest_number() or 0)
-        version.make()
-        staged.move_to(version / _batch_folder(batch))
+        highest = [F.max(key).alias(key) for key in self.layout.keys]
+        write_parquet(rows.observe(written, F.count("*").alias("rows"), *highest), path, *folders)
+        figures = written.get
+        return figures.pop("rows"), figures
 
-    def _refresh_catalog(self) -> None:
+    def _commit(self, now: Contents, changed: Contents) -> None:
+        # Own paths are stored as relative ones, so that a warehouse can be moved.
+        stored = _with_paths(changed, lambda path: path.removeprefix(f"{self.data.path}/"))
+        with self.versions.after(now.number) as version:
+            described = asdict(replace(stored, number=now.number + 1))
+            version.write_file(_CONTENTS, json.dumps(described, indent=1).encode())
         if self.namespace.is_created():
-            self.register()
+            self._list(changed.paths)
+        if expired := set(filter(self._is_own, now.superseded)).difference(changed.superseded):
+            depth = self.data.path.count("/") + 2
+            writes = {"/".join(path.split("/")[:depth]) for path in expired}
+            for path in without(self.spark, writes, [*changed.paths, *changed.superseded]):
+                Folder(self.spark, path).retire()
+
+
+def _with_paths(contents: Contents, convert: Callable[[str], str]) -> Contents:
+    paths, superseded = (list(map(convert, each)) for each in (contents.paths, contents.superseded))
+    return replace(contents, paths=paths, superseded=superseded)
 
 
-def _batch_folder(batch: str | None) -> str:
-    if batch and not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+def _series_and_number(batch: str) -> tuple[str, int]:
+    """Batches named ``<series>#<number>`` come in order, so only the last has to be remembered."""
+    if not (parts := re.fullmatch(r"([\w.-]+)(?:#(\d+))?", batch, re.ASCII)):
         raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
-    return f"batch-{batch or uuid4().hex}"
+    return parts[1], int(parts[2] or 0)

@@ -13,11 +13,24 @@ from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from wardstar.scratch import scratch_folder
 from wardstar.sources.catalog import Namespace
 from wardstar.sources.inputs import input_path
-from wardstar.sources.table import Table
+from wardstar.sources.table import Layout, Table
 
 RAW = "raw"
 ANALYTICS = "analytics"
 
+# Facts lie in a folder per year in which their period starts, and undated ones in folder 0.
+FACT_LAYOUT = Layout(
+    folder=lambda: F.zeroifnull(F.year("period_start")),
+    order=("period_start", "encounter_key"),
+    keys=("encounter_key", "hospital_key", "diagnosis_key"),
+)
+HOSPITAL_FOLDERS = 16
+HOSPITAL_LAYOUT = Layout(
+    folder=lambda: F.pmod(F.xxhash64("provider_id"), F.lit(HOSPITAL_FOLDERS)),
+    keys=("hospital_key",),
+)
+MEASURE_LAYOUT = Layout(keys=("diagnosis_key",))
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -55,13 +68,20 @@ class Warehouse:
     def namespace(self, name: str) -> Namespace:
         return Namespace(self.spark, f"{self.root}/{name}", self.catalog_prefix + name)
 
-    def raw(self, name: str, schema: StructType | None = None) -> Table:
+    def raw(self, name: str, schema: StructType | None = None, layout: Layout = Layout()) -> Table:
         """A table of delivered or rejected rows."""
-        return Table(self.namespace(RAW), name, schema, self.seeds.get(name))
+        return Table(self.namespace(RAW), name, schema, self.seeds.get(name), layout)
 
-    def analytics(self, name: str, schema: StructType | None = None) -> Table:
+    def analytics(
+        self, name: str, schema: StructType | None = None, layout: Layout = Layout()
+    ) -> Table:
         """A table of the star, or one derived from it."""
-        return Table(self.namespace(ANALYTICS), name, schema, self.seeds.get(name))
+        return Table(self.namespace(ANALYTICS), name, schema, self.seeds.get(name), layout)
+
+    @property
+    def star_tables(self) -> dict[str, Table]:
+        """The hospitals, the measures and the facts, by their stored names."""
+        return {table.name: table for table in (self.hospitals, self.measures, self.facts)}
 
     @property
     def landing(self) -> Table:
@@ -69,11 +89,11 @@ class Warehouse:
 
     @property
     def hospitals(self) -> Table:
-        return self.analytics("dim_hospital", schemas.DIM_HOSPITAL)
+        return self.analytics("dim_hospital", schemas.DIM_HOSPITAL, HOSPITAL_LAYOUT)
 
     @property
     def measures(self) -> Table:
-        return self.analytics("dim_diagnosis", schemas.DIM_DIAGNOSIS)
+        return self.analytics("dim_diagnosis", schemas.DIM_DIAGNOSIS, MEASURE_LAYOUT)
 
     @property
     def dates(self) -> Table:
@@ -81,7 +101,7 @@ class Warehouse:
 
     @property
     def facts(self) -> Table:
-        return self.analytics("fact_encounters", schemas.FACT_ENCOUNTERS)
+        return self.analytics("fact_encounters", schemas.FACT_ENCOUNTERS, FACT_LAYOUT)
 
     def create_namespaces(self) -> None:
         """Create both namespaces in the session catalog if they are absent."""
@@ -92,12 +112,10 @@ class Warehouse:
         """The highest value of a surrogate key anywhere in the star, and at least 0.
 
         Facts count too. One whose dimension row is gone must not be adopted by a newcomer that
-        happens to get its key. Only facts beyond the dimension's highest key matter for that, so
-        Parquet's statistics rule out nearly all of them.
+        happens to get its key.
         """
         highest = 0
-        for table in (self.hospitals, self.measures, self.facts):
-            if key in table.schema.names and table.exists():
-                beyond = table.read().where(F.col(key) > highest)
-                highest = beyond.select(F.max(key)).first()[0] or highest
+        for table in self.star_tables.values():
+            if key in table.layout.keys:
+                highest = table.highest(key, at_least=highest)
         return highest

@@ -5,18 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardstar.functions.clinical import READMISSION, is_cauti_measure
-from wardstar.functions.dates import Calendar, month_number, year_and_month
+from wardstar.functions.dates import Calendar, date_key_of, month_number, year_and_month
 from wardstar.functions.parsing import present
 from wardstar.operators.joins import lookup_join, unmatched, within_ranges_of
+from wardstar.operators.sizing import planned_bytes
 from wardstar.operators.totals import mean, regroup, total, totals_of
 from wardstar.plans.loading.facts import typed_results
 from wardstar.plans.maintenance.summaries import fold_in
 from wardstar.schemas import COMPLICATIONS_DEATHS, DOUBLE, INT, LONG, TEXT, schema_of
-from wardstar.sources.table import Table
+from wardstar.sources.table import Layout, Table
 from wardstar.sources.warehouse import Warehouse
 from wardstar.streaming.result_table import ResultTable
 from wardstar.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_job
 
+# Folders are compacted when they hold this many files beyond one per 16 MB.
+SMALL_FILES = 64
+
 _MONTH = ("region", "category", "year", "month")
 _MONTHLY_TOTALS = schema_of(
     region=TEXT,
@@ -66,19 +70,28 @@ def start_monthly_kpis(
     return start_job(warehouse, "monthly_kpis", arriving, handle, trigger)
 
 
+def seen_results(warehouse: Warehouse) -> Table:
+    """Every distinct result that has arrived, in a folder per day of ``fetched_at``."""
+    by_day = Layout(folder=lambda: date_key_of(F.col("fetched_at")))
+    return warehouse.raw("SEEN_RESULTS", COMPLICATIONS_DEATHS, by_day)
+
+
 def _first_sightings(warehouse: Warehouse, delivered: DataFrame, batch: str) -> DataFrame:
     """The batch's distinct rows that no earlier batch had.
 
     ``dropDuplicates`` would keep every row ever seen in executor state, and would send all copies
     of a row to one task. Here copies collapse before the shuffle, and the rows seen are a table.
-    Copies share their ``fetched_at``, so only the batch's own stretch of time is compared.
+    Copies share their ``fetched_at``, so only the folders of the batch's own days are compared,
+    and those are tidied up when they have collected many small files.
     """
-    seen = warehouse.raw("SEEN_RESULTS", COMPLICATIONS_DEATHS)
-    unseen = delivered.distinct()
-    if seen.exists():
-        recent = within_ranges_of(seen.read(), delivered.select("fetched_at"))
-        unseen = unmatched(unseen, recent, delivered.columns, null_safe=True)
-    seen.append(unseen, batch)
+    seen = seen_results(warehouse)
+    seen.create()
+    if not seen.has_batch(batch):
+        same_days = seen.read_near(delivered)
+        if len(files := same_days.inputFiles()) > SMALL_FILES + planned_bytes(same_days) // 2**24:
+            seen.replace_files(files, seen.clustered(same_days))
+        recent = within_ranges_of(same_days, delivered.select("fetched_at"))
+        seen.append(unmatched(delivered.distinct(), recent, delivered.columns, True), batch)
     return seen.read_batch(batch)
 
 

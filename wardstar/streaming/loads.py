@@ -14,6 +14,7 @@ from wardstar.operators.winners import first_per_key, smallest
 from wardstar.plans.loading import dimensions, facts
 from wardstar.plans.star import Star
 from wardstar.schemas import DATASETS, HOSPITAL_GENERAL, expected_fields
+from wardstar.scratch import materialize
 from wardstar.session import run_concurrently
 from wardstar.sources import pages
 from wardstar.sources.table import Table
@@ -28,7 +29,13 @@ def _load_time(run_time: datetime | None) -> Column:
 
 def arrived_records(warehouse: Warehouse, dataset: str) -> Table:
     """The raw table that grows with a dataset's pages, apart from the one replaced daily."""
-    return warehouse.raw(f"{dataset.upper()}_ARRIVED", pages.raw_schema(expected_fields(dataset)))
+    columns = pages.raw_schema(_arrived_fields(dataset))
+    return warehouse.raw(f"{dataset.upper()}_ARRIVED", columns)
+
+
+def _arrived_fields(dataset: str) -> list[str]:
+    """A stream's columns are fixed, so fields that nobody expected are kept in a map."""
+    return [*expected_fields(dataset), pages.OTHER_FIELDS]
 
 
 def arrived_rejects(warehouse: Warehouse) -> Table:
@@ -41,17 +48,13 @@ def start_page_ingest(
 ) -> StreamingQuery:
     """Append each good page's cleaned records to its dataset's table, and set bad pages aside."""
 
-    def append_records(landed: DataFrame, batch: str, dataset: str) -> None:
-        parsed = pages.parse_pages(landed.where(F.col("dataset") == dataset))
-        rows = pages.raw_rows(parsed, expected_fields(dataset))
-        arrived_records(warehouse, dataset).append(rows, batch)
-
-    def append_rejects(landed: DataFrame, batch: str) -> None:
-        arrived_rejects(warehouse).append(pages.rejected_pages(pages.parse_pages(landed)), batch)
-
     def handle(landed: DataFrame, batch: str) -> None:
-        appends = [partial(append_records, landed, batch, dataset) for dataset in DATASETS]
-        run_concurrently(warehouse.spark, [*appends, partial(append_rejects, landed, batch)])
+        parsed = materialize(pages.parse_pages(landed))
+        appends = [partial(arrived_rejects(warehouse).append, pages.rejected_pages(parsed), batch)]
+        for dataset in DATASETS:
+            rows = pages.raw_rows(parsed.where(F.col("dataset") == dataset), _arrived_fields(dataset))
+            appends.append(partial(arrived_records(warehouse, dataset).append, rows, batch))
+        run_concurrently(warehouse.spark, appends)
 
     arrived_rejects(warehouse).create()
     for dataset in DATASETS:
@@ -116,7 +119,8 @@ def start_fact_load(
         results = facts.loadable_results(delivered, star, "fetched_at")
         results = results.drop("provider_id", "measure_id")
         firsts = first_per_key(results, facts.FACT_GRAIN, first_fetched)
-        fresh = not_yet_stored(firsts, star.facts, facts.FACT_GRAIN, null_safe=True)
+        firsts, stored = facts.with_their_history(firsts, warehouse.facts)
+        fresh = not_yet_stored(firsts, stored, facts.FACT_GRAIN, null_safe=True)
         facts.append_facts(warehouse, facts.fact_rows(fresh, _load_time(run_time)), batch)
 
     warehouse.facts.create()

@@ -23,7 +23,7 @@ def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     arriving = _arrivals(spark, data_dir, "source_pages")
     loads.start_page_ingest(warehouse, arriving).awaitTermination()
     records = loads.arrived_records(warehouse, "complications_deaths").read()
-    return with_plain_names(records).drop("footnote")
+    return with_plain_names(records).drop("footnote", "other_fields")
 
 
 def stream_hospital_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wardstar.schemas import TEXT
+from wardstar.schemas import LONG
 from wardstar.sources.warehouse import Warehouse
 
-_BATCH = "batch_name"
+_VERSION = "table_version"
 
 
 class ResultTable:
@@ -28,7 +28,7 @@ class ResultTable:
         keys: Sequence[str],
         compact_after: int = 50,
     ):
-        self.table = warehouse.analytics(name, StructType([*schema, StructField(_BATCH, TEXT)]))
+        self.table = warehouse.analytics(name, StructType([*schema, StructField(_VERSION, LONG)]))
         self.columns = schema.names
         self.keys = keys
         self.compact_after = compact_after
@@ -40,9 +40,10 @@ class ResultTable:
             changed.write.format("noop").mode("append").save()
         else:
             self.table.create()
-            if self.table.batch_count() >= self.compact_after:
+            if len(self.table.contents().paths) >= self.compact_after:
                 self.table.replace(self._latest())
-            self.table.append(changed.withColumn(_BATCH, F.lit(batch)), batch)
+            version = F.lit(self.table.contents().number)
+            self.table.append(changed.withColumn(_VERSION, version), batch)
         return self.table.read_batch(batch).select(*self.columns)
 
     def read(self) -> DataFrame:
@@ -52,7 +53,7 @@ class ResultTable:
 
     def _latest(self) -> DataFrame:
         rows = self.table.read()
-        if self.table.batch_count() <= 1:
+        if len(self.table.contents().paths) <= 1:
             return rows
-        newest = F.max_by(F.struct(*(c for c in rows.columns if c not in self.keys)), _BATCH)
+        newest = F.max_by(F.struct(*(c for c in rows.columns if c not in self.keys)), _VERSION)
         return rows.groupBy(*self.keys).agg(newest.alias("newest")).select(*self.keys, "newest.*")

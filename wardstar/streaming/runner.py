@@ -1,5 +1,6 @@
 """Reading arriving files, and starting a job that handles them exactly once."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wardstar.folders import Folder
 from wardstar.scratch import scratch_scope
 from wardstar.sources.warehouse import Warehouse
 
@@ -45,17 +47,19 @@ def start_job(
 ) -> StreamingQuery:
     """Start, or resume, the job that passes each micro-batch of ``rows`` to ``handle``.
 
-    ``handle`` gets the new or changed rows, and a batch name that is the same on a replay and
-    sorts in batch order.
+    ``handle`` gets the new or changed rows, and a batch name that is the same on a replay. It holds
+    the checkpoint's id, so batches of a new checkpoint are never taken for replays of old ones.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/checkpoints/{name}")
 
     def handle_batch(batch: DataFrame, number: int) -> None:
+        checkpoint_id = json.loads(checkpoint.read_file("metadata"))["id"]
         with scratch_scope():
-            handle(batch, f"{name}-{number:012d}")
+            handle(batch, f"{name}-{checkpoint_id}#{number}")
 
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint.path)
         .foreachBatch(handle_batch)
         .trigger(**trigger)
     )
