@@ -5,10 +5,11 @@ import math
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardstar import Star, schemas
@@ -46,6 +47,7 @@ ESTIMATED = {
 FREE_COLUMNS = {
     "keys_for_new_providers": ["hospital_key"],
     "load_fact_encounters": ["encounter_key"],
+    "load_repaired_results": ["encounter_key"],
     "merge_dim_diagnosis": ["diagnosis_key"],
     "merge_dim_hospital": ["hospital_key"],
     "stream_fact_load": ["encounter_key", "score", "sample_size", "period_end"],
@@ -151,6 +153,24 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_writes():
+    """Yield a list that gets every DataFrame written as Parquet within the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *args, **kwargs):
+        written.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", recording_write):
+        yield written
+
+
+def files_read(written: list[DataFrame], table) -> set[str]:
+    """The files of a table from which any of the written rows were computed."""
+    return {file for rows in written for file in rows.inputFiles() if f"/{table.name}/" in file}
+
+
 def assert_matches_definition(result: pa.Table, name: str, data_dir: str) -> None:
     """Compare a result with the SQL of the same name: column names, types and rows."""
     actual = result.drop_columns(FREE_COLUMNS.get(name, []))

@@ -5,6 +5,7 @@ import json
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import ParseException
 
 from tests.support import assert_same_rows, frame, values
 from wardstar import Star, Warehouse, cli, schemas
@@ -50,7 +51,8 @@ def test_from_an_empty_folder_to_a_users_report(spark, store, run, tmp_path):
     assert run("setup") == 0
     assert run("check") == 1
     land_pages(tmp_path / "monday", score="10")
-    assert run("daily", tmp_path / "monday", "--json-files") == 0
+    assert run("daily", tmp_path / "monday", "--json-files", "--publish", tmp_path / "import") == 0
+    assert spark.read.parquet(str(tmp_path / "import" / "dim_hospital")).count() == 100
     assert values(run_log(store).read(), "status") == ["succeeded"]
 
     land_pages(tmp_path / "tuesday", score="20")
@@ -58,7 +60,7 @@ def test_from_an_empty_folder_to_a_users_report(spark, store, run, tmp_path):
     assert run("audit", tmp_path / "tuesday", "fields", "--json-files", "--output", fields) == 0
     assert values(spark.read.parquet(str(fields)), "is_expected") == [True] * 18
     assert run("ingest", tmp_path / "tuesday", "--json-files", "--strict") == 0
-    assert run("transform") == 0
+    assert run("transform", "--screen") == 0
     assert run("revise", "--scores", "--deduplicate") == 0
     view = spark.table(store.analytics("vw_readmission_rate").catalog_name)
     assert_same_rows(view.select("state", "avg_readmission_rate"), [("NY", 0.2), ("TX", 0.2)])
@@ -69,6 +71,28 @@ def test_from_an_empty_folder_to_a_users_report(spark, store, run, tmp_path):
     assert run("report", "headline_kpis", *as_ana, "--output", tmp_path / "cards") == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "cards")), [(20.0, None, None, 600)])
 
+    def answer(*words) -> list:
+        output = tmp_path / uuid4().hex
+        assert run(*words, "--output", output) == 0
+        return sorted(values(spark.read.parquet(str(output))))
+
+    assert_same_rows(
+        answer("report", "avg_readmission", "--by", "region", "state"),
+        [("Northeast", "NY", 0.2, 1), ("South", "TX", 0.2, 1)],
+    )
+    assert_same_rows(
+        answer("report", "yearly_measures", "--provider", "7", "--by", "hospital_name"),
+        [(None, 2020, 0.2, None, None, 20)],
+    )
+    assert [row[1] for row in answer("report", "hospital_detail", "--provider", "7")] == ["7"] * 10
+    assert {"fact_encounters", "vw_avg_los"} < {name for _, name, _ in answer("sql")}
+    assert answer("sql", "SELECT sum(total_cases) AS cases FROM vw_encounter_volume;") == [(2000,)]
+    assert answer("repair", "--quarantine-first") == []
+    with pytest.raises(ParseException):
+        run("sql", "INSERT INTO dim_date SELECT * FROM dim_date")
+    with pytest.raises(SystemExit):
+        run("report", "kpi_cube", "--by", "state")
+
 
 def test_csv_files_to_an_export(spark, store, run, tmp_path):
     (tmp_path / "in").mkdir()

@@ -6,6 +6,8 @@ from tests.support import NOW, assert_same_rows, values
 from wardstar import Warehouse, schemas
 from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import daily, restart_drill
+from wardstar.plans.loading.rollback import roll_back_load
+from wardstar.plans.reports.views import refresh_kpi_views
 from wardstar.sources.inputs import input_path
 
 AT_ONCE = daily.RetryPolicy(delay_seconds=0)
@@ -75,3 +77,27 @@ def test_a_failed_check_marks_the_run_as_failed(warehouse, empty_data):
     assert values(daily.run_log(warehouse).read(), "status", "failure") == [
         ("failed", "dim_hospital row count: counted 0, needs >= 100")
     ]
+
+
+def test_the_only_new_fact_files_hold_the_appended_rows(spark, stored, locations):
+    seed = stored.facts.read()
+    run = daily.run_daily_refresh(stored, locations, NOW, AT_ONCE)
+    inserted = run.loaded["fact_encounters"].inserted
+    assert stored.facts.read_files([stored.facts.data.path]).count() == inserted > 0
+    assert spark.table(stored.facts.catalog_name).count() == seed.count() + inserted
+    files = sorted(stored.facts.read().inputFiles())
+    refresh_kpi_views(stored)
+    assert sorted(stored.facts.read().inputFiles()) == files
+
+
+def test_an_undoable_run_and_its_rerun_can_be_rolled_back(stored, locations):
+    before = {name: values(table.read()) for name, table in stored.star_tables.items()}
+    for _ in range(2):
+        daily.run_daily_refresh(stored, locations, NOW, AT_ONCE, undoable=True)
+    outcomes = roll_back_load(stored, NOW.date())
+    assert set(values(outcomes, "outcome")) == {"removed", "restored", "untouched"}
+    for name, table in stored.star_tables.items():
+        assert_same_rows(table.read(), before[name])
+    versions = [table.contents() for table in stored.star_tables.values()]
+    assert set(values(roll_back_load(stored, NOW.date()), "outcome")) == {"untouched"}
+    assert [table.contents() for table in stored.star_tables.values()] == versions

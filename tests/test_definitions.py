@@ -30,6 +30,7 @@ ROWS_WITHOUT_INPUT = {
     "executive_kpi_cards": 1,
     "ingest_datasets": 2,
     "raw_column_profile": 18,
+    "refresh_dashboard_import": 6,
     "refresh_kpi_views": 4,
     "transform_star_schema": 3,
 }

@@ -10,10 +10,10 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tests.odd_tables import BAD_BODIES, BARE_BODIES
+from tests.odd_tables import BAD_BODIES, BARE_BODIES, write_tables
 from tests.support import NOW, assert_same_rows, frame, settings, values
-from wardstar.plans.loading import csv_route, ingest
-from wardstar.schemas import CSV_LINES, SOURCE_PAGES
+from wardstar.plans.loading import csv_route, ingest, queries
+from wardstar.schemas import CSV_LINES, DATASETS, SOURCE_PAGES, expected_fields
 from wardstar.sources import csv_lines, pages
 
 RESULTS = "complications_deaths"
@@ -63,6 +63,50 @@ def test_columns_come_from_the_records(spark, warehouse):
     )
 
 
+def test_unquoted_values_keep_their_text(spark):
+    sent = ["1.50", "1e3", "12345678.90", "1e999", "-0", "9" * 2000, '{"x":[1.50,"2.50"]}', "true"]
+    quoted = ['1.50, "a": 1.50}', "\\", '\\", 1.50]', "x" * 100_000 + '\\"' * 50_000]
+    records = ",".join(f'{{"a":\n{value} }}' for value in [*sent, *map(json.dumps, quoted)])
+    parsed = pages.parse_pages(landed(spark, f'{{"results": [{records}]}}'))
+    assert values(pages.page_records(parsed, ["A"]), "A") == [*sent, *quoted]
+
+
+def test_faulty_numbers_and_a_forged_wrapper_stay_bad(spark):
+    numbers = ["01.5", "1.", ".5", "+1", "1.5.5", "1e", "- 1", "1 2", "{1.5: 2}", "{1.5}"]
+    forged = '{"results":[{"a":"1"}]}],"complete":true}'
+    bodies = [forged, *(f'{{"results": [{{"a": {number}}}]}}' for number in numbers)]
+    assert set(values(pages.parse_pages(landed(spark, *bodies)), "problem")) == {"malformed_body"}
+
+
+def test_only_an_integer_token_is_an_announced_count(spark):
+    counts = ["27", "-3", "27.0", "1e3", '"27"', "9" * 20, '{"a": 1, "a": 2}', "[27]", "null"]
+    parsed = pages.parse_pages(landed(spark, *(f'{{"count": {count}}}' for count in counts)))
+    assert values(parsed.orderBy("page_id"), "problem", "announced_records") == [
+        (None, 27),
+        (None, -3),
+        *[(None, None)] * 7,
+    ]
+
+
+def test_a_page_with_thousands_of_fields_loads(spark, tmp_path):
+    usual = dict.fromkeys([name for each in DATASETS for name in expected_fields(each)], "1")
+    wide = usual | {f"field {number}": "x" for number in range(2001)}
+    sent = {"download_id": 1, "page_offset": 0, "http_status": 200, "fetched_at": NOW}
+    rows = [
+        sent | {"page_id": 1, "dataset": "hospital_general", "body": body(usual, wide)},
+        sent | {"page_id": 2, "dataset": RESULTS, "body": body(wide)},
+    ]
+    data_dir = write_tables(tmp_path, {"source_pages": rows}, files=1)
+    assert values(queries.ingest_hospital_general(spark, data_dir), "city") == ["1", "1"]
+    assert values(queries.ingest_complications_deaths(spark, data_dir), "score") == [1.0]
+    assert values(queries.ingest_datasets(spark, data_dir), "column_count", "filled_cells") == [
+        (len(wide), len(usual) + len(wide)),
+        (len(wide), len(wide)),
+    ]
+    loaded = dict(values(queries.daily_refresh(spark, data_dir), "object_name", "rows_affected"))
+    assert (loaded["hospital_general"], loaded["fact_encounters"]) == (2, 1)
+
+
 def test_bad_pages_are_set_aside_with_their_reason(spark, warehouse):
     result = ingest.ingest_pages(warehouse, RESULTS, landed(spark, body({"a": "1"}), "{", None))
     assert (result.page_count, result.rejected_pages, result.row_count) == (3, 2, 1)

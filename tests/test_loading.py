@@ -10,7 +10,9 @@ from wardstar import Star, Warehouse, schemas
 from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import facts
 from wardstar.plans.loading.dimensions import LoadCounts, merge_hospitals, merge_measures
+from wardstar.plans.loading.repairs import load_repaired_results
 from wardstar.plans.loading.replay import replay_daily_loads
+from wardstar.plans.loading.rollback import roll_back_load
 from wardstar.plans.loading.star_schema import take_in_star
 from wardstar.plans.loading.transform import transform_star
 from wardstar.sources.inputs import read_input
@@ -138,3 +140,47 @@ def test_a_replay_leaves_what_loading_day_by_day_leaves(spark, odd_data):
     for rows in replayed.tables.values():
         keys = values(rows, rows.columns[0])
         assert len(set(keys)) == len(keys)
+
+
+def test_mended_results_load_once_and_the_rest_stay_in_quarantine(spark, stocked):
+    new = {"start_date": "8/1/2020"}
+    mendable = [{"provider_id": " p01", "start_date": "9/1/2020"}] * 2 + [{"measure_id": "0M01"}]
+    hopeless = [{"provider_id": "p01", **new}, {"provider_id": "P1"}, {"measure_id": "N/A"}]
+    delivered = results(spark, new, *mendable, *hopeless)
+    quarantine = facts.quarantine_rejects(stocked, delivered)
+    facts.load_facts(stocked, delivered, NOW)
+    recovered = load_repaired_results(stocked, NOW)
+    assert_same_rows(
+        recovered.select("delivered_provider_id", "delivered_measure_id", "date_key"),
+        [(" p01", "M01", 20200901), (" p01", "M01", 20200901), ("P01", "0M01", 20251231)],
+    )
+    assert load_repaired_results(stocked, NOW).isEmpty()
+    assert (quarantine.read().count(), len(set(values(stocked.facts.read(), "encounter_key")))) == (3, 6)
+
+
+def test_undoing_a_middle_day_keeps_what_later_days_need(spark, stocked):
+    monday, tuesday, wednesday = ({"fetched_at": datetime(2025, 12, day)} for day in (22, 23, 24))
+    sent = hospitals(
+        spark,
+        {"provider_id": "P01", "hospital_name": "Monday", **monday},
+        *({"provider_id": f"P0{n}", "hospital_name": "Tuesday", **tuesday} for n in (1, 2, 3, 4)),
+        {"provider_id": "P03", "hospital_name": "Wednesday", **wednesday},
+    )
+    scores = results(
+        spark, {"provider_id": "P02", "measure_id": "M02", **tuesday}, {"provider_id": "P04", **wednesday}
+    )
+    replay_daily_loads(stocked, sent, scores, undoable=True)
+    outcomes = roll_back_load(stocked, date(2025, 12, 23))
+    assert_same_rows(
+        outcomes.select("natural_id", "outcome", "name", "facts_removed", "facts_left"),
+        [
+            ("P01", "restored", "Monday", 0, 1),
+            ("P02", "removed", None, 1, 0),
+            ("P03", "retained", "Wednesday", 0, 0),
+            ("P04", "retained", "Tuesday", 0, 1),
+            ("M01", "untouched", "Readmission with CAUTI", 0, 2),
+            ("M02", "removed", None, 1, 0),
+        ],
+    )
+    restored = stocked.hospitals.read().where("provider_id = 'P01'")
+    assert values(restored, "hospital_key", "updated_at") == [(1, datetime(2025, 12, 23, 6))]

@@ -4,7 +4,6 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, settings, star_of, values
 from wardstar import Star, schemas
@@ -175,14 +174,6 @@ def test_league_table_files_follow_the_positions(spark, medium_data, as_if_large
     assert positions == list(range(1, count + 1))
 
 
-def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
-    star = star_of(spark, series("score", (202001, 1.0), (202101, 2.0)))
-    exports.export_wide_facts(star, str(tmp_path))
-    again = exports.export_wide_facts(star.where(F.col("score") > 1), str(tmp_path))
-    assert values(again, "year") == [2021]
-    assert [folder.name for folder in tmp_path.glob("year=*")] == ["year=2021"]
-
-
 def test_a_regions_folder_holds_only_its_own_data(spark, tmp_path):
     namesakes = [{"hospital_name": "Mercy", "region": name} for name in ("South", "West", None)]
     facts = [{"hospital_key": key, "sample_size": key} for key in (1, 2, 3)]

@@ -1,6 +1,7 @@
 """Tables change all at once or not at all, and show up in the catalog."""
 
 import os
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, values
-from wardstar import Star, Warehouse
+from wardstar import Star, Warehouse, folders
 from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import star_schema
 from wardstar.schemas import LONG, schema_of
@@ -52,6 +53,50 @@ def test_a_named_batch_is_applied_once_even_after_compaction(spark, warehouse):
     assert (ids(table.read()), len(table.contents().paths)) == ([0, 0, 1, 1], 1)
 
 
+def test_a_reset_forgets_its_batches(spark, warehouse):
+    table = warehouse.raw("numbers", IDS)
+    table.append(spark.range(2), "monday")
+    table.create(replace=True)
+    assert table.append(spark.range(5, 6), "monday") == 1
+    assert ids(table.read()) == [5]
+
+
+def test_a_series_of_batches_is_remembered_by_its_last(spark, warehouse):
+    table = warehouse.raw("numbers", IDS)
+    names = ["feed#0", "feed#9", "feed#10", "feed#9", "other#0"]
+    assert [table.append(spark.range(1), name) for name in names] == [1, 1, 1, 0, 1]
+    assert sorted(table.contents().batches) == ["feed", "other"]
+
+
+def test_a_run_retires_what_it_superseded_but_for_one_version(spark, warehouse):
+    table = warehouse.raw("numbers", IDS)
+    for number in range(5):
+        earlier = table.read() if number else None
+        table.replace(spark.range(number, number + 1), f"batch{number}")
+        table.append(spark.range(9, 10))
+    assert (ids(earlier), ids(table.read())) == ([3, 9], [4, 9])
+    assert (len(table.data.data_entries()), len(table.versions.root.data_entries())) == (4, 2)
+    assert table.has_batch("batch0") and not table.unused_paths()
+
+
+def test_data_of_earlier_runs_is_listed_and_never_removed(spark, warehouse, monkeypatch):
+    table = warehouse.raw("numbers", IDS)
+    table.replace(spark.range(1))
+    oldest = table.contents().paths
+    monkeypatch.setattr(folders, "_made_in_this_run", set())
+    for _ in range(3):
+        table.replace(spark.range(2))
+    assert warehouse.unused_paths() == oldest
+    assert ids(table.read_files(oldest)) == [0]
+
+
+def test_a_copied_warehouse_reads_its_own_files(spark, tmp_path):
+    Warehouse(spark, str(tmp_path / "here")).raw("numbers", IDS).append(spark.range(2))
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    copied = Warehouse(spark, str(tmp_path / "there")).raw("numbers", IDS).read()
+    assert ids(copied) == [0, 1] and all("/there/" in file for file in copied.inputFiles())
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, warehouse):
     with pytest.raises(ValueError, match="batch name"):
         warehouse.raw("numbers").append(spark.range(1), "../elsewhere")
@@ -91,6 +136,22 @@ def test_a_seed_is_read_in_place_and_never_changed(spark, tmp_path):
     assert (ids(table.read()), ids(spark.read.parquet(seed))) == ([7], [0, 1])
 
 
+@pytest.mark.parametrize("schema", [IDS, None])
+def test_sql_clients_see_seed_and_appends_without_a_rewrite(spark, warehouse, tmp_path, schema):
+    seed = str(tmp_path / "100% seed, as it came")
+    spark.range(4, numPartitions=2).write.parquet(seed)
+    table = replace(warehouse, seeds={"numbers": seed}).raw("numbers", schema)
+    table.append(spark.range(4, 5))
+    before = table.contents()
+    warehouse.create_namespaces()
+    table.register()
+    assert (ids(spark.table(table.catalog_name)), table.contents()) == ([0, 1, 2, 3, 4], before)
+    table.delete(F.col("id") == 0)
+    assert ids(spark.table(table.catalog_name)) == [1, 2, 3, 4]
+    assert sum("seed" in file for file in table.read().inputFiles()) == 1
+    assert ids(spark.read.parquet(seed)) == [0, 1, 2, 3]
+
+
 def test_reading_an_absent_table_names_it(warehouse):
     with pytest.raises(FileNotFoundError, match="fact_encounters"):
         warehouse.facts.read()

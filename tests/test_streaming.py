@@ -1,23 +1,31 @@
 """The streaming jobs over many batches and crashes. The crashes are made up for these tests."""
 
+import shutil
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    AS_IF_LARGE,
     NOW,
     QUERIES,
     ask_duckdb,
     assert_matches_definition,
     assert_same_rows,
+    files_read,
+    frame,
+    recorded_writes,
     settings,
+    star_of,
     values,
 )
 from wardstar import Warehouse, schemas
 from wardstar.definitions import sql_definition
 from wardstar.plans.loading import dimensions
+from wardstar.plans.loading.star_schema import take_in_star
 from wardstar.sources.inputs import input_path
+from wardstar.sources.pages import OTHER_FIELDS
 from wardstar.streaming import feed_quality, indicators, loads, queries, runner, stay_matching
 from wardstar.streaming.result_table import ResultTable
 
@@ -107,3 +115,60 @@ def test_a_result_table_sheds_superseded_rows(spark, warehouse):
         result.upsert(changed, f"job-{number}")
     assert_same_rows(result.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
     assert result.table.read().count() == 7
+
+
+def arrive(spark, folder, schema, rows, **defaults):
+    """Add a file to a folder, and return the folder as a stream."""
+    frame(spark, schema, rows, **defaults).coalesce(1).write.mode("append").parquet(str(folder))
+    return runner.read_arrivals(spark, str(folder), schema)
+
+
+def test_a_new_checkpoint_loads_new_data_and_keeps_unexpected_fields(spark, tmp_path):
+    first, second = (Warehouse(spark, str(tmp_path / name)) for name in ("first", "second"))
+    page = {"page_id": 1, "dataset": "hospital_general", "http_status": 200}
+
+    def ingest(warehouse, folder, record):
+        landed = [page | {"body": f'{{"results": [{record}]}}'}]
+        arriving = arrive(spark, tmp_path / folder, schemas.SOURCE_PAGES, landed)
+        loads.start_page_ingest(warehouse, arriving).awaitTermination()
+
+    ingest(first, "monday", '{"Provider ID": "A"}')
+    shutil.copytree(first.root, second.root, ignore=shutil.ignore_patterns("checkpoints"))
+    ingest(second, "tuesday", '{"provider_id": "B", "City/Town": "Elm", "beds": 1.50}')
+    stored = loads.arrived_records(second, "hospital_general").read()
+    assert dict(stored.select("PROVIDER_ID", OTHER_FIELDS).collect()) == {
+        "A": {},
+        "B": {"City/Town": "Elm", "beds": "1.50"},
+    }
+
+
+def test_a_batch_costs_the_same_however_much_history_it_does_not_touch(spark, warehouse, tmp_path):
+    take_in_star(warehouse, star_of(spark, [], [{}] * 40))
+    costs = []
+    for year in range(2018, 2023):
+        results = [{"provider_id": f"P{number:02d}"} for number in range(1, 41)]
+        sent = {"start_date": f"1/1/{year}", "fetched_at": NOW.replace(year=year)}
+        arriving = arrive(
+            spark, tmp_path, schemas.COMPLICATIONS_DEATHS, results, measure_id="M01", score="1", **sent
+        )
+        with settings(spark, AS_IF_LARGE), recorded_writes() as writes:
+            loads.start_fact_load(warehouse, arriving, NOW).awaitTermination()
+            indicators.start_monthly_kpis(warehouse, arriving).awaitTermination()
+        history = (warehouse.facts, indicators.seen_results(warehouse))
+        costs.append([len(files_read(writes, table)) for table in history])
+    assert costs == [[0, costs[0][1]]] * 5
+    assert warehouse.facts.read().count() == 200
+    assert values(indicators.monthly_kpis(warehouse), "result_count") == [40] * 5
+
+
+def test_a_small_upsert_rewrites_one_folder_of_hospitals(spark, warehouse, tmp_path):
+    take_in_star(warehouse, star_of(spark, [], [{}] * 400))
+    for name in ("A", "B", "C", "D"):
+        before = set(warehouse.hospitals.contents().paths)
+        record = {"provider_id": f"P{ord(name)}", "hospital_name": name, "fetched_at": NOW}
+        arriving = arrive(spark, tmp_path, schemas.HOSPITAL_GENERAL, [record])
+        loads.start_hospital_upsert(warehouse, arriving, NOW).awaitTermination()
+        (written,) = set(warehouse.hospitals.contents().paths) - before
+        assert warehouse.hospitals.read_files([written]).count() < 50
+    assert warehouse.hospitals.read().count() == 400
+    assert not warehouse.hospitals.unused_paths()

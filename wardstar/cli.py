@@ -3,19 +3,29 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar, utc_now
 from wardstar.operators.columns import union_all
-from wardstar.plans.loading import csv_route, daily, ingest, star_schema, transform
+from wardstar.plans.loading import (
+    csv_route,
+    daily,
+    dashboard_refresh,
+    facts,
+    ingest,
+    repairs,
+    rollback,
+    star_schema,
+    transform,
+)
 from wardstar.plans.maintenance import layout, revisions
-from wardstar.plans.quality import downloads, gate
-from wardstar.plans.report_index import REPORTS
-from wardstar.plans.reports import exports, views
+from wardstar.plans.quality import downloads, gate, scores
+from wardstar.plans.report_index import GROUPED_REPORTS, REPORTS
+from wardstar.plans.reports import exports, sql_access, views
 from wardstar.plans.star import Star
-from wardstar.schemas import DATASETS
+from wardstar.schemas import DATASETS, DIM_HOSPITAL, text_columns
 from wardstar.session import build_session
 from wardstar.sources import csv_lines, pages
 from wardstar.sources.warehouse import Warehouse
@@ -26,6 +36,7 @@ PAGE_AUDITS = {"fields": downloads.schema_drift, "completeness": downloads.downl
 
 EXPORTS = {
     "dashboard": exports.export_dashboard_dataset,
+    "dashboard-import": exports.export_dashboard_import,
     "wide-facts": exports.export_wide_facts,
     "league-table": exports.export_league_table,
 }
@@ -61,14 +72,36 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _transform(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """load the raw tables into the star"""
     hospitals, results = (ingest.ingested_rows(warehouse, name) for name in DATASETS)
+    if args.screen:
+        results = scores.screen_scores(warehouse, results)
     transform.transform_star(warehouse, hospitals, results, args.run_time, match_undated=True)
 
 
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """load the quarantined results whose ids are wrong only in padding, case or zeros"""
+    if args.quarantine_first:
+        facts.quarantine_rejects(warehouse, ingest.ingested_rows(warehouse, "complications_deaths"))
+    _deliver(repairs.load_repaired_results(warehouse, args.run_time), args.output)
+
+
+def _roll_back(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """undo the loads of a day on which the daily job ran with --undoable"""
+    outcomes = rollback.roll_back_load(warehouse, args.day)
+    _deliver(outcomes.where("outcome <> 'untouched' OR facts_removed > 0"), args.output)
+
+
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """ingest, transform, refresh the views and run the quality gate"""
     locations, reader = _page_source(args)
     retry = daily.RetryPolicy(delay_seconds=args.retry_delay)
-    run = daily.run_daily_refresh(warehouse, locations, args.run_time, retry, reader)
+    options = {"retry": retry, "reader": reader, "undoable": args.undoable}
+    if args.publish:
+        run, changes = dashboard_refresh.refresh_dashboard_import(
+            warehouse, locations, args.run_time, args.publish, **options
+        )
+        changes.show()
+    else:
+        run = daily.run_daily_refresh(warehouse, locations, args.run_time, **options)
     run.gate.raise_if_failed()
 
 
@@ -102,7 +135,21 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.as_user:
         login, grants = args.as_user
         star = star.visible_to(warehouse.spark.read.parquet(grants), login)
-    _deliver(REPORTS[args.name](star), args.output)
+    if args.provider:
+        star = star.of_providers(*args.provider)
+    grouping = {"by": args.by} if args.by else {}
+    _deliver(REPORTS[args.name](star, **grouping), args.output)
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """answer one SQL query over the star's tables and views; without one, list them"""
+    _deliver(sql_access.run_sql(warehouse, args.statement), args.output)
+
+
+def _unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """list the data that no table needs any more, which may be removed while no job runs"""
+    for path in warehouse.unused_paths():
+        print(path)
 
 
 def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -113,7 +160,7 @@ def _audit(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """publish the next version of an export"""
+    """publish an export in the place of the one before"""
     EXPORTS[args.name](Star.of(warehouse), args.destination)
 
 
@@ -141,10 +188,21 @@ def _parser() -> argparse.ArgumentParser:
     setup.add_argument("--take-in", metavar="DATA_DIR", help="append the star kept in this folder")
     ingestion = command("ingest", _ingest, reads_pages=True)
     ingestion.add_argument("--strict", action="store_true", help="fail on any bad page")
-    command("transform", _transform)
-    command("daily", _daily, reads_pages=True).add_argument(
+    command("transform", _transform).add_argument(
+        "--screen", action="store_true", help="hold back impossible and outlying scores"
+    )
+    everyday = command("daily", _daily, reads_pages=True)
+    everyday.add_argument(
         "--retry-delay", type=float, default=daily.RetryPolicy.delay_seconds, help="in seconds"
     )
+    everyday.add_argument("--undoable", action="store_true", help="keep a journal for roll-back")
+    everyday.add_argument("--publish", metavar="FOLDER", help="replace the dashboard's import")
+    repair = command("repair", _repair)
+    repair.add_argument(
+        "--quarantine-first", action="store_true", help="fill the quarantine from the raw table"
+    )
+    roll_back = command("roll-back", _roll_back)
+    roll_back.add_argument("day", type=date.fromisoformat)
     command("load-csv", _load_csv).add_argument("files", help="the folder of CSV files")
     revise = command("revise", _revise)
     revise.add_argument("--deduplicate", action="store_true", help="remove copies")
@@ -155,9 +213,20 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--as-user", nargs=2, metavar=("LOGIN", "GRANTS"), help="filter by region")
+    report.add_argument("--provider", nargs="+", metavar="ID", help="only these hospitals")
+    report.add_argument(
+        "--by",
+        nargs="+",
+        choices=text_columns(DIM_HOSPITAL),
+        metavar="COLUMN",
+        help=f"hospital columns to group by, for {', '.join(GROUPED_REPORTS)}",
+    )
+    sql = command("sql", _sql)
+    sql.add_argument("statement", nargs="?", default="SHOW TABLES")
+    command("unused", _unused)
     audit = command("audit", _audit, reads_pages=True)
     audit.add_argument("name", choices=PAGE_AUDITS)
-    for shown in (report, audit):
+    for shown in (report, sql, audit, repair, roll_back):
         shown.add_argument("--output", help="a new folder for the rows, as Parquet")
     export = command("export", _export)
     export.add_argument("name", choices=EXPORTS)
@@ -167,7 +236,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job is _report and args.by and args.name not in GROUPED_REPORTS:
+        parser.error(f"{args.name} has a fixed grouping")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardstar").setLevel(logging.INFO)
     last_year = args.last_year or max(DEFAULT_CALENDAR.last_year, args.run_time.year)

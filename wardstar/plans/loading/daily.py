@@ -12,12 +12,14 @@ from datetime import datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardstar.functions.dates import instant
 from wardstar.operators.columns import literal_rows, row_count
 from wardstar.plans.loading import ingest
 from wardstar.plans.loading.dimensions import LoadCounts, merge_hospitals, merge_measures
 from wardstar.plans.loading.facts import load_facts
+from wardstar.plans.loading.rollback import record_load
 from wardstar.plans.loading.star_schema import fill_calendar
 from wardstar.plans.quality.gate import GateResult, run_gate
 from wardstar.plans.reports.views import refresh_kpi_views
@@ -80,13 +82,15 @@ def run_daily_refresh(
     run_time: datetime,
     retry: RetryPolicy = RetryPolicy(),
     reader: ingest.PageReader = read_pages,
+    undoable: bool = False,
 ) -> DailyRun:
     """Run all steps in order on the pages at ``locations``, given by dataset, and log the run.
 
-    A step that still fails after its retries raises, and no later step starts.
+    A step that still fails after its retries raises, and no later step starts. With
+    ``undoable``, the loads can be rolled back afterwards, under the day of ``run_time``.
     """
     try:
-        run = _run_steps(warehouse, locations, run_time, retry, reader)
+        run = _run_steps(warehouse, locations, run_time, retry, reader, undoable)
     except Exception as error:
         _log_run(warehouse, run_time, failure=f"{type(error).__name__}: {error}")
         raise
@@ -100,12 +104,16 @@ def _run_steps(
     run_time: datetime,
     retry: RetryPolicy,
     reader: ingest.PageReader,
+    undoable: bool,
 ) -> DailyRun:
     retry.run(warehouse.create_namespaces)
     retry.run(fill_calendar, warehouse)
     ingested = retry.run(ingest.ingest_datasets, warehouse, locations, reader=reader)
     hospitals = ingest.ingested_rows(warehouse, "hospital_general")
     results = ingest.ingested_rows(warehouse, "complications_deaths")
+    if undoable:
+        stamps = {"load_date": F.lit(run_time.date()), "loaded_at": instant(run_time)}
+        retry.run(record_load, warehouse, hospitals.withColumns(stamps), results.withColumns(stamps))
     loaded = {
         "dim_hospital": retry.run(merge_hospitals, warehouse, hospitals, run_time),
         "dim_diagnosis": retry.run(merge_measures, warehouse, results, run_time),

@@ -50,9 +50,9 @@ class LoadCounts:
         return self.inserted + self.updated
 
 
-def hospital_records(delivered: DataFrame) -> DataFrame:
-    """The cleaned hospital records that name a provider."""
-    needed = ["provider_id", *HOSPITAL_ATTRIBUTES, "fetched_at"]
+def hospital_records(delivered: DataFrame, *kept: str) -> DataFrame:
+    """The cleaned hospital records that name a provider, with any further ``kept`` columns."""
+    needed = ["provider_id", *HOSPITAL_ATTRIBUTES, "fetched_at", *kept]
     require_columns(delivered, needed, "dim_hospital")
     return null_missing_markers(delivered.select(*needed)).where(present("provider_id"))
 

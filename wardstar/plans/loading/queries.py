@@ -3,24 +3,28 @@
 Every function returns what the sandbox holds afterwards. The input tables are never changed.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardstar.plans.loading import (
     csv_route,
     daily,
+    dashboard_refresh,
     dimensions,
     facts,
     ingest,
+    repairs,
     replay,
     restart_drill,
+    rollback,
     star_schema,
     transform,
 )
-from wardstar.plans.reports import rollups, trends
+from wardstar.plans.reports import rollups, sql_access, trends, views
 from wardstar.plans.star import Star
 from wardstar.schemas import DATASETS, expected_fields
+from wardstar.scratch import scratch_folder
 from wardstar.sources.inputs import input_path, read_input
 from wardstar.sources.pages import read_pages
 from wardstar.sources.warehouse import Warehouse
@@ -164,3 +168,38 @@ def csv_to_star_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_input(spark, data_dir, "quality_csv_lines")
     csv_route.load_star_from_csv(warehouse, lines, RUN_TIME)
     return rollups.category_kpis(Star.of(warehouse))
+
+
+def load_repaired_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, retry its quarantine with mended ids, and return the recovered facts."""
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    results = read_input(spark, data_dir, "complications_deaths")
+    facts.quarantine_rejects(warehouse, results)
+    facts.load_facts(warehouse, results, RUN_TIME)
+    return repairs.load_repaired_results(warehouse, RUN_TIME)
+
+
+def roll_back_load(spark: SparkSession, data_dir: str, day: date = date(2025, 12, 27)) -> DataFrame:
+    """Load the deliveries day by day, undo one day, and show what became of each dimension row."""
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    replay.replay_daily_loads(warehouse, *_deliveries(spark, data_dir), undoable=True)
+    return rollback.roll_back_load(warehouse, day)
+
+
+def refresh_dashboard_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the dashboard's import before and after the daily job, and report what changed."""
+    warehouse, destination = Warehouse.sandbox(spark, data_dir), f"{scratch_folder(spark)}/import"
+    _, changes = dashboard_refresh.refresh_dashboard_import(
+        warehouse, _page_locations(data_dir), RUN_TIME, destination, _RETRY_AT_ONCE
+    )
+    return changes
+
+
+def query_stored_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the views and load the delivery; then query them knowing only the store's folder."""
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    star_schema.create_star_schema(warehouse)
+    views.refresh_kpi_views(warehouse)
+    facts.load_facts(warehouse, read_input(spark, data_dir, "complications_deaths"), RUN_TIME)
+    reopened = Warehouse(spark, warehouse.root, catalog_prefix=f"later_{warehouse.catalog_prefix}")
+    return sql_access.run_sql(reopened, sql_access.STATE_OVERVIEW)

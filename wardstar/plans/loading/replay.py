@@ -15,18 +15,26 @@ from wardstar.operators.merge import update_rows
 from wardstar.operators.ranking import with_running_totals
 from wardstar.operators.winners import first_per_key, smallest
 from wardstar.plans.loading import dimensions, facts
+from wardstar.plans.loading.rollback import record_load
 from wardstar.plans.star import Star
-from wardstar.scratch import materialize
+from wardstar.scratch import materialize, scratch_scope
 from wardstar.sources.warehouse import Warehouse
 
 _COUNTS = ("hospitals_inserted", "hospitals_updated", "measures_inserted", "facts_inserted")
 
 
-def replay_daily_loads(warehouse: Warehouse, hospitals: DataFrame, results: DataFrame) -> DataFrame:
+@scratch_scope()
+def replay_daily_loads(
+    warehouse: Warehouse, hospitals: DataFrame, results: DataFrame, undoable: bool = False
+) -> DataFrame:
     """Load each day of ``fetched_at`` as if in turn, and return what each day added.
 
-    A day sees only the hospitals known by then, and its dropped rows aren't retried later.
+    A day sees only the hospitals known by then, and its dropped rows aren't retried later. With
+    ``undoable``, any of the days can be rolled back afterwards.
     """
+    if undoable:
+        dated = (_with_load_date(rows) for rows in (hospitals, results))
+        record_load(warehouse, *(rows.withColumn("loaded_at", _load_time()) for rows in dated))
     for table in (warehouse.hospitals, warehouse.measures, warehouse.facts):
         table.create()
     facts_before = row_count(warehouse.facts.read())
@@ -50,7 +58,10 @@ def replay_daily_loads(warehouse: Warehouse, hospitals: DataFrame, results: Data
         *(F.count_if(F.col("event") == name).alias(name) for name in _COUNTS)
     )
     days = with_running_totals(days, [F.col("load_date")], {"added": []}, F.col("facts_inserted"))
-    return days.select("load_date", *_COUNTS, (F.col("added") + facts_before).alias("facts_after"))
+    facts_after = (F.col("added") + facts_before).alias("facts_after")
+    report = warehouse.analytics("replayed_days")
+    report.replace(days.select("load_date", *_COUNTS, facts_after))
+    return report.read()
 
 
 def _with_load_date(rows: DataFrame) -> DataFrame:

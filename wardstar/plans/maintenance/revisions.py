@@ -6,9 +6,8 @@ table. Then only the files that hold a changed fact are rewritten, and all other
 
 import logging
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import indicators
@@ -20,6 +19,7 @@ from wardstar.operators.winners import first_per_key, largest, latest
 from wardstar.plans.loading.facts import FACT_GRAIN, RESULT_KEY, typed_results, with_dimension_keys
 from wardstar.plans.star import Star
 from wardstar.scratch import materialize, scratch_scope
+from wardstar.sources.table import FILE, own_file
 from wardstar.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 # Facts that agree in these columns are copies of one another.
 COPY_KEY = (*FACT_GRAIN, "period_end", "score", "sample_size")
 
-_FILE = "fact_file"
-
 
 def usable_stay_reports(reports: DataFrame) -> DataFrame:
     """The length-of-stay reports that name a result and give a finite, positive stay."""
@@ -53,7 +51,7 @@ def enrich_length_of_stay(warehouse: Warehouse, reports: DataFrame) -> DataFrame
         *RESULT_KEY,
         F.col("stored_value").alias("old_los_days"),
         F.col("los_days").alias("avg_los_days"),
-        _FILE,
+        FILE,
     )
     return _update_facts(warehouse, "stay_changes", changes, ["avg_los_days"])
 
@@ -71,7 +69,7 @@ def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataF
         F.col("stored_value").alias("old_score"),
         "score",
         *(value.alias(name) for name, value in derived.items()),
-        _FILE,
+        FILE,
     )
     return _update_facts(warehouse, "score_changes", changes, ["score", *derived])
 
@@ -79,7 +77,7 @@ def apply_score_corrections(warehouse: Warehouse, delivered: DataFrame) -> DataF
 @scratch_scope()
 def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     """Keep only the first-loaded of each set of copies. Returns the removed facts."""
-    facts = warehouse.facts.read().select("encounter_key", *COPY_KEY, "loaded_at", _own_file())
+    facts = warehouse.facts.read().select("encounter_key", *COPY_KEY, "loaded_at", own_file())
     first_loaded = F.min_by("encounter_key", F.struct("loaded_at", "encounter_key"))
     repeated = materialize(
         facts.groupBy(*COPY_KEY)
@@ -89,7 +87,7 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     removed = (
         lookup_join(facts, repeated, COPY_KEY, null_safe=True, spread_by=["encounter_key"])
         .where(F.col("encounter_key") != F.col("kept_key"))
-        .select("encounter_key", *FACT_GRAIN, "kept_key", _FILE)
+        .select("encounter_key", *FACT_GRAIN, "kept_key", FILE)
     )
 
     def without(stored: DataFrame, copies: DataFrame) -> DataFrame:
@@ -98,15 +96,11 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
     return _revise_facts(warehouse, "removed_facts", removed, without)
 
 
-def _own_file() -> Column:
-    return F.col("_metadata.file_path").alias(_FILE)
-
-
 def _with_facts(warehouse: Warehouse, revisions: DataFrame, column: str) -> DataFrame:
     """Each fact that a revision names, with that revision and ``column`` as ``stored_value``."""
     keyed = materialize(with_dimension_keys(revisions, Star.of(warehouse)))
     facts = warehouse.facts.read_near(keyed).select(
-        "encounter_key", *FACT_GRAIN, F.col(column).alias("stored_value"), _own_file()
+        "encounter_key", *FACT_GRAIN, F.col(column).alias("stored_value"), own_file()
     )
     facts = within_ranges_of(facts, keyed.select("period_start"))
     return lookup_join(facts, keyed, FACT_GRAIN, spread_by=["encounter_key"])
@@ -130,10 +124,12 @@ def _revise_facts(
     change_table = warehouse.analytics(name, changes.schema)
     changed = change_table.replace(changes)
     stored = change_table.read()
-    # These are some of the file names that Spark has already listed to plan the scan.
-    if files := [file for (file,) in stored.select(_FILE).distinct().collect()]:
-        facts = warehouse.facts
-        revised = revise(facts.read_files(list(map(unquote, files))), stored)
-        facts.replace_files(files, revised if fits_broadcast(stored) else facts.clustered(revised))
-    log.info("%s: %d facts in %d files", change_table.name, changed, len(files))
-    return stored.drop(_FILE)
+
+    def revised(facts: DataFrame) -> DataFrame:
+        # A shuffled join loses the order of the periods, and a broadcast one keeps it.
+        rows = revise(facts, stored)
+        return rows if fits_broadcast(stored) else warehouse.facts.clustered(rows)
+
+    warehouse.facts.revise(stored, revised)
+    log.info("%s: %d facts", change_table.name, changed)
+    return stored.drop(FILE)

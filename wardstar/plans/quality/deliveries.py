@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardstar.functions.parsing import is_missing_marker, parse_date, parse_number
 from wardstar.operators.columns import literal_rows, union_all
-from wardstar.operators.joins import unmatched
 from wardstar.plans.loading import dimensions
+from wardstar.plans.loading.repairs import mendable_ids
 from wardstar.plans.star import Star
 from wardstar.schemas import DATASETS, LONG, MAX_LENGTHS, TEXT, schema_of, text_columns
 
@@ -134,18 +134,8 @@ def id_repairs(results: DataFrame, star: Star) -> DataFrame:
     resembles several stored ones gets no suggestion.
     """
 
-    def skeleton(name: str) -> Column:
-        return F.ltrim(F.upper(F.trim(name)), F.lit("0")).alias("skeleton")
-
     def repairs(name: str, dimension: DataFrame) -> DataFrame:
-        sent = results.where(~is_missing_marker(F.col(name))).groupBy(name).count()
-        unknown = unmatched(sent, dimension, [name]).select("*", skeleton(name))
-        unambiguous = (
-            dimension.groupBy(skeleton(name))
-            .agg(F.min(name).alias("stored_id"), F.count("*").alias("candidates"))
-            .where((F.col("candidates") == 1) & (F.col("skeleton") != ""))
-        )
-        return unknown.join(unambiguous, "skeleton").select(
+        return mendable_ids(results, dimension, name).select(
             F.lit(name).alias("column_name"),
             F.col(name).alias("delivered_id"),
             "stored_id",

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardstar.plans.quality import constraints, coverage, deliveries, downloads, gate
+from wardstar.operators.cleaning import coerce_numbers
+from wardstar.plans.loading.facts import typed_results
+from wardstar.plans.quality import constraints, coverage, deliveries, downloads, gate, scores
 from wardstar.plans.star import Star
-from wardstar.schemas import DATASETS
-from wardstar.sources.inputs import read_input
+from wardstar.schemas import DATASETS, expected_fields
+from wardstar.sources import csv_lines, pages
+from wardstar.sources.inputs import input_path, read_input
+from wardstar.sources.warehouse import Warehouse
 
 
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -87,3 +91,25 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after a period's end its facts are loaded, by category and year."""
     return coverage.reporting_delays(Star.read(spark, data_dir))
+
+
+def screen_delivered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold back the delivered scores that are impossible or far outside their measure's history."""
+    warehouse = Warehouse.sandbox(spark, data_dir)
+    scores.screen_scores(warehouse, read_input(spark, data_dir, "complications_deaths"))
+    held = coerce_numbers(scores.held_scores(warehouse).read(), ["score"])
+    shown = ["provider_id", "measure_id", "start_date", "fetched_at", "score"]
+    return held.select(*shown, "lower_limit", "upper_limit", "reason")
+
+
+def reconcile_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results whose scores conflict among the pages, the CSV files, the feed and the star."""
+    dataset = "complications_deaths"
+    landed = pages.parse_pages(pages.read_pages(spark, input_path(data_dir, "source_pages"), dataset))
+    lines = csv_lines.parse_lines(read_input(spark, data_dir, "quality_csv_lines"))
+    routes = {
+        "json": typed_results(pages.with_plain_names(pages.raw_rows(landed, expected_fields(dataset)))),
+        "csv": typed_results(csv_lines.typed_records(lines)),
+        "feed": typed_results(read_input(spark, data_dir, dataset)),
+    }
+    return scores.conflicting_scores(routes, Star.read(spark, data_dir))

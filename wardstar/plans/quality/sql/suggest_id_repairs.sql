@@ -8,7 +8,9 @@ WITH kept(column_name, stored_id) AS (
 )
 SELECT column_name, delivered_id, min(stored_id) AS stored_id, row_count
 FROM sent JOIN kept USING (column_name)
-WHERE nullif(ltrim(upper(trim(delivered_id, ' ')), '0'), '')
-    = ltrim(upper(trim(stored_id, ' ')), '0')
+WHERE nullif(ltrim(translate(trim(delivered_id, ' '),
+                      'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0'), '')
+    = ltrim(translate(trim(stored_id, ' '),
+                      'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '0')
 GROUP BY ALL
 HAVING count(*) = 1 AND min(kept.stored_id) <> delivered_id

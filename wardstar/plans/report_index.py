@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,16 @@ from wardstar.plans.models.peer_groups import peer_groups
 from wardstar.plans.models.readmission_risk import predict_readmission_risk
 from wardstar.plans.models.volume_forecast import forecast_volume
 from wardstar.plans.quality import constraints, coverage, gate
-from wardstar.plans.reports import approximate, dashboard, measures, rollups, scorecards, trends
+from wardstar.plans.reports import (
+    approximate,
+    dashboard,
+    measures,
+    monitoring,
+    rollups,
+    scorecards,
+    trends,
+)
 from wardstar.plans.reports.views import KPI_VIEWS, kpi_view
-from wardstar.plans.star import Star
 
 _FUNCTIONS = (
     trends.readmission_yoy_by_state,
@@ -22,6 +30,8 @@ _FUNCTIONS = (
     trends.volume_mom_growth,
     trends.kpi_restatement_by_load,
     measures.headline_kpis,
+    measures.avg_readmission,
+    measures.yearly_measures,
     measures.readmission_by_year,
     measures.readmission_year_to_date,
     measures.rolling_cauti,
@@ -34,7 +44,10 @@ _FUNCTIONS = (
     dashboard.readmission_matrix,
     dashboard.cauti_top_bottom,
     dashboard.volume_decomposition,
+    dashboard.hospital_detail,
     dashboard.busiest_hospital_detail,
+    monitoring.cauti_drift_alerts,
+    monitoring.peak_bed_demand,
     rollups.category_kpis,
     rollups.fiscal_quarter_kpis,
     rollups.kpi_cube,
@@ -53,7 +66,10 @@ _FUNCTIONS = (
     forecast_volume,
 )
 
-REPORTS: dict[str, Callable[[Star], DataFrame]] = {
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     **{name: partial(kpi_view, name=name) for name in KPI_VIEWS},
     **{function.__name__: function for function in _FUNCTIONS},
 }
+
+# The reports that also take hospital columns to group ``by``.
+GROUPED_REPORTS = [name for name, report in REPORTS.items() if "by" in signature(report).parameters]

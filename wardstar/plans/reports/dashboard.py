@@ -69,9 +69,9 @@ def volume_decomposition(star: Star) -> DataFrame:
 
 
 def hospital_detail(star: Star, *provider_ids: str) -> DataFrame:
-    """The monthly volume and mean score of the given hospitals, by measure."""
-    chosen = star.hospitals.where(F.col("provider_id").isin(*provider_ids))
-    return _monthly_detail(star, chosen)
+    """The monthly volume and mean score, by measure, of the given hospitals or else of all."""
+    chosen = F.col("provider_id").isin(*provider_ids) if provider_ids else F.lit(True)
+    return _monthly_detail(star, star.hospitals.where(chosen))
 
 
 def busiest_hospital_detail(star: Star) -> DataFrame:

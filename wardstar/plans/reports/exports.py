@@ -17,7 +17,7 @@ from wardstar.operators.columns import union_all
 from wardstar.plans.reports.scorecards import league_table
 from wardstar.plans.reports.views import KPI_VIEWS, SPLIT_COLUMN, all_kpi_views
 from wardstar.plans.star import Star
-from wardstar.scratch import scratch_scope
+from wardstar.scratch import scratch_scope, write_parquet
 from wardstar.session import run_concurrently
 
 _REGION_FOLDER = "for_region"
@@ -64,6 +64,16 @@ def export_league_table(star: Star, destination: str) -> DataFrame:
     return star.spark.read.schema(rows.schema).parquet(destination)
 
 
+@scratch_scope()
+def export_dashboard_import(star: Star, destination: str) -> None:
+    """Publish the four views and two dimensions together, each at ``<destination>/<name>``."""
+    dimensions = {"dim_hospital": star.hospitals, "dim_date": star.calendar.dimension(star.spark)}
+    datasets = dimensions | all_kpi_views(star)
+    with publication(star.spark, destination) as staged:
+        writes = [partial(write_parquet, datasets[name], f"{staged.path}/{name}") for name in datasets]
+        run_concurrently(star.spark, writes)
+
+
 @scratch_scope()
 def export_dashboard_dataset(star: Star, destination: str) -> DataFrame:
     """Publish the four views and two dimensions, and count what each region received.

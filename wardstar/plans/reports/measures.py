@@ -5,6 +5,7 @@ can't be added up from a view. Sums and counts are carried per name and divided
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,3 +121,32 @@ def rolling_cauti(star: Star, by: Sequence[str] = (), months: int = 3) -> DataFr
     return windows.select(
         *by, *year_and_month(F.col("window_end")), "monthly_index", "rolling_index", "fact_count"
     )
+
+
+def yearly_measures(star: Star, by: Sequence[str] = ()) -> DataFrame:
+    """All three measures as they stand at each year's end, with the year's encounters.
+
+    They are the readmission measure, its change against exactly the year before, and the
+    catheter-infection index of October to December.
+    """
+    late = star.dated().deriving(late_cauti=F.when(F.col("month") >= 10, F.col("cauti_index")))
+    names = late.totals([*by, "year", "hospital_name"], RATE, "late_cauti", "encounter_volume")
+    years = names.groupBy(*by, "year").agg(
+        F.avg(mean(RATE)).alias("avg_readmission_rate"),
+        pooled_mean("late_cauti").alias("cauti_rolling_3m"),
+        F.sum(total("encounter_volume")).alias("total_encounters"),
+    )
+    rate = F.col("avg_readmission_rate")
+    prior = F.max(rate).over(Window.partitionBy(*by).orderBy("year").rangeBetween(-1, -1))
+    change = rounded(relative_change(rate, prior), 6).alias("change_ratio")
+    return years.select(*by, "year", rate, change, "cauti_rolling_3m", "total_encounters")
+
+
+def yearly_measures_by_each(star: Star, columns: Sequence[str]) -> DataFrame:
+    """``yearly_measures`` by each of some hospital text columns, in one pass over the facts."""
+    requests = [
+        F.struct(F.lit(name).alias("grouped_by"), F.col(name).alias("group_value"))
+        for name in columns
+    ]
+    hospitals = star.hospitals.select("hospital_key", "hospital_name", F.inline(F.array(*requests)))
+    return yearly_measures(replace(star, hospitals=hospitals), ["grouped_by", "group_value"])

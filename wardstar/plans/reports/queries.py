@@ -9,6 +9,7 @@ from wardstar.plans.reports import (
     dashboard,
     exports,
     measures,
+    monitoring,
     rollups,
     scorecards,
     trends,
@@ -20,6 +21,10 @@ from wardstar.sources.inputs import read_input
 from wardstar.sources.warehouse import Warehouse
 
 
+def _new_destination(spark: SparkSession) -> str:
+    return f"{scratch_folder(spark)}/export"
+
+
 def wide_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact joined with its hospital, its measure and its day."""
     return exports.wide_facts(Star.read(spark, data_dir))
@@ -210,14 +215,30 @@ def approx_scorecard_tails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_scorecard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the full league table to a scratch folder, and return it as read back."""
-    return exports.export_league_table(Star.read(spark, data_dir), scratch_folder(spark))
+    return exports.export_league_table(Star.read(spark, data_dir), _new_destination(spark))
 
 
 def export_wide_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the flat star by year to a scratch folder, and return it as read back."""
-    return exports.export_wide_facts(Star.read(spark, data_dir), scratch_folder(spark))
+    return exports.export_wide_facts(Star.read(spark, data_dir), _new_destination(spark))
 
 
 def export_dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's import by region to a scratch folder, and count what arrived."""
-    return exports.export_dashboard_dataset(Star.read(spark, data_dir), scratch_folder(spark))
+    return exports.export_dashboard_dataset(Star.read(spark, data_dir), _new_destination(spark))
+
+
+def measures_on_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's three measures per year: by region, by state and by hospital."""
+    requests = ["region", "state", "provider_id"]
+    return measures.yearly_measures_by_each(Star.read(spark, data_dir), requests)
+
+
+def cauti_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A control chart per hospital that warns of a lastingly high catheter-infection index."""
+    return monitoring.cauti_drift_alerts(Star.read(spark, data_dir))
+
+
+def peak_bed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's yearly bed days, and its mean and peak daily demand for beds."""
+    return monitoring.peak_bed_demand(Star.read(spark, data_dir))

@@ -109,17 +109,13 @@ def standardized_scorecard(star: Star) -> DataFrame:
     The composite score averages rates, minutes and percentages alike. Here each measure is first
     scaled to a mean of 50 and a deviation of 10; those whose scores are all equal are left out.
     """
-    per_hospital = star.having("score").facts.groupBy("hospital_key", "diagnosis_key")
     cells = materialize(
-        per_hospital.agg(
-            F.count("*").alias("size"),
-            F.avg("score").alias("mean"),
-            F.var_pop("score").alias("variance"),
-            F.min("score").alias("lowest"),
-            F.max("score").alias("highest"),
-        ).join(star.hospitals.select("hospital_key", "provider_id"), "hospital_key")
+        star.having("score")
+        .facts.groupBy("hospital_key", "diagnosis_key")
+        .agg(*moments("score"))
+        .join(star.hospitals.select("hospital_key", "provider_id"), "hospital_key")
     )
-    scales = _measure_scales(cells).join(
+    scales = measure_scales(cells).join(
         star.measures.select("diagnosis_key", "category"), "diagnosis_key"
     )
     standard = 50 + 10 * F.try_divide(F.col("mean") - F.col("center"), "deviation")
@@ -130,10 +126,21 @@ def standardized_scorecard(star: Star) -> DataFrame:
     )
 
 
-def _measure_scales(cells: DataFrame) -> DataFrame:
-    """Each varying measure's mean and deviation over facts, from its hospitals' moments.
+def moments(name: str) -> list[Column]:
+    """The aggregates of a fact column that ``measure_scales`` needs of each cell."""
+    return [
+        F.count("*").alias("size"),
+        F.avg(name).alias("mean"),
+        F.var_pop(name).alias("variance"),
+        F.min(name).alias("lowest"),
+        F.max(name).alias("highest"),
+    ]
 
-    The variance is that within hospitals plus that between them. Taking it around the known mean
+
+def measure_scales(cells: DataFrame) -> DataFrame:
+    """Each varying measure's mean and deviation over facts, from the ``moments`` of its cells.
+
+    The variance is that within cells plus that between them. Taking it around the known mean
     avoids the cancellation that a sum of squares suffers.
     """
 

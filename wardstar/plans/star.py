@@ -10,6 +10,7 @@ from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar, key_month, key_
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.totals import regroup, totals_of
+from wardstar.scratch import materialize
 from wardstar.sources.inputs import read_input
 from wardstar.sources.warehouse import Warehouse
 
@@ -98,6 +99,12 @@ class Star:
         hospitals = lookup_join(self.hospitals, regions, ["region"], "left_semi")
         return replace(self, hospitals=hospitals.select(*self.hospitals.columns)).with_hospitals()
 
+    def of_providers(self, *provider_ids: str) -> "Star":
+        """Only the named hospitals, and their facts."""
+        # Once written, the few rows are seen to be small and filter the facts as they are read.
+        hospitals = materialize(self.hospitals.where(F.col("provider_id").isin(*provider_ids)))
+        return replace(self, hospitals=hospitals).with_hospitals()
+
     def hospital_totals(self, by: Sequence[str], *measured: str) -> DataFrame:
         """Totals per known hospital and per ``by``, which names fact and hospital columns.
 
@@ -113,6 +120,7 @@ class Star:
 
         With a dimension small enough to broadcast, this takes a single shuffle.
         """
+        by = list(dict.fromkeys(by))
         hospitals = self._hospital_attributes(by)
         if fits_broadcast(hospitals):
             return totals_of(self.facts.join(F.broadcast(hospitals), "hospital_key"), by, measured)

@@ -26,10 +26,17 @@ from wardstar.operators.columns import conform
 from wardstar.scratch import write_parquet
 from wardstar.sources.catalog import Namespace
 
+FILE = "stored_file"
+
 _CONTENTS = "contents.json"
 _FOLDER = "folder"
 
 
+def own_file() -> Column:
+    """The file from which a row of ``Table.read`` comes, as the column ``FILE``."""
+    return F.col("_metadata.file_path").alias(FILE)
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are filed.
@@ -166,6 +173,17 @@ class Table:
         uris = [Folder(self.spark, unquote(file)).uri for file in files]
         return self._change(self.contents(), uris, rows, batch)
 
+    def revise(self, changes: DataFrame, revised: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite just the files that the ``FILE`` column of ``changes`` names."""
+        # These are some of the file names that Spark has already listed to plan the scan.
+        if files := [file for (file,) in changes.select(FILE).distinct().collect()]:
+            self.replace_files(files, revised(self.read_files(list(map(unquote, files)))))
+
+    def delete(self, condition: Column) -> None:
+        """Remove the rows that meet a condition."""
+        doomed = self.read().where(condition).select(own_file())
+        self.revise(doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
+
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Rows dealt out so that they become well-sized files, each with a range of the order."""
         if self.layout.order:

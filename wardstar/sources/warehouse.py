@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardstar import schemas
+from wardstar.folders import Folder
 from wardstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from wardstar.scratch import scratch_folder
 from wardstar.sources.catalog import Namespace
@@ -108,6 +109,15 @@ class Warehouse:
         for name in (RAW, ANALYTICS):
             self.namespace(name).create()
 
+    def unused_paths(self) -> list[str]:
+        """The data that earlier runs superseded or abandoned, for a retention job to remove."""
+        tables = (
+            Table(namespace, name)
+            for namespace in map(self.namespace, (RAW, ANALYTICS))
+            for name in Folder(self.spark, namespace.path).names()
+        )
+        return [path for table in tables for path in table.unused_paths()]
+
     def highest_key(self, key: str) -> int:
         """The highest value of a surrogate key anywhere in the star, and at least 0.
 
