@@ -3,10 +3,9 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.llm.corpora import frame, odd_rows, prose, tuples
-from tests.support import physical_plan
+from tests.support import physical_plan, recorded_writes
 from wardstar.llm.line_dedup import drop_repeated_lines, keep_bitmaps
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
@@ -57,19 +56,13 @@ def test_odd_and_empty_tables(spark, rows):
     assert tuples(cleaned, *RESULT) == brute_force(rows, min_documents=2)
 
 
-def test_hot_lines_are_sliced_without_python(spark, as_if_large, monkeypatch):
+def test_hot_lines_are_sliced_without_python(spark, as_if_large):
     everywhere, in_four = prose("everywhere", 12), prose("four", 12)
     rows = [(n, f"{everywhere}\n{prose(n % 700, 12)}") for n in range(3000)]
     rows += [(-n, "\n".join([in_four] * 1500)) for n in range(1, 5)]
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording_write(writer, path):
-        plans.append(physical_plan(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
-    cleaned = drop_repeated_lines(frame(spark, rows))
+    with recorded_writes() as written:
+        cleaned = drop_repeated_lines(frame(spark, rows))
     assert tuples(cleaned, *RESULT) == brute_force(rows)
-    everything = "".join([*plans, physical_plan(cleaned)])
+    everything = "".join(map(physical_plan, [*written, cleaned]))
     assert "rangepartitioning(hash" in everything
     assert not re.search("Python|InPandas|InArrow", everything)
