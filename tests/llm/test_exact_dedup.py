@@ -35,7 +35,9 @@ def brute_force(rows):
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 17, 1000, 200_000])
 def test_a_filter_holds_its_keys_and_few_others(size):
-    keys, others = np.split(np.random.default_rng(size).integers(-(2**63), 2**63, size + 50_000), [size])
+    keys, others = np.split(
+        np.random.default_rng(size).integers(-(2**63), 2**63, size + 50_000), [size]
+    )
     built = FuseFilter.of(np.tile(keys, 2))
     assert built.may_hold(keys).all()
     assert built.may_hold(others).mean() < 1.5 / 256
@@ -56,7 +58,9 @@ def test_odd_and_empty_tables(spark, rows):
 def test_colliding_digests_and_a_hot_text(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.xxhash64(text) % 300)
     rows = [(n, "hot" if n % 2 else f"text {n * n % 1009}") for n in range(9000)]
-    assert tuples(find_exact_duplicates(frame(spark, rows), batches=3), *RESULT) == brute_force(rows)
+    assert tuples(
+        find_exact_duplicates(frame(spark, rows), batches=3), *RESULT
+    ) == brute_force(rows)
 
 
 def test_a_batch_is_matched_with_reopened_snapshots(spark, tmp_path):

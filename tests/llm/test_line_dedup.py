@@ -42,7 +42,9 @@ def test_bitmaps_are_runs_of_kept_lines(spark):
 
 
 def test_keys_count_code_points_and_fold_only_ascii(spark):
-    variants = ["é" * 39, "é" * 40, "É" * 40, "\u00a0" + "a" * 40, "\t" + "A" * 39 + "é\x0c", "a" * 39 + "é"]
+    variants = [
+        "é" * 39, "é" * 40, "É" * 40, "\u00a0" + "a" * 40, "\t" + "A" * 39 + "é\x0c", "a" * 39 + "é"
+    ]
     chance = random.Random(1)
     rows = [(n, "\n".join(chance.choices([*variants, ""], k=3))) for n in range(14)]
     assert tuples(drop_repeated_lines(frame(spark, rows)), *RESULT) == brute_force(rows)

@@ -47,7 +47,9 @@ def test_calibrated_recall_holds_for_other_queries(spark, monkeypatch):
     index = VectorIndex.build(rows, sample_rows=1500)
     assert index.leaf_sizes.sum() == len(vectors)
     calibration = index.calibrate(rows.where("vec_id % 10 = 1"), k=5, recall=0.96)
-    assert calibration.recall >= 0.96 and calibration.visits < np.count_nonzero(index.leaf_sizes) / 4
+    assert calibration.recall >= 0.96 and calibration.visits < np.count_nonzero(
+        index.leaf_sizes
+    ) / 4
 
     found = lists_by_query(index.search(rows.where("vec_id % 10 = 0"), 5, calibration.visits))
     units, hits = unit_vectors(vectors), 0
@@ -63,7 +65,9 @@ def test_calibrated_recall_holds_for_other_queries(spark, monkeypatch):
 
 def test_unusable_rows_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [1.0] * 3]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [0.0, 1e300]), (2, [0.0, 1e-300]), (4, [-2.0, 0.0])]
+    usable = [
+        (1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [0.0, 1e300]), (2, [0.0, 1e-300]), (4, [-2.0, 0.0])
+    ]
     rows = embeddings(spark, [*enumerate(unusable, 10), (None, [1.0, 1.0]), *usable])
     found = lists_by_query(nearest_neighbours(rows, rows))
     assert set(found) == {1, 2, 3, 4}

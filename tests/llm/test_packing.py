@@ -27,7 +27,9 @@ def ids_of(content):
 
 def lengths_packed(lengths, **settings):
     pieces = (Piece(n, 0, length, bytes(4 * length)) for n, length in enumerate(lengths))
-    return [[piece.length for piece in window.pieces] for window in best_fit(pieces, 10, **settings)]
+    return [
+        [piece.length for piece in window.pieces] for window in best_fit(pieces, 10, **settings)
+    ]
 
 
 def check_packing(pieces, rows, capacity):

@@ -44,7 +44,9 @@ def test_neighbours_reach_their_recall(spark, data_root):
 def test_toxicity_is_accurate_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     held_out = queries.toxicity_scores(spark, data_dir).where("held_out")
-    counts = tuples(held_out.join(read_input(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted")
+    counts = tuples(
+        held_out.join(read_input(spark, data_dir, "labels"), "doc_id"), "toxic", "predicted"
+    )
     assert counts[1, 1] >= 0.85 * (counts[1, 1] + counts[1, 0])
     assert counts[1, 1] >= 0.93 * (counts[1, 1] + counts[0, 1])
 
@@ -54,7 +56,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_data, tmp_path):
     flipped = labels.toxic.bitwiseXOR(recipe.is_held_out().cast("int"))
     labels.withColumn("toxic", flipped).write.parquet(input_path(tmp_path, "labels"))
     documents = read_input(spark, small_data, "documents")
-    assert recipe.toxicity_model(documents, tmp_path) == recipe.toxicity_model(documents, small_data)
+    assert recipe.toxicity_model(documents, tmp_path) == recipe.toxicity_model(
+        documents, small_data
+    )
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, medium_data):

@@ -28,7 +28,9 @@ def brute_force(prints, max_distance=3):
     linked = np.bitwise_count(values[:, None] ^ values) <= max_distance
     labels, before = np.arange(len(prints)), None
     while not np.array_equal(labels, before):
-        labels, before = np.where(linked, labels, len(prints)).min(axis=1, initial=len(prints)), labels
+        labels, before = np.where(
+            linked, labels, len(prints)
+        ).min(axis=1, initial=len(prints)), labels
     smallest = {}
     for (doc_id, _), label in zip(prints, labels):
         if doc_id is not None:
@@ -57,13 +59,19 @@ def test_chains_and_crowded_buckets_lose_no_link(spark, as_if_large, max_distanc
     chance = random.Random(2)
     values = [chance.getrandbits(63)]
     for _ in range(300):
-        values.append(values[-1] ^ sum(1 << bit for bit in chance.sample(range(63), chance.randint(1, 4))))
+        values.append(
+            values[-1] ^ sum(1 << bit for bit in chance.sample(range(63), chance.randint(1, 4)))
+        )
     values += [chance.getrandbits(23) << 23 for _ in range(1200)]
     chance.shuffle(values)
     prints = list(enumerate(values))
-    rows = spark.createDataFrame([(n, 0, v) for n, v in prints], ["doc_id", "text_key", "fingerprint"])
+    rows = spark.createDataFrame(
+        [(n, 0, v) for n, v in prints], ["doc_id", "text_key", "fingerprint"]
+    )
     linked = link_fingerprints(rows, max_distance, tile_rows)
-    assert tuples(linked, "doc_id", "fingerprint", "component_id") == brute_force(prints, max_distance)
+    assert tuples(
+        linked, "doc_id", "fingerprint", "component_id"
+    ) == brute_force(prints, max_distance)
 
 
 def test_components_span_tasks(spark):

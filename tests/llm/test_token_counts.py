@@ -41,13 +41,16 @@ def test_every_prefix_counts_as_if_encoded_by_itself(counter, encoded_length, te
 def test_whole_texts(spark, encoded_length, rows):
     counted = with_token_counts(frame(spark, rows), COUNTING_TOKENIZER)
     assert tuples(counted, "doc_id", "n_bytes", "n_tokens") == Counter(
-        (doc_id, len((text or "").encode()), encoded_length(text or "")) for doc_id, text, *_ in rows
+        (doc_id, len((text or "").encode()), encoded_length(text or ""))
+        for doc_id, text, *_ in rows
     )
 
 
 def test_stored_steps_answer_prefix_and_budget_questions(spark, encoded_length, tmp_path):
     rows = [*jumbles(200), (200, None)]
-    with_token_counts(frame(spark, rows), COUNTING_TOKENIZER).write.parquet(str(tmp_path / "counts"))
+    with_token_counts(
+        frame(spark, rows), COUNTING_TOKENIZER
+    ).write.parquet(str(tmp_path / "counts"))
     stored = spark.read.parquet(str(tmp_path / "counts"))
     asked = tokens_in_prefix(F.col("prefix_steps"), F.col("doc_id") % 40)
     assert tuples(stored, "doc_id", asked) == Counter(

@@ -10,7 +10,13 @@ from wardstar.llm.url_filter import UrlRule, judge_urls
 
 # Made-up URLs, with their host, path, rule and verdict.
 CASES = [
-    ("https://WWW.Example.com/en/a?b/#c", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    (
+        "https://WWW.Example.com/en/a?b/#c",
+        "www.example.com",
+        "/en/a",
+        "www.example.com/en/",
+        "allow",
+    ),
     ("http://m.example.com/en/", "m.example.com", "/en/", "example.com/en/", "block"),
     ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -62,7 +68,9 @@ def test_many_globs_match_like_one_at_a_time(spark):
 
 
 def test_no_rules_no_pages_and_unknown_verdicts(spark):
-    assert tuples(judge_urls(pages(spark, ["s://a/"]), []), "rule", "verdict") == {(None, "allow"): 1}
+    assert tuples(
+        judge_urls(pages(spark, ["s://a/"]), []), "rule", "verdict"
+    ) == {(None, "allow"): 1}
     assert judge_urls(pages(spark, []), URL_RULES).collect() == []
     with pytest.raises(ValueError, match="deny"):
         judge_urls(pages(spark, []), [UrlRule("deny", "com")])
