@@ -12,7 +12,9 @@ from wardstar.plans.reports import exports
 
 @pytest.fixture
 def star(spark):
-    return star_of(spark, [{"date_key": 20200101, "score": 1.0}, {"date_key": 20210101, "score": 2.0}])
+    return star_of(
+        spark, [{"date_key": 20200101, "score": 1.0}, {"date_key": 20210101, "score": 2.0}]
+    )
 
 
 def copies(tmp_path) -> int:
@@ -41,7 +43,9 @@ def test_a_failed_export_leaves_the_earlier_one(star, tmp_path, monkeypatch):
     exports.export_wide_facts(star, destination)
     files = set(tmp_path.rglob("*.parquet"))
     with pytest.raises(PySparkException):
-        exports.export_wide_facts(star.where(F.assert_true(F.col("score") < 2).isNull()), destination)
+        exports.export_wide_facts(
+            star.where(F.assert_true(F.col("score") < 2).isNull()), destination
+        )
     move = folders.Folder.move_to
 
     def failing_move(folder, target):

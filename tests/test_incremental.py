@@ -93,13 +93,18 @@ def test_a_revision_leaves_the_files_of_other_periods(spark, history, job):
 
 def test_compaction_gives_each_file_its_own_periods(history, as_if_large):
     shifted = history.facts.read().withColumns(
-        {"encounter_key": F.col("encounter_key") + 1000, "period_start": F.date_add("period_start", 9)}
+        {
+            "encounter_key": F.col("encounter_key") + 1000,
+            "period_start": F.date_add("period_start", 9),
+        }
     )
     history.facts.append(shifted.coalesce(1))
 
     def overlapping_files() -> int:
         files = history.facts.read().dropna(subset="period_start").groupBy(F.input_file_name())
-        spans = sorted(values(files.agg(F.min("period_start"), F.max("period_start"))), key=lambda row: row[1:])
+        spans = sorted(
+            values(files.agg(F.min("period_start"), F.max("period_start"))), key=lambda row: row[1:]
+        )
         return sum(later[1] < earlier[2] for earlier, later in pairwise(spans))
 
     rows = values(history.facts.read())

@@ -155,7 +155,9 @@ def test_mended_results_load_once_and_the_rest_stay_in_quarantine(spark, stocked
         [(" p01", "M01", 20200901), (" p01", "M01", 20200901), ("P01", "0M01", 20251231)],
     )
     assert load_repaired_results(stocked, NOW).isEmpty()
-    assert (quarantine.read().count(), len(set(values(stocked.facts.read(), "encounter_key")))) == (3, 6)
+    assert (
+        quarantine.read().count(), len(set(values(stocked.facts.read(), "encounter_key")))
+    ) == (3, 6)
 
 
 def test_undoing_a_middle_day_keeps_what_later_days_need(spark, stocked):
@@ -167,7 +169,9 @@ def test_undoing_a_middle_day_keeps_what_later_days_need(spark, stocked):
         {"provider_id": "P03", "hospital_name": "Wednesday", **wednesday},
     )
     scores = results(
-        spark, {"provider_id": "P02", "measure_id": "M02", **tuesday}, {"provider_id": "P04", **wednesday}
+        spark,
+        {"provider_id": "P02", "measure_id": "M02", **tuesday},
+        {"provider_id": "P04", **wednesday},
     )
     replay_daily_loads(stocked, sent, scores, undoable=True)
     outcomes = roll_back_load(stocked, date(2025, 12, 23))

@@ -149,7 +149,13 @@ def test_a_batch_costs_the_same_however_much_history_it_does_not_touch(spark, wa
         results = [{"provider_id": f"P{number:02d}"} for number in range(1, 41)]
         sent = {"start_date": f"1/1/{year}", "fetched_at": NOW.replace(year=year)}
         arriving = arrive(
-            spark, tmp_path, schemas.COMPLICATIONS_DEATHS, results, measure_id="M01", score="1", **sent
+            spark,
+            tmp_path,
+            schemas.COMPLICATIONS_DEATHS,
+            results,
+            measure_id="M01",
+            score="1",
+            **sent,
         )
         with settings(spark, AS_IF_LARGE), recorded_writes() as writes:
             loads.start_fact_load(warehouse, arriving, NOW).awaitTermination()

@@ -44,16 +44,20 @@ def test_excess_readmissions(spark):
 
 
 def test_adjusted_scores_see_through_the_mix_of_measures(spark):
-    # The second hospital scores three times the first in each measure, but reports the low one more.
+    # The second hospital scores three times the first, but mostly reports the low measure.
     facts = table("hospital_key diagnosis_key score", (1, 1, 1.0), (1, 2, 100.0), (2, 2, 300.0))
     facts += table("hospital_key diagnosis_key score", *[(2, 1, 3.0)] * 8)
-    first, second = adjusted_scores(star_of(spark, facts, [{}] * 2, [{}] * 2)).sort("provider_id").collect()
+    first, second = adjusted_scores(
+        star_of(spark, facts, [{}] * 2, [{}] * 2)
+    ).sort("provider_id").collect()
     assert (first.raw_score, second.raw_score) == (50.5, 36.0)
     assert round(second.score_factor / first.score_factor, 6) == 3
 
 
 def test_the_cube_counts_a_hospital_once_across_years(spark):
-    facts = table(f"hospital_key date_key {RATE}", (1, 20200101, 0.1), (1, 20210101, 0.3), (2, 20200101, 0.6))
+    facts = table(
+        f"hospital_key date_key {RATE}", (1, 20200101, 0.1), (1, 20210101, 0.3), (2, 20200101, 0.6)
+    )
     star = star_of(spark, facts, table("hospital_name region", ("A", "South"), ("B", None)))
     cube = rollups.kpi_cube(star).where("rolled_up IN (3, 6, 7)")
     assert_same_rows(
@@ -100,14 +104,18 @@ def test_the_volume_tree_tells_a_null_state_from_a_subtotal(spark):
 
 
 def test_the_matrix_total_weighs_facts_not_years(spark):
-    facts = table(f"date_key {RATE}", (20180101, 0.1), (20180601, 0.2), (20260101, 0.6), (20170101, 1.0))
+    facts = table(
+        f"date_key {RATE}", (20180101, 0.1), (20180601, 0.2), (20260101, 0.6), (20170101, 1.0)
+    )
     matrix = dashboard.readmission_matrix(star_of(spark, facts))
     assert_same_rows(matrix, [("P01", None, 0.15, *[None] * 7, 0.6, 0.3)])
 
 
 def test_late_facts_restate_their_year(spark):
     march, july = datetime(2020, 3, 31, 23), datetime(2022, 7, 1)
-    facts = table(f"loaded_at encounter_volume {RATE}", (march, 5, 0.1), (july, None, 0.4), (july, 2, 0.4))
+    facts = table(
+        f"loaded_at encounter_volume {RATE}", (march, 5, 0.1), (july, None, 0.4), (july, 2, 0.4)
+    )
     assert_same_rows(
         trends.kpi_restatement_by_load(star_of(spark, facts)),
         [(2020, date(2020, 3, 1), 1, 1, 5, 0.1), (2020, date(2022, 7, 1), 2, 3, 7, 0.3)],
@@ -123,14 +131,18 @@ def test_yearly_measures_compare_with_exactly_the_year_before(spark):
         (20231231, 0.5, 2.0),
     )
     assert_same_rows(
-        measures.yearly_measures(star_of(spark, facts), ["state"]).drop("state", "total_encounters"),
+        measures.yearly_measures(
+            star_of(spark, facts), ["state"]
+        ).drop("state", "total_encounters"),
         [(2020, 0.2, None, 1.0), (2021, 0.25, 0.25, None), (2023, 0.5, None, 2.0)],
     )
 
 
 def test_the_control_chart_restarts_after_an_alert(spark):
     # Four indexes of 5 and sixteen of 0 have mean 1 and deviation 2, so each 5 adds 2 - 0.5.
-    high = table("date_key cauti_index", *((key, 5.0) for key in (20201101, 20201201, 20210601, 20210701)))
+    high = table(
+        "date_key cauti_index", *((key, 5.0) for key in (20201101, 20201201, 20210601, 20210701))
+    )
     star = star_of(spark, high + [{"hospital_key": 2, "cauti_index": 0.0}] * 16, [{}] * 2)
     assert_same_rows(
         monitoring.cauti_drift_alerts(star),
@@ -165,7 +177,9 @@ def test_reporting_delays_are_exact_percentiles(spark):
 
 def test_namesakes(spark):
     facts = table(f"hospital_key {RATE}", (1, 0.1), (1, 0.2), (2, 0.6))
-    names = table("hospital_name state", ("Mercy", "TX"), ("Mercy", "TX"), ("Mercy", None), ("MERCY", "NY"))
+    names = table(
+        "hospital_name state", ("Mercy", "TX"), ("Mercy", "TX"), ("Mercy", None), ("MERCY", "NY")
+    )
     namesakes = coverage.namesake_hospitals(star_of(spark, facts, names))
     assert_same_rows(namesakes, [("Mercy", 3, 1, 0.3, 0.15, 0.6)])
 
@@ -182,7 +196,9 @@ def test_only_unambiguous_ids_get_a_repair(spark):
 def test_a_history_has_a_version_per_change_between_days(spark):
     days = [("A", 1, 0), ("X", 2, 0), ("A", 2, 9), ("B", 4, 0), ("A", 5, 0)]
     rows = [("P", name, datetime(2025, 1, day, hour)) for name, day, hour in days]
-    history = deliveries.hospital_history(hospital_records(spark, "provider_id hospital_name fetched_at", *rows))
+    history = deliveries.hospital_history(
+        hospital_records(spark, "provider_id hospital_name fetched_at", *rows)
+    )
     assert_same_rows(
         history.select("version_no", "hospital_name", "valid_from", "valid_until"),
         [
@@ -195,7 +211,9 @@ def test_a_history_has_a_version_per_change_between_days(spark):
 
 def test_the_change_audit_shows_what_the_merge_ignores(spark):
     stored = star_of(spark, [], table("hospital_name city state", ("Old", "Oak", "TX"))).hospitals
-    sent = hospital_records(spark, "provider_id hospital_name city state", ("P01", "N/A", "Elm", "TX"))
+    sent = hospital_records(
+        spark, "provider_id hospital_name city state", ("P01", "N/A", "Elm", "TX")
+    )
     assert_same_rows(
         deliveries.hospital_changes(sent, stored),
         [("P01", "hospital_name", "Old", None, True), ("P01", "city", "Oak", "Elm", False)],
@@ -218,7 +236,9 @@ def test_the_column_profile(spark):
 
 
 def test_schema_drift_counts_records_and_pages_per_spelling(spark):
-    first, second = {"results": [{"City": "a"}, {"City": None}]}, {"results": [{"City": "b", "a-b": 1}]}
+    first, second = {
+        "results": [{"City": "a"}, {"City": None}]
+    }, {"results": [{"City": "b", "a-b": 1}]}
     drift = downloads.schema_drift(pages(spark, "fetched_at body", (EARLIER, first), (NOW, second)))
     assert_same_rows(
         drift.drop("dataset"),
@@ -250,7 +270,9 @@ def test_screening_hands_on_all_that_it_does_not_hold(spark, warehouse):
     passing = [("M01", "10"), ("M01", "8e1"), ("M01", "0"), ("M01", "bad"), ("M09", "-1")]
     held = {"-1": "negative", "101": "over_100", "9.9": "too_low", "80.1": "too_high"}
     delivered = results(spark, "measure_id score", *passing, *(("M01", score) for score in held))
-    assert_same_rows(scores.screen_scores(warehouse, delivered), results(spark, "measure_id score", *passing))
+    assert_same_rows(
+        scores.screen_scores(warehouse, delivered), results(spark, "measure_id score", *passing)
+    )
     assert dict(values(scores.held_scores(warehouse).read(), "score", "reason")) == held
 
 
@@ -259,7 +281,8 @@ def test_a_conflict_needs_two_sources_and_two_scores(spark):
     star = star_of(spark, table("period_start score", (one, 1.5), (two, 1.5)))
     sent = [(one, 1.5), (one, 2.0), (one, 2.0), (two, 1.5), (three, 1.0), (three, 2.0)]
     feed = spark.createDataFrame(
-        [("P01", "M01", *row) for row in sent], ["provider_id", "measure_id", "period_start", "score"]
+        [("P01", "M01", *row) for row in sent],
+        ["provider_id", "measure_id", "period_start", "score"],
     )
     conflicts = scores.conflicting_scores({"feed": feed}, star)
     assert values(conflicts) == [("P01", "M01", one, 3, 1, 2, 1.5, 2.0, 1)]

@@ -145,7 +145,8 @@ def within_ranges_of(history: DataFrame, batch: DataFrame) -> DataFrame:
             values = F.collect_set(F.unix_date(F.trunc(field.name, "month")))
         return F.struct(values, F.bool_or(F.isnull(field.name)))
 
-    for field, (values, has_null) in zip(batch.schema, batch.agg(*map(extent, batch.schema)).first()):
+    extents = batch.agg(*map(extent, batch.schema)).first()
+    for field, (values, has_null) in zip(batch.schema, extents):
         if isinstance(field.dataType, DateType):
             months = ([F.date_from_unix_date(F.lit(day)) for day in run] for run in _runs(values))
             ranges = [(first, F.last_day(last)) for first, last in months]

@@ -113,7 +113,8 @@ def _run_steps(
     results = ingest.ingested_rows(warehouse, "complications_deaths")
     if undoable:
         stamps = {"load_date": F.lit(run_time.date()), "loaded_at": instant(run_time)}
-        retry.run(record_load, warehouse, hospitals.withColumns(stamps), results.withColumns(stamps))
+        stamped = [rows.withColumns(stamps) for rows in (hospitals, results)]
+        retry.run(record_load, warehouse, *stamped)
     loaded = {
         "dim_hospital": retry.run(merge_hospitals, warehouse, hospitals, run_time),
         "dim_diagnosis": retry.run(merge_measures, warehouse, results, run_time),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.functions.parsing import normalize_name
-from wardstar.operators.columns import column, union_all
+from wardstar.operators.columns import union_all
 from wardstar.schemas import expected_fields
 from wardstar.scratch import materialize, scratch_scope
 from wardstar.session import run_concurrently
@@ -102,15 +102,18 @@ def ingest_report(warehouse: Warehouse, results: Sequence[IngestResult]) -> Data
     """One row per load: its pages, and the size and fill of the table as it reads back."""
 
     def describe(result: IngestResult) -> DataFrame:
-        filled = F.array(F.lit(0), *(F.count(column(name)) for name in result.fields))
         rows = raw_table(warehouse, result.dataset).read()
+        rows = rows.drop(pages.PAGE_ID, pages.RECORD_NO, pages.FETCHED_AT)
+        cells = [f"cell_{number}" for number in range(len(result.fields))]
+        nulls = F.expr(f"array(true{''.join(f', {cell} IS NULL' for cell in cells)})")
+        rows = rows.toDF(*cells).select(F.array_size(F.array_remove(nulls, True)).alias("filled"))
         return rows.select(
             F.lit(result.dataset.upper()).alias("table_name"),
             F.lit(result.page_count).cast("long").alias("page_count"),
             F.lit(result.rejected_pages).cast("long").alias("rejected_pages"),
             F.count("*").alias("row_count"),
             F.lit(len(result.fields)).alias("column_count"),
-            F.aggregate(filled, F.lit(0).cast("long"), lambda a, b: a + b).alias("filled_cells"),
+            F.zeroifnull(F.sum("filled")).alias("filled_cells"),
         )
 
     return union_all(map(describe, results))

@@ -26,7 +26,7 @@ def plain_id(name: str) -> Column:
 
 
 def mendable_ids(results: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
-    """The unknown ids that look like exactly one ``stored_id``, with the ``count`` of their rows."""
+    """The unknown ids that look like exactly one ``stored_id``, with their row ``count``."""
     sent = results.where(~is_missing_marker(F.col(name))).groupBy(name).count()
     unknown = unmatched(sent, dimension, [name]).withColumn("plain", plain_id(name))
     unambiguous = (
@@ -74,6 +74,6 @@ def _decide(warehouse: Warehouse, held: DataFrame, run_time: datetime) -> DataFr
     keyed = facts.with_dimension_keys(facts.typed_results(mended), star, "left")
     keyed, stored = facts.with_their_history(keyed, warehouse.facts)
     loads = present("hospital_key", "diagnosis_key", "score") & F.isnull("is_stored")
-    judged = with_stored_flag(keyed, stored, facts.FACT_GRAIN, "is_stored").withColumn("loads", loads)
-    rows = facts.fact_rows(judged, instant(run_time), "held", "loads")
+    judged = with_stored_flag(keyed, stored, facts.FACT_GRAIN, "is_stored")
+    rows = facts.fact_rows(judged.withColumn("loads", loads), instant(run_time), "held", "loads")
     return facts.with_encounter_keys(warehouse, rows)

@@ -44,7 +44,7 @@ class _Dimension:
         self.journal.append(entries)
 
     def outcomes(self, loads: DataFrame, day: date, facts: DataFrame) -> DataFrame:
-        """Each row with its ``outcome``, its values ``before`` the day and its ``facts_removed``."""
+        """Each row with its ``outcome``, its values ``before`` the day and ``facts_removed``."""
         since = self.journal.read().where(F.col("load_date") >= day)
         is_own = F.col("load_date") == day
         history = (
@@ -60,7 +60,8 @@ class _Dimension:
             F.count_if("is_undone").alias("facts_removed"),
             F.bool_or(~F.col("is_undone")).alias("is_used"),
         )
-        rows = self.table.read().join(history, self.natural_key, "left").join(tallies, self.key, "left")
+        rows = self.table.read().join(history, self.natural_key, "left")
+        rows = rows.join(tallies, self.key, "left")
         was_merged, came_again = F.isnotnull("merged_at"), F.col("came_again")
         if self.overwritten:
             # A later load that kept no journal still shows in the row itself.
@@ -76,8 +77,9 @@ class _Dimension:
     def undo(self, outcomes: DataFrame) -> None:
         if outcomes.where(F.col("outcome").isin("removed", "restored")).isEmpty():
             return
+        is_restored = F.col("outcome") == "restored"
         restored = {
-            name: F.when(F.col("outcome") == "restored", F.col("before")[name]).otherwise(F.col(name))
+            name: F.when(is_restored, F.col("before")[name]).otherwise(F.col(name))
             for name in self.overwritten
         }
         remaining = outcomes.where(F.col("outcome") != "removed").withColumns(restored)
@@ -147,7 +149,8 @@ def roll_back_load(warehouse: Warehouse, day: date) -> DataFrame:
     own_loads = loads.where(F.col("load_date") == day).select("loaded_at", "above_key").collect()
     is_undone = F.lit(False)
     for loaded_at, above_key in own_loads:
-        is_undone |= (F.col("loaded_at") == instant(loaded_at)) & (F.col("encounter_key") > above_key)
+        at_its_time = F.col("loaded_at") == instant(loaded_at)
+        is_undone |= at_its_time & (F.col("encounter_key") > above_key)
     flagged = warehouse.facts.read().withColumn("is_undone", is_undone)
     outcomes = {each: each.outcomes(loads, day, flagged) for each in _dimensions(warehouse)}
 

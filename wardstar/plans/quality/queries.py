@@ -105,10 +105,11 @@ def screen_delivered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results whose scores conflict among the pages, the CSV files, the feed and the star."""
     dataset = "complications_deaths"
-    landed = pages.parse_pages(pages.read_pages(spark, input_path(data_dir, "source_pages"), dataset))
+    landed = pages.read_pages(spark, input_path(data_dir, "source_pages"), dataset)
+    records = pages.raw_rows(pages.parse_pages(landed), expected_fields(dataset))
     lines = csv_lines.parse_lines(read_input(spark, data_dir, "quality_csv_lines"))
     routes = {
-        "json": typed_results(pages.with_plain_names(pages.raw_rows(landed, expected_fields(dataset)))),
+        "json": typed_results(pages.with_plain_names(records)),
         "csv": typed_results(csv_lines.typed_records(lines)),
         "feed": typed_results(read_input(spark, data_dir, dataset)),
     }

@@ -85,7 +85,8 @@ def conflicting_scores(routes: Mapping[str, DataFrame], star: Star) -> DataFrame
     ``routes`` are typed results by the name of the way they came; the stored facts are one more
     source. Rows are counted per result and score first, so a much repeated result stays small.
     """
-    sources = {**routes, STORED: star.with_measures("measure_id").with_hospitals("provider_id").facts}
+    stored = star.with_measures("measure_id").with_hospitals("provider_id").facts
+    sources = {**routes, STORED: stored}
     rows = union_all(
         results.select(*RESULT_KEY, "score", F.lit(name).alias("source"))
         for name, results in sources.items()

@@ -70,7 +70,9 @@ def export_dashboard_import(star: Star, destination: str) -> None:
     dimensions = {"dim_hospital": star.hospitals, "dim_date": star.calendar.dimension(star.spark)}
     datasets = dimensions | all_kpi_views(star)
     with publication(star.spark, destination) as staged:
-        writes = [partial(write_parquet, datasets[name], f"{staged.path}/{name}") for name in datasets]
+        writes = [
+            partial(write_parquet, rows, f"{staged.path}/{name}") for name, rows in datasets.items()
+        ]
         run_concurrently(star.spark, writes)
 
 

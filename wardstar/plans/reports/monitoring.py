@@ -74,7 +74,8 @@ def peak_bed_demand(star: Star) -> DataFrame:
 
     def cover(so_far: Column, span: Column) -> Column:
         days, reach = so_far[0], F.greatest(so_far[1], span["opens"] - 1)
-        return F.array(days + F.greatest(span["closes"] - reach, F.lit(0)), F.greatest(reach, span["closes"]))
+        further = F.greatest(reach, span["closes"])
+        return F.array(days + further - reach, further)
 
     years = years.withColumn("demands", F.transform(F.array_distinct("spans.opens"), demand))
     years = computed_once(years, "demands").withColumns(

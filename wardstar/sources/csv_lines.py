@@ -58,7 +58,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(text.rlike(_ANY_FIELDS), "wrong_field_count")
         .otherwise("broken_quoting")
     )
-    judged = computed_once(lines.where(F.col("line_no") != 1).withColumn("reason", reason), "reason")
+    below_header = lines.where(F.col("line_no") != 1)
+    judged = computed_once(below_header.withColumn("reason", reason), "reason")
     layout = ", ".join(f"`{name}` string" for name in FIELDS)
     fields = F.from_csv(F.when(F.isnull("reason"), text), layout, {"escape": '"'})
     bad_text = F.when(F.isnotnull("reason"), text).alias("line_text")

@@ -4,15 +4,16 @@ A body looks like ``{"results": [record, ...], "count": n}``. Field names vary f
 so a record is read as a map of texts and its fields are found by their normalized names.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructType
 
-from wardstar.functions.parsing import normalize_name, present
-from wardstar.operators.cleaning import coerce_numbers, null_missing_markers
+from wardstar.functions.parsing import normalize_name, null_if_missing, present
+from wardstar.operators.cleaning import coerce_numbers
 from wardstar.operators.columns import computed_once
 from wardstar.operators.sizing import spread_for_parsing
 from wardstar.schemas import DOUBLE, INT, LONG, SOURCE_PAGES, TEXT, TIME, schema_of
@@ -125,7 +126,9 @@ def sent_field_names() -> Column:
     return F.flatten(F.transform("records", lambda record: F.array_distinct(F.map_keys(record))))
 
 
-def page_records(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
+def page_records(
+    parsed: DataFrame, fields: Sequence[str], clean: Callable[[Column], Column] = lambda text: text
+) -> DataFrame:
     """One row per record, with its origin and a text column for each normalized field name."""
     # A plain explode would make Spark add an "is not empty" filter that parses every body again.
     records = parsed.select(
@@ -133,23 +136,25 @@ def page_records(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     ).where(F.col("position").isNotNull())
     named = records.withColumns(
         {
+            "wanted": F.from_json(F.lit(json.dumps(list(fields))), "array<string>"),
             "names": F.transform(F.map_keys("record"), normalize_name),
-            "values": F.transform(F.map_values("record"), _as_sent),
         }
     )
 
-    def value_of(field: str) -> Column:
-        if field == OTHER_FIELDS:
-            others = F.map_filter("record", lambda name, _: ~normalize_name(name).isin(*fields))
-            return F.transform_values(others, lambda _, value: _as_sent(value)).alias(field)
-        return F.get("values", (F.array_position("names", field) - 1).cast("int")).alias(field)
-
-    return named.select(
-        F.col("page_id").alias(PAGE_ID),
-        (F.col("position") + 1).alias(RECORD_NO),
-        F.col("fetched_at").alias(FETCHED_AT),
-        *map(value_of, fields),
-    )
+    def value_of(field: Column) -> Column:
+        return F.get(F.map_values("record"), (F.array_position("names", field) - 1).cast("int"))
+
+    def is_unwanted(name: Column, _: Column) -> Column:
+        return ~F.array_contains("wanted", normalize_name(name))
+
+    # One expression looks up all fields, so the plan stays small even for thousands of them.
+    sent = F.transform(F.transform("wanted", value_of), _as_sent)
+    others = F.transform_values(F.map_filter("record", is_unwanted), lambda _, text: _as_sent(text))
+    filled = computed_once(named, "names").withColumn("cells", F.transform(sent, clean))
+    filled = computed_once(filled, "cells").withColumn("others", others)
+    columns = ("others" if name == OTHER_FIELDS else f"cells[{n}]" for n, name in enumerate(fields))
+    rows = filled.selectExpr("page_id", "position + 1", "fetched_at", *columns)
+    return rows.toDF(PAGE_ID, RECORD_NO, FETCHED_AT, *fields)
 
 
 def _as_sent(value: Column) -> Column:
@@ -172,7 +177,7 @@ def raw_schema(fields: Sequence[str]) -> StructType:
 
 def raw_rows(parsed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The records as a raw table holds them: markers made null, score and sample made numbers."""
-    return coerce_numbers(null_missing_markers(page_records(parsed, fields)), NUMERIC_FIELDS)
+    return coerce_numbers(page_records(parsed, fields, null_if_missing), NUMERIC_FIELDS)
 
 
 def with_plain_names(records: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ class Table:
             self._commit(now, now)
 
     def read(self) -> DataFrame:
-        """The rows as they are now. They stay readable until the second replacing write from now."""
+        """The rows as they are now. They stay readable through one replacing write."""
         return self.read_files(self._paths())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
@@ -132,11 +132,12 @@ class Table:
         folders = {path: self._folder_of(path) for path in self._paths()}
         wanted = {None}
         if set(folders.values()) - wanted:
-            wanted |= {number for (number,) in rows.select(self.layout.folder()).distinct().collect()}
+            touched = rows.select(self.layout.folder()).distinct()
+            wanted |= {number for (number,) in touched.collect()}
         return self.read_files([path for path, number in folders.items() if number in wanted])
 
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that a batch, the last of its series, has written and that are still in place."""
+        """The rows of a batch, the last of its series, as far as they are still in place."""
         now = self.contents()
         _, write = now.batches[_series_and_number(batch)[0]]
         return self.read_files([path for path in now.paths if write in path.split("/")])
@@ -243,7 +244,7 @@ class Table:
             paths=[*without(self.spark, now.paths, dropped), *added],
             superseded=dropped or now.superseded,
             batches=batches,
-            highest={key: max(value or 0, now.highest.get(key, 0)) for key, value in highest.items()},
+            highest={key: max(highest[key] or 0, now.highest.get(key, 0)) for key in highest},
         )
         self._commit(now, changed)
         return count

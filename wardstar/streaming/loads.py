@@ -52,7 +52,8 @@ def start_page_ingest(
         parsed = materialize(pages.parse_pages(landed))
         appends = [partial(arrived_rejects(warehouse).append, pages.rejected_pages(parsed), batch)]
         for dataset in DATASETS:
-            rows = pages.raw_rows(parsed.where(F.col("dataset") == dataset), _arrived_fields(dataset))
+            own_pages = parsed.where(F.col("dataset") == dataset)
+            rows = pages.raw_rows(own_pages, _arrived_fields(dataset))
             appends.append(partial(arrived_records(warehouse, dataset).append, rows, batch))
         run_concurrently(warehouse.spark, appends)
 
