@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardstar.operators.joins import lookup_join
 from wardstar.operators.sizing import fits_broadcast
-from wardstar.scratch import materialize
+from wardstar.scratch import materialize, materialize_alone
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,6 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edges move along. That shrinks any graph by a constant share, so a chain of n vertices
     takes about log2(n) passes and all passes together cost a small multiple of the first.
     """
+    return materialize_alone(edges.sparkSession, lambda: _contracted(edges))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     remaining = materialize(_simplified(edges))
     moves = []
     while not remaining.isEmpty():

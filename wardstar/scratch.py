@@ -4,7 +4,7 @@ The only folders ever removed are the uniquely named ones that ``scratch_folder`
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -88,9 +88,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows in _materialized:
         return rows
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    write_parquet(rows, path)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a result, and discard the scratch data that it took to compute it."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _stored_in(folder, compute())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    write_parquet(rows, f"{folder}/rows")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
     _materialized.add(stored)
     return stored
