@@ -1,6 +1,7 @@
 """How operators read documents, and how their narrow decisions get back to the full rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,10 @@ from wardstar.scratch import materialize
 # Ids may be null or repeated, so a hash of the text helps to tell rows apart.
 ROW_KEY = ("doc_id", "text_key")
 
+# The filter of decided ids takes a byte per id, and isn't used beyond 16 MB.
+IDS_PER_FILTER_WORD = 8
+MAX_FILTER_WORDS = 2**21
+
 
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -48,13 +53,36 @@ def join_decisions(
 ) -> DataFrame:
     """Join documents, each packed into a struct ``document``, to at most one decision each.
 
-    Decisions that are too large to broadcast become the hashed side, so texts are never sorted.
-    Copies of one text have different ids and so don't crowd a task.
+    Decisions that are too large to broadcast become the hashed side, so texts are never sorted,
+    and a filter of their ids keeps nearly all other texts out of the shuffle. Copies of one text
+    have different ids and so don't crowd a task.
     """
     whole = F.struct(*map(column, documents.columns)).alias("document")
     packed = documents.select(*row_key(), *(F.col(name).cast("string") for name in also_by), whole)
-    hinted = decisions.hint("broadcast" if fits_broadcast(decisions) else "shuffle_hash")
-    return equi_join(packed, hinted, [*ROW_KEY, *also_by], how, null_safe=True)
+
+    def join(rows: DataFrame, strategy: str) -> DataFrame:
+        return equi_join(rows, decisions.hint(strategy), [*ROW_KEY, *also_by], how, null_safe=True)
+
+    if fits_broadcast(decisions):
+        return join(packed, "broadcast")
+    words = decisions.count() // IDS_PER_FILTER_WORD + 1
+    if words > MAX_FILTER_WORDS:
+        return join(packed, "shuffle_hash")
+    possible, undecided = _split_by_ids(packed, decisions, words)
+    joined = join(possible, "shuffle_hash")
+    return joined.unionByName(undecided, True) if how in ("left", "left_anti") else joined
+
+
+def _split_by_ids(rows: DataFrame, listed: DataFrame, words: int) -> list[DataFrame]:
+    """The rows whose id may be listed, and the others, by a Bloom filter of 64-bit words."""
+    hashed = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words)).alias("word")
+    bits = (F.expr(f"shiftleft(1L, int((xxhash64(doc_id) >> {at}) & 63))") for at in (0, 6, 12))
+    own = reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    masks = F.broadcast(listed.groupBy(word).agg(F.bit_or(own).alias("mask")))
+    screened = rows.select("*", word).join(masks, "word", "left")
+    may_be_listed = F.zeroifnull("mask").bitwiseAND(own) == own
+    return [screened.where(side).select(*rows.columns) for side in (may_be_listed, ~may_be_listed)]
 
 
 def unpack(joined: DataFrame, **results: Column) -> DataFrame:
