@@ -24,7 +24,7 @@ from wardstar.scratch import materialize
 Weights = Mapping[str | None, float] | Sequence[float]
 
 # The flight ends with at most this many open documents, whose 2^n roundings can all be tried.
-LANDING_SIZE = 10
+LANDING_SIZE = 16
 # In the landing, one document too many or too few counts as this share of a mean document's words.
 DOCUMENT_PENALTY = 0.05
 
@@ -176,12 +176,14 @@ def land(chances: np.ndarray, loads: np.ndarray) -> np.ndarray:
     open_units = np.flatnonzero(chances % 1)
     if not len(open_units):
         return chances
-    roundings = (np.arange(2 ** len(open_units))[:, None] >> np.arange(len(open_units))) & 1
-    errors = np.abs((roundings - chances[open_units]) @ loads[open_units])
+    # Bit n of a row's number says whether the nth open unit is taken.
+    errors = -chances[open_units][None] @ loads[open_units]
+    for load in loads[open_units]:
+        errors = np.vstack([errors, errors + load])
     words, rows = loads[open_units].sum(axis=0)
-    costs = errors @ [1, DOCUMENT_PENALTY * max(words / rows, 1)]
+    costs = np.abs(errors) @ [1, DOCUMENT_PENALTY * max(words / rows, 1)]
     landed = chances.copy()
-    landed[open_units] = roundings[costs.round(6).argmin()]
+    landed[open_units] = (costs.round(6).argmin() >> np.arange(len(open_units))) & 1
     return landed
 
 
