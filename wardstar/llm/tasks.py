@@ -85,7 +85,7 @@ def map_texts(
 
 
 def without_shuffle_files(rows: DataFrame) -> DataFrame:
-    """``materialize`` rows, and have Spark free their shuffles then, not at some later collection."""
+    """``materialize`` rows, and have Spark free their shuffles now and not at some later time."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

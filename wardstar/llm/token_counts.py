@@ -65,7 +65,7 @@ def longest_prefix_within(prefix_steps: Column, budget: Column) -> Column:
 
 
 def truncate_to_budget(counted: DataFrame, budget: Column | int) -> DataFrame:
-    """Rows of ``with_token_counts`` cut to their longest prefix within a budget, counts included."""
+    """Rows of ``with_token_counts`` cut to their longest prefix within a budget, and recounted."""
     length = longest_prefix_within(F.col("prefix_steps"), F.lit(budget))
     text = F.substring(text_or_empty(), 1, length)
     return counted.withColumns(

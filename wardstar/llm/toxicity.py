@@ -56,7 +56,7 @@ class Dictionaries(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """Two dictionaries of under a megabyte, and the evidence at which a score reaches the cutoff."""
+    """Two dictionaries of bounded size, and the evidence at which a score reaches the cutoff."""
 
     dictionaries: Dictionaries
     threshold: float
@@ -225,7 +225,7 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         for part in text_slices(batch["text"], 2**22):
             cells, words = spell(batch["text"][part])
-            found = pa.table({"stem": cells[:, 0], "checksum": cells[:, 1], "row": ragged(words)[0]})
+            found = pa.table([*cells.T, ragged(words)[0]], names=["stem", "checksum", "row"])
             once = found.group_by(found.column_names, use_threads=False).aggregate([])
             for name in ("label", "fold"):
                 once = once.append_column(name, batch[name][part].take(once["row"]))
