@@ -19,18 +19,21 @@ from wardstar.sources.table import Layout, Table
 RAW = "raw"
 ANALYTICS = "analytics"
 
-# Facts lie in a folder per year in which their period starts, and undated ones in folder 0.
-FACT_LAYOUT = Layout(
-    folder=lambda: F.zeroifnull(F.year("period_start")),
-    order=("period_start", "encounter_key"),
-    keys=("encounter_key", "hospital_key", "diagnosis_key"),
-)
 HOSPITAL_FOLDERS = 16
-HOSPITAL_LAYOUT = Layout(
-    folder=lambda: F.pmod(F.xxhash64("provider_id"), F.lit(HOSPITAL_FOLDERS)),
-    keys=("hospital_key",),
-)
-MEASURE_LAYOUT = Layout(keys=("diagnosis_key",))
+
+# Facts lie in a folder per year in which their period starts, and undated ones in folder 0.
+STAR_LAYOUTS = {
+    "dim_hospital": Layout(
+        folder=lambda: F.pmod(F.xxhash64("provider_id"), F.lit(HOSPITAL_FOLDERS)),
+        keys=("hospital_key",),
+    ),
+    "dim_diagnosis": Layout(keys=("diagnosis_key",)),
+    "fact_encounters": Layout(
+        folder=lambda: F.zeroifnull(F.year("period_start")),
+        order=("period_start", "encounter_key"),
+        keys=("encounter_key", "hospital_key", "diagnosis_key"),
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -73,10 +76,9 @@ class Warehouse:
         """A table of delivered or rejected rows."""
         return Table(self.namespace(RAW), name, schema, self.seeds.get(name), layout)
 
-    def analytics(
-        self, name: str, schema: StructType | None = None, layout: Layout = Layout()
-    ) -> Table:
+    def analytics(self, name: str, schema: StructType | None = None) -> Table:
         """A table of the star, or one derived from it."""
+        layout = STAR_LAYOUTS.get(name, Layout())
         return Table(self.namespace(ANALYTICS), name, schema, self.seeds.get(name), layout)
 
     @property
@@ -90,11 +92,11 @@ class Warehouse:
 
     @property
     def hospitals(self) -> Table:
-        return self.analytics("dim_hospital", schemas.DIM_HOSPITAL, HOSPITAL_LAYOUT)
+        return self.analytics("dim_hospital", schemas.DIM_HOSPITAL)
 
     @property
     def measures(self) -> Table:
-        return self.analytics("dim_diagnosis", schemas.DIM_DIAGNOSIS, MEASURE_LAYOUT)
+        return self.analytics("dim_diagnosis", schemas.DIM_DIAGNOSIS)
 
     @property
     def dates(self) -> Table:
@@ -102,7 +104,7 @@ class Warehouse:
 
     @property
     def facts(self) -> Table:
-        return self.analytics("fact_encounters", schemas.FACT_ENCOUNTERS, FACT_LAYOUT)
+        return self.analytics("fact_encounters", schemas.FACT_ENCOUNTERS)
 
     def create_namespaces(self) -> None:
         """Create both namespaces in the session catalog if they are absent."""
