@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import frame, odd_rows, tuples
+from tests.llm.corpora import frame, odd_rows, prose, tuples
 from wardstar.definitions import sql_definition
 from wardstar.llm import queries, recipe
 from wardstar.llm.kmeans_tree import unit_vectors
@@ -61,18 +61,30 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_data, tmp_path):
     )
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, medium_data):
-    docs = documents = read_input(spark, medium_data, "documents")
+@pytest.fixture
+def with_near_copies(spark, medium_data, tmp_path) -> str:
+    """The stored tables, whose own near copies all differ in over three bits, and a closer pair."""
+    documents, article = read_input(spark, medium_data, "documents"), prose("article", 3000)
+    pair = [(-2, article, "en", "src0", 0), (-1, f"{article} more", "en", "src0", 0)]
+    documents = documents.union(spark.createDataFrame(pair, documents.schema))
+    documents.write.parquet(input_path(tmp_path, "documents"))
+    read_input(spark, medium_data, "labels").write.parquet(input_path(tmp_path, "labels"))
+    return str(tmp_path)
+
+
+def test_each_stage_of_the_pipeline_takes_effect(spark, with_near_copies):
+    docs = documents = read_input(spark, with_near_copies, "documents")
     left = [tuples(documents, *documents.columns)]
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, medium_data))
+        docs = materialize(stage(spark, docs, with_near_copies))
         assert docs.dtypes == documents.dtypes
         left.append(tuples(docs, *documents.columns))
         assert set(left[-1]) < set(left[-2])
-    _, clean, distinct, _, mixed = left
+    _, clean, distinct, unlike, mixed = left
+    assert [row[0] for row in distinct - unlike] == [-1]
     assert sorted(row[1] for row in distinct.elements()) == sorted({row[1] for row in clean})
     assert 1 < max(mixed.values()) <= 3
-    first_pieces = corpus_pipeline.run(spark, medium_data).where("start = 0")
+    first_pieces = corpus_pipeline.run(spark, with_near_copies).where("start = 0")
     assert tuples(first_pieces, "doc_id") == Counter(row[:1] for row in mixed.elements())
 
 
