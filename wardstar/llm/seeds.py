@@ -2,6 +2,7 @@
 
 An occurrence stands for a run of consecutive windows that all hold its anchor. They cover the
 ``length`` words from word ``start`` of their document, and ``lead`` of those precede the anchor.
+Its ``shifts`` are the distances from ``start`` at which the document has just the same passage.
 """
 
 from collections.abc import Iterator
@@ -12,10 +13,9 @@ import pyarrow as pa
 from wardstar.llm.arrays import Words, group_heads, ragged, scramble
 from wardstar.llm.tasks import Columns
 
+ANCHOR_COLUMNS = "doc_id long, text_key long, seed long, start int, lead int, length int"
 # A row without a seed is a finished match.
-SEED_COLUMNS = (
-    "doc_id long, text_key long, seed long, start int, lead int, length int, passage binary"
-)
+SEED_COLUMNS = f"{ANCHOR_COLUMNS}, shifts array<int>, passage binary"
 
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -65,6 +65,7 @@ def extend_seeds(batch: pa.RecordBatch, window: int, anchor: int) -> Iterator[Co
             "start": start[rows] + skipped,
             "lead": centre - low,
             "length": length,
+            "shifts": batch["shifts"].take(rows),
             "passage": nothing if seeds is None else words.passages(first, first + length - 1),
         }
 

@@ -9,6 +9,7 @@ seed's leader, its occurrence in the earliest document. Windows that reach past
 only equal windows with the same mismatch, so they go on under a seed lengthened by it.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import Words, raw_bytes
 from wardstar.llm.documents import ROW_KEY, join_decisions, keyed_texts, unpack
-from wardstar.llm.seeds import SEED_COLUMNS, extend_seeds, winnow
+from wardstar.llm.seeds import ANCHOR_COLUMNS, SEED_COLUMNS, extend_seeds, winnow
 from wardstar.llm.tasks import (
     Batches,
     Columns,
@@ -79,8 +80,9 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
 def _shared_seeds(documents: DataFrame, window: int, anchor: int) -> DataFrame:
     """The occurrences of anchors that several ids have, each with the passage of its windows."""
     texts = keyed_texts(documents).where(F.isnotnull("doc_id"))
-    found = map_batches(texts, partial(_anchors, window=window, anchor=anchor), SEED_COLUMNS)
-    anchors = materialize(found.drop("passage"))
+    anchors = materialize(
+        map_batches(texts, partial(_anchors, window=window, anchor=anchor), ANCHOR_COLUMNS)
+    )
     is_shared = F.min("doc_id") < F.max("doc_id")
     shared = anchors.groupBy("seed").agg(is_shared.alias("shared")).where("shared").select("seed")
     wanted = lookup_join(
@@ -93,7 +95,7 @@ def _shared_seeds(documents: DataFrame, window: int, anchor: int) -> DataFrame:
 
 
 def _with_leaders_first(seeds: DataFrame, seed_rows: int) -> DataFrame:
-    """Bring each seed's occurrences together. Each slice of a crowded one gets its leader's copy."""
+    """Bring each seed's occurrences together. Every slice of a crowded seed gets its leader."""
     slices = F.ceil(F.count("*") / seed_rows).alias("slices")
     crowded = materialize(seeds.groupBy("seed").agg(slices).where(F.col("slices") > 1))
     sized = lookup_join(seeds, crowded, ["seed"], "left", spread_by=["doc_id", "start"])
@@ -102,7 +104,7 @@ def _with_leaders_first(seeds: DataFrame, seed_rows: int) -> DataFrame:
     leaders = (
         sized.where(F.col("slices") > 1)
         .groupBy("seed", "slices")
-        .agg(F.min(F.struct(*order, "passage")).alias("leader"))
+        .agg(F.min(F.struct(*order, "shifts", "passage")).alias("leader"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .select("seed", "slices", "slice", "leader.*")
     )
@@ -115,8 +117,10 @@ def _maximal(matches: DataFrame) -> DataFrame:
     """Chain each document's matches that overlap or touch."""
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = F.col("start") + F.col("shift")
     return (
-        matches.select(*ROW_KEY, "start", (F.col("start") + F.col("length")).alias("end"))
+        matches.withColumn("shift", F.explode("shifts"))
+        .select(*ROW_KEY, start.alias("start"), (start + F.col("length")).alias("end"))
         .withColumn("opens", F.col("start") > reach)
         .withColumn("passage", F.count_if("opens").over(in_order))
         .groupBy(*ROW_KEY, "passage")
@@ -130,18 +134,28 @@ def _anchors(batches: Batches, window: int, anchor: int) -> Iterator[Columns]:
         for part in text_slices(batch["text"]):
             owners, places = winnow(Words.of(batch["text"][part]), window, anchor)
             keys = {name: batch[name][part].take(owners) for name in ROW_KEY}
-            yield {**keys, **places, "passage": pa.nulls(len(owners))}
+            yield {**keys, **places}
 
 
 def _passages(batches: Batches) -> Iterator[Columns]:
+    """A document's equal passages become one row; a text that repeats a word has one per word."""
     for batch in batches:
         for part in text_slices(batch["text"]):
             words, lists = Words.of(batch["text"][part]), batch["places"][part]
             owners = np.repeat(np.arange(len(lists)), lists.value_lengths())
             places = {name: lists.flatten().field(name).to_numpy() for name in _PLACE}
             first = words.text_bounds[owners] + places["start"]
-            keys = {name: batch[name][part].take(owners) for name in ROW_KEY}
-            yield {**keys, **places, "passage": words.passages(first, first + places["length"] - 1)}
+            passages = words.passages(first, first + places["length"] - 1)
+            starts, copies = places["start"].tolist(), defaultdict(list)
+            for row, owned in enumerate(zip(owners.tolist(), passages)):
+                copies[owned].append(row)
+            kept = [rows[0] for rows in copies.values()]
+            yield {
+                **{name: batch[name][part].take(owners[kept]) for name in ROW_KEY},
+                **{name: values[kept] for name, values in places.items()},
+                "shifts": [[starts[n] - starts[rows[0]] for n in rows] for rows in copies.values()],
+                "passage": [passage for _, passage in copies],
+            }
 
 
 def _extend_groups(batches: Batches, window: int, anchor: int) -> Iterator[Columns]:
