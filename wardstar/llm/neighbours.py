@@ -94,7 +94,7 @@ class VectorIndex(NamedTuple):
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, sample_rows: int = 256
     ) -> Calibration:
-        """Widen the visits until a sample of the queries finds that share of its true neighbours."""
+        """Widen the visits until a sample of queries finds that share of its true neighbours."""
         drawn = materialize(self._queries(queries).orderBy("query_key").limit(sample_rows))
         truth = self._ranked(drawn, k, len(self.leaf_sizes)).select("query_key", "leaf").collect()
         probes, turns = drawn.toArrow(), {}
@@ -128,8 +128,10 @@ class VectorIndex(NamedTuple):
         shard_rows = min(even_share, math.ceil(SHARD_COMPONENTS / self.dimensions))
         shards = _Shards(self.tree, self.leaf_sizes, shard_rows, k, visits)
         stored = map_batches(self.rows, shards.place, f"{self.rows.schema.toDDL()}, shard int")
+        # Routing costs far more than a query's few bytes suggest, so all tasks share in it.
+        spread = queries.repartition(tasks, "query_key")
         routed = map_batches(
-            queries, shards.route, f"{queries.schema.toDDL()}, shard int, leaves array<int>"
+            spread, shards.route, f"{queries.schema.toDDL()}, shard int, leaves array<int>"
         )
         together = (
             stored.unionByName(routed, allowMissingColumns=True)
