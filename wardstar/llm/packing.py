@@ -23,7 +23,7 @@ from wardstar.llm.tokenizing import CHUNK_SLICE_BYTES, ID_TYPE, id_encoder, shar
 from wardstar.scratch import materialize
 
 # Leftover pieces are merged in groups of about this many, each of which leaves one short sequence.
-PIECES_PER_MERGE = 10_000
+PIECES_PER_MERGE = 2_000
 
 _PLACED_COLUMNS = (
     "doc_id long, start long, doc_tokens long, ids binary, "
@@ -147,7 +147,7 @@ def best_fit(
 
 
 def merge_leftovers(pieces: list[Piece], capacity: int, max_padding: int) -> Iterator[OpenWindow]:
-    """Repack pieces longest first, and pour what still leaves gaps into one window after another."""
+    """Repack pieces longest first, and pour what still leaves gaps into one window at a time."""
     pieces = sorted(pieces, key=lambda p: (-p.length, p.ids, p.start, p.doc_tokens, str(p.doc_id)))
     loose = []
     for window in best_fit(pieces, capacity, len(pieces), max_padding):
