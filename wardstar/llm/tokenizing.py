@@ -15,8 +15,9 @@ from wardstar.llm.arrays import cut_bytes, is_blank, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 # Each slice of text is looked up against all remembered chunks, which pays off for large slices.
-CHUNK_SLICE_BYTES = 12 * 2**20
-REMEMBERED_CHUNKS = 1_000_000
+CHUNK_SLICE_BYTES = 8 * 2**20
+# With a slice's new chunks this usually stays below 2^20, where Arrow's hash table grows fourfold.
+REMEMBERED_CHUNKS = 850_000
 
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
@@ -43,6 +44,12 @@ class ChunkTable:
         self._chunks = self._values = pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
+        translated = self._look_up(texts)
+        # A worker outlives its task, and shouldn't go on holding the lookup's working memory.
+        pa.default_memory_pool().release_unused()
+        return translated
+
+    def _look_up(self, texts: pa.Array) -> pa.Array:
         data, bounds = raw_bytes(texts)
         cuts, known = _chunk_bounds(data, bounds), len(self._chunks)
         coded = pa.concat_arrays([self._chunks, cut_bytes(data, cuts)]).dictionary_encode()
