@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_definition, assert_same_rows, settings
+from tests.support import AS_IF_LARGE, assert_matches_definition, assert_same_rows, settings
 from wardstar import Star, Warehouse
 from wardstar.plans.maintenance import revisions, summaries
 from wardstar.sources.inputs import read_input
@@ -14,6 +14,12 @@ def stored(spark, odd_data) -> Warehouse:
     return Warehouse.sandbox(spark, odd_data)
 
 
+@pytest.fixture(params=[{}, AS_IF_LARGE], ids=["few changes", "many changes"])
+def either_plan(spark, request):
+    with settings(spark, request.param):
+        yield
+
+
 def by_key(rows) -> dict[int, dict]:
     listed = rows.toArrow().to_pylist()
     keyed = {row["encounter_key"]: row for row in listed}
@@ -21,6 +27,7 @@ def by_key(rows) -> dict[int, dict]:
     return keyed
 
 
+@pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize(
     ("job", "source", "columns"),
     [
@@ -44,7 +51,7 @@ def test_an_update_changes_just_what_it_reports(spark, odd_data, stored, job, so
     assert stored.facts.read().inputFiles() == revised.inputFiles()
 
 
-def test_deduplication_removes_just_what_it_reports(stored):
+def test_deduplication_removes_just_what_it_reports(stored, either_plan):
     before = by_key(stored.facts.read())
     removed = by_key(revisions.deduplicate_facts(stored))
     kept = by_key(stored.facts.read())

@@ -7,13 +7,12 @@ table. Then only the files that hold a changed fact are rewritten, and all other
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstar.functions.clinical import indicators
 from wardstar.functions.parsing import is_finite, present
 from wardstar.operators.joins import lookup_join, within_ranges_of
-from wardstar.operators.merge import update_rows
 from wardstar.operators.sizing import fits_broadcast
 from wardstar.operators.winners import first_per_key, largest, latest
 from wardstar.plans.loading.facts import FACT_GRAIN, RESULT_KEY, typed_results, with_dimension_keys
@@ -89,11 +88,9 @@ def deduplicate_facts(warehouse: Warehouse) -> DataFrame:
         .where(F.col("encounter_key") != F.col("kept_key"))
         .select("encounter_key", *FACT_GRAIN, "kept_key", FILE)
     )
-
-    def without(stored: DataFrame, copies: DataFrame) -> DataFrame:
-        return stored.join(copies, "encounter_key", "left_anti")
-
-    return _revise_facts(warehouse, "removed_facts", removed, without)
+    return _revise_facts(
+        warehouse, "removed_facts", removed, lambda rows: rows.where(F.isnull("change"))
+    )
 
 
 def _with_facts(warehouse: Warehouse, revisions: DataFrame, column: str) -> DataFrame:
@@ -109,8 +106,11 @@ def _with_facts(warehouse: Warehouse, revisions: DataFrame, column: str) -> Data
 def _update_facts(
     warehouse: Warehouse, name: str, changes: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
-    def updated(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return update_rows(stored, changed, "encounter_key", columns)
+    def updated(rows: DataFrame) -> DataFrame:
+        values = F.when(F.isnull("change"), F.struct(*columns)).otherwise(
+            F.struct(*(f"change.{column}" for column in columns))
+        )
+        return rows.withColumns({column: values[column] for column in columns})
 
     return _revise_facts(warehouse, name, changes, updated)
 
@@ -119,17 +119,26 @@ def _revise_facts(
     warehouse: Warehouse,
     name: str,
     changes: DataFrame,
-    revise: Callable[[DataFrame, DataFrame], DataFrame],
+    revise: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     change_table = warehouse.analytics(name, changes.schema)
     changed = change_table.replace(changes)
     stored = change_table.read()
-
-    def revised(facts: DataFrame) -> DataFrame:
-        # A shuffled join loses the order of the periods, and a broadcast one keeps it.
-        rows = revise(facts, stored)
-        return rows if fits_broadcast(stored) else warehouse.facts.clustered(rows)
-
-    warehouse.facts.revise(stored, revised)
+    warehouse.facts.revise(stored, lambda facts: revise(_with_changes(warehouse, facts, stored)))
     log.info("%s: %d facts", change_table.name, changed)
     return stored.drop(FILE)
+
+
+def _with_changes(warehouse: Warehouse, facts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each fact with its row of ``changes``, or null, as ``change``; in the order of the periods.
+
+    Changes too many to broadcast are sorted in among the facts, since a join would scatter them.
+    """
+    order = warehouse.facts.layout.order
+    keyed = changes.select(*order, F.struct(*changes.drop(FILE).columns).alias("change"))
+    if fits_broadcast(changes):
+        return facts.join(F.broadcast(keyed.drop("period_start")), "encounter_key", "left")
+    together = warehouse.facts.clustered(facts.unionByName(keyed, allowMissingColumns=True))
+    change_first = Window.partitionBy(*order).orderBy("is_fact")
+    marked = together.withColumn("is_fact", F.isnull("change"))
+    return marked.withColumn("change", F.lag("change").over(change_first)).where("is_fact")
