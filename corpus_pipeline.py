@@ -17,8 +17,11 @@ from wardstar.sources.inputs import read_input
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the ``labels`` table finds toxic. Empty ones stay."""
-    return recipe.toxicity_model(docs, sf_dir).drop_toxic(docs)
+    """Drop the documents that a model of the ``labels`` table finds toxic. Empty ones stay.
+
+    The labels describe the ``documents`` table, so the model learns there whatever ``docs`` holds.
+    """
+    return recipe.toxicity_model(read_input(spark, sf_dir, "documents"), sf_dir).drop_toxic(docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
