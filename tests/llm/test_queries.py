@@ -61,6 +61,16 @@ def test_held_out_labels_do_not_reach_the_model(spark, small_data, tmp_path):
     )
 
 
+def test_the_toxicity_stage_judges_texts_whatever_their_ids(spark, medium_data):
+    documents = read_input(spark, medium_data, "documents")
+    renumbered = documents.withColumn("doc_id", documents.doc_id + 1)
+    kept, kept_again = (
+        tuples(corpus_pipeline.toxicity(spark, docs, medium_data), "text")
+        for docs in (documents, renumbered)
+    )
+    assert kept_again == kept < tuples(documents, "text")
+
+
 @pytest.fixture
 def with_near_copies(spark, medium_data, tmp_path) -> str:
     """The stored tables, whose own near copies all differ in over three bits, and a closer pair."""

@@ -1,9 +1,12 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import frame, odd_rows, prose, tuples
+from tests.support import AS_IF_LARGE, settings
+from wardstar.llm import toxicity
 from wardstar.llm.toxicity import best_threshold, train_toxicity_model
 
 # Made-up insults, which only this test's labels make toxic.
@@ -59,6 +62,26 @@ def test_nothing_is_learnt_without_both_classes(spark, marks):
     assert tuples(untaught.classify(documents), "score") == {(0.0,): 2}
 
 
+def test_every_labelled_text_counts_once_towards_the_threshold(spark):
+    rows = [(n, (prose if n % 5 else insulting)(n, 40)) for n in range(600)]
+    copies = [(n, rows[1][1]) for n in range(1000, 1300)]
+    marks = [(n, int(n % 5 == 0)) for n in range(500)] + [(n, 0) for n, _ in copies]
+    inputs = frame(spark, rows + copies), labels(spark, marks)
+    with patch.object(toxicity, "best_threshold", wraps=best_threshold) as calibration:
+        trained = train_toxicity_model(*inputs, rows_per_class=30)
+    _, is_toxic, counts = calibration.call_args.args
+    assert (counts[is_toxic].sum(), counts[~is_toxic].sum()) == (100, 400)
+    with settings(spark, AS_IF_LARGE):
+        assert train_toxicity_model(*inputs, rows_per_class=30) == trained
+
+
+def test_labels_without_a_document_take_no_place_in_the_sample(spark):
+    documents = frame(spark, [(n, (prose if n % 2 else insulting)(n, 40)) for n in range(80)])
+    marks = labels(spark, [(n, 1 - n % 2) for n in range(20_000)])
+    trained = train_toxicity_model(documents, marks, rows_per_class=40)
+    assert set(tuples(trained.drop_toxic(documents), "doc_id")) == {(n,) for n in range(1, 80, 2)}
+
+
 def test_the_threshold_follows_the_weight_of_false_alarms():
     evidence, is_toxic = np.array([0, 0, 2, 3, 5, 9.0]), np.array([0, 1, 1, 0, 1, 1], bool)
     assert best_threshold(evidence, is_toxic, np.ones(6)) == 1

@@ -3,10 +3,11 @@
 Two zstandard dictionaries are trained on a bounded sample of labelled documents. A dictionary
 trainer keeps what is frequent, and toxic text is mostly ordinary words. So each dictionary is
 trained on its class's documents reduced to the words typical of that class, and both end with the
-same common words. Scoring reads only the text, and shuffles nothing.
+same common words. The threshold is calibrated on all labelled documents. Scoring reads only the
+text, and shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import group_heads, ragged
 from wardstar.llm.compression import spell, train_dictionary, window_lengths
-from wardstar.llm.documents import keyed_texts
+from wardstar.llm.documents import ROW_KEY, keyed_texts
 from wardstar.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
 from wardstar.operators.columns import require_columns, union_all
+from wardstar.operators.joins import lookup_join
+from wardstar.operators.sizing import fits_broadcast
 from wardstar.scratch import materialize, scratch_scope
 from wardstar.session import shuffle_partitions
 
@@ -81,23 +84,20 @@ class ToxicityModel(NamedTuple):
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, cutoff: float = 0.7, rows_per_class: int = 6_000
 ) -> ToxicityModel:
-    """Learn from at most ``rows_per_class`` ids of each value of ``labels.toxic``, chosen by hash.
+    """Train on at most ``rows_per_class`` ids of each value of ``labels.toxic``, chosen by hash.
 
-    Null ids and labels are ignored, and an id with both labels is toxic. The threshold gives the
-    best F1 on documents that were scored by dictionaries trained without them. Without examples
-    of both classes nothing is learnt, and every text scores 0.
+    Null ids and labels are ignored, as are labels without a document, and an id with both labels
+    is toxic. The threshold gives the best F1 on all distinct labelled texts, sampled or not, each
+    scored by dictionaries trained without it. Without examples of both classes nothing is learnt,
+    and every text scores 0.
     """
-    sample, weights = _labelled_sample(documents, labels, rows_per_class)
-    examples = _Examples.of(sample)
-    held_out = union_all(
-        sample.where(F.col("fold") == fold).select(
-            "label", map_texts(F.col("text"), examples.train(fold).evidence, "double").alias("sign")
-        )
-        for fold in range(FOLDS)
-    ).toArrow()
-    label = held_out["label"].to_numpy()
-    threshold = best_threshold(held_out["sign"].to_numpy(), label == 1, weights[label])
-    return ToxicityModel(examples.train(), threshold, cutoff)
+    # Copies of a text share a fold, so none is scored by dictionaries that have seen it.
+    texts = keyed_texts(documents).withColumn("fold", F.pmod("text_key", F.lit(FOLDS)).cast("int"))
+    known = _labelled_ids(texts, labels)
+    examples = _Examples.of(_sample(texts, known, rows_per_class))
+    tallies = _evidence_tallies(texts, known, [examples.train(fold) for fold in range(FOLDS)])
+    evidence, label, count = (values.to_numpy() for values in tallies.toArrow().columns)
+    return ToxicityModel(examples.train(), best_threshold(evidence, label == 1, count), cutoff)
 
 
 def best_threshold(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray) -> float:
@@ -114,27 +114,49 @@ def best_threshold(evidence: np.ndarray, is_toxic: np.ndarray, weights: np.ndarr
     return float(values[best - 1 : best + 1].mean())
 
 
-def _labelled_sample(
-    documents: DataFrame, labels: DataFrame, rows_per_class: int
-) -> tuple[DataFrame, np.ndarray]:
-    """One text per sampled id, and by label how many labelled ids each sampled one stands for."""
+def _labelled_ids(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that has both a text and a ``label``, once."""
     require_columns(labels, ["doc_id", "toxic"], "toxicity training")
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
-    known = materialize(
-        marked.groupBy("doc_id").agg(F.max(F.col("toxic") != 0).cast("int").alias("label"))
-    )
-    sizes = dict(known.groupBy("label").count().collect())
+    by_id = marked.groupBy("doc_id").agg(F.max(F.col("toxic") != 0).cast("int").alias("label"))
+    present = lookup_join(texts.select("doc_id"), materialize(by_id), ["doc_id"])
+    return materialize(present.distinct())
+
+
+def _sample(texts: DataFrame, known: DataFrame, rows_per_class: int) -> DataFrame:
+    """One text, with its ``label`` and ``fold``, for each sampled id."""
     chosen = union_all(
         known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
         for label in (0, 1)
     )
-    joined = keyed_texts(documents).join(F.broadcast(chosen), "doc_id")
-    spread = joined.repartition(shuffle_partitions(documents.sparkSession), "doc_id")
-    texts = spread.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    # Copies of a text share a fold, so none is scored by dictionaries that have seen it.
-    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int").alias("fold")
-    weights = np.array([max(1, sizes.get(label, 0) / rows_per_class) for label in (0, 1)])
-    return materialize(texts.select("doc_id", "label", fold, "text")), weights
+    joined = texts.join(F.broadcast(chosen), "doc_id")
+    one_each = joined.groupBy("doc_id", "label").agg(F.max(F.struct("text", "fold")).alias("one"))
+    sample = one_each.select("doc_id", "label", "one.*")
+    return materialize(sample.repartition(shuffle_partitions(texts.sparkSession), "doc_id"))
+
+
+def _evidence_tallies(
+    texts: DataFrame, known: DataFrame, without_fold: Sequence[Dictionaries]
+) -> DataFrame:
+    """The ``count`` of distinct labelled texts by their ``evidence`` and ``label``.
+
+    Evidence is made of a passage's bytes and windows, so its values don't grow with the corpus.
+    Texts are never shuffled: if the ids are too many to broadcast, all are scored where they lie.
+    """
+
+    def unseen_evidence(part: pa.Array, folds: pa.Array) -> np.ndarray:
+        found = np.zeros(len(part))
+        for fold, dictionaries in enumerate(without_fold):
+            if (inside := folds.to_numpy() == fold).any():
+                found[inside] = dictionaries.evidence(part.filter(inside))
+        return found
+
+    if fits_broadcast(known):
+        texts = texts.join(F.broadcast(known), "doc_id", "left_semi")
+    evidence = map_texts(F.col("text"), unseen_evidence, "double", F.col("fold"))
+    scored = materialize(texts.select(*ROW_KEY, evidence.alias("evidence")))
+    per_text = lookup_join(scored, known, ["doc_id"]).groupBy("text_key", "evidence")
+    return per_text.agg(F.max("label").alias("label")).groupBy("evidence", "label").count()
 
 
 class _Examples(NamedTuple):
