@@ -1,6 +1,7 @@
 """Merging dimensions and appending facts."""
 
 from datetime import date, datetime, time, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from wardstar.plans.loading.rollback import roll_back_load
 from wardstar.plans.loading.star_schema import take_in_star
 from wardstar.plans.loading.transform import transform_star
 from wardstar.sources.inputs import read_input
+from wardstar.sources.table import Table
 
 JULY = date(2020, 7, 1)
 
@@ -160,6 +162,19 @@ def test_mended_results_load_once_and_the_rest_stay_in_quarantine(spark, stocked
     ) == (3, 6)
 
 
+def test_a_stopped_repair_respects_the_loads_that_came_before_its_restart(spark, stocked):
+    days = ("09/01/2020", "10/01/2020")
+    mendable = results(spark, *({"provider_id": " p01", "start_date": day} for day in days))
+    facts.quarantine_rejects(stocked, mendable)
+    with patch.object(Table, "append", side_effect=OSError), pytest.raises(OSError):
+        load_repaired_results(stocked, NOW)
+    facts.load_facts(stocked, results(spark, {"start_date": days[0]}), NOW)
+    highest = stocked.highest_key("encounter_key")
+
+    (recovered,) = load_repaired_results(stocked, NOW).collect()
+    assert recovered.date_key == 20201001 and recovered.encounter_key > highest
+
+
 def test_undoing_a_middle_day_keeps_what_later_days_need(spark, stocked):
     monday, tuesday, wednesday = ({"fetched_at": datetime(2025, 12, day)} for day in (22, 23, 24))
     sent = hospitals(

@@ -48,10 +48,11 @@ def load_repaired_results(warehouse: Warehouse, run_time: datetime) -> DataFrame
     quarantine = facts.quarantine_table(warehouse)
     batch = f"repairs#{quarantine.contents().number}"
     held, is_retried = quarantine.read(), F.col("reason").isin(*RETRIED_REASONS)
-    # The decisions are stored first, so that a restart finishes the same ones.
+    # Once their facts are in, a restart finishes the stored decisions. Until then it decides anew,
+    # since another load may have taken their keys or periods.
     decisions = warehouse.raw("retried_results")
-    if not decisions.has_batch(batch):
-        decisions.replace(_decide(warehouse, held.where(is_retried), run_time), batch)
+    if not warehouse.facts.has_batch(batch):
+        decisions.replace(_decide(warehouse, held.where(is_retried), run_time))
     retried = decisions.read()
     recovered = retried.where("loads")
     count = warehouse.facts.append(warehouse.facts.clustered(recovered), batch)
