@@ -1,6 +1,8 @@
 """Every step that shuffles gives the same rows when its shuffle output is lost and made again."""
 
 from collections import Counter
+from contextlib import nullcontext
+from unittest.mock import patch
 
 import pytest
 
@@ -21,7 +23,8 @@ SHUFFLING = [
 @pytest.mark.parametrize("query", SHUFFLING)
 def test_lost_shuffle_output_changes_no_step(spark, small_data, as_if_large, query):
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    with recorded_writes() as steps:
+    # The steps are run again below, so their intermediate inputs have to outlast the query.
+    with recorded_writes() as steps, patch("wardstar.scratch.scratch_scope", nullcontext):
         steps.append(query(spark, small_data))
     shuffling = [step for step in steps if "Exchange" in physical_plan(step)]
     assert shuffling

@@ -4,7 +4,10 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpora import frame, odd_rows, prose, tuples
+from wardstar.folders import Folder
 from wardstar.llm.substring_dedup import find_repeats, remove_repeats
+from wardstar.llm.tasks import supply_library
+from wardstar.scratch import shared_folder
 
 
 def brute_force(rows, size):
@@ -67,3 +70,12 @@ def test_crowded_seeds_are_sliced_without_losing_a_repeat(spark, as_if_large):
         middle = " ".join(common[chance.choice([0, 0, 15]) : chance.choice([45, 60, 60])])
         rows.append((n, f"{prose(n % 90, 25)} {middle} {prose(-(n % 70), 25)}"))
     assert cleaned(spark, rows, 50, seed_rows=40) == brute_force(rows, 50)
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    supply_library(spark)
+    folder = Folder(spark, shared_folder(spark))
+    before = set(folder.names())
+    repeats = find_repeats(frame(spark, [(n, prose("same", 60)) for n in (1, 2)]))
+    assert len(set(folder.names()) - before) == 1
+    assert tuples(repeats, "doc_id", "start", "end") == {(2, 0, 60): 1}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardstar.llm.arrays import scramble
 from wardstar.llm.tasks import Batches, Columns, map_batches
 from wardstar.operators.joins import lookup_join
-from wardstar.scratch import materialize
+from wardstar.scratch import materialize, materialize_alone
 
 EDGES_PER_TASK = 1_000_000
 
@@ -25,6 +25,10 @@ def label_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
     lowest-ranked root that any task offers it. Ranks are hashes that change with the pass, so
     each pass removes a constant share of the vertices even of a long chain, and usually most.
     """
+    return materialize_alone(edges.sparkSession, lambda: _labels(edges, edges_per_task))
+
+
+def _labels(edges: DataFrame, edges_per_task: int) -> DataFrame:
     moves = []
     while count := (edges := materialize(_simplified(edges))).count():
         ranges = edges.repartitionByRange(math.ceil(count / edges_per_task), "a", "b")
@@ -36,7 +40,7 @@ def label_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) ->
         moves.append(move)
     labels = moves.pop() if moves else edges.toDF("vertex", "root")
     for move in reversed(moves):
-        labels = materialize(_follow(move, "root", labels))
+        labels = _follow(move, "root", materialize(labels))
     return labels
 
 

@@ -32,7 +32,7 @@ from wardstar.llm.tasks import (
 )
 from wardstar.operators.columns import union_all
 from wardstar.operators.joins import lookup_join
-from wardstar.scratch import materialize
+from wardstar.scratch import materialize, materialize_alone
 
 _PLACE = ("seed", "start", "lead", "length")
 
@@ -45,21 +45,15 @@ def find_repeats(
     Words lie between ASCII white space and compare byte for byte. A word is repeated if it is among
     ``min_words`` consecutive ones that a document with a smaller id has too. Repeats within one id
     don't count, and documents without an id take no part. ``anchor_words`` and ``seed_rows``,
-    about the most occurrences of a seed that one task holds, don't change the result.
+    about the most occurrences of a seed that one task holds, don't change the result. Only the
+    result stays in the shared folder, not the anchors and passages that led to it.
     """
     if min(min_words, anchor_words, seed_rows) < 1:
         raise ValueError("windows, anchors and seed groups can't be empty")
-    shape = {"window": min_words, "anchor": min(anchor_words, min_words)}
-    seeds = without_shuffle_files(_shared_seeds(documents, **shape))
-    matches = []
-    while not matches or not seeds.isEmpty():
-        grouped = _with_leaders_first(seeds, seed_rows)
-        extended = without_shuffle_files(
-            map_batches(grouped, partial(_extend_groups, **shape), SEED_COLUMNS)
-        )
-        matches.append(extended.where(F.isnull("seed")))
-        seeds = extended.where(F.isnotnull("seed"))
-    return _maximal(union_all(matches))
+    anchor = min(anchor_words, min_words)
+    return materialize_alone(
+        documents.sparkSession, lambda: _maximal(_matches(documents, min_words, anchor, seed_rows))
+    )
 
 
 def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -77,6 +71,19 @@ def remove_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     return unpack(joined, text=text, n_words=cut["n_words"], n_removed=cut["n_removed"])
 
 
+def _matches(documents: DataFrame, window: int, anchor: int, seed_rows: int) -> DataFrame:
+    """Extend the shared seeds, and the longer ones that mismatches give, until none is left."""
+    extend = partial(_extend_groups, window=window, anchor=anchor)
+    seeds = without_shuffle_files(_shared_seeds(documents, window, anchor))
+    matches = []
+    while not matches or not seeds.isEmpty():
+        grouped = _with_leaders_first(seeds, seed_rows)
+        extended = without_shuffle_files(map_batches(grouped, extend, SEED_COLUMNS))
+        matches.append(extended.where(F.isnull("seed")))
+        seeds = extended.where(F.isnotnull("seed"))
+    return union_all(matches)
+
+
 def _shared_seeds(documents: DataFrame, window: int, anchor: int) -> DataFrame:
     """The occurrences of anchors that several ids have, each with the passage of its windows."""
     texts = keyed_texts(documents).where(F.isnotnull("doc_id"))
