@@ -65,14 +65,23 @@ def join_decisions(
 
     if fits_broadcast(decisions):
         return join(packed, "broadcast")
-    words = decisions.count() // IDS_PER_FILTER_WORD + 1
-    if words > MAX_FILTER_WORDS:
+    if (words := _filter_words(decisions)) > MAX_FILTER_WORDS:
         return join(packed, "shuffle_hash")
     possible, undecided = _split_by_ids(packed, decisions, words)
     joined = join(possible, "shuffle_hash")
     return joined.unionByName(undecided, True) if how in ("left", "left_anti") else joined
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Unshuffled, the rows with a listed id and a few others; all rows if the ids are too many."""
+    words = _filter_words(listed)
+    return rows if words > MAX_FILTER_WORDS else _split_by_ids(rows, listed, words)[0]
+
+
+def _filter_words(listed: DataFrame) -> int:
+    return listed.count() // IDS_PER_FILTER_WORD + 1
+
+
 def _split_by_ids(rows: DataFrame, listed: DataFrame, words: int) -> list[DataFrame]:
     """The rows whose id may be listed, and the others, by a Bloom filter of 64-bit words."""
     hashed = F.xxhash64("doc_id")

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from wardstar.llm.arrays import group_heads, ragged
 from wardstar.llm.compression import spell, train_dictionary, window_lengths
-from wardstar.llm.documents import ROW_KEY, keyed_texts
+from wardstar.llm.documents import ROW_KEY, keyed_texts, possibly_listed
 from wardstar.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
 from wardstar.operators.columns import require_columns, union_all
 from wardstar.operators.joins import lookup_join
-from wardstar.operators.sizing import fits_broadcast
 from wardstar.scratch import materialize, scratch_scope
 from wardstar.session import shuffle_partitions
 
@@ -141,7 +140,7 @@ def _evidence_tallies(
     """The ``count`` of distinct labelled texts by their ``evidence`` and ``label``.
 
     Evidence is made of a passage's bytes and windows, so its values don't grow with the corpus.
-    Texts are never shuffled: if the ids are too many to broadcast, all are scored where they lie.
+    Texts are scored where they lie, and only their evidence is joined with the labels.
     """
 
     def unseen_evidence(part: pa.Array, folds: pa.Array) -> np.ndarray:
@@ -151,10 +150,8 @@ def _evidence_tallies(
                 found[inside] = dictionaries.evidence(part.filter(inside))
         return found
 
-    if fits_broadcast(known):
-        texts = texts.join(F.broadcast(known), "doc_id", "left_semi")
     evidence = map_texts(F.col("text"), unseen_evidence, "double", F.col("fold"))
-    scored = materialize(texts.select(*ROW_KEY, evidence.alias("evidence")))
+    scored = materialize(possibly_listed(texts, known).select(*ROW_KEY, evidence.alias("evidence")))
     per_text = lookup_join(scored, known, ["doc_id"]).groupBy("text_key", "evidence")
     return per_text.agg(F.max("label").alias("label")).groupBy("evidence", "label").count()
 
