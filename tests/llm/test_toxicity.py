@@ -2,11 +2,13 @@ import random
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import frame, odd_rows, prose, tuples
 from tests.support import AS_IF_LARGE, settings
 from wardstar.llm import toxicity
+from wardstar.llm.compression import spell, train_dictionary
 from wardstar.llm.toxicity import best_threshold, train_toxicity_model
 
 # Made-up insults, which only this test's labels make toxic.
@@ -82,6 +84,47 @@ def test_labels_without_a_document_take_no_place_in_the_sample(spark):
     assert set(tuples(trained.drop_toxic(documents), "doc_id")) == {(n,) for n in range(1, 80, 2)}
 
 
+@pytest.mark.parametrize("exact, near", [(300, 0), (200, 200)], ids=["exact", "exact and near"])
+def test_copies_of_a_very_long_text_crowd_out_no_insult(spark, exact, near):
+    rows = [(n, (prose if n % 5 else insulting)(n, 60)) for n in range(400)]
+    # A made-up rant of 10,000 words that no other text has.
+    rant = " ".join(f"r{n}" for n in range(10_000))
+    copies = list(enumerate([rant] * exact + [f"{rant} end{n}" for n in range(near)], 1000))
+    marks = [(n, int(n % 5 == 0)) for n, _ in rows] + [(n, 1) for n, _ in copies]
+    trained = train_toxicity_model(frame(spark, rows + copies), labels(spark, marks))
+    unseen = [(n, (prose if n % 2 else insulting)(n, 60)) for n in range(2000, 2100)]
+    kept = trained.drop_toxic(frame(spark, unseen))
+    assert set(tuples(kept, "doc_id")) == {(n,) for n, _ in unseen if n % 2}
+
+
+def test_exact_copies_do_not_change_the_model(spark):
+    rows = [(n, (prose if n % 5 else insulting)(n, 40)) for n in range(200)]
+    copies = [(n, rows[0][1]) for n in range(1000, 3000, 5)]
+    marks = labels(spark, [(n, int(n % 5 == 0)) for n, _ in rows + copies])
+    plain, copied = (
+        train_toxicity_model(frame(spark, texts), marks, rows_per_class=40)
+        for texts in (rows, rows + copies)
+    )
+    assert copied == plain
+
+
+def test_every_typical_word_is_learnt_however_many_there_are(spark):
+    # Made-up insults, each in three texts of its own.
+    insults = [f"zib{n}" for n in range(5000)]
+    toxic = [f"{word} {word}x{n}" for word in insults for n in range(3)]
+    rows = list(enumerate(toxic + [f"calm{n}" for n in range(len(toxic))]))
+    marks = labels(spark, [(n, int(n < len(toxic))) for n, _ in rows])
+    trained = train_toxicity_model(frame(spark, rows), marks, rows_per_class=len(toxic))
+    cells, _ = spell(pa.array(insults))
+    assert sum(cell.tobytes() in trained.dictionaries.toxic for cell in cells) == len(insults)
+
+
+def test_repeated_passages_crowd_no_word_out_of_a_dictionary():
+    (repeated, _), (rare, _) = spell(pa.array([prose("repeated", 8)])), spell(pa.array(INSULTS))
+    dictionary = train_dictionary([repeated] * 500 + [rare] * 2)
+    assert sum(cell.tobytes() in dictionary for cell in rare) == len(INSULTS)
+
+
 def test_the_threshold_follows_the_weight_of_false_alarms():
     evidence, is_toxic = np.array([0, 0, 2, 3, 5, 9.0]), np.array([0, 1, 1, 0, 1, 1], bool)
     assert best_threshold(evidence, is_toxic, np.ones(6)) == 1

@@ -35,15 +35,18 @@ def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_dictionary(passages: Sequence[np.ndarray]) -> bytes:
-    """A zstandard dictionary with room for every word of some passages of cells."""
+    """A zstandard dictionary that holds every word of some passages of cells."""
     samples = [passage.tobytes() for passage in passages if len(passage)]
     content = b"".join(samples)
-    room = 4 * CELL_BYTES * len(np.unique(np.frombuffer(content, f"V{CELL_BYTES}"))) + 1024
+    cells = np.unique(np.frombuffer(content, f"V{CELL_BYTES}")).tolist()
+    room = 4 * CELL_BYTES * len(cells) + 1024
     # The trainer needs clearly more text than fits; less is its own best dictionary.
     if len(samples) < 16 or len(content) < 4 * room:
         return bytes(CELL_BYTES) + content + bytes(CELL_BYTES)
     trained = zstandard.train_dictionary(room, samples, k=2 * CELL_BYTES, d=8, split_point=1.0)
-    return trained.as_bytes() + bytes(CELL_BYTES)
+    learnt = trained.as_bytes()
+    # The trainer gives up after a stretch of passages with nothing new, such as near copies.
+    return learnt + b"".join(cell for cell in cells if cell not in learnt) + bytes(CELL_BYTES)
 
 
 def window_lengths(texts: pa.Array, dictionaries: Sequence[bytes]) -> tuple[np.ndarray, list]:

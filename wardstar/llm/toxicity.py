@@ -3,12 +3,14 @@
 Two zstandard dictionaries are trained on a bounded sample of labelled documents. A dictionary
 trainer keeps what is frequent, and toxic text is mostly ordinary words. So each dictionary is
 trained on its class's documents reduced to the words typical of that class, and both end with the
-same common words. The threshold is calibrated on all labelled documents. Scoring reads only the
-text, and shuffles nothing.
+same common words. Every word of the sample is tested, and copies of a text count once. The
+threshold is calibrated on all labelled documents. Scoring reads only the text, and shuffles
+nothing.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from wardstar.llm.arrays import group_heads, ragged
 from wardstar.llm.compression import spell, train_dictionary, window_lengths
 from wardstar.llm.documents import ROW_KEY, keyed_texts, possibly_listed
-from wardstar.llm.tasks import Batches, Columns, map_batches, map_texts, text_slices
+from wardstar.llm.tasks import Batches, Columns, map_batches, map_texts, runs, text_slices
 from wardstar.operators.columns import require_columns, union_all
 from wardstar.operators.joins import lookup_join
 from wardstar.scratch import materialize, scratch_scope
@@ -32,7 +34,6 @@ PASSAGE_WINDOWS = 64
 
 FOLDS = 3
 COMMON_WORDS = 256
-CANDIDATE_WORDS = 4096
 # A typical word is this many times likelier in its own class than in the other.
 MIN_ODDS = 16
 # The log-likelihood ratio that it needs, by label. Toxic examples are scarce, so they need less.
@@ -83,12 +84,12 @@ class ToxicityModel(NamedTuple):
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame, cutoff: float = 0.7, rows_per_class: int = 6_000
 ) -> ToxicityModel:
-    """Train on at most ``rows_per_class`` ids of each value of ``labels.toxic``, chosen by hash.
+    """Train on at most ``rows_per_class`` distinct texts of each class, chosen by hash.
 
-    Null ids and labels are ignored, as are labels without a document, and an id with both labels
-    is toxic. The threshold gives the best F1 on all distinct labelled texts, sampled or not, each
-    scored by dictionaries trained without it. Without examples of both classes nothing is learnt,
-    and every text scores 0.
+    Null ids and labels are ignored, as are labels without a document, and a text with both values
+    of ``labels.toxic`` is toxic. The threshold gives the best F1 on all distinct labelled texts,
+    sampled or not, each scored by dictionaries trained without it. Without examples of both classes
+    nothing is learnt, and every text scores 0.
     """
     # Copies of a text share a fold, so none is scored by dictionaries that have seen it.
     texts = keyed_texts(documents).withColumn("fold", F.pmod("text_key", F.lit(FOLDS)).cast("int"))
@@ -123,15 +124,17 @@ def _labelled_ids(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _sample(texts: DataFrame, known: DataFrame, rows_per_class: int) -> DataFrame:
-    """One text, with its ``label`` and ``fold``, for each sampled id."""
+    """Each sampled text once, with its ``label`` and ``fold``. Copies share one place."""
+    labelled = lookup_join(texts.select(*ROW_KEY), known, ["doc_id"]).groupBy("text_key")
+    once = materialize(labelled.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    by_hash = F.xxhash64("doc_id"), "text_key"
     chosen = union_all(
-        known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
+        once.where(F.col("label") == label).orderBy(*by_hash).limit(rows_per_class)
         for label in (0, 1)
     )
-    joined = texts.join(F.broadcast(chosen), "doc_id")
-    one_each = joined.groupBy("doc_id", "label").agg(F.max(F.struct("text", "fold")).alias("one"))
-    sample = one_each.select("doc_id", "label", "one.*")
-    return materialize(sample.repartition(shuffle_partitions(texts.sparkSession), "doc_id"))
+    joined = texts.join(F.broadcast(chosen), list(ROW_KEY))
+    spread = joined.repartition(shuffle_partitions(texts.sparkSession), "text_key")
+    return materialize(spread.dropDuplicates(["text_key"]))
 
 
 def _evidence_tallies(
@@ -157,107 +160,112 @@ def _evidence_tallies(
 
 
 class _Examples(NamedTuple):
-    """Which sampled documents hold which candidate words. No text leaves the executors."""
+    """Which sampled texts hold the typical words of each side. No text leaves the executors.
 
-    labels: np.ndarray
-    folds: np.ndarray
-    documents: np.ndarray
-    words: np.ndarray
-    cells: np.ndarray
+    Side ``2 * fold + label`` is the texts of one class outside one fold. Fold ``FOLDS`` is empty.
+    """
+
+    typical: pa.Table
     common_cells: np.ndarray
 
     @classmethod
     def of(cls, sample: DataFrame) -> "_Examples":
-        cells, common_cells = _vocabulary(sample)
-        held = map_texts(F.col("text"), partial(_words_held, checksums=cells[:, 1]), "array<int>")
-        rows = sample.select("doc_id", "label", "fold", held.alias("words")).toArrow()
-        rows = rows.sort_by("doc_id")
-        lists = rows["words"].combine_chunks()
-        pairs = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-        return cls(rows["label"].to_numpy(), rows["fold"].to_numpy(), *pairs, cells, common_cells)
-
-    def train(self, without_fold: int | None = None) -> Dictionaries:
-        used = self.folds != without_fold
-        contents = []
-        for label in (0, 1):
-            own, other = used & (self.labels == label), used & (self.labels != label)
-            typical = self._typical_words(own, other, MIN_SIGNIFICANCE[label])
-            kept = own[self.documents] & np.isin(self.words, typical)
-            breaks = np.flatnonzero(np.diff(self.documents[kept])) + 1
-            passages = np.split(self.cells[self.words[kept]], breaks)
-            contents.append(train_dictionary(passages) + self.common_cells.tobytes())
-        return Dictionaries(*contents)
-
-    def _typical_words(self, own: np.ndarray, other: np.ndarray, least: float) -> list[int]:
-        """Significant words, best first, as long as they explain documents that others don't.
-
-        That leaves out the chance words of a document that has many near copies.
-        """
-        if not own.any() or not other.any():
-            return []
-        inside, outside = (
-            np.bincount(self.words, side[self.documents], len(self.cells)) for side in (own, other)
+        rows = sample.select("text_key", "label", "fold").toArrow().sort_by("text_key")
+        keys, labels, folds = (values.to_numpy() for values in rows.columns)
+        sides = np.array(
+            [(folds != out) & (labels == label) for out, label in product(range(FOLDS + 1), (0, 1))]
         )
-        surprise = inside * np.log1p(other.sum() / own.sum())
-        fits = (inside * other.sum() >= MIN_ODDS * outside * own.sum()) & (surprise >= least)
-        by_word = np.argsort(self.words, kind="stable")
-        bounds = np.searchsorted(self.words[by_word], np.arange(len(self.cells) + 1))
-        novelty, chosen = own.astype(float), []
-        for word in sorted(np.flatnonzero(fits), key=lambda w: -inside[w] / (outside[w] + 1)):
-            holders = self.documents[by_word[bounds[word] : bounds[word + 1]]]
-            if novelty[holders].sum() >= MIN_NOVELTY + outside[word]:
-                novelty[holders] /= 2
-                chosen.append(word)
-        return chosen
-
-
-def _vocabulary(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of the words that may be typical of a class, and those of the commonest words."""
-    counts = map_batches(
-        sample, _count_words, "stem long, checksum long, label int, fold int, documents long"
+        words = _vocabulary(sample, keys)
+        ordinary = F.col("counts")[2 * FOLDS]
+        common = words.where(ordinary > 0).orderBy(ordinary.desc(), "checksum").limit(COMMON_WORDS)
+        common_cells = np.array(common.select("stem", "checksum").collect(), np.int64)
+        return cls(_typical_words(words, sides).toArrow().sort_by("checksum"), common_cells)
+
+    def train(self, without_fold: int = FOLDS) -> Dictionaries:
+        trained = (train_dictionary(self._passages(2 * without_fold + label)) for label in (0, 1))
+        return Dictionaries(*(content + self.common_cells.tobytes() for content in trained))
+
+    def _passages(self, side: int) -> list[np.ndarray]:
+        """The texts of a side, each reduced to the cells of its typical words."""
+        words = self.typical.filter(self.typical["side"].to_numpy() == side)
+        cells = np.column_stack([words[half].to_numpy() for half in ("stem", "checksum")])
+        lists = words["holders"].combine_chunks()
+        holders, held = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+        by_text = np.argsort(holders, kind="stable")
+        return np.split(cells[held[by_text]], np.flatnonzero(np.diff(holders[by_text])) + 1)
+
+
+def _vocabulary(sample: DataFrame, keys: np.ndarray) -> DataFrame:
+    """Every word, its ``holders`` as places in sorted ``keys``, and their ``counts`` by side."""
+    found = map_batches(
+        sample,
+        partial(_list_holders, keys=keys),
+        "stem long, checksum long, label int, fold int, holders array<int>",
     )
 
-    def holders(label: int) -> Column:
-        """A word's documents with this label: without each fold in turn, and last in all."""
-        counted = ((F.col("label") == label) & (F.col("fold") != out) for out in range(FOLDS + 1))
-        return F.array(*(F.sum(F.when(rows, F.col("documents")).otherwise(0)) for rows in counted))
+    def count(out: int, label: int) -> Column:
+        counted = (F.col("fold") != out) & (F.col("label") == label)
+        return F.sum(F.when(counted, F.size("holders")).otherwise(0))
 
-    totals = counts.groupBy("stem", "checksum").agg(
-        holders(0).alias("ordinary"), holders(1).alias("toxic")
-    )
-    totals = materialize(totals.where(F.col("ordinary")[FOLDS] + F.col("toxic")[FOLDS] > 1))
+    counts = F.array(*(count(*side) for side in product(range(FOLDS + 1), (0, 1)))).alias("counts")
+    holders = F.flatten(F.collect_list("holders")).alias("holders")
+    return materialize(found.groupBy("stem", "checksum").agg(counts, holders))
+
+
+def _typical_words(words: DataFrame, sides: np.ndarray) -> DataFrame:
+    """For each ``side``, the words that have the odds, the significance and the novelty."""
 
-    def best(merit: Column, size: int) -> np.ndarray:
-        ranked = totals.where(merit > 0).orderBy(merit.desc(), "checksum")
-        return np.array(ranked.select("stem", "checksum").take(size), np.int64).reshape(-1, 2)
+    def judged(side: int) -> Column:
+        own, other = int(sides[side].sum()), int(sides[side ^ 1].sum())
+        inside, outside = F.col("counts")[side], F.col("counts")[side ^ 1]
+        surprise = inside * float(np.log1p(other / max(own, 1)))
+        likelier = inside * other >= MIN_ODDS * outside * own
+        fits = likelier & (surprise >= MIN_SIGNIFICANCE[side % 2])
+        figures = {"side": F.lit(side), "inside": inside, "outside": outside, "fits": fits}
+        return F.struct(*(value.alias(name) for name, value in figures.items()))
 
-    leanings = (
-        F.array_max(F.zip_with(own, other, lambda inside, outside: inside / (outside + 1)))
-        for own, other in (("toxic", "ordinary"), ("ordinary", "toxic"))
+    by_side = words.select("*", F.inline(F.array(*map(judged, range(len(sides))))))
+    # A text adds at most 1 to a word's novelty, so a word in fewer texts can't have enough.
+    fitting = by_side.where(F.col("fits") & (F.col("inside") >= MIN_NOVELTY + F.col("outside")))
+    ranked = fitting.repartition("side").sortWithinPartitions(
+        "side", (F.col("inside") / (F.col("outside") + 1)).desc(), "checksum"
     )
-    candidates = np.vstack([best(leaning, CANDIDATE_WORDS) for leaning in leanings])
-    in_order = np.unique(candidates[:, 1], return_index=True)[1]
-    return candidates[in_order], best(F.col("ordinary")[FOLDS], COMMON_WORDS)
+    schema = "side int, stem long, checksum long, holders array<int>"
+    return map_batches(ranked, partial(_novel_words, sides=sides), schema)
 
 
-def _count_words(batches: Batches) -> Iterator[Columns]:
+def _list_holders(batches: Batches, keys: np.ndarray) -> Iterator[Columns]:
     for batch in batches:
         for part in text_slices(batch["text"], 2**22):
             cells, words = spell(batch["text"][part])
             found = pa.table([*cells.T, ragged(words)[0]], names=["stem", "checksum", "row"])
             once = found.group_by(found.column_names, use_threads=False).aggregate([])
+            places = pa.array(np.searchsorted(keys, batch["text_key"][part].to_numpy()), pa.int32())
+            once = once.append_column("place", places.take(once["row"]))
             for name in ("label", "fold"):
                 once = once.append_column(name, batch[name][part].take(once["row"]))
-            keys = ["stem", "checksum", "label", "fold"]
-            counted = once.group_by(keys, use_threads=False).aggregate([("row", "count")])
-            for piece in counted.to_batches(2**16):
-                yield {"documents": piece["row_count"], **{key: piece[key] for key in keys}}
-
-
-def _words_held(texts: pa.Array, checksums: np.ndarray) -> pa.Array:
-    """For each text, the places in sorted ``checksums`` of the words that it holds."""
-    cells, words = spell(texts)
-    wanted = np.isin(cells[:, 1], checksums)
-    pairs = np.unique(ragged(words)[0][wanted] << 32 | np.searchsorted(checksums, cells[wanted, 1]))
-    bounds = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(bounds, pairs.astype(np.int32))
+            names = ["stem", "checksum", "label", "fold"]
+            listed = once.group_by(names, use_threads=False).aggregate([("place", "list")])
+            for piece in listed.to_batches(2**16):
+                yield {"holders": piece["place_list"], **{name: piece[name] for name in names}}
+
+
+def _novel_words(batches: Batches, sides: np.ndarray) -> Iterator[Columns]:
+    """Of each side's words, best first, those that explain texts which the earlier ones don't.
+
+    That leaves out the chance words of a text that has many near copies. Each chosen word uses up
+    novelty, so the size of the sample bounds their number, however many words it has.
+    """
+    novelty = sides.astype(float)
+    for side, words in runs(batches, "side"):
+        chosen, holders = [], []
+        for row, (texts, outside) in enumerate(zip(words["holders"], words["outside"].to_numpy())):
+            places = texts.values.to_numpy()
+            own = np.sort(places[sides[side, places]])
+            if novelty[side, own].sum() >= MIN_NOVELTY + outside:
+                novelty[side, own] /= 2
+                chosen.append(row)
+                holders.append(own)
+        if chosen:
+            kept = {name: words[name].take(chosen) for name in ("side", "stem", "checksum")}
+            yield {"holders": holders, **kept}
