@@ -1,11 +1,15 @@
 """Choices that depend on how large a DataFrame is, made without running a job."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 # Below about this much input per core, a file scan can't keep all cores busy.
 _BYTES_PER_CORE = 2**20
 # The least compressed input that is worth a parsing task of its own.
 _BYTES_PER_TASK = 2**18
+# About 350,000 facts as Parquet. Even with a group for each, they fit a small hash table.
+GROUPED_BYTES_PER_TASK = 2**22
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -22,6 +26,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def grouping_tasks(*tables: DataFrame) -> int | None:
+    """The tasks for a grouping that keeps most rows of ``tables``, so that none grows with them.
+
+    The number follows the size of what is scanned, in whole waves over the cores. It is ``None``,
+    which leaves it to Spark, if one wave is enough or the size is unknown.
+    """
+    spark = tables[0].sparkSession
+    scans = (rows._jdf.queryExecution().optimizedPlan().collectLeaves() for rows in tables)
+    sizes = (
+        int(str(each.apply(n).stats().sizeInBytes())) for each in scans for n in range(each.size())
+    )
+    known = sum(size for size in sizes if size < spark._jconf.defaultSizeInBytes())
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(known / (cores * GROUPED_BYTES_PER_TASK))
+    return waves * cores if waves > 1 else None
+
+
 def spread_for_parsing(rows: DataFrame, unique_key: str) -> DataFrame:
     """Spread documents that arrive in a few small files over the idle cores.
 

@@ -2,28 +2,27 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstar.folders import Folder
-from wardstar.operators.columns import literal_rows, union_all
+from wardstar.functions.dates import month_number
+from wardstar.operators.columns import union_all
 from wardstar.plans.loading.daily import DailyRun, RetryPolicy, run_daily_refresh
 from wardstar.plans.reports.exports import export_dashboard_import
 from wardstar.plans.reports.views import KPI_VIEWS
 from wardstar.plans.star import Star
-from wardstar.schemas import TEXT, schema_of
 from wardstar.scratch import materialize
+from wardstar.session import run_concurrently
 from wardstar.sources.warehouse import Warehouse
 
-_KEYS = {
-    "dim_hospital": "provider_id",
-    "dim_date": "date_key",
-    "vw_readmission_rate": "hospital_name state region year month_name",
-    "vw_avg_los": "hospital_name state hospital_type measure_name year quarter",
-    "vw_cauti_index": "hospital_name state region year month_name",
-    "vw_encounter_volume": "hospital_name state region hospital_type year month",
-}
+_DIMENSION_KEYS = {"dim_hospital": "provider_id", "dim_date": "date_key"}
+_DATASETS = (*_DIMENSION_KEYS, *KPI_VIEWS)
+
+_MONTHS = "January,February,March,April,May,June,July,August,September,October,November,December"
+_PERIODS_PER_MASK = 64
 
 
 def refresh_dashboard_import(
@@ -44,44 +43,62 @@ def refresh_dashboard_import(
         for table in warehouse.star_tables.values():
             table.create()
         retry.run(export_dashboard_import, Star.of(warehouse), destination)
-    before = materialize(_published_keys(spark, destination, "before"))
+    copies = [partial(materialize, _published_keys(spark, destination, name)) for name in _DATASETS]
+    before = run_concurrently(spark, copies)
     run = run_daily_refresh(warehouse, locations, run_time, retry, **daily_options)
     retry.run(export_dashboard_import, Star.of(warehouse), destination)
-    return run, _changes(before.union(_published_keys(spark, destination, "after")))
+    after = [_published_keys(spark, destination, name) for name in _DATASETS]
+    return run, union_all(map(_changes, _DATASETS, before, after))
+
 
+def _published_keys(spark: SparkSession, destination: str, name: str) -> DataFrame:
+    """Each row's ``cases`` and its key, of which ``period`` is the month's or quarter's number."""
+    if view := KPI_VIEWS.get(name):
+        series = [*view.hospital_columns, *(["measure_name"] if view.by_measure else [])]
+        month = month_number(F.col("year"), F.find_in_set("month_name", F.lit(_MONTHS)))
+        period = month if view.is_monthly else F.col("year") * 4 + F.col("quarter") - 1
+        cases = F.col(view.cases_column)
+    else:
+        series, period, cases = [_DIMENSION_KEYS[name]], F.lit(0), F.lit(None)
+    rows = spark.read.parquet(f"{destination}/{name}")
+    return rows.select(*series, period.alias("period"), cases.cast("long").alias("cases"))
 
-def _published_keys(spark: SparkSession, destination: str, moment: str) -> DataFrame:
-    def keys_of(name: str) -> DataFrame:
-        cases = F.col(KPI_VIEWS[name].cases_column) if name in KPI_VIEWS else F.lit(None)
-        return spark.read.parquet(f"{destination}/{name}").select(
-            F.lit(name).alias("dataset"),
-            F.lit(moment).alias("moment"),
-            F.array(*(F.col(part).cast("string") for part in _KEYS[name].split())).alias("key"),
-            cases.cast("long").alias("cases"),
-        )
 
-    return union_all(map(keys_of, _KEYS))
+def _period_masks(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The keys of two publications side by side, without loss, in far fewer rows.
 
+    Keys that differ only in their period share a row, whose masks have a bit for each of them.
+    """
+    span = F.expr(f"period DIV {_PERIODS_PER_MASK}").alias("span")
+    bit = F.expr(f"shiftleft(1L, period % {_PERIODS_PER_MASK})")
 
-def _changes(published: DataFrame) -> DataFrame:
     def figures(moment: str) -> list[Column]:
         then = F.col("moment") == moment
-        cases = F.sum(F.when(then, F.col("cases")))
-        return [F.count_if(then).alias(f"rows_{moment}"), cases.alias(f"cases_{moment}")]
+        return [
+            F.bit_or(F.when(then, bit).otherwise(0)).alias(f"periods_{moment}"),
+            F.count_if(then).alias(f"rows_{moment}"),
+            F.sum(F.when(then, F.col("cases"))).alias(f"cases_{moment}"),
+        ]
+
+    return (
+        before.withColumn("moment", F.lit("before"))
+        .union(after.withColumn("moment", F.lit("after")))
+        .groupBy(*before.drop("period", "cases").columns, span)
+        .agg(*figures("before"), *figures("after"))
+    )
 
+
+def _changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     def rows_only_in(own: str, other: str) -> Column:
-        return F.sum(F.when(F.col(other) == 0, F.col(own)).otherwise(0))
+        # A view has one row for each bit. A dimension's key may repeat, but has only one period.
+        periods = F.bit_count(F.expr(f"periods_{own} & ~periods_{other}"))
+        rows = F.when(F.col(f"rows_{other}") == 0, F.col(f"rows_{own}")).otherwise(periods)
+        return F.zeroifnull(F.sum(rows))
 
-    # A row of neither moment keeps an empty dataset in the report.
-    names = literal_rows(published.sparkSession, list(zip(_KEYS)), schema_of(dataset=TEXT))
-    keys = published.unionByName(names, allowMissingColumns=True).groupBy("dataset", "key")
-    return (
-        keys.agg(*figures("before"), *figures("after"))
-        .groupBy("dataset")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("rows_before", "rows_after")),
-            rows_only_in("rows_after", "rows_before").alias("keys_added"),
-            rows_only_in("rows_before", "rows_after").alias("keys_dropped"),
-            *(F.sum(name).alias(name) for name in ("cases_before", "cases_after")),
-        )
+    return _period_masks(before, after).select(
+        F.lit(name).alias("dataset"),
+        *(F.zeroifnull(F.sum(rows)).alias(rows) for rows in ("rows_before", "rows_after")),
+        rows_only_in("after", "before").alias("keys_added"),
+        rows_only_in("before", "after").alias("keys_dropped"),
+        *(F.sum(cases).alias(cases) for cases in ("cases_before", "cases_after")),
     )

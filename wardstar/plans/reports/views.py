@@ -1,146 +1,174 @@
 """The four KPI views that SQL clients and the dashboard import read.
 
-They are written in SQL because the catalog stores views as text. Each reduces the facts per
-hospital before it joins the hospital dimension, so a hospital that reports most of the facts
-can't overload that join. They group by hospital name, so namesakes share rows.
+They are written in SQL because the catalog stores views as text. They group by hospital name, so
+namesakes share rows. A view has nearly as many rows as there are facts, so adding up ahead of the
+shuffle would fill a task's memory and save little. The facts are therefore shuffled once, without
+any text, and added up where they meet their hospital. Only the rows of namesakes move again.
 """
 
-import re
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstar.functions.clinical import INFECTION, READMISSION
 from wardstar.operators.columns import union_all
-from wardstar.operators.totals import totals_of
+from wardstar.operators.sizing import grouping_tasks
 from wardstar.plans.star import Star
-from wardstar.scratch import materialize
 from wardstar.sources.warehouse import Warehouse
 
+# The column that tells the parts of a split view apart.
+SPLIT_COLUMN = "split_value"
 
-@dataclass(frozen=True)
-class KpiView:
-    """A view's SQL, with placeholders for its tables, and its two main columns."""
-
-    sql: str
-    kpi_column: str
-    cases_column: str = "total_cases"
-
-
-_READMISSION_RATE = """
-WITH hospital_months AS (
-    SELECT /*+ BROADCAST(calendar) */
-           hospital_key, year, month_name, quarter,
-           sum(readmission_rate) AS rate_sum, count(readmission_rate) AS rate_count,
-           sum(sample_size) AS cases
-    FROM {facts}
-    JOIN {measures} USING (diagnosis_key)
-    JOIN {dates} AS calendar USING (date_key)
-    WHERE category = 'Readmission'
-    GROUP BY ALL
-)
-SELECT {split_by} hospital_name, state, region, year, month_name, quarter,
-       try_divide(sum(rate_sum), sum(rate_count)) AS avg_readmission_rate,
-       sum(cases) AS total_cases,
-       count(*) AS hospital_count
-FROM hospital_months JOIN {hospitals} USING (hospital_key)
-GROUP BY ALL
-"""
-
-_AVG_LOS = """
-WITH hospital_quarters AS (
-    SELECT /*+ BROADCAST(calendar) */
-           hospital_key, diagnosis_key, year, quarter,
-           sum(avg_los_days) AS stay_sum, count(avg_los_days) AS stay_count,
-           sum(sample_size) AS cases
-    FROM {facts} JOIN {dates} AS calendar USING (date_key)
+# A busy hospital's facts are dealt out by quarter, a piece for about every 10,000, so that no view
+# row spans two pieces. The probe for them decides only how work is spread. It picks facts by their
+# key, so that both sides of a join and every retried task agree on the pieces. The merge join
+# leaves each hospital's rows together, which keeps exported files small.
+_VIEW = """
+WITH busy AS (
+    SELECT hospital_key, least(count(*) DIV 100, 64) AS pieces
+    FROM {{facts}}
+    WHERE pmod(xxhash64(encounter_key), 100) = 0 AND hospital_key IS NOT NULL
+    GROUP BY hospital_key
+    HAVING pieces > 1
+),
+periods AS (
+    SELECT date_key, year * 10000 + ({first_month}) * 100 + 1 AS first_day,
+           year * 4 + quarter AS quarter_number
+    FROM {{dates}}
+),
+dealt_facts AS (
+    SELECT /*+ BROADCAST(periods, busy), REPARTITION({tasks} hospital_key, piece) */
+           hospital_key, coalesce(quarter_number % pieces, 0) AS piece,
+           first_day AS date_key, diagnosis_key,
+           score, sample_size, readmission_rate, avg_los_days, cauti_index, encounter_volume
+    FROM {{facts}}
+    {of_category}
+    JOIN periods USING (date_key)
+    LEFT JOIN busy USING (hospital_key)
+),
+named AS (
+    SELECT *, count(*) OVER (PARTITION BY {hospital_columns}) > 1 AS has_namesake
+    FROM (SELECT {split} * FROM {{hospitals}})
+),
+hospital_pieces AS (
+    SELECT /*+ BROADCAST(busy) */
+           hospital_key, {hospital_columns}, has_namesake,
+           explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
+    FROM named LEFT JOIN busy USING (hospital_key)
+),
+hospital_periods AS (
+    SELECT hospital_key, piece, date_key, {measure_column} {figures}
+    FROM dealt_facts {with_measure}
     GROUP BY ALL
 )
-SELECT {split_by} hospital_name, state, hospital_type, measure_name, year, quarter,
-       try_divide(sum(stay_sum), sum(stay_count)) AS avg_length_of_stay,
-       sum(cases) AS total_cases
-FROM hospital_quarters
-JOIN {hospitals} USING (hospital_key)
-JOIN {measures} USING (diagnosis_key)
+SELECT /*+ BROADCAST(calendar), MERGE(hospital_pieces) */
+       {hospital_columns}, {measure_column} {period_columns}, {figure_names}
+FROM hospital_periods
+JOIN {{dates}} AS calendar USING (date_key)
+JOIN hospital_pieces USING (hospital_key, piece)
+WHERE NOT has_namesake
+UNION ALL
+SELECT /*+ BROADCAST(calendar), SHUFFLE_HASH(hospital_pieces) */
+       {hospital_columns}, {measure_column} {period_columns}, {figures}
+FROM dealt_facts {with_measure}
+JOIN {{dates}} AS calendar USING (date_key)
+JOIN hospital_pieces USING (hospital_key, piece)
+WHERE has_namesake
 GROUP BY ALL
 """
 
-# Patient days cover every infection measure, while the index covers only catheter infections.
-_CAUTI_INDEX = """
-WITH hospital_months AS (
-    SELECT /*+ BROADCAST(calendar) */
-           hospital_key, year, month_name,
-           sum(cauti_index) AS index_sum, count(cauti_index) AS index_count,
-           sum(sample_size) AS patient_days
-    FROM {facts}
-    JOIN {measures} USING (diagnosis_key)
-    JOIN {dates} AS calendar USING (date_key)
-    WHERE category = 'Infection'
-    GROUP BY ALL
-)
-SELECT {split_by} hospital_name, state, region, year, month_name,
-       try_divide(sum(index_sum), sum(index_count)) AS avg_cauti_index,
-       sum(patient_days) AS total_patient_days
-FROM hospital_months JOIN {hospitals} USING (hospital_key)
-GROUP BY ALL
-"""
 
-_ENCOUNTER_VOLUME = """
-WITH hospital_months AS (
-    SELECT /*+ BROADCAST(calendar) */
-           hospital_key, year, month, month_name, quarter,
-           sum(encounter_volume) AS encounters, sum(sample_size) AS cases,
-           sum(score) AS score_sum, count(score) AS score_count
-    FROM {facts} JOIN {dates} AS calendar USING (date_key)
-    GROUP BY ALL
-)
-SELECT {split_by} hospital_name, state, region, hospital_type, year, month, month_name, quarter,
-       sum(encounters) AS total_encounters,
-       sum(cases) AS total_cases,
-       try_divide(sum(score_sum), sum(score_count)) AS avg_quality_score
-FROM hospital_months JOIN {hospitals} USING (hospital_key)
-GROUP BY ALL
-"""
-
-KPI_VIEWS = {
-    "vw_readmission_rate": KpiView(_READMISSION_RATE, "avg_readmission_rate"),
-    "vw_avg_los": KpiView(_AVG_LOS, "avg_length_of_stay"),
-    "vw_cauti_index": KpiView(_CAUTI_INDEX, "avg_cauti_index", "total_patient_days"),
-    "vw_encounter_volume": KpiView(_ENCOUNTER_VOLUME, "avg_quality_score"),
-}
+@dataclass(frozen=True)
+class KpiView:
+    """What a view groups by and what it computes.
 
-# The column that tells the parts of a split view apart.
-SPLIT_COLUMN = "split_value"
+    Attributes:
+        figures: SQL aggregates over facts, by the names of their columns.
+        category: The only category of measures that counts, if there is one.
+        by_measure: Whether each measure name has rows of its own.
+    """
 
-_MEASURED = "score sample_size readmission_rate avg_los_days cauti_index encounter_volume".split()
+    hospital_columns: Sequence[str]
+    period_columns: Sequence[str]
+    figures: Mapping[str, str]
+    kpi_column: str
+    cases_column: str = "total_cases"
+    category: str | None = None
+    by_measure: bool = False
+
+    @property
+    def is_monthly(self) -> bool:
+        return "month_name" in self.period_columns
+
+    def sql(self, tasks: int | None = None, split_by: str | None = None) -> str:
+        """The view's query, with placeholders for its tables."""
+        measures = f"(SELECT diagnosis_key FROM {{measures}} WHERE category = '{self.category}')"
+        leading = [SPLIT_COLUMN] if split_by else []
+        return _VIEW.format(
+            tasks=f"{tasks}," if tasks else "",
+            split=f"`{split_by}` AS {SPLIT_COLUMN}," if split_by else "",
+            hospital_columns=", ".join([*leading, *self.hospital_columns]),
+            period_columns=", ".join(self.period_columns),
+            first_month="month" if self.is_monthly else "quarter * 3 - 2",
+            of_category=f"JOIN {measures} USING (diagnosis_key)" if self.category else "",
+            with_measure="JOIN {measures} USING (diagnosis_key)" if self.by_measure else "",
+            measure_column="measure_name," if self.by_measure else "",
+            figures=", ".join(f"{figure} AS {name}" for name, figure in self.figures.items()),
+            figure_names=", ".join(self.figures),
+        )
 
 
-def kpi_view(star: Star, name: str) -> DataFrame:
-    """The rows of one view over any star."""
-    return _run(KPI_VIEWS[name].sql, star)
+KPI_VIEWS = {
+    "vw_readmission_rate": KpiView(
+        ("hospital_name", "state", "region"),
+        ("year", "month_name", "quarter"),
+        {
+            "avg_readmission_rate": "avg(readmission_rate)",
+            "total_cases": "sum(sample_size)",
+            "hospital_count": "count(DISTINCT hospital_key)",
+        },
+        kpi_column="avg_readmission_rate",
+        category=READMISSION,
+    ),
+    "vw_avg_los": KpiView(
+        ("hospital_name", "state", "hospital_type"),
+        ("year", "quarter"),
+        {"avg_length_of_stay": "avg(avg_los_days)", "total_cases": "sum(sample_size)"},
+        kpi_column="avg_length_of_stay",
+        by_measure=True,
+    ),
+    # Patient days cover every infection measure, while the index covers only catheter infections.
+    "vw_cauti_index": KpiView(
+        ("hospital_name", "state", "region"),
+        ("year", "month_name"),
+        {"avg_cauti_index": "avg(cauti_index)", "total_patient_days": "sum(sample_size)"},
+        kpi_column="avg_cauti_index",
+        cases_column="total_patient_days",
+        category=INFECTION,
+    ),
+    "vw_encounter_volume": KpiView(
+        ("hospital_name", "state", "region", "hospital_type"),
+        ("year", "month", "month_name", "quarter"),
+        {
+            "total_encounters": "sum(encounter_volume)",
+            "total_cases": "sum(sample_size)",
+            "avg_quality_score": "avg(score)",
+        },
+        kpi_column="avg_quality_score",
+    ),
+}
 
 
-def all_kpi_views(star: Star, split_by: str | None = None) -> dict[str, DataFrame]:
-    """The rows of all four views from one pass over the facts.
+def kpi_view(star: Star, name: str, split_by: str | None = None) -> DataFrame:
+    """The rows of one view over any star.
 
-    That pass leaves sums and counts per hospital, measure and month, and the views add those up in
-    place of facts. With ``split_by``, a hospital column, they are computed for each of its values
-    apart, and that value leads each row as ``SPLIT_COLUMN``.
+    With ``split_by``, a hospital column, they are computed for each of its values apart, and that
+    value leads each row as ``SPLIT_COLUMN``.
     """
-    months = star.dated().deriving(date_key=F.col("year") * 10_000 + F.col("month") * 100 + 1)
-    totals = totals_of(months.facts, ["hospital_key", "diagnosis_key", "date_key"], _MEASURED)
-    totals = totals.withColumnsRenamed({f"{name}_sum": name for name in _MEASURED})
-    reduced = replace(star, facts=materialize(totals))
-    return {
-        name: _run(re.sub(r"\bcount\((\w+)\)", r"sum(\1_count)", view.sql), reduced, split_by)
-        for name, view in KPI_VIEWS.items()
-    }
-
-
-def _run(sql: str, star: Star, split_by: str | None = None) -> DataFrame:
-    split = f"`{split_by}` AS {SPLIT_COLUMN}," if split_by else ""
     return star.spark.sql(
-        sql.replace("{split_by}", split),
+        KPI_VIEWS[name].sql(grouping_tasks(star.facts, star.hospitals), split_by),
         facts=star.facts,
         hospitals=star.hospitals,
         measures=star.measures,
@@ -148,10 +176,16 @@ def _run(sql: str, star: Star, split_by: str | None = None) -> DataFrame:
     )
 
 
+def all_kpi_views(star: Star, split_by: str | None = None) -> dict[str, DataFrame]:
+    """The rows of all four views. Each reads only its own columns of the facts."""
+    return {name: kpi_view(star, name, split_by) for name in KPI_VIEWS}
+
+
 def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
     """Create or replace the views in the catalog. Returns their qualified names.
 
-    The views hold no data and follow later loads. No file is written or changed.
+    The views hold no data and follow later loads. No file is written or changed. Their number of
+    tasks is fitted to the tables' present size.
     """
     warehouse.create_namespaces()
     tables = {
@@ -164,8 +198,9 @@ def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
         table.register()
     table_names = {role: table.catalog_name for role, table in tables.items()}
     view_names = {name: warehouse.analytics(name).catalog_name for name in KPI_VIEWS}
+    tasks = grouping_tasks(*map(warehouse.spark.table, table_names.values()))
     for name, view in KPI_VIEWS.items():
-        query = view.sql.format(split_by="", **table_names)
+        query = view.sql(tasks).format(**table_names)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_names[name]} AS {query}")
     return view_names
 
