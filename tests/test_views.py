@@ -51,3 +51,11 @@ def test_stored_views_get_more_tasks_for_more_facts(spark, warehouse, star, thre
     tasks = rows_per_task(spark.table(names["vw_encounter_volume"]))
     assert tasks.total() == 100 * 96
     assert len(tasks) > min(three_waves, 100) / 2
+
+
+def test_stays_are_grouped_in_more_tasks_for_more_facts(star, three_waves):
+    rows = views.kpi_view(star, "vw_avg_los")
+    tasks = rows_per_task(rows)
+    assert tasks.total() == 100 * 32
+    assert len(tasks) > min(three_waves, 100) / 2
+    assert values(rows.select(F.sum("total_cases"), F.avg("avg_length_of_stay"))) == [(FACTS, 3.0)]
