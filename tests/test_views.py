@@ -6,10 +6,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import star_of, values
+from tests.support import assert_same_rows, recorded_writes, star_of, values
 from wardstar.operators import sizing
 from wardstar.plans.loading.star_schema import create_star_schema, take_in_star
-from wardstar.plans.reports import views
+from wardstar.plans.reports import exports, views
 from wardstar.scratch import materialize
 
 FACTS = 240_000
@@ -59,3 +59,13 @@ def test_stays_are_grouped_in_more_tasks_for_more_facts(star, three_waves):
     assert tasks.total() == 100 * 32
     assert len(tasks) > min(three_waves, 100) / 2
     assert values(rows.select(F.sum("total_cases"), F.avg("avg_length_of_stay"))) == [(FACTS, 3.0)]
+
+
+def test_an_export_writes_nothing_but_its_datasets(star, tmp_path):
+    with recorded_writes() as written:
+        counts = exports.export_dashboard_dataset(star, str(tmp_path / "regions"))
+    assert len(written) == 6
+    assert_same_rows(
+        counts.where(F.isnotnull("case_total")),
+        [("West", "vw_avg_los", 100 * 32, FACTS), ("West", "vw_encounter_volume", 100 * 96, FACTS)],
+    )
