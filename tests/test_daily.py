@@ -1,9 +1,12 @@
 """The daily job under failures. The injected errors are made up for these tests."""
 
+import re
+
 import pytest
 
-from tests.support import NOW, assert_same_rows, values
+from tests.support import NOW, assert_same_rows, physical_plan, values
 from wardstar import Warehouse, schemas
+from wardstar.operators import sizing
 from wardstar.operators.columns import MissingColumnsError
 from wardstar.plans.loading import daily, restart_drill
 from wardstar.plans.loading.rollback import roll_back_load
@@ -101,3 +104,13 @@ def test_an_undoable_run_and_its_rerun_can_be_rolled_back(stored, locations):
     versions = [table.contents() for table in stored.star_tables.values()]
     assert set(values(roll_back_load(stored, NOW.date()), "outcome")) == {"untouched"}
     assert [table.contents() for table in stored.star_tables.values()] == versions
+
+
+def test_the_views_of_a_run_get_tasks_for_all_its_facts(spark, stored, locations, monkeypatch):
+    wanted = 2 * spark.sparkContext.defaultParallelism
+    share = sizing.planned_bytes(stored.facts.read()) // wanted
+    monkeypatch.setattr(sizing, "GROUPED_BYTES_PER_TASK", share)
+    run = daily.run_daily_refresh(stored, locations, NOW, AT_ONCE)
+    for name in run.views.values():
+        tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(spark.table(name)))
+        assert int(tasks[1]) > wanted
