@@ -63,6 +63,12 @@ def test_columns_come_from_the_records(spark, warehouse):
     )
 
 
+def test_records_of_one_page_may_order_and_name_their_fields_differently(spark):
+    records = [{"a": "1", "b": "2"}, {"b": "3", "a": "4"}, {"a": "5", "b": "6"}, {"B": "7"}]
+    rows = pages.page_records(pages.parse_pages(landed(spark, body(*records))), ["A", "B"])
+    assert values(rows, "A", "B") == [("1", "2"), ("4", "3"), ("5", "6"), (None, "7")]
+
+
 def test_unquoted_values_keep_their_text(spark):
     sent = ["1.50", "1e3", "12345678.90", "1e999", "-0", "9" * 2000, '{"x":[1.50,"2.50"]}', "true"]
     quoted = ['1.50, "a": 1.50}', "\\", '\\", 1.50]', "x" * 100_000 + '\\"' * 50_000]

@@ -85,6 +85,24 @@ def test_copies_in_one_partition_are_spread_when_they_meet_a_long_history(skewed
     assert largest_task_share(joins.not_yet_stored(copies, skewed, ["key"], null_safe=True)) < 1 / 3
 
 
+def test_a_large_batch_meets_little_more_of_the_history_than_its_matches(skewed, as_if_large):
+    batch = skewed.where(F.col("id") % 25 == 0)
+    _, met = joins._narrowed_history(batch, skewed)
+    found = set(values(met))
+    assert set(values(batch)) <= found
+    assert len(found) < ROWS / 25 + ROWS / 50
+
+
+def test_a_full_filter_or_another_key_type_loses_no_match(skewed, as_if_large, monkeypatch):
+    batch = skewed.where(F.col("id") % 25 == 0)
+    narrower = batch.withColumn("id", F.col("id").cast("int"))
+    assert joins.not_yet_stored(narrower, skewed, ["id"]).isEmpty()
+    monkeypatch.setattr(joins, "FILTER_WORDS", 2)
+    unknown = batch.withColumn("key", F.lit(1).cast("long"))
+    fresh = joins.not_yet_stored(batch.union(unknown), skewed, ["key", "id"], null_safe=True)
+    assert_same_rows(fresh, unknown)
+
+
 def test_keys_are_unique_nearly_dense_and_spread_even_over_copies(skewed, as_if_large):
     keyed = with_surrogate_keys(skewed.select("key").coalesce(2), "serial", above=500)
     serials = values(keyed, "serial")

@@ -24,6 +24,11 @@ STREAM_FAN_OUT = 32
 # The most date ranges in one scan filter. Fewer only let more rows through to the join.
 MONTH_RANGES = 32
 
+# A Bloom filter has a 64-bit word for every few keys, and at most 8 MB of them so that it can be
+# broadcast. More keys only let more rows through to the join.
+KEYS_PER_FILTER_WORD = 4
+FILTER_WORDS = 2**20
+
 
 def equi_join(
     left: DataFrame,
@@ -116,7 +121,8 @@ def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFra
     """The batch, and as few stored keys as can cheaply be shown to hold all of its matches.
 
     A long history is read only within the batch's ranges of each key, which skips whole files.
-    If the batch is small, its keys also filter the history at the scan, so none of it is shuffled.
+    The batch's keys also filter the history at the scan, so little but their matches is shuffled:
+    exactly if the batch is small, and else through a Bloom filter.
     """
     if fits_broadcast(stored_keys):
         return batch, stored_keys
@@ -125,12 +131,31 @@ def _narrowed_history(batch: DataFrame, stored_keys: DataFrame) -> tuple[DataFra
     batch_keys = batch.select(*keys)
     stored_keys = within_ranges_of(stored_keys, batch_keys)
     if not fits_broadcast(batch_keys):
-        return batch, stored_keys.distinct()
+        return batch, possibly_in(stored_keys, batch_keys).distinct()
     wanted = F.broadcast(batch_keys.distinct())
     shared = equi_join(stored_keys, wanted, keys, "left_semi", null_safe=True)
     return batch, materialize(shared.distinct())
 
 
+def possibly_in(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """All rows that equal a row of ``batch`` in its columns, null included, and a few others.
+
+    Each key sets three bits in one word of a Bloom filter, which is a small table of such words.
+    """
+    keys = batch.columns
+    if history.select(*keys).dtypes != batch.dtypes:
+        # Equal values of different types have different hashes.
+        return history
+    size = min(batch.count() // KEYS_PER_FILTER_WORD + 1, FILTER_WORDS)
+    word = F.pmod("_hash", F.lit(size))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {at}) & 63))" for at in (46, 52, 58)))
+    hashed = batch.select(F.xxhash64(*keys).alias("_hash"))
+    words = hashed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    probed = history.withColumn("_hash", F.xxhash64(*keys))
+    return probed.join(F.broadcast(words), is_set).select(*history.columns)
+
+
 def within_ranges_of(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The rows whose value in each of the batch's columns lies within the batch's ranges.
 

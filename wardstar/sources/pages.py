@@ -130,27 +130,35 @@ def page_records(
     parsed: DataFrame, fields: Sequence[str], clean: Callable[[Column], Column] = lambda text: text
 ) -> DataFrame:
     """One row per record, with its origin and a text column for each normalized field name."""
-    # A plain explode would make Spark add an "is not empty" filter that parses every body again.
-    records = parsed.select(
-        "page_id", "fetched_at", F.posexplode_outer("records").alias("position", "record")
-    ).where(F.col("position").isNotNull())
-    named = records.withColumns(
-        {
-            "wanted": F.from_json(F.lit(json.dumps(list(fields))), "array<string>"),
-            "names": F.transform(F.map_keys("record"), normalize_name),
-        }
-    )
+    wanted = F.from_json(F.lit(json.dumps(list(fields))), "array<string>")
+
+    def places_among(names: Column) -> Column:
+        return F.transform(wanted, lambda field: (F.array_position(names, field) - 1).cast("int"))
 
-    def value_of(field: Column) -> Column:
-        return F.get(F.map_values("record"), (F.array_position("names", field) - 1).cast("int"))
+    def places_in(record: Column) -> Column:
+        # Passed as an array's only element, the names are normalized once and not for each field.
+        names = F.transform(F.map_keys(record), normalize_name)
+        return F.transform(F.array(names), places_among)[0]
+
+    def value_at(place: Column) -> Column:
+        return F.get(F.map_values("record"), place)
 
     def is_unwanted(name: Column, _: Column) -> Column:
-        return ~F.array_contains("wanted", normalize_name(name))
+        return ~F.array_contains(wanted, normalize_name(name))
+
+    # Records that name their fields like the first of their page reuse the places found for it.
+    first = F.get("records", 0)
+    laid_out = parsed.withColumns({"names": F.map_keys(first), "places": places_in(first)})
+    like_first = F.map_keys("record") == F.col("names")
+    places = F.when(like_first, F.col("places")).otherwise(places_in(F.col("record")))
+    # A plain explode would make Spark add an "is not empty" filter that parses every body again.
+    each_record = F.posexplode_outer("records").alias("position", "record")
+    records = laid_out.select("page_id", "fetched_at", "names", "places", each_record)
 
     # One expression looks up all fields, so the plan stays small even for thousands of them.
-    sent = F.transform(F.transform("wanted", value_of), _as_sent)
+    sent = F.transform(F.transform(places, value_at), _as_sent)
     others = F.transform_values(F.map_filter("record", is_unwanted), lambda _, text: _as_sent(text))
-    filled = computed_once(named, "names").withColumn("cells", F.transform(sent, clean))
+    filled = records.where(present("position")).withColumn("cells", F.transform(sent, clean))
     filled = computed_once(filled, "cells").withColumn("others", others)
     columns = ("others" if name == OTHER_FIELDS else f"cells[{n}]" for n, name in enumerate(fields))
     rows = filled.selectExpr("page_id", "position + 1", "fetched_at", *columns)
