@@ -1,12 +1,13 @@
 """The KPI views move few bytes, in tasks that don't grow with the facts. The names are made up."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, recorded_writes, star_of, values
+from tests.support import assert_same_rows, physical_plan, recorded_writes, star_of, values
 from wardstar.operators import sizing
 from wardstar.plans.loading.star_schema import create_star_schema, take_in_star
 from wardstar.plans.reports import exports, views
@@ -69,3 +70,13 @@ def test_an_export_writes_nothing_but_its_datasets(star, tmp_path):
         counts.where(F.isnotnull("case_total")),
         [("West", "vw_avg_los", 100 * 32, FACTS), ("West", "vw_encounter_volume", 100 * 96, FACTS)],
     )
+
+
+def test_volume_shuffles_the_facts_once_and_spreads_a_busy_hospital(star, as_if_large):
+    rows = views.kpi_view(star, "vw_encounter_volume").withColumn("task", F.spark_partition_id())
+    busy = [row for row in rows.collect() if row.hospital_name == "Network"]
+    assert [row.total_encounters for row in busy] == [FACTS // 2 // 96] * 96
+    assert max(Counter(row.task for row in busy).values()) < 96 / 2
+    executed = physical_plan(rows).partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"\b(Reused|)Exchange .*REPARTITION_BY", executed)
+    assert sorted(shuffles) == ["", "Reused"]
