@@ -80,3 +80,20 @@ def test_volume_shuffles_the_facts_once_and_spreads_a_busy_hospital(star, as_if_
     executed = physical_plan(rows).partition("== Initial Plan ==")[0]
     shuffles = re.findall(r"\b(Reused|)Exchange .*REPARTITION_BY", executed)
     assert sorted(shuffles) == ["", "Reused"]
+
+
+@pytest.fixture(scope="module")
+def paired_star(star):
+    """The same facts, with every hospital but the first sharing its name with one other."""
+    name = F.expr("concat('Clinic ', hospital_key DIV 2)")
+    return replace(star, hospitals=star.hospitals.withColumn("hospital_name", name))
+
+
+def test_stored_views_get_more_tasks_for_more_namesakes(spark, warehouse, paired_star, three_waves):
+    create_star_schema(warehouse)
+    take_in_star(warehouse, paired_star)
+    names = views.refresh_kpi_views(warehouse)
+    tasks = rows_per_task(spark.table(names["vw_encounter_volume"]))
+    assert tasks.total() == 51 * 96
+    assert len(tasks) > min(three_waves, 100) / 2
+    assert max(tasks.values()) < tasks.total() / 2

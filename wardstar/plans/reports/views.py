@@ -3,7 +3,8 @@
 They are written in SQL because the catalog stores views as text. They group by hospital name, so
 namesakes share rows. A view has nearly as many rows as there are facts, so adding up ahead of the
 shuffle would fill a task's memory and save little. The facts are therefore shuffled once, without
-any text, and added up where they meet their hospital. Only the rows of namesakes move again.
+any text, and added up where they meet their hospital. Only the facts of namesakes move again, to
+meet their shared name in the same way.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +26,9 @@ SPLIT_COLUMN = "split_value"
 # row spans two pieces. The probe for them decides only how work is spread. It picks facts by their
 # key, so that both sides of a join and every retried task agree on the pieces. The merge join
 # leaves each hospital's rows together, which keeps exported files small.
+#
+# Namesakes go by their smallest key and pool their pieces. These are numbered from a hash of the
+# name, which keeps two names apart even if a faulty dimension lists that key under both.
 _VIEW = """
 WITH busy AS (
     SELECT hospital_key, least(count(*) DIV 100, 64) AS pieces
@@ -48,15 +52,46 @@ dealt_facts AS (
     JOIN periods USING (date_key)
     LEFT JOIN busy USING (hospital_key)
 ),
-named AS (
-    SELECT *, count(*) OVER (PARTITION BY {hospital_columns}) > 1 AS has_namesake
+sized AS (
+    SELECT /*+ BROADCAST(busy) */ hospital_key, {hospital_columns}, coalesce(pieces, 1) AS pieces
     FROM (SELECT {split} * FROM {{hospitals}})
+    LEFT JOIN busy USING (hospital_key)
+),
+pooled AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY {hospital_columns} ORDER BY hospital_key) AS place,
+           count(*) OVER same_name > 1 AS has_namesake,
+           min(hospital_key) OVER same_name AS name_key,
+           least(sum(pieces) OVER same_name, 64) AS pooled_pieces
+    FROM sized
+    WINDOW same_name AS (
+        PARTITION BY {hospital_columns} ORDER BY hospital_key
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    )
+),
+named AS (
+    SELECT *, hash(to_json(struct({hospital_columns}))) * 64L AS first_piece FROM pooled
 ),
 hospital_pieces AS (
-    SELECT /*+ BROADCAST(busy) */
-           hospital_key, {hospital_columns}, has_namesake,
-           explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
-    FROM named LEFT JOIN busy USING (hospital_key)
+    SELECT *, explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece FROM named
+),
+name_pieces AS (
+    SELECT *, explode(sequence(first_piece, first_piece + pooled_pieces - 1)) AS name_piece
+    FROM named
+    WHERE has_namesake AND place = 1
+),
+namesake_facts AS (
+    SELECT /*+ BROADCAST(periods), SHUFFLE_HASH(hospital_pieces) {deal_namesakes} */
+           name_key, first_piece + quarter_number % pooled_pieces AS name_piece, dealt_facts.*
+    FROM dealt_facts
+    JOIN periods USING (date_key)
+    JOIN hospital_pieces USING (hospital_key, piece)
+    WHERE has_namesake
+),
+name_periods AS (
+    SELECT name_key, name_piece, date_key, {measure_column} {figures}
+    FROM namesake_facts {with_measure}
+    GROUP BY ALL
 ),
 hospital_periods AS (
     SELECT hospital_key, piece, date_key, {measure_column} {figures}
@@ -70,13 +105,11 @@ JOIN {{dates}} AS calendar USING (date_key)
 JOIN hospital_pieces USING (hospital_key, piece)
 WHERE NOT has_namesake
 UNION ALL
-SELECT /*+ BROADCAST(calendar), SHUFFLE_HASH(hospital_pieces) */
-       {hospital_columns}, {measure_column} {period_columns}, {figures}
-FROM dealt_facts {with_measure}
+SELECT /*+ BROADCAST(calendar), MERGE(name_pieces) */
+       {hospital_columns}, {measure_column} {period_columns}, {figure_names}
+FROM name_periods
 JOIN {{dates}} AS calendar USING (date_key)
-JOIN hospital_pieces USING (hospital_key, piece)
-WHERE has_namesake
-GROUP BY ALL
+JOIN name_pieces USING (name_key, name_piece)
 """
 
 
@@ -108,6 +141,7 @@ class KpiView:
         leading = [SPLIT_COLUMN] if split_by else []
         return _VIEW.format(
             tasks=f"{tasks}," if tasks else "",
+            deal_namesakes=f", REPARTITION({tasks}, name_key, name_piece)" if tasks else "",
             split=f"`{split_by}` AS {SPLIT_COLUMN}," if split_by else "",
             hospital_columns=", ".join([*leading, *self.hospital_columns]),
             period_columns=", ".join(self.period_columns),
