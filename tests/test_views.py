@@ -97,3 +97,24 @@ def test_stored_views_get_more_tasks_for_more_namesakes(spark, warehouse, paired
     assert tasks.total() == 51 * 96
     assert len(tasks) > min(three_waves, 100) / 2
     assert max(tasks.values()) < tasks.total() / 2
+
+
+def test_stays_of_namesakes_are_grouped_in_more_tasks_for_more_facts(paired_star, three_waves):
+    rows = views.kpi_view(paired_star, "vw_avg_los")
+    tasks = rows_per_task(rows)
+    assert tasks.total() == 51 * 32
+    assert max(tasks.values()) < tasks.total() / 2
+    assert values(rows.select(F.sum("total_cases"), F.avg("avg_length_of_stay"))) == [(FACTS, 3.0)]
+
+
+def test_a_repeated_hospital_key_counts_under_each_of_its_names(spark, monkeypatch):
+    stays = [(1, 2.0), (2, 4.0), (2, 6.0), (3, 11.0)]
+    facts = [{"hospital_key": key, "avg_los_days": days, "sample_size": 1} for key, days in stays]
+    listed = [(1, "Mercy"), (2, "Mercy"), (1, None), (1, None), (3, None)]
+    faulty = star_of(spark, facts, [{"hospital_key": k, "hospital_name": n} for k, n in listed])
+    monkeypatch.setattr(views, "grouping_tasks", lambda *tables: 4)
+    rows = views.kpi_view(faulty, "vw_avg_los")
+    assert_same_rows(
+        rows.select("hospital_name", "avg_length_of_stay", "total_cases"),
+        [("Mercy", 4.0, 3), (None, 5.0, 3)],
+    )
