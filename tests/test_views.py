@@ -118,3 +118,13 @@ def test_a_repeated_hospital_key_counts_under_each_of_its_names(spark, monkeypat
         rows.select("hospital_name", "avg_length_of_stay", "total_cases"),
         [("Mercy", 4.0, 3), (None, 5.0, 3)],
     )
+
+
+@pytest.mark.parametrize("name", views.KPI_VIEWS)
+def test_regional_views_shuffle_only_the_hospitals_by_name(paired_star, three_waves, name):
+    category = F.lit(views.KPI_VIEWS[name].category)
+    star = replace(paired_star, measures=paired_star.measures.withColumn("category", category))
+    rows = views.kpi_view(star, name, split_by="region")
+    assert sum(row[views.KPI_VIEWS[name].cases_column] for row in rows.collect()) == FACTS
+    executed = physical_plan(rows).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(.*hospital_name", executed)) == 1
