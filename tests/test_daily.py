@@ -114,3 +114,15 @@ def test_the_views_of_a_run_get_tasks_for_all_its_facts(spark, stored, locations
     for name in run.views.values():
         tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(spark.table(name)))
         assert int(tasks[1]) > wanted
+
+
+def test_the_views_of_a_run_get_tasks_for_its_namesakes(spark, stored, locations, monkeypatch):
+    wanted = 2 * spark.sparkContext.defaultParallelism
+    share = sizing.planned_bytes(stored.facts.read()) // wanted
+    monkeypatch.setattr(sizing, "GROUPED_BYTES_PER_TASK", share)
+    run = daily.run_daily_refresh(stored, locations, NOW, AT_ONCE)
+    for name in run.views.values():
+        plan = physical_plan(spark.table(name))
+        assert not re.search(r"hashpartitioning\(hospital_name.*\byear#", plan)
+        tasks = re.findall(r"hashpartitioning\(name_key.*, (\d+)\), ", plan)
+        assert min(map(int, tasks)) > wanted
