@@ -128,3 +128,13 @@ def test_regional_views_shuffle_only_the_hospitals_by_name(paired_star, three_wa
     assert sum(row[views.KPI_VIEWS[name].cases_column] for row in rows.collect()) == FACTS
     executed = physical_plan(rows).partition("== Initial Plan ==")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(.*hospital_name", executed)) == 1
+
+
+def test_volume_spreads_a_chain_of_hospitals_with_one_name(star, three_waves):
+    chain = replace(star, hospitals=star.hospitals.withColumn("hospital_name", F.lit("Mercy")))
+    rows = views.kpi_view(chain, "vw_encounter_volume")
+    tasks = rows_per_task(rows)
+    assert tasks.total() == 96
+    assert max(tasks.values()) < 96 / 2
+    totals = rows.select(F.sum("total_encounters"), F.avg("avg_quality_score"))
+    assert values(totals) == [(FACTS, 2.0)]
