@@ -11,7 +11,9 @@ from tests.support import assert_same_rows, physical_plan, recorded_writes, star
 from wardstar.operators import sizing
 from wardstar.plans.loading.star_schema import create_star_schema, take_in_star
 from wardstar.plans.reports import exports, views
+from wardstar.plans.star import Star
 from wardstar.scratch import materialize
+from wardstar.session import shuffle_partitions
 
 FACTS = 240_000
 
@@ -138,3 +140,20 @@ def test_volume_spreads_a_chain_of_hospitals_with_one_name(star, three_waves):
     assert max(tasks.values()) < 96 / 2
     totals = rows.select(F.sum("total_encounters"), F.avg("avg_quality_score"))
     assert values(totals) == [(FACTS, 2.0)]
+
+
+def test_names_are_compared_in_more_tasks_for_more_hospitals(spark, warehouse, monkeypatch):
+    hospitals = [{"hospital_name": f"Clinic {number // 2}"} for number in range(20_000)]
+    facts = [{"hospital_key": key, "avg_los_days": float(key)} for key in (1, 2, 3)]
+    create_star_schema(warehouse)
+    take_in_star(warehouse, star_of(spark, facts, hospitals))
+    stored = Star.of(warehouse)
+    wanted = 2 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    share = sizing.planned_bytes(stored.hospitals) // wanted
+    monkeypatch.setattr(sizing, "GROUPED_BYTES_PER_TASK", share)
+    listed = spark.table(views.refresh_kpi_views(warehouse)["vw_avg_los"])
+    for rows in (views.kpi_view(stored, "vw_avg_los"), listed):
+        tasks = re.findall(r"hashpartitioning\(\w*hospital_name.*, (\d+)\), ", physical_plan(rows))
+        assert min(map(int, tasks)) >= wanted
+        stays = rows.select("hospital_name", "avg_length_of_stay")
+        assert_same_rows(stays, [("Clinic 0", 1.5), ("Clinic 1", 3.0)])

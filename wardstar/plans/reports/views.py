@@ -53,7 +53,8 @@ dealt_facts AS (
     LEFT JOIN busy USING (hospital_key)
 ),
 sized AS (
-    SELECT /*+ BROADCAST(busy) */ hospital_key, {hospital_columns}, coalesce(pieces, 1) AS pieces
+    SELECT /*+ BROADCAST(busy) {deal_names} */
+           hospital_key, {hospital_columns}, coalesce(pieces, 1) AS pieces
     FROM (SELECT {split} * FROM {{hospitals}})
     LEFT JOIN busy USING (hospital_key)
 ),
@@ -135,15 +136,22 @@ class KpiView:
     def is_monthly(self) -> bool:
         return "month_name" in self.period_columns
 
-    def sql(self, tasks: int | None = None, split_by: str | None = None) -> str:
-        """The view's query, with placeholders for its tables."""
+    def sql(
+        self, tasks: int | None = None, split_by: str | None = None, name_tasks: int | None = None
+    ) -> str:
+        """The view's query, with placeholders for its tables.
+
+        The facts are added up in ``tasks``, and the hospitals' names compared in ``name_tasks``.
+        """
         measures = f"(SELECT diagnosis_key FROM {{measures}} WHERE category = '{self.category}')"
         leading = [SPLIT_COLUMN] if split_by else []
+        hospital_columns = ", ".join([*leading, *self.hospital_columns])
         return _VIEW.format(
             tasks=f"{tasks}," if tasks else "",
+            deal_names=f", REPARTITION({name_tasks}, {hospital_columns})" if name_tasks else "",
             deal_namesakes=f", REPARTITION({tasks}, name_key, name_piece)" if tasks else "",
             split=f"`{split_by}` AS {SPLIT_COLUMN}," if split_by else "",
-            hospital_columns=", ".join([*leading, *self.hospital_columns]),
+            hospital_columns=hospital_columns,
             period_columns=", ".join(self.period_columns),
             first_month="month" if self.is_monthly else "quarter * 3 - 2",
             of_category=f"JOIN {measures} USING (diagnosis_key)" if self.category else "",
@@ -201,8 +209,9 @@ def kpi_view(star: Star, name: str, split_by: str | None = None) -> DataFrame:
     With ``split_by``, a hospital column, they are computed for each of its values apart, and that
     value leads each row as ``SPLIT_COLUMN``.
     """
+    tasks = grouping_tasks(star.facts, star.hospitals)
     return star.spark.sql(
-        KPI_VIEWS[name].sql(grouping_tasks(star.facts, star.hospitals), split_by),
+        KPI_VIEWS[name].sql(tasks, split_by, name_tasks=grouping_tasks(star.hospitals)),
         facts=star.facts,
         hospitals=star.hospitals,
         measures=star.measures,
@@ -233,8 +242,9 @@ def refresh_kpi_views(warehouse: Warehouse) -> dict[str, str]:
     table_names = {role: table.catalog_name for role, table in tables.items()}
     view_names = {name: warehouse.analytics(name).catalog_name for name in KPI_VIEWS}
     tasks = grouping_tasks(*map(warehouse.spark.table, table_names.values()))
+    name_tasks = grouping_tasks(warehouse.spark.table(table_names["hospitals"]))
     for name, view in KPI_VIEWS.items():
-        query = view.sql(tasks).format(**table_names)
+        query = view.sql(tasks, name_tasks=name_tasks).format(**table_names)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view_names[name]} AS {query}")
     return view_names
 
