@@ -157,3 +157,28 @@ def test_names_are_compared_in_more_tasks_for_more_hospitals(spark, warehouse, m
         assert min(map(int, tasks)) >= wanted
         stays = rows.select("hospital_name", "avg_length_of_stay")
         assert_same_rows(stays, [("Clinic 0", 1.5), ("Clinic 1", 3.0)])
+
+
+def executed_steps(rows):
+    """The operators that ran when ``rows`` were collected."""
+    waiting = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        if step.nodeName().endswith("QueryStage"):
+            step = step.plan()
+        yield step
+        waiting += [step.children().apply(n) for n in range(step.children().size())]
+
+
+@pytest.mark.parametrize("name", views.KPI_VIEWS)
+def test_regional_views_move_namesakes_as_totals(paired_star, three_waves, name):
+    view = views.KPI_VIEWS[name]
+    measures = paired_star.measures.withColumn("category", F.lit(view.category))
+    rows = views.kpi_view(replace(paired_star, measures=measures), name, split_by="region")
+    assert sum(row[view.cases_column] for row in rows.collect()) == FACTS
+    moved = [
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in executed_steps(rows)
+        if step.simpleString(25).startswith("Exchange hashpartitioning(name_key")
+    ]
+    assert max(moved) == 100 * (96 if view.is_monthly else 2 * 32)

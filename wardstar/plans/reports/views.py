@@ -3,7 +3,7 @@
 They are written in SQL because the catalog stores views as text. They group by hospital name, so
 namesakes share rows. A view has nearly as many rows as there are facts, so adding up ahead of the
 shuffle would fill a task's memory and save little. The facts are therefore shuffled once, without
-any text, and added up where they meet their hospital. Only the facts of namesakes move again, to
+any text, and added up where they meet their hospital. Only the totals of namesakes move again, to
 meet their shared name in the same way.
 """
 
@@ -81,17 +81,19 @@ name_pieces AS (
     FROM named
     WHERE has_namesake AND place = 1
 ),
-namesake_facts AS (
+namesake_totals AS (
     SELECT /*+ BROADCAST(periods), SHUFFLE_HASH(hospital_pieces) {deal_namesakes} */
-           name_key, first_piece + quarter_number % pooled_pieces AS name_piece, dealt_facts.*
+           name_key, first_piece + quarter_number % pooled_pieces AS name_piece,
+           hospital_key, piece, date_key, {measure_key} {totals}
     FROM dealt_facts
     JOIN periods USING (date_key)
     JOIN hospital_pieces USING (hospital_key, piece)
     WHERE has_namesake
+    GROUP BY ALL
 ),
 name_periods AS (
-    SELECT name_key, name_piece, date_key, {measure_column} {figures}
-    FROM namesake_facts {with_measure}
+    SELECT name_key, name_piece, date_key, {measure_column} {pooled_figures}
+    FROM namesake_totals {with_measure}
     GROUP BY ALL
 ),
 hospital_periods AS (
@@ -114,19 +116,40 @@ JOIN name_pieces USING (name_key, name_piece)
 """
 
 
+@dataclass(frozen=True)
+class Figure:
+    """A SQL aggregate over facts, and the same figure from the ``totals`` of several hospitals."""
+
+    of_facts: str
+    of_totals: str
+    totals: Sequence[str] = ()
+
+
+def _sum(column: str) -> Figure:
+    return Figure(f"sum({column})", f"sum({column}_sum)", [f"sum({column}) AS {column}_sum"])
+
+
+def _mean(column: str) -> Figure:
+    totals = [f"sum({column}) AS {column}_sum", f"count({column}) AS {column}_count"]
+    return Figure(f"avg({column})", f"try_divide(sum({column}_sum), sum({column}_count))", totals)
+
+
+_HOSPITAL_COUNT = Figure("count(DISTINCT hospital_key)", "count(DISTINCT hospital_key)")
+
+
 @dataclass(frozen=True)
 class KpiView:
     """What a view groups by and what it computes.
 
     Attributes:
-        figures: SQL aggregates over facts, by the names of their columns.
+        figures: What each row reports, by the names of the columns.
         category: The only category of measures that counts, if there is one.
         by_measure: Whether each measure name has rows of its own.
     """
 
     hospital_columns: Sequence[str]
     period_columns: Sequence[str]
-    figures: Mapping[str, str]
+    figures: Mapping[str, Figure]
     kpi_column: str
     cases_column: str = "total_cases"
     category: str | None = None
@@ -146,6 +169,7 @@ class KpiView:
         measures = f"(SELECT diagnosis_key FROM {{measures}} WHERE category = '{self.category}')"
         leading = [SPLIT_COLUMN] if split_by else []
         hospital_columns = ", ".join([*leading, *self.hospital_columns])
+        figures = self.figures.items()
         return _VIEW.format(
             tasks=f"{tasks}," if tasks else "",
             deal_names=f", REPARTITION({name_tasks}, {hospital_columns})" if name_tasks else "",
@@ -157,7 +181,10 @@ class KpiView:
             of_category=f"JOIN {measures} USING (diagnosis_key)" if self.category else "",
             with_measure="JOIN {measures} USING (diagnosis_key)" if self.by_measure else "",
             measure_column="measure_name," if self.by_measure else "",
-            figures=", ".join(f"{figure} AS {name}" for name, figure in self.figures.items()),
+            measure_key="diagnosis_key," if self.by_measure else "",
+            figures=", ".join(f"{figure.of_facts} AS {name}" for name, figure in figures),
+            totals=", ".join(total for _, figure in figures for total in figure.totals),
+            pooled_figures=", ".join(f"{figure.of_totals} AS {name}" for name, figure in figures),
             figure_names=", ".join(self.figures),
         )
 
@@ -167,9 +194,9 @@ KPI_VIEWS = {
         ("hospital_name", "state", "region"),
         ("year", "month_name", "quarter"),
         {
-            "avg_readmission_rate": "avg(readmission_rate)",
-            "total_cases": "sum(sample_size)",
-            "hospital_count": "count(DISTINCT hospital_key)",
+            "avg_readmission_rate": _mean("readmission_rate"),
+            "total_cases": _sum("sample_size"),
+            "hospital_count": _HOSPITAL_COUNT,
         },
         kpi_column="avg_readmission_rate",
         category=READMISSION,
@@ -177,7 +204,7 @@ KPI_VIEWS = {
     "vw_avg_los": KpiView(
         ("hospital_name", "state", "hospital_type"),
         ("year", "quarter"),
-        {"avg_length_of_stay": "avg(avg_los_days)", "total_cases": "sum(sample_size)"},
+        {"avg_length_of_stay": _mean("avg_los_days"), "total_cases": _sum("sample_size")},
         kpi_column="avg_length_of_stay",
         by_measure=True,
     ),
@@ -185,7 +212,7 @@ KPI_VIEWS = {
     "vw_cauti_index": KpiView(
         ("hospital_name", "state", "region"),
         ("year", "month_name"),
-        {"avg_cauti_index": "avg(cauti_index)", "total_patient_days": "sum(sample_size)"},
+        {"avg_cauti_index": _mean("cauti_index"), "total_patient_days": _sum("sample_size")},
         kpi_column="avg_cauti_index",
         cases_column="total_patient_days",
         category=INFECTION,
@@ -194,9 +221,9 @@ KPI_VIEWS = {
         ("hospital_name", "state", "region", "hospital_type"),
         ("year", "month", "month_name", "quarter"),
         {
-            "total_encounters": "sum(encounter_volume)",
-            "total_cases": "sum(sample_size)",
-            "avg_quality_score": "avg(score)",
+            "total_encounters": _sum("encounter_volume"),
+            "total_cases": _sum("sample_size"),
+            "avg_quality_score": _mean("score"),
         },
         kpi_column="avg_quality_score",
     ),
