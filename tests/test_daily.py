@@ -3,14 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NOW, assert_same_rows, physical_plan, values
 from wardstar import Warehouse, schemas
 from wardstar.operators import sizing
 from wardstar.operators.columns import MissingColumnsError
-from wardstar.plans.loading import daily, restart_drill
+from wardstar.plans.loading import daily, dimensions, restart_drill
 from wardstar.plans.loading.rollback import roll_back_load
+from wardstar.plans.loading.star_schema import create_star_schema
 from wardstar.plans.reports.views import refresh_kpi_views
+from wardstar.scratch import materialize
+from wardstar.session import shuffle_partitions
 from wardstar.sources.inputs import input_path
 
 AT_ONCE = daily.RetryPolicy(delay_seconds=0)
@@ -126,3 +130,18 @@ def test_the_views_of_a_run_get_tasks_for_its_namesakes(spark, stored, locations
         assert not re.search(r"hashpartitioning\(hospital_name.*\byear#", plan)
         tasks = re.findall(r"hashpartitioning\(name_key.*, (\d+)\), ", plan)
         assert min(map(int, tasks)) > wanted
+
+
+def test_more_hospitals_are_numbered_and_written_in_more_tasks(spark, warehouse, monkeypatch):
+    # The delivered records are made up for this test.
+    texts = dict.fromkeys(["provider_id", *dimensions.HOSPITAL_ATTRIBUTES], F.expr("'P' || id"))
+    records = spark.range(5000).withColumns({**texts, "fetched_at": F.lit(NOW.isoformat())})
+    delivered = materialize(records.withColumn("fetched_at", F.to_timestamp_ntz("fetched_at")))
+    wanted = 3 * max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    monkeypatch.setattr(sizing, "GROUPED_BYTES_PER_TASK", sizing.planned_bytes(delivered) // wanted)
+    create_star_schema(warehouse)
+    assert dimensions.merge_hospitals(warehouse, delivered, NOW) == dimensions.LoadCounts(5000)
+    hospitals = warehouse.hospitals.read()
+    writers = {re.search(r"/part-(\d+)", file)[1] for file in hospitals.inputFiles()}
+    assert len(writers) > wanted / 2
+    assert len(set(values(hospitals, "hospital_key"))) == 5000

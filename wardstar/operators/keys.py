@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstar.operators.sizing import grouping_tasks
 from wardstar.operators.skew import with_salt
 from wardstar.session import shuffle_partitions
 
@@ -20,12 +21,17 @@ def with_surrogate_keys(
     Rows are spread over lanes and numbered within each, and the lanes take turns: with 64 lanes,
     lane 0 gives the offsets 1, 65, 129 and so on. Keys are therefore nearly dense, and a task
     that is run again hands out the same ones. Rows without a ``natural_key`` may be exact copies.
+
+    A large input gets more lanes and tasks, so that what one task sorts doesn't grow with it.
     """
-    lanes = LANES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    tasks = grouping_tasks(rows)
+    lanes = LANES_PER_TASK * max(tasks or 0, shuffle_partitions(rows.sparkSession))
     others = [column for column in rows.columns if column != name]
     given = F.col(name) if name in rows.columns else F.lit(None)
     lane = Window.partitionBy("_lane").orderBy(given.isNotNull(), *(natural_key or others))
     turn = F.row_number().over(lane).cast("long") - 1
     key = F.coalesce(given, above + 1 + turn * lanes + F.col("_lane"))
     in_lanes = with_salt(rows, "_lane", F.lit(lanes), spread_by=natural_key)
+    if tasks:
+        in_lanes = in_lanes.repartition(tasks, "_lane")
     return in_lanes.select(key.alias(name), *others)
