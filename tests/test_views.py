@@ -7,7 +7,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, recorded_writes, star_of, values
+from tests.support import (
+    assert_same_rows,
+    physical_plan,
+    recorded_writes,
+    settings,
+    star_of,
+    values,
+)
 from wardstar.operators import sizing
 from wardstar.plans.loading.star_schema import create_star_schema, take_in_star
 from wardstar.plans.reports import exports, views
@@ -182,3 +189,17 @@ def test_regional_views_move_namesakes_as_totals(paired_star, three_waves, name)
         if step.simpleString(25).startswith("Exchange hashpartitioning(name_key")
     ]
     assert max(moved) == 100 * (96 if view.is_monthly else 2 * 32)
+
+
+def test_volume_holds_no_chain_of_hospitals_in_one_task(spark, monkeypatch):
+    facts = [{"hospital_key": key, "encounter_volume": key} for key in (1, 2, 20_000)]
+    chain = star_of(spark, facts, [{"hospital_name": "Mercy"}] * 20_000)
+    monkeypatch.setattr(views, "grouping_tasks", lambda *tables: 16)
+    # A task that holds a quarter of the chain has to spill.
+    with settings(spark, {"spark.sql.windowExec.buffer.spill.threshold": "5000"}):
+        rows = views.kpi_view(chain, "vw_encounter_volume")
+        found = [(row.hospital_name, row.state, row.total_encounters) for row in rows.collect()]
+    assert found == [("Mercy", None, 20_003)]
+    spills = (step.metrics().get("spillSize") for step in executed_steps(rows))
+    assert sum(spill.get().value() for spill in spills if spill.isDefined()) == 0
+    assert not re.search(r"Sort \[\w*hospital_name", physical_plan(rows))

@@ -28,7 +28,8 @@ SPLIT_COLUMN = "split_value"
 # leaves each hospital's rows together, which keeps exported files small.
 #
 # Namesakes go by their smallest key and pool their pieces. These are numbered from a hash of the
-# name, which keeps two names apart even if a faulty dimension lists that key under both.
+# name, which keeps two names apart even if a faulty dimension lists that key under both. They are
+# found by a grouping and a hash join, since a window would hold a whole chain in one task's memory.
 _VIEW = """
 WITH busy AS (
     SELECT hospital_key, least(count(*) DIV 100, 64) AS pieces
@@ -52,34 +53,33 @@ dealt_facts AS (
     JOIN periods USING (date_key)
     LEFT JOIN busy USING (hospital_key)
 ),
-sized AS (
-    SELECT /*+ BROADCAST(busy) {deal_names} */
-           hospital_key, {hospital_columns}, coalesce(pieces, 1) AS pieces
+named AS (
+    SELECT {deal_names} hospital_key, struct({hospital_columns}) AS full_hospital_name
     FROM (SELECT {split} * FROM {{hospitals}})
+    WHERE hospital_key IS NOT NULL
+),
+sized AS (
+    SELECT /*+ BROADCAST(busy) */ hospital_key, full_hospital_name, coalesce(pieces, 1) AS pieces
+    FROM named
     LEFT JOIN busy USING (hospital_key)
 ),
-pooled AS (
-    SELECT *,
-           row_number() OVER (PARTITION BY {hospital_columns} ORDER BY hospital_key) AS place,
-           count(*) OVER same_name > 1 AS has_namesake,
-           min(hospital_key) OVER same_name AS name_key,
-           least(sum(pieces) OVER same_name, 64) AS pooled_pieces
+shared_names AS (
+    SELECT full_hospital_name, min(hospital_key) AS name_key,
+           hash(to_json(full_hospital_name)) * 64L AS first_piece,
+           least(sum(pieces), 64) AS pooled_pieces
     FROM sized
-    WINDOW same_name AS (
-        PARTITION BY {hospital_columns} ORDER BY hospital_key
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    )
-),
-named AS (
-    SELECT *, hash(to_json(struct({hospital_columns}))) * 64L AS first_piece FROM pooled
+    GROUP BY full_hospital_name
+    HAVING count(*) > 1
 ),
 hospital_pieces AS (
-    SELECT *, explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece FROM named
+    SELECT /*+ SHUFFLE_HASH(shared_names) */
+           *, name_key IS NOT NULL AS has_namesake, explode(sequence(0, pieces - 1)) AS piece
+    FROM sized
+    LEFT JOIN shared_names USING (full_hospital_name)
 ),
 name_pieces AS (
     SELECT *, explode(sequence(first_piece, first_piece + pooled_pieces - 1)) AS name_piece
-    FROM named
-    WHERE has_namesake AND place = 1
+    FROM shared_names
 ),
 namesake_totals AS (
     SELECT /*+ BROADCAST(periods), SHUFFLE_HASH(hospital_pieces) {deal_namesakes} */
@@ -102,14 +102,14 @@ hospital_periods AS (
     GROUP BY ALL
 )
 SELECT /*+ BROADCAST(calendar), MERGE(hospital_pieces) */
-       {hospital_columns}, {measure_column} {period_columns}, {figure_names}
+       full_hospital_name.*, {measure_column} {period_columns}, {figure_names}
 FROM hospital_periods
 JOIN {{dates}} AS calendar USING (date_key)
 JOIN hospital_pieces USING (hospital_key, piece)
 WHERE NOT has_namesake
 UNION ALL
 SELECT /*+ BROADCAST(calendar), MERGE(name_pieces) */
-       {hospital_columns}, {measure_column} {period_columns}, {figure_names}
+       full_hospital_name.*, {measure_column} {period_columns}, {figure_names}
 FROM name_periods
 JOIN {{dates}} AS calendar USING (date_key)
 JOIN name_pieces USING (name_key, name_piece)
@@ -168,14 +168,14 @@ class KpiView:
         """
         measures = f"(SELECT diagnosis_key FROM {{measures}} WHERE category = '{self.category}')"
         leading = [SPLIT_COLUMN] if split_by else []
-        hospital_columns = ", ".join([*leading, *self.hospital_columns])
+        by_name = f"{name_tasks}, full_hospital_name" if name_tasks else "full_hospital_name"
         figures = self.figures.items()
         return _VIEW.format(
             tasks=f"{tasks}," if tasks else "",
-            deal_names=f", REPARTITION({name_tasks}, {hospital_columns})" if name_tasks else "",
+            deal_names=f"/*+ REPARTITION({by_name}) */" if tasks or name_tasks else "",
             deal_namesakes=f", REPARTITION({tasks}, name_key, name_piece)" if tasks else "",
             split=f"`{split_by}` AS {SPLIT_COLUMN}," if split_by else "",
-            hospital_columns=hospital_columns,
+            hospital_columns=", ".join([*leading, *self.hospital_columns]),
             period_columns=", ".join(self.period_columns),
             first_month="month" if self.is_monthly else "quarter * 3 - 2",
             of_category=f"JOIN {measures} USING (diagnosis_key)" if self.category else "",
